@@ -47,7 +47,8 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
     sample = (rows if profile is None else profile).select(key_hash.alias("key")).sample(PROFILE_FRACTION, 0)
     is_hot = key_hash.isin(sample.freqItems(["key"], HOT_SHARE).first()[0])
 
