@@ -4,12 +4,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField, VarcharType
+from pyspark.sql.types import DecimalType, LongType, StructField, VarcharType
 
 from ledgermart.operators.joins import union_all
 from ledgermart.sources.tables import TableSpec
 
 REASON = "reason"
+_OVERFLOW = "_overflow"
 
 
 class ConstraintError(ValueError):
@@ -52,6 +53,27 @@ def screen(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumn(REASON, broken_rules(spec, rows.columns))
 
 
+def narrow(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Give wide decimals their declared precision, and note any overflow for :func:`enforce`.
+
+    Sums come out with more than 18 digits, and Spark sorts, shuffles and writes those several
+    times slower. A plain cast would fail even on rows that are never meant to be stored.
+    """
+    types = dict(rows.dtypes)
+    wide = [
+        field
+        for field in spec.schema
+        if isinstance(field.dataType, DecimalType) and types.get(field.name) not in (None, field.dataType.simpleString())
+    ]
+    if not wide:
+        return rows
+    overflow = broken_rules(spec, [field.name for field in wide])
+    return rows.withColumns(
+        {field.name: F.col(field.name).try_cast(field.dataType.simpleString()) for field in wide}
+        | {_OVERFLOW: F.coalesce(_OVERFLOW, overflow) if _OVERFLOW in types else overflow}
+    )
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnull(REASON)).drop(REASON)
 
@@ -73,6 +95,17 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def surplus_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows whose ``row_count`` adds up to the number of null keys and repeats of a key.
+
+    Surrogate keys lie close together, so they are shuffled as bit masks of 64 keys each.
+    """
+    if len(key) > 1 or rows.schema[key[0]].dataType != LongType():
+        return key_violations(rows, key).selectExpr("row_count - int(key_value IS NOT NULL) AS row_count")
+    surplus = F.expr(f"count(*) - coalesce(bit_count(bit_or(shiftleft(1L, int(`{key[0]}` & 63)))), 0) AS row_count")
+    return rows.groupBy(F.shiftright(key[0], 6)).agg(surplus).where("row_count > 0").select("row_count")
+
+
 def missing_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Foreign key values that their parent lacks: ``column_name``, ``missing_value``, ``row_count``.
 
@@ -80,14 +113,14 @@ def missing_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFr
     are not violations. One scan counts the values of all the columns, so the anti join sees each
     value once, however many rows share it.
     """
-    counts = rows.groupingSets([[name] for name in parents], *parents).agg(F.count("*").alias("row_count"))
-    used = counts.select(
-        F.coalesce(*(F.when(F.isnotnull(name), name) for name in parents)).alias("column_name"),
-        F.coalesce(*(F.col(name).cast("string") for name in parents)).alias("missing_value"),
-        "row_count",
+    counts = rows.groupingSets([[name] for name in parents], *parents).count()
+    names = ", ".join(f"if(`{name}` IS NULL, NULL, '{name}')" for name in parents)
+    values = ", ".join(f"string(`{name}`)" for name in parents)
+    used = counts.selectExpr(
+        f"coalesce({names}) AS column_name", f"coalesce({values}) AS missing_value", "count AS row_count"
     ).dropna()
     known = union_all(
-        parent.selectExpr(f"'{name}' AS column_name", f"CAST(`{name}` AS STRING) AS missing_value")
+        parent.selectExpr(f"'{name}' AS column_name", f"string(`{name}`) AS missing_value")
         for name, parent in parents.items()
     )
     return used.join(known, ["column_name", "missing_value"], "left_anti")
@@ -109,10 +142,13 @@ def null_counts(rows: DataFrame, columns: Sequence[str], id_column: str) -> Data
 
 def enforce(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] | None = None) -> None:
     """Raise :class:`ConstraintError` unless ``rows`` meet every rule of ``spec`` and their parents."""
-    findings = [rejected(screen(rows, spec)).selectExpr(REASON, "1L AS row_count")]
+    reason = broken_rules(spec, rows.columns)
+    if _OVERFLOW in rows.columns:
+        reason = F.coalesce(_OVERFLOW, reason)
+    findings = [rejected(rows.select(reason.alias(REASON))).selectExpr(REASON, "1L AS row_count")]
     if spec.key:
-        rule = f"{', '.join(spec.key)} is not a primary key"
-        findings.append(key_violations(rows, spec.key).select(F.lit(rule).alias(REASON), "row_count"))
+        rule = f"{', '.join(spec.key)} is null or repeated"
+        findings.append(surplus_keys(rows, spec.key).select(F.lit(rule).alias(REASON), "row_count"))
     if parents:
         orphans = missing_parents(rows, parents)
         findings.append(orphans.selectExpr(f"column_name || ' has no parent' AS {REASON}", "row_count"))

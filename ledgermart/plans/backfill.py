@@ -8,15 +8,17 @@ from ledgermart.plans.dimensions import load_dimensions
 from ledgermart.plans.facts import member_keys, with_member_keys
 from ledgermart.plans.postings import with_atm_flag
 from ledgermart.plans.snapshots import account_snapshot
-from ledgermart.plans.star import BY_YEAR, MEMBER_KEYS, WIDE_MEASURES, Warehouse
+from ledgermart.plans.star import BY_YEAR, MEASURES, MEMBER_KEYS, Warehouse
 from ledgermart.session import concurrently
 from ledgermart.sources.bank import Bank
 from ledgermart.sources.files import Location
 from ledgermart.sources.scratch import Scratch
 from ledgermart.sources.tables import TableSpec
 
+# Months of accounts that never reach the fact need not fit its precision.
+_WIDE_MEASURES = MEASURES.replace("DECIMAL(18,2)", "DECIMAL(28,2)")
 _MONTHS = TableSpec(
-    "account_months", f"fact_key BIGINT, account_id BIGINT, date_key DATE, {WIDE_MEASURES}", split_by=BY_YEAR
+    "account_months", f"fact_key BIGINT, account_id BIGINT, date_key DATE, {_WIDE_MEASURES}", split_by=BY_YEAR
 )
 _KEYS = TableSpec("member_keys", ", ".join(f"{name} BIGINT" for name in ("account_id", *MEMBER_KEYS)))
 
@@ -62,7 +64,7 @@ class Backfill:
         def is_year(part: str) -> bool:
             return int(part) == year
 
-        screened = with_member_keys(self._months.read(is_year), self._keys.read())
+        screened = with_member_keys(self._months.read_parts(is_year), self._keys.read())
         self.warehouse.fact_monthly.replace_parts(accepted(screened), is_year)
 
     def record_year(self, year: int) -> None:

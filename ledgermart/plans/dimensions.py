@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions import dates
 from ledgermart.operators.constraints import accepted, enforce, rejected, screen
-from ledgermart.operators.numbering import number_rows
+from ledgermart.operators.joins import lookup
 from ledgermart.operators.scd import Versioning
-from ledgermart.plans.loading import last_key, load_keyed
+from ledgermart.plans.loading import append_unseen, load_keyed
 from ledgermart.plans.postings import with_city
-from ledgermart.plans.star import DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_DATE, DIM_EMPLOYEE, Warehouse
+from ledgermart.plans.star import (
+    DIM_ACCOUNT,
+    DIM_CURRENCY,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_EMPLOYEE,
+    Warehouse,
+    business_id,
+)
 from ledgermart.session import concurrently
 from ledgermart.sources.bank import ACCOUNT, STORED_DIM_ACCOUNT, Bank
 from ledgermart.sources.scratch import Scratch
@@ -58,9 +66,13 @@ def screened_members(bank: Bank, spec: TableSpec) -> DataFrame:
     return screen(_MEMBER_SOURCES[spec](bank), spec)
 
 
+def loadable_members(bank: Bank, spec: TableSpec) -> DataFrame:
+    """The members that a load of the dimension would take in."""
+    return accepted(screened_members(bank, spec))
+
+
 def loadable_ids(bank: Bank, spec: TableSpec) -> DataFrame:
-    """The business ids that a load of the dimension would take in."""
-    return accepted(screened_members(bank, spec)).select(spec.schema.names[1])
+    return loadable_members(bank, spec).select(business_id(spec))
 
 
 def load_dimension(bank: Bank, warehouse: Warehouse, table: Table) -> None:
@@ -71,8 +83,7 @@ def load_dimension(bank: Bank, warehouse: Warehouse, table: Table) -> None:
         enforce(days, table.spec)
         table.replace(days)
     else:
-        business_id = table.spec.schema.names[1]
-        load_keyed(table, screened_members(bank, table.spec), [business_id], warehouse.quarantine(table))
+        load_keyed(table, screened_members(bank, table.spec), [business_id(table.spec)], warehouse.quarantine(table))
 
 
 def load_dimensions(bank: Bank, warehouse: Warehouse, account_versions: DataFrame | None = None) -> None:
@@ -106,19 +117,24 @@ def merge_accounts(bank: Bank, warehouse: Warehouse, legacy: bool = False) -> No
         )
 
 
-def add_new_accounts(bank: Bank, warehouse: Warehouse) -> None:
-    """Append the loadable accounts that the dimension lacks, and leave its stored rows alone."""
-    table = warehouse.dim_account
-    unseen = ACCOUNT_VERSIONS.new_members(table.read(), accepted(screened_members(bank, DIM_ACCOUNT)))
-    with Scratch(warehouse.spark) as scratch:
-        table.append(number_rows(unseen, ["account_id"], "account_key", scratch, last_key(table)))
+def add_new_members(bank: Bank, table: Table) -> None:
+    """Append the loadable members that a dimension lacks, and leave its stored rows alone."""
+    append_unseen(table, loadable_members(bank, table.spec), [business_id(table.spec)])
+
 
+def compact_accounts(warehouse: Warehouse) -> DataFrame:
+    """Remove redundant account versions, move their facts to the kept ones, and return the key map.
 
-def compact_accounts(versions: DataFrame, compacted: Table, key_map: Table) -> None:
-    """Write an account dimension without redundant versions, and the map from old to kept keys."""
-    with Scratch(compacted.spark) as scratch:
-        runs = ACCOUNT_VERSIONS.compaction(versions, scratch)
+    The versions go last, so every fact has its dimension row wherever the job might stop.
+    """
+    key_map = warehouse.table("control", ACCOUNT_KEY_MAP)
+    with Scratch(warehouse.spark) as scratch:
+        runs = ACCOUNT_VERSIONS.compaction(warehouse.dim_account.read(), scratch)
         runs = runs.withColumn("is_kept", F.col("account_key") == F.col("kept_key"))
-        # The map goes first: once versions are gone, it is the only record of where their keys lead.
         key_map.replace(runs)
-        compacted.replace(runs.where("is_kept"))
+        moves = key_map.read().where("NOT is_kept").select("account_key", "kept_key")
+        for fact in filter(Table.folders, warehouse.facts):
+            moved = lookup(fact.read(), moves, "account_key")
+            fact.replace(moved.withColumn("account_key", F.coalesce("kept_key", "account_key")))
+        warehouse.dim_account.replace(runs.where("is_kept"))
+    return key_map.read()

@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.constraints import REASON, broken_rules
+from ledgermart.functions.dates import Calendar
+from ledgermart.operators.constraints import REASON, broken_rules, narrow
 from ledgermart.operators.joins import lookup_each
 from ledgermart.plans.dimensions import ACCOUNT_VERSIONS
 from ledgermart.plans.loading import load_keyed
 from ledgermart.plans.postings import with_atm_flag
-from ledgermart.plans.snapshots import GRAIN, account_snapshot, period_flows, replace_from, with_balance
+from ledgermart.plans.snapshots import GRAIN, period_flows, replace_from, with_balance
 from ledgermart.plans.star import FACT_MONTHLY, MEMBER_KEYS, Warehouse
 from ledgermart.sources.bank import Bank
 
@@ -42,10 +43,14 @@ def with_member_keys(snapshot: DataFrame, keys: DataFrame) -> DataFrame:
     return snapshot.join(keys, "account_id", "left").withColumn(REASON, broken_rules(FACT_MONTHLY, MEMBER_KEYS))
 
 
+def _flows(bank: Bank, unit: str, calendar: Calendar) -> DataFrame:
+    return narrow(period_flows(with_atm_flag(bank), unit, calendar.first_day, calendar.last_day), FACT_MONTHLY)
+
+
 def load_monthly_fact(bank: Bank, warehouse: Warehouse) -> None:
     """Replace the monthly fact: one row per account and month with a posting."""
     table, calendar = warehouse.fact_monthly, warehouse.calendar
-    months = account_snapshot(with_atm_flag(bank), "month", calendar.first_day, calendar.last_day)
+    months = with_balance(_flows(bank, "month", calendar), calendar.first_day)
     screened = with_member_keys(months, member_keys(bank, warehouse))
     load_keyed(table, screened, KEY_ORDER, warehouse.quarantine(table), warehouse.parents())
 
@@ -65,8 +70,7 @@ def append_daily_fact(bank: Bank, warehouse: Warehouse, restate_from: date | Non
     loaded = stored.join(warehouse.key_map(warehouse.dim_account), "account_key").select(GRAIN).distinct()
 
     # Marking the stored days right after the aggregate reuses its shuffle.
-    flows = period_flows(with_atm_flag(bank), "day", calendar.first_day, calendar.last_day)
-    marked = flows.join(loaded.withColumn("loaded", F.lit(True)), GRAIN, "left")
+    marked = _flows(bank, "day", calendar).join(loaded.withColumn("loaded", F.lit(True)), GRAIN, "left")
     new_days = with_balance(marked, calendar.first_day).where(F.isnull("loaded")).drop("loaded")
 
     screened = with_member_keys(new_days, member_keys(bank, warehouse))

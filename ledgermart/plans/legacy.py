@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar, wall_clock
-from ledgermart.functions.money import is_inflow, is_outflow
-from ledgermart.operators.constraints import REASON
+from ledgermart.functions.money import FLOWS, is_inflow, is_outflow
+from ledgermart.operators.constraints import REASON, narrow
 from ledgermart.operators.joins import lookup, lookup_each
-from ledgermart.operators.sequences import up_to_here, with_closing_total
+from ledgermart.operators.sequences import closing_totals, up_to_here
 from ledgermart.plans.dimensions import loadable_ids
 from ledgermart.plans.loading import load_keyed
 from ledgermart.plans.postings import ATM, with_channel
@@ -28,7 +28,7 @@ from ledgermart.sources.bank import Bank
 from ledgermart.sources.scratch import Scratch
 from ledgermart.sources.tables import Table
 
-KEY_ORDER = ["date_key", "account_key", "employee_key", "amount", "channel"]
+KEY_ORDER = ["date_key", "account_key", "employee_key", *FLOWS]
 
 
 def _usable_postings(bank: Bank, employees: DataFrame, calendar: Calendar) -> DataFrame:
@@ -48,7 +48,7 @@ def _with_flows(groups: DataFrame) -> DataFrame:
     for name, applies in directions.items():
         measures[f"{name}_count"] = F.when(applies, F.col("count")).otherwise(0)
         measures[f"{name}_amount"] = F.when(applies, F.col("amount") * F.col("count")).otherwise(0)
-    return groups.withColumns(measures)
+    return groups.withColumns(measures).drop("channel", "count")
 
 
 def append_legacy_fact(bank: Bank, warehouse: Warehouse, table: Table) -> None:
@@ -66,10 +66,11 @@ def append_legacy_fact(bank: Bank, warehouse: Warehouse, table: Table) -> None:
     with Scratch(warehouse.spark) as scratch:
         versions = scratch.freeze(lookup(warehouse.key_map(warehouse.dim_account), owners, "account_id", "inner"))
         copies = lookup(groups, versions, "account_id", "inner", profile=bank.ledger)
-        new = scratch.freeze(lookup(copies, stored.distinct(), stored.columns, "left_anti", profile=stored))
-        rows = _with_flows(with_closing_total(new, "account_id", "date_key", "amount", "balance"))
-        unscreened = rows.withColumn(REASON, F.lit(None).cast("string"))
-        load_keyed(table, unscreened, KEY_ORDER, parents=warehouse.parents(), extend=table.append)
+        unloaded = lookup(copies, stored.distinct(), stored.columns, "left_anti", profile=stored)
+        new = scratch.freeze(narrow(_with_flows(unloaded), table.spec))
+        balances = closing_totals(new, "account_id", "date_key", "amount", "balance")
+        rows = lookup(new.drop("amount"), balances, GRAIN, "inner").withColumn(REASON, F.lit(None).cast("string"))
+        load_keyed(table, rows, KEY_ORDER, parents=warehouse.parents(), extend=table.append)
 
 
 def legacy_balances(bank: Bank, first_run: datetime, calendar: Calendar = CALENDAR) -> DataFrame:

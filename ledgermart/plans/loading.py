@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.operators.constraints import REASON, accepted, enforce, rejected
+from ledgermart.operators.constraints import REASON, accepted, enforce, narrow, rejected
 from ledgermart.operators.numbering import highest_key, number_rows
 from ledgermart.session import concurrently
 from ledgermart.sources.scratch import Scratch
@@ -33,8 +33,9 @@ def load_keyed(
     sort last so that they use up no keys.
     """
     after = last_key(table) if extend else 0
+    (key,) = table.spec.key
     with Scratch(table.spark) as scratch:
-        numbered = number_rows(screened, [F.isnotnull(REASON), *order], table.spec.key[0], scratch, after)
+        numbered = number_rows(narrow(screened, table.spec), [F.isnotnull(REASON), *order], key, scratch, after)
         rows = accepted(numbered)
         enforce(rows, table.spec, parents)
         writes = [lambda: (extend or table.replace)(rows)]
@@ -43,11 +44,11 @@ def load_keyed(
         concurrently(table.spark, *writes)
 
 
-def register_keys(registry: Table, rows: DataFrame, identity: Sequence[str]) -> None:
-    """Append a surrogate key for each ``identity`` not yet in the registry, in ``identity`` order.
+def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
+    """Append the rows whose ``identity`` the table lacks, keyed in that order after the stored keys.
 
     ``rows`` hold each identity once. Stored keys never change.
     """
-    unseen = rows.join(registry.read(), list(identity), "left_anti")
-    with Scratch(registry.spark) as scratch:
-        registry.append(number_rows(unseen, identity, registry.spec.key[0], scratch, last_key(registry)))
+    unseen = rows.join(table.read(), list(identity), "left_anti")
+    with Scratch(table.spark) as scratch:
+        table.append(number_rows(unseen, identity, table.spec.key[0], scratch, last_key(table)))

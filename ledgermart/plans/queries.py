@@ -17,22 +17,22 @@ from ledgermart.plans import history
 from ledgermart.plans.backfill import Backfill
 from ledgermart.plans.deliveries import AccountDeliveries
 from ledgermart.plans.dimensions import (
-    ACCOUNT_KEY_MAP,
     ACCOUNT_VERSIONS,
-    add_new_accounts,
+    add_new_members,
     compact_accounts,
     load_dimension,
     load_dimensions,
+    loadable_members,
     merge_accounts,
 )
 from ledgermart.plans.facts import append_daily_fact, load_monthly_fact
 from ledgermart.plans.legacy import append_legacy_fact
-from ledgermart.plans.loading import last_key, register_keys
+from ledgermart.plans.loading import append_unseen, last_key
 from ledgermart.plans.postings import with_atm_flag
 from ledgermart.plans.snapshots import DAILY_SNAPSHOT, GRAIN, LiveSnapshot, restate_days
-from ledgermart.plans.star import Warehouse
+from ledgermart.plans.star import DIM_ACCOUNT, Warehouse
 from ledgermart.plans.waiting_room import KeyedPostings
-from ledgermart.plans.warehouse import inventory, load_incremental, load_initial
+from ledgermart.plans.warehouse import inventory, load_incremental, load_initial, quarantine_summary
 from ledgermart.sources.bank import ACCOUNT, CITY, CURRENCY, CUSTOMER, EMPLOYEE, Bank
 from ledgermart.sources.scratch import working_folder
 from ledgermart.sources.tables import Table, TableSpec
@@ -103,6 +103,16 @@ def dim_account(spark: SparkSession, source: str) -> DataFrame:
     return warehouse.dim_account.read()
 
 
+def join_calendar(spark: SparkSession, source: str) -> DataFrame:
+    """Load the date dimension and put each day's postings and active accounts on it, to spot gaps."""
+    bank, warehouse = Bank(spark, source), _new_warehouse(spark)
+    load_dimension(bank, warehouse, warehouse.dim_date)
+    activity = bank.ledger.groupBy(F.col("transaction_date").alias("date_key")).agg(
+        F.count("*").alias("row_count"), F.count_distinct("account_id").alias("account_count")
+    )
+    return warehouse.dim_date.read().join(activity, "date_key", "left").fillna(0, ["row_count", "account_count"])
+
+
 def dim_account_incremental(spark: SparkSession, source: str) -> DataFrame:
     """Merge today's accounts into a copy of the stored dimension, and say what became of each row."""
     bank = Bank(spark, source).verify([ACCOUNT])
@@ -131,12 +141,27 @@ def dim_account_incremental_as_written(spark: SparkSession, source: str) -> Data
     return versions.select(*_VERSION, added_in_run.alias("added_in_run"))
 
 
+def scd_new_members(spark: SparkSession, source: str) -> DataFrame:
+    """Preview a merge: the accounts that it would add to the stored dimension."""
+    bank = Bank(spark, source)
+    return ACCOUNT_VERSIONS.new_members(bank.stored_dim_account, loadable_members(bank, DIM_ACCOUNT))
+
+
+def scd1_overwrite(spark: SparkSession, source: str) -> DataFrame:
+    """Preview a merge: the stored versions as they would be with today's account numbers."""
+    bank = Bank(spark, source)
+    return ACCOUNT_VERSIONS.overwrite(bank.stored_dim_account, loadable_members(bank, DIM_ACCOUNT))
+
+
+def scd2_add_version(spark: SparkSession, source: str) -> DataFrame:
+    """Preview a merge: the accounts whose changed overdraft limit would start a new version."""
+    bank = Bank(spark, source)
+    return ACCOUNT_VERSIONS.new_versions(bank.stored_dim_account, loadable_members(bank, DIM_ACCOUNT))
+
+
 def dim_account_compaction(spark: SparkSession, source: str) -> DataFrame:
     """Collapse consecutive versions with the same limit, and map every old key to the kept one."""
-    warehouse = _new_warehouse(spark)
-    key_map = warehouse.table("control", ACCOUNT_KEY_MAP)
-    compact_accounts(Bank(spark, source).stored_dim_account, warehouse.dim_account, key_map)
-    return key_map.read()
+    return compact_accounts(_with_stored_accounts(Bank(spark, source)))
 
 
 def dim_account_history_replay(spark: SparkSession, source: str) -> DataFrame:
@@ -207,7 +232,7 @@ def fact_quarantine_retry(spark: SparkSession, source: str) -> DataFrame:
     warehouse = _with_stored_accounts(bank)
     postings = KeyedPostings(spark, f"{warehouse.location}/fact")
     postings.load(bank.ledger, warehouse.dim_account.read(), batch=1)
-    add_new_accounts(bank, warehouse)
+    add_new_members(bank, warehouse.dim_account)
     postings.retry(warehouse.dim_account.read())
 
     keyed = postings.target().withColumn("outcome", F.when(F.col("retried"), "released").otherwise("loaded"))
@@ -226,7 +251,7 @@ def surrogate_keys(spark: SparkSession, source: str, first_run: datetime = FIRST
     registry = Table(spark, working_folder(spark), ACCOUNT_DAY_KEYS)
     identity = ["transaction_date", "account_id"]
     for load_no, ledger in enumerate([bank.as_of(first_run).ledger, bank.ledger], start=1):
-        register_keys(registry, ledger.select(identity).distinct().withColumn("load_no", F.lit(load_no)), identity)
+        append_unseen(registry, ledger.select(identity).distinct().withColumn("load_no", F.lit(load_no)), identity)
     return registry.read()
 
 
@@ -244,6 +269,11 @@ def warehouse_initial_load(spark: SparkSession, source: str) -> DataFrame:
     return inventory(load_initial(spark, source, location))
 
 
+def warehouse_quarantine_report(spark: SparkSession, source: str) -> DataFrame:
+    """Run the initial load and count the members and account-months that it set aside, by reason."""
+    return quarantine_summary(load_initial(spark, source, working_folder(spark)))
+
+
 def warehouse_incremental_load(spark: SparkSession, source: str, first_run: datetime = FIRST_RUN) -> DataFrame:
     """Run the recurring load on a warehouse with the stored accounts and an earlier daily fact."""
     bank = Bank(spark, source)

@@ -6,13 +6,14 @@ The busiest account then costs at most one row per calendar day, however many po
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar, period_end
-from ledgermart.functions.money import FLOWS, TOTAL, flow_measures, roll_up
+from ledgermart.functions.money import FLOWS, TOTAL, flow_measures
+from ledgermart.operators.joins import union_all
 from ledgermart.operators.sequences import up_to_here
-from ledgermart.operators.upserts import UpsertTable
+from ledgermart.operators.upserts import UpsertTable, overlay
 from ledgermart.plans.star import BY_YEAR, MEASURES
 from ledgermart.sources.tables import Table, TableSpec, gather_parts
 
@@ -22,15 +23,19 @@ _COLUMNS = f"account_id BIGINT NOT NULL, date_key DATE NOT NULL, {MEASURES}"
 DAILY_SNAPSHOT = TableSpec("account_days", _COLUMNS, key=tuple(GRAIN), split_by=BY_YEAR)
 
 
+def _period(unit: str, first: date) -> Column:
+    day = F.col("transaction_date")
+    return F.when(day < first, first - timedelta(days=1)).otherwise(period_end(day, unit))
+
+
 def by_period(postings: DataFrame, unit: str, first: date, last: date) -> GroupedData:
     """Group postings dated through ``last`` by account and ``date_key``, their period's last day.
 
     Postings before ``first`` only matter to the balance, so they collapse into one opening row per
     account, dated the day before.
     """
-    day = F.col("transaction_date")
-    period = F.when(day < first, first - timedelta(days=1)).otherwise(period_end(day, unit))
-    return postings.where(day <= last).groupBy("account_id", period.alias("date_key"))
+    dated = postings.where(F.col("transaction_date") <= last)
+    return dated.groupBy("account_id", _period(unit, first).alias("date_key"))
 
 
 def period_flows(postings: DataFrame, unit: str, first: date, last: date) -> DataFrame:
@@ -56,7 +61,7 @@ def replace_from(table: Table, day: date, rows: DataFrame) -> None:
 
     Folders of earlier years are neither read nor written.
     """
-    earlier = table.read(lambda year: int(year) == day.year).where(F.col("date_key") < day)
+    earlier = table.read_parts(lambda year: int(year) == day.year).where(F.col("date_key") < day)
     table.replace_parts(earlier.unionByName(table.spec.align(rows)), lambda year: int(year) >= day.year)
 
 
@@ -87,29 +92,46 @@ class LiveSnapshot:
         """Take in one numbered batch of postings with ``at_atm``. Offering it again does nothing."""
         if self.table.includes(batch):
             return
-        flows = period_flows(postings, self.unit, self.calendar.first_day, self.calendar.last_day)
-        stored = self.table.read().join(postings.select("account_id").distinct(), "account_id", "left_semi")
-        self.table.upsert(_changed_rows(stored, flows, batch), batch)
+        first, last = self.calendar.first_day, self.calendar.last_day
+        flows = period_flows(postings, self.unit, first, last)
+        reach = postings.groupBy("account_id").agg(F.min(_period(self.unit, first)).alias("since"))
+        self.table.upsert(_changed_rows(self._within(reach), flows, batch), batch)
+
+    def _within(self, reach: DataFrame) -> DataFrame:
+        """Each account's stored rows from ``since`` on, and the last balance before them.
+
+        Older history is reduced to that one balance before any shuffle.
+        """
+        layers = [layer.join(reach, "account_id") for layer in self.table.layers()]
+        reached = F.col("date_key") >= F.col("since")
+        recency = F.unix_date("date_key") * len(layers) + F.col("layer")
+        before = (
+            union_all(layer.withColumn("layer", F.lit(index)) for index, layer in enumerate(layers))
+            .where(~reached)
+            .groupBy("account_id")
+            .agg(*(F.max_by(name, recency).alias(name) for name in ("date_key", "balance", "added_in")))
+        )
+        after = overlay([layer.where(reached).drop("since") for layer in layers], GRAIN)
+        return after.unionByName(before, allowMissingColumns=True)
 
 
 def _changed_rows(stored: DataFrame, flows: DataFrame, batch: int) -> DataFrame:
     """The snapshot rows that new ``flows`` add or alter, including later balances that they move."""
-    moved = (F.col("inflow_count") + F.col("outflow_count") > 0).alias("moved")
-    combined = (
-        stored.unionByName(flows.select("*", moved), allowMissingColumns=True)
-        .repartition("account_id")
-        .groupBy(GRAIN)
-        .agg(*roll_up(*FLOWS), *(F.max(name).alias(name) for name in ("balance", "net", "added_in", "moved")))
-    )
+
+    def plus(old: Column, change: Column) -> Column:
+        return F.coalesce(old + change, old, change)
+
     so_far = up_to_here("account_id", "date_key")
-    old, change = F.last("balance", ignorenulls=True).over(so_far), F.sum("net").over(so_far)
+    has_movements = F.col("new_inflow_count") + F.col("new_outflow_count") > 0
     return (
-        combined.withColumn("new_balance", F.coalesce(old + change, old, change))
-        .where(F.isnull("added_in") | F.col("moved") | ~F.equal_null("balance", "new_balance"))
+        stored.join(flows.withColumnsRenamed({name: f"new_{name}" for name in FLOWS}), GRAIN, "full")
+        .withColumns({"carried": F.last("balance", ignorenulls=True).over(so_far), "net": F.sum("net").over(so_far)})
+        .withColumn("new_balance", plus(F.col("carried"), F.col("net")))
+        .where(F.isnull("added_in") | has_movements | ~F.equal_null("balance", "new_balance"))
         .select(
             *GRAIN,
             F.col("new_balance").alias("balance"),
-            *FLOWS,
+            *(plus(F.col(name), F.col(f"new_{name}")).alias(name) for name in FLOWS),
             F.coalesce("added_in", F.lit(batch)).alias("added_in"),
             F.lit(batch).alias("changed_in"),
         )

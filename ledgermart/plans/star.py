@@ -14,9 +14,6 @@ MEASURES = """balance DECIMAL(18,2),
     outflow_count BIGINT NOT NULL, outflow_amount DECIMAL(18,2) NOT NULL,
     atm_outflow_count BIGINT NOT NULL, atm_outflow_amount DECIMAL(18,2) NOT NULL"""
 
-# Rows that have not passed the precision check yet need room for any sum.
-WIDE_MEASURES = MEASURES.replace("DECIMAL(18,2)", "DECIMAL(28,2)")
-
 BY_YEAR = "year(date_key)"
 
 DIM_DATE = TableSpec(
@@ -75,6 +72,11 @@ FACT_DAILY = _fact("fact_account_daily")
 FACT_LEGACY = _fact("fact_account_legacy")
 
 
+def business_id(dimension: TableSpec) -> str:
+    """The column by which the source knows a dimension's members."""
+    return dimension.key[0].replace("_key", "_id")
+
+
 class Warehouse:
     """The star schema's tables below one location, in a ``dimension`` and a ``fact`` namespace.
 
@@ -105,7 +107,7 @@ class Warehouse:
     def quarantine(self, table: Table) -> Table:
         """Where the rows that the latest load of ``table`` set aside are kept, with their reason."""
         if table in self.facts:
-            columns = f"account_id BIGINT, date_key DATE, {WIDE_MEASURES}"
+            columns = f"account_id BIGINT, date_key DATE, {MEASURES}"
         else:
             columns = table.spec.schema[1:].toDDL()
         return self.table("quarantine", TableSpec(table.spec.name, f"{columns}, reason STRING NOT NULL"))
@@ -123,7 +125,7 @@ class Warehouse:
 
     def key_map(self, dimension: Table) -> DataFrame:
         """A dimension's surrogate key and business id."""
-        return dimension.read().select(dimension.spec.schema.names[:2])
+        return dimension.read().select(*dimension.spec.key, business_id(dimension.spec))
 
     def with_ids(self, facts: DataFrame, *dimensions: Table) -> DataFrame:
         """Add the business ids behind the facts' keys, for the given dimensions or all four."""
@@ -135,11 +137,6 @@ class Warehouse:
         for namespace, tables in self.namespaces.items():
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{prefix}{namespace}`")
             for table in tables:
-                view = f"`{prefix}{namespace}`.{table.spec.name}"
-                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_all(table)}")
-
-
-def _select_all(table: Table) -> str:
-    typed = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in table.spec.schema)
-    scans = (f"SELECT * FROM parquet.`{folder}`" for folder in table.folders())
-    return " UNION ALL ".join([f"SELECT {typed} WHERE false", *scans])
+                scans = (f"SELECT * FROM parquet.`{folder}`" for folder in table.folders())
+                rows = " UNION ALL ".join([table.spec.empty_query, *scans])
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{prefix}{namespace}`.{table.spec.name} AS {rows}")

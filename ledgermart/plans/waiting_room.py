@@ -30,10 +30,10 @@ class KeyedPostings:
         self._table = Table(spark, parent, KEYED_POSTINGS)
 
     def target(self) -> DataFrame:
-        return self._table.read(lambda part: not _is_quarantine(part))
+        return self._table.read_parts(lambda part: not _is_quarantine(part))
 
     def quarantine(self) -> DataFrame:
-        return self._table.read(_is_quarantine)
+        return self._table.read_parts(_is_quarantine)
 
     def load(self, postings: DataFrame, dimension: DataFrame, batch: int) -> None:
         """Add one numbered batch of postings. Offering it again does nothing."""

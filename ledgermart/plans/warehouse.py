@@ -1,4 +1,4 @@
-"""The two loads that a scheduler calls, and an inventory of what they leave behind."""
+"""The two loads that a scheduler calls, and summaries of what they leave behind."""
 
 from datetime import date
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar
+from ledgermart.operators.constraints import REASON
 from ledgermart.operators.joins import lookup_each, union_all
 from ledgermart.plans.dimensions import load_dimensions, merge_accounts
 from ledgermart.plans.facts import append_daily_fact, load_monthly_fact
@@ -52,6 +53,15 @@ def load_incremental(
     return warehouse
 
 
+def quarantine_summary(warehouse: Warehouse) -> DataFrame:
+    """How many rows the latest load of each table set aside, by reason."""
+    reasons = (
+        warehouse.quarantine(table).read().select(F.lit(table.spec.name).alias("table_name"), REASON)
+        for table in (*warehouse.member_dimensions, *warehouse.facts)
+    )
+    return union_all(reasons).groupBy("table_name", REASON).agg(F.count("*").alias("row_count"))
+
+
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Rows, distinct keys and rows in use, for the five dimensions and the monthly fact.
 

@@ -33,6 +33,11 @@ def _ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def account_flows(postings: DataFrame, unit: str) -> DataFrame:
+    """The six flows per account and active day, month, quarter or year, dated at its end."""
+    return postings.groupBy("account_id", period_end(_DAY, unit).alias("date_key")).agg(*flow_measures())
+
+
 def channel_outflows(outflows: DataFrame) -> DataFrame:
     """Each account's quarterly ``outflows`` per ``channel``, with the channel's share of them."""
     quarter = Window.partitionBy("account_id", "quarter_end")
@@ -82,9 +87,8 @@ def calendar_rollup(postings: DataFrame, accounts: DataFrame, calendar: Calendar
 
     now, before = starts("month"), starts("previous")
     months = (
-        postings.where(calendar.covers(_DAY))
-        .groupBy("account_id", period_start(_DAY, "month").alias("month"))
-        .agg(*flow_measures())
+        account_flows(postings.where(calendar.covers(_DAY)), "month")
+        .withColumnRenamed("date_key", "month")
         .withColumn("previous", F.lag("month").over(Window.partitionBy("account_id").orderBy("month")))
         .join(accounts.select("account_id", "currency_id"), "account_id")
         .groupBy("currency_id", "month")

@@ -134,6 +134,11 @@ def overdraft_limit_enforcement(spark: SparkSession, source: str) -> DataFrame:
     return overdrafts.enforced_limits(bank.ledger, bank.account, Scratch(spark))
 
 
+def conditional_measures(spark: SparkSession, source: str, unit: str = "quarter") -> DataFrame:
+    """Count and sum every ledger account's inflows, outflows and ATM outflows per period."""
+    return flows.account_flows(with_atm_flag(Bank(spark, source)), unit)
+
+
 def channel_outflow_totals(spark: SparkSession, source: str) -> DataFrame:
     """Split each account's quarterly outflows over all channels."""
     bank = Bank(spark, source)

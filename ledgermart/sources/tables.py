@@ -55,21 +55,31 @@ class TableSpec:
         )
 
     def align(self, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` the declared columns, order and types. Optional columns may be left out."""
-        present = set(rows.columns)
-        missing = [f.name for f in self.declared if not f.nullable and f.name not in present]
+        """Give ``rows`` the declared columns, order and types. Optional columns may be left out.
+
+        A value that its declared type cannot hold fails the job, in or out of ANSI mode.
+        """
+        types = dict(rows.dtypes)
+        missing = [f.name for f in self.declared if not f.nullable and f.name not in types]
         if missing:
             raise ValueError(f"rows for {self.name} lack the required columns {missing}")
-        return self._select(rows, present)
+        return rows.selectExpr(*(self._as_declared(f, types.get(f.name)) for f in self.schema))
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        return self._select(spark.range(0).limit(0), set())
+        return spark.sql(self.empty_query)
 
-    def _select(self, rows: DataFrame, present: set[str]) -> DataFrame:
-        values = {f.name: f"`{f.name}`" if f.name in present else "NULL" for f in self.schema}
-        return rows.selectExpr(
-            *(f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
-        )
+    @property
+    def empty_query(self) -> str:
+        return f"SELECT {', '.join(self._as_declared(f, None) for f in self.schema)} WHERE false"
+
+    def _as_declared(self, column: StructField, actual_type: str | None) -> str:
+        name, declared_type = f"`{column.name}`", column.dataType.simpleString()
+        if actual_type == declared_type:
+            return name
+        if actual_type is None:
+            return f"CAST(NULL AS {declared_type}) AS {name}"
+        failure = f"raise_error('{self.name}.{column.name} does not fit {declared_type}')"
+        return f"coalesce(try_cast({name} AS {declared_type}), if({name} IS NULL, NULL, {failure})) AS {name}"
 
 
 @dataclass(frozen=True)
@@ -131,7 +141,11 @@ class Table:
         written = Location(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in written if name not in live]
 
-    def read(self, parts: Callable[[str], bool] = lambda _: True) -> DataFrame:
+    def read(self) -> DataFrame:
+        return self._read_files(self.folders())
+
+    def read_parts(self, parts: Callable[[str], bool]) -> DataFrame:
+        """The rows of the chosen parts. The others' folders are not even listed."""
         return self._read_files(self.folders(parts))
 
     def create(self) -> None:

@@ -93,7 +93,7 @@ class MonthClose(Stream):
     def store(self, rows: DataFrame, batch: int) -> None:
         late = self._is_late()
         added = rows.groupBy(GRAIN).agg(*count_and_total("on_time", ~late), *count_and_total("adjustment", late))
-        touched = self.figures.read().join(rows.select(GRAIN).distinct(), GRAIN, "left_semi")
+        touched = self.figures.read_matching(rows)
         updated = touched.unionByName(added).groupBy(GRAIN).agg(*roll_up(*added.columns[len(GRAIN) :]))
         concurrently(
             self.spark,

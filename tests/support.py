@@ -1,15 +1,20 @@
-"""Writing small source tables, and comparing Spark results with DuckDB's."""
+"""Writing small source tables, comparing Spark results with DuckDB's, and stopping a load midway."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgermart.sources.bank import ACCOUNT_EXTRACT, OPERATIONAL, STORED_DIM_ACCOUNT
+from ledgermart.sources.tables import Table, TableSpec
 
 SOURCE_TABLES = (*OPERATIONAL, ACCOUNT_EXTRACT, STORED_DIM_ACCOUNT)
 
@@ -23,10 +28,17 @@ def write_bank(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def write_rows(file: Path, spec, rows: list[tuple]) -> None:
+def write_rows(file: Path, spec: TableSpec, rows: list[tuple]) -> None:
     file.parent.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(spec.schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(spec.schema)), file)
+    pq.write_table(_arrow(spec.schema, rows), file)
+
+
+def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
+    return spark.createDataFrame(_arrow(StructType.fromDDL(columns), rows))
+
+
+def _arrow(schema: StructType, rows) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 
 
 def run_sql(source: str, sql: str) -> pa.Table:
@@ -54,3 +66,21 @@ def assert_same(actual: pa.Table, expected: pa.Table) -> None:
 
 def _close(a, b) -> bool:
     return math.isclose(a, b, rel_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
+
+
+class Stopped(Exception):
+    """Stands in for a lost application."""
+
+
+@contextmanager
+def stop_before_publishing(table_name: str):
+    """Expect the block to stop when the named table's files are written but not yet published."""
+    publish = Table._publish
+
+    def stop(table, *arguments):
+        if table.path.endswith(f"/{table_name}"):
+            raise Stopped(f"stopped before publishing {table_name}")
+        publish(table, *arguments)
+
+    with patch.object(Table, "_publish", stop), pytest.raises(Exception, match="stopped before publishing"):
+        yield
