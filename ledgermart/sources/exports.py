@@ -12,9 +12,14 @@ from ledgermart.sources.tables import Table
 # Spark pads file numbers to five digits, so only this many files sort correctly by name.
 MAX_LISTING_FILES = 100_000
 
-_CSV = {"header": "true", "escape": '"', "lineSep": "\n"} | dict.fromkeys(
-    ("ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace"), "false"
-)
+_CSV = {
+    "header": "true",
+    "lineSep": "\n",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 class CsvTable(Table):

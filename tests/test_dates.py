@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions import dates
 from ledgermart.plans.dimensions import calendar_rows, date_spine
-from tests.support import frame
 
 
 @pytest.fixture(scope="module")
@@ -53,5 +52,6 @@ def test_distances_count_boundaries_and_shifts_keep_the_day_number(spark):
 def test_clock_seconds_ignore_the_session_zone(samoan_spark):
     moments = [datetime(1969, 12, 31, 23, 59, 59), datetime(2011, 12, 30, 12), datetime(2019, 9, 29, 3, 30)]
     seconds = dates.clock_seconds("at")
-    rows = frame(samoan_spark, "at TIMESTAMP_NTZ", zip(moments)).select(seconds, dates.from_clock_seconds(seconds))
+    clock = samoan_spark.range(1).select(F.explode(F.array(*map(dates.wall_clock, moments))).alias("at"))
+    rows = clock.select(seconds, dates.from_clock_seconds(seconds))
     assert rows.collect() == [((moment - datetime(1970, 1, 1)).total_seconds(), moment) for moment in moments]
