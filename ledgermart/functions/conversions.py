@@ -2,29 +2,43 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
-class Narrowing:
-    """A conversion to ``data_type``, with ``bounds`` where the target is tighter than that type."""
+class NumberType:
+    """A Spark type and the range of values that a column of it may hold.
 
-    source: Column
-    data_type: str
-    bounds: tuple[int, int] | None = None
+    The range is tested before the cast. ``try_cast`` throws and catches an exception for every
+    misfit, which is many times slower when misfits are common.
+    """
 
-    @property
-    def value(self) -> Column:
-        """The converted value, null if it does not fit."""
-        converted = self.source.try_cast(self.data_type)
-        return converted if self.bounds is None else F.when(self.source.between(*self.bounds), converted)
+    name: str
+    lowest: int | Decimal
+    highest: int | Decimal
 
-    @property
-    def failed(self) -> Column:
-        return self.source.isNotNull() & self.value.isNull()
+    def holds(self, value: Column) -> Column:
+        return value.between(self.lowest, self.highest)
 
+    def convert(self, value: Column) -> Column:
+        """The value in this type, null if it does not fit."""
+        return F.when(self.holds(value), value.cast(self.name))
 
-def failure_count(conversions: Iterable[Narrowing]) -> Column:
-    return sum((conversion.failed.cast("int") for conversion in conversions), F.lit(0))
+
+INT = NumberType("int", -(2**31), 2**31 - 1)
+SMALLINT = NumberType("smallint", -(2**15), 2**15 - 1)
+# Spark's tinyint is signed, so 0 to 255 needs the next larger type.
+UNSIGNED_BYTE = NumberType("smallint", 0, 255)
+
+
+def decimal_type(precision: int, scale: int) -> NumberType:
+    highest = Decimal(f"{'9' * precision}e-{scale}")
+    return NumberType(f"decimal({precision},{scale})", highest.copy_negate(), highest)
+
+
+def misfit_count(conversions: Iterable[tuple[Column, NumberType]]) -> Column:
+    """How many of the values do not fit their type. Null fits every type."""
+    return sum((F.when(~target.holds(value), 1).otherwise(0) for value, target in conversions), F.lit(0))

@@ -14,7 +14,7 @@ MEASURES = """balance DECIMAL(18,2),
     outflow_count BIGINT NOT NULL, outflow_amount DECIMAL(18,2) NOT NULL,
     atm_outflow_count BIGINT NOT NULL, atm_outflow_amount DECIMAL(18,2) NOT NULL"""
 
-BY_YEAR = "year(date_key)"
+BY_YEAR = "year(date_key) AS year"
 
 DIM_DATE = TableSpec(
     "dim_date",

@@ -11,7 +11,7 @@ from ledgermart.sources.tables import Table, TableSpec
 KEYED_POSTINGS = TableSpec(
     "keyed_postings",
     f"account_key BIGINT, {LEDGER.columns}, retried BOOLEAN NOT NULL",
-    split_by="if(account_key IS NULL, 'quarantine', 'target')",
+    split_by="if(account_key IS NULL, 'quarantine', 'target') AS place",
 )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.conversions import Narrowing, failure_count
+from ledgermart.functions.conversions import INT, SMALLINT, UNSIGNED_BYTE, decimal_type, misfit_count
 from ledgermart.functions.dates import day_of
 from ledgermart.functions.money import is_inflow, is_movement
 from ledgermart.functions.sketches import distinct_sketch
@@ -89,18 +89,21 @@ def amount_quantiles(
 def narrowed_ledger(ledger: DataFrame) -> DataFrame:
     """The ledger in a narrower schema. A value that does not fit becomes null and is counted."""
     posted_date = day_of("posted_at")
-    account = Narrowing(F.col("account_id"), "int")
-    location = Narrowing(F.col("location_id"), "smallint")
-    amount = Narrowing(F.col("amount"), "decimal(10,3)")
-    lag = Narrowing(F.datediff(posted_date, "transaction_date"), "smallint", bounds=(0, 255))
+    conversions = [
+        (F.col("account_id"), INT),
+        (F.col("location_id"), SMALLINT),
+        (F.col("amount"), decimal_type(10, 3)),
+        (F.datediff(posted_date, "transaction_date"), UNSIGNED_BYTE),
+    ]
+    account, location, amount, lag = (target.convert(value) for value, target in conversions)
     return ledger.select(
         "account_id",
         "transaction_date",
-        account.value.alias("account_int"),
-        location.value.alias("location_small"),
-        amount.value.alias("amount_narrow"),
+        account.alias("account_int"),
+        location.alias("location_small"),
+        amount.alias("amount_narrow"),
         posted_date.alias("posted_date"),
-        lag.value.alias("lag_tiny"),
+        lag.alias("lag_tiny"),
         is_movement().alias("amount_bit"),
-        failure_count([account, location, amount, lag]).alias("failed_count"),
+        misfit_count(conversions).alias("failed_count"),
     )

@@ -16,9 +16,9 @@ from ledgermart.sources.staging import control_totals, stage
 from ledgermart.sources.tables import Table
 
 
-def source_scan(spark: SparkSession, source: str) -> DataFrame:
+def source_scan(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Copy the eight operational tables to a frozen staging area and total the copies."""
-    staged = stage(Bank(spark, source), working_folder(spark))
+    staged = stage(Bank(spark, source), destination or working_folder(spark))
     return union_all(control_totals(staged, spec) for spec in OPERATIONAL)
 
 
@@ -37,9 +37,9 @@ def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     return checks.missing_values(Bank(spark, source))
 
 
-def check_domains(spark: SparkSession, source: str) -> DataFrame:
-    """Check that texts fit the warehouse's lengths and money totals its precision."""
-    violations = Table(spark, working_folder(spark), checks.OVERSIZED_VALUES)
+def check_domains(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+    """Check that texts fit the warehouse's lengths and money totals its precision; store the misfits."""
+    violations = Table(spark, destination or working_folder(spark), checks.OVERSIZED_VALUES)
     return checks.oversized_values(Bank(spark, source), violations, Scratch(spark))
 
 

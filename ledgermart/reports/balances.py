@@ -23,7 +23,7 @@ STATEMENTS = TableSpec(
     first_name STRING, last_name STRING, opening_balance DECIMAL(28,2) NOT NULL,
     inflow_amount DECIMAL(28,2) NOT NULL, outflow_amount DECIMAL(28,2) NOT NULL,
     closing_balance DECIMAL(28,2) NOT NULL""",
-    split_by="statement_year",
+    split_by="statement_year AS year",
 )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar
 from ledgermart.functions.money import TOTAL, is_inflow, is_movement, is_outflow, or_zero, overdraft_limit, total
-from ledgermart.operators.joins import distinct_dates, lookup, lookup_as_of
+from ledgermart.operators.joins import distinct_dates, lookup_as_of
 from ledgermart.operators.numbering import POSITION, SLICE, sort_into_slices
 from ledgermart.operators.sequences import (
     TURN_SIZE,
@@ -67,7 +67,7 @@ def enforced_limits(ledger: DataFrame, accounts: DataFrame, scratch: Scratch, tu
     movements = ledger.where(is_movement()).select("account_id", "posted_at", "amount")
     ordered = sort_into_slices(movements, ["account_id", "posted_at", F.desc("amount")], scratch)
 
-    doubtful = scratch.freeze(_record_shortfalls(lookup(ordered, limits, "account_id", "inner")))
+    doubtful = scratch.freeze(_record_shortfalls(ordered, limits))
     steps = number_within(doubtful, "account_id", F.col(SLICE), POSITION, "step").drop(SLICE, POSITION)
     nothing_declined = _declined(F.lit(0), F.lit(0), F.lit(None))
     declined = fold_in_turns(steps, "account_id", "step", nothing_declined, _decide, scratch, turn_size)
@@ -86,14 +86,17 @@ def enforced_limits(ledger: DataFrame, accounts: DataFrame, scratch: Scratch, tu
     )
 
 
-def _record_shortfalls(ordered: DataFrame) -> DataFrame:
+def _record_shortfalls(ordered: DataFrame, limits: DataFrame) -> DataFrame:
     """The outflows whose shortfall is positive and the account's deepest so far in their slice."""
     sums = {"offered": F.col("amount"), "paid_in": F.when(is_inflow(), F.col("amount"))}
     earlier = Window.partitionBy("account_id", SLICE).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, -1)
     # Under a negative limit the account starts beyond it, until enough has been paid in.
     within_limit = F.col("paid_in") + F.col("limit") >= 0
+    # Joining by slice shares the windows' shuffle and keeps a hot account apart.
+    slice_limits = ordered.select("account_id", SLICE).distinct().join(limits, "account_id")
     return (
         running_sums(ordered, "account_id", SLICE, POSITION, sums)
+        .join(slice_limits, ["account_id", SLICE])
         .withColumn("shortfall", -(F.col("offered").cast(TOTAL) + F.col("limit")))
         .withColumn("record", F.max(F.when(within_limit, F.col("shortfall"))).over(earlier))
         .where(is_outflow() & (F.col("shortfall") > F.greatest("record", F.lit(0))))

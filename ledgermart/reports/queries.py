@@ -28,9 +28,9 @@ def global_row_number(spark: SparkSession, source: str) -> DataFrame:
     return listings.journal(Bank(spark, source).ledger, Scratch(spark))
 
 
-def ordered_read(spark: SparkSession, source: str) -> DataFrame:
+def ordered_read(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Write the stored account dimension as files in key order, and read them back line by line."""
-    path = f"{working_folder(spark)}/account_listing"
+    path = f"{destination or working_folder(spark)}/account_listing"
     write_in_order(Bank(spark, source).stored_dim_account, "account_key", path)
     return read_in_order(spark, path, STORED_DIM_ACCOUNT.schema)
 

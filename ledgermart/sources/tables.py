@@ -18,21 +18,19 @@ from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
 from ledgermart.sources.files import Location
 
-_PART = "part"
-
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's declaration.
 
     ``columns`` is DDL and may use ``NOT NULL`` and ``VARCHAR(n)``, which
-    :mod:`ledgermart.operators.constraints` checks. ``split_by`` is a SQL expression with few
-    values, such as a year; each value gets its own folder and can be replaced on its own.
+    :mod:`ledgermart.operators.constraints` checks. ``split_by`` is a named SQL expression with
+    few values, such as ``year(date_key) AS year``. Each value is a part of the table: it gets its
+    own folder and can be replaced on its own.
     """
 
     name: str
@@ -93,7 +91,7 @@ class Version:
 
 
 def _part_of(folder: str) -> str:
-    return folder.partition(f"/{_PART}=")[2]
+    return folder.partition("=")[2]
 
 
 class Table:
@@ -136,7 +134,7 @@ class Table:
         return [f"{self.path}/{name}" for name in self.version.folders if parts(_part_of(name))]
 
     def retired_folders(self) -> list[str]:
-        """Writes that the current version no longer uses, for a retention job to remove."""
+        """Writes that the current version no longer uses, for a retention job to remove between loads."""
         live = {name.split("/")[1] for name in self.version.folders}
         written = Location(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in written if name not in live]
@@ -159,6 +157,11 @@ class Table:
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         self.replace_parts(rows, lambda _: False, batch)
 
+    def compact(self) -> None:
+        """Rewrite the same rows as one write, after many small appends."""
+        rows = self.read()
+        self.replace(gather_parts(rows, self.spec) if self.spec.split_by else rows)
+
     def replace_parts(self, rows: DataFrame, stale: Callable[[str], bool], batch: int | None = None) -> None:
         """In one step, drop the parts that are ``stale`` and add ``rows``.
 
@@ -182,8 +185,8 @@ class Table:
         if self.spec.split_by is None:
             aligned.write.save(path, self.FORMAT, **self.WRITE_OPTIONS)
             return [folder]
-        split = aligned.withColumn(_PART, F.expr(self.spec.split_by))
-        split.write.save(path, self.FORMAT, partitionBy=_PART, **self.WRITE_OPTIONS)
+        split = aligned.selectExpr("*", self.spec.split_by)
+        split.write.save(path, self.FORMAT, partitionBy=split.columns[-1], **self.WRITE_OPTIONS)
         return [f"{folder}/{name}" for name in Location(self.spark, path).names()]
 
     def _publish(self, base: Version, folders: list[str], batch: int | None) -> None:
@@ -195,6 +198,7 @@ class Table:
 def gather_parts(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Bring each part's rows together before a write, so that tasks do not each open every part.
 
-    Rebalancing splits a large part over many tasks and lets small ones share a task.
+    Range partitioning spreads a large part over many tasks and lets small ones share a task.
     """
-    return rows.withColumn(_PART, F.expr(spec.split_by)).hint("rebalance", _PART).drop(_PART)
+    marked = spec.align(rows).selectExpr("*", spec.split_by, "spark_partition_id() AS _origin")
+    return marked.repartitionByRange(*marked.columns[-2:]).select(spec.schema.names)

@@ -18,7 +18,7 @@ from ledgermart.sources.bank import ACCOUNT_EXTRACT, LEDGER
 from ledgermart.sources.tables import Table, TableSpec, gather_parts
 from ledgermart.streaming.feed import Stream
 
-POSTINGS = TableSpec("postings", LEDGER.columns, split_by="trunc(transaction_date, 'month')")
+POSTINGS = TableSpec("postings", LEDGER.columns, split_by="trunc(transaction_date, 'month') AS month")
 REJECTED_POSTINGS = TableSpec("rejected_postings", f"{LEDGER.columns}, reason STRING NOT NULL")
 ADJUSTMENTS = TableSpec("adjustments", LEDGER.columns)
 MONTH_FIGURES = TableSpec(

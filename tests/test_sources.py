@@ -61,6 +61,15 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, tmp_path):
     assert table.retired_folders() == earlier_folders
 
 
+def test_compacting_keeps_the_rows_and_the_batch_number(spark, tmp_path):
+    table = Table(spark, str(tmp_path), TableSpec("ids", "id BIGINT", split_by="id % 2 AS parity"))
+    for batch in range(3):
+        table.append(spark.range(2), batch)
+    table.compact()
+    assert sorted_rows(table.read()) == [(0,)] * 3 + [(1,)] * 3
+    assert len(table.folders()) == 2 and table.includes(2)
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, ansi):
     session = spark.newSession()
@@ -117,7 +126,7 @@ def test_csv_returns_every_text_and_digit(spark, tmp_path):
     texts = [None, "x" * 50_000, *("".join(parts) for parts in product(pieces, repeat=3))]
     amount = money("-99999999999999999999999999.99")
     rows = [(number, text, amount, text) for number, text in enumerate(texts)]
-    spec = TableSpec("texts", "id INT, inner STRING, amount DECIMAL(28,2), last STRING", split_by="id % 2")
+    spec = TableSpec("texts", "id INT, inner STRING, amount DECIMAL(28,2), last STRING", split_by="id % 2 AS parity")
     export = CsvTable(spark, str(tmp_path), spec)
     for _ in range(2):
         export.replace(frame(spark, spec.columns, rows))
