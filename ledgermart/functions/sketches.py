@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Every task makes a sketch per group, and a single task then merges them. Coalescing the input to
+# this many tasks bounds that merge, and changes nothing for an input with fewer.
+MAX_SKETCHING_TASKS = 8_192
+
 # 2^14 registers take at most 16 kB and give a standard error of about 0.8%.
 _LOG2_REGISTERS = 14
 

@@ -17,7 +17,9 @@ PATTERN_DAYS = 730
 _PRIOR = 50.0
 
 
-def withdrawal_forecast(withdrawals: DataFrame, atms: DataFrame, first: date, last: date, scratch: Scratch) -> DataFrame:
+def withdrawal_forecast(
+    withdrawals: DataFrame, atms: DataFrame, first: date, last: date, scratch: Scratch
+) -> DataFrame:
     """Forecast and actual withdrawals per ATM and day from ``first`` through ``last``.
 
     A single machine sees too few withdrawals to show a calendar pattern. So the forecast is the

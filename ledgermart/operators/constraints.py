@@ -60,16 +60,11 @@ def narrow(rows: DataFrame, spec: TableSpec) -> DataFrame:
     times slower. A plain cast would fail even on rows that are never meant to be stored.
     """
     types = dict(rows.dtypes)
-    wide = [
-        field
-        for field in spec.schema
-        if isinstance(field.dataType, DecimalType) and types.get(field.name) not in (None, field.dataType.simpleString())
-    ]
-    if not wide:
-        return rows
-    overflow = broken_rules(spec, [field.name for field in wide])
+    decimals = {f.name: f.dataType.simpleString() for f in spec.schema if isinstance(f.dataType, DecimalType)}
+    wide = [name for name, declared in decimals.items() if types.get(name, declared) != declared]
+    overflow = broken_rules(spec, wide)
     return rows.withColumns(
-        {field.name: F.col(field.name).try_cast(field.dataType.simpleString()) for field in wide}
+        {name: F.col(name).try_cast(decimals[name]) for name in wide}
         | {_OVERFLOW: F.coalesce(_OVERFLOW, overflow) if _OVERFLOW in types else overflow}
     )
 

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermart.functions.sketches import MAX_SKETCHING_TASKS
+
 # A key is hot above this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.005
 PROFILE_FRACTION = 0.01
@@ -50,7 +52,7 @@ def lookup(
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
     sample = (rows if profile is None else profile).select(key_hash.alias("key")).sample(PROFILE_FRACTION, 0)
-    is_hot = key_hash.isin(sample.freqItems(["key"], HOT_SHARE).first()[0])
+    is_hot = key_hash.isin(sample.coalesce(MAX_SKETCHING_TASKS).freqItems(["key"], HOT_SHARE).first()[0])
 
     # Salting by input partition also parts identical rows, and a retried task salts the same way.
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

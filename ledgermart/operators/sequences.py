@@ -117,16 +117,22 @@ def fold_in_turns(
     that. All keys take a turn together, and only the few long ones need more than one.
     """
     step = F.struct(number, *(name for name in steps.columns if name not in (key, number)))
-    turn = F.floor((F.col(number) - 1) / turn_size).alias("turn")
-    turns = scratch.freeze(steps.groupBy(key, turn).agg(F.sort_array(F.collect_list(step)).alias("steps")))
-    states = turns.where("turn = 0").select(key, F.aggregate("steps", start, advance).alias("state"))
-    last_turn = turns.agg(F.max("turn")).first()[0]
-    if not last_turn:
+    frozen = scratch.freeze(steps)
+
+    def turn(rows: DataFrame, done: int) -> DataFrame:
+        due = rows.where(F.col(number).between(done + 1, done + turn_size))
+        return due.groupBy(key).agg(F.sort_array(F.collect_list(step)).alias("steps"))
+
+    states = turn(frozen, 0).select(key, F.aggregate("steps", start, advance).alias("state"))
+    longest = frozen.agg(F.max(number)).first()[0] or 0
+    if longest <= turn_size:
         return states
 
-    long_keys = turns.where("turn = 1").select(key)
+    # Sorted by number, the files of all other turns are skipped by their statistics.
+    later = scratch.freeze(frozen.where(F.col(number) > turn_size).orderBy(number))
+    long_keys = later.where(F.col(number) == turn_size + 1).select(key)
     going = states.join(long_keys, key, "left_semi")
-    for index in range(1, last_turn + 1):
-        advanced = F.coalesce(F.aggregate("steps", "state", advance), "state").alias("state")
-        going = scratch.freeze(going.join(turns.where(F.col("turn") == index), key, "left").select(key, advanced))
+    advanced = F.coalesce(F.aggregate("steps", "state", advance), "state").alias("state")
+    for done in range(turn_size, longest, turn_size):
+        going = scratch.freeze(going.join(turn(later, done), key, "left").select(key, advanced))
     return states.join(long_keys, key, "left_anti").unionByName(going)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar, wall_clock
 from ledgermart.functions.money import FLOWS, is_inflow, is_outflow
-from ledgermart.operators.constraints import REASON, narrow
+from ledgermart.operators.constraints import narrow
 from ledgermart.operators.joins import lookup, lookup_each
 from ledgermart.operators.sequences import closing_totals, up_to_here
 from ledgermart.plans.dimensions import loadable_ids
@@ -69,7 +69,7 @@ def append_legacy_fact(bank: Bank, warehouse: Warehouse, table: Table) -> None:
         unloaded = lookup(copies, stored.distinct(), stored.columns, "left_anti", profile=stored)
         new = scratch.freeze(narrow(_with_flows(unloaded), table.spec))
         balances = closing_totals(new, "account_id", "date_key", "amount", "balance")
-        rows = lookup(new.drop("amount"), balances, GRAIN, "inner").withColumn(REASON, F.lit(None).cast("string"))
+        rows = lookup(new.drop("amount"), balances, GRAIN, "inner")
         load_keyed(table, rows, KEY_ORDER, parents=warehouse.parents(), extend=table.append)
 
 

@@ -19,27 +19,30 @@ def last_key(table: Table) -> int:
 
 def load_keyed(
     table: Table,
-    screened: DataFrame,
+    candidates: DataFrame,
     order: Sequence[str],
     quarantine: Table | None = None,
     parents: Mapping[str, DataFrame] | None = None,
     extend: Callable[[DataFrame], None] | None = None,
 ) -> None:
-    """Key the accepted rows in ``order``, check them, and replace ``table`` with them.
+    """Key the candidate rows in ``order``, check them, and replace ``table`` with them.
 
     With ``extend``, such as ``table.append``, keys continue from the stored ones and that function
-    stores the rows instead. Rows with a reason replace the content of ``quarantine``. If a check
-    fails, nothing is written. The input is computed once: numbering freezes it, and rejected rows
-    sort last so that they use up no keys.
+    stores the rows instead. With a ``quarantine``, the candidates must be screened, and those with
+    a reason replace its content. If a check fails, nothing is written.
+
+    The input is computed once: numbering freezes it for the checks and both writes. Rejected rows
+    sort last, so that they use up no keys.
     """
-    after = last_key(table) if extend else 0
     (key,) = table.spec.key
+    after = last_key(table) if extend else 0
+    screened = candidates if quarantine else candidates.withColumn(REASON, F.lit(None).cast("string"))
     with Scratch(table.spark) as scratch:
         numbered = number_rows(narrow(screened, table.spec), [F.isnotnull(REASON), *order], key, scratch, after)
         rows = accepted(numbered)
         enforce(rows, table.spec, parents)
         writes = [lambda: (extend or table.replace)(rows)]
-        if quarantine is not None:
+        if quarantine:
             writes.append(lambda: quarantine.replace(rejected(numbered)))
         concurrently(table.spark, *writes)
 
@@ -49,6 +52,6 @@ def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str]) -> Non
 
     ``rows`` hold each identity once. Stored keys never change.
     """
-    unseen = rows.join(table.read(), list(identity), "left_anti")
+    unseen = rows.join(table.read().select(*identity).distinct(), list(identity), "left_anti")
     with Scratch(table.spark) as scratch:
         table.append(number_rows(unseen, identity, table.spec.key[0], scratch, last_key(table)))

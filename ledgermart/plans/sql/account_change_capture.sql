@@ -8,7 +8,8 @@ WITH extracts AS (
     SELECT * FROM extracts JOIN steps USING (extract_date) WHERE next_date IS NOT NULL
 )
 SELECT coalesce(n.account_id, o.account_id) AS account_id, coalesce(n.extract_date, o.next_date) AS extract_date,
-    CASE WHEN o.account_id IS NULL THEN 'insert' WHEN n.account_id IS NULL THEN 'delete' ELSE 'update' END AS change_kind,
+    CASE WHEN o.account_id IS NULL THEN 'insert'
+        WHEN n.account_id IS NULL THEN 'delete' ELSE 'update' END AS change_kind,
     o.account_number AS old_number, n.account_number AS new_number,
     o.allowed_overdraft AS old_overdraft, n.allowed_overdraft AS new_overdraft,
     change_kind = 'update'

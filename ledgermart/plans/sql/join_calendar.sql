@@ -7,7 +7,8 @@ WITH days AS (
     FROM bank_ledger GROUP BY d
 )
 SELECT d AS date_key, day(d)::TINYINT AS day,
-    if(day(d) BETWEEN 11 AND 13 OR day(d) % 10 NOT BETWEEN 1 AND 3, 'th', ['st', 'nd', 'rd'][day(d) % 10]) AS day_suffix,
+    if(day(d) BETWEEN 11 AND 13 OR day(d) % 10 NOT BETWEEN 1 AND 3, 'th', ['st', 'nd', 'rd'][day(d) % 10])
+        AS day_suffix,
     (dayofweek(d) + 1)::TINYINT AS weekday, dayname(d) AS weekday_name, isodow(d) >= 6 AS is_weekend,
     false AS is_holiday, NULL::VARCHAR AS holiday_text,
     (count(*) OVER (PARTITION BY last_day(d), isodow(d) ORDER BY d))::TINYINT AS dow_in_month,

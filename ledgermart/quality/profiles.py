@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.conversions import INT, SMALLINT, UNSIGNED_BYTE, decimal_type, misfit_count
 from ledgermart.functions.dates import day_of
 from ledgermart.functions.money import is_inflow, is_movement
-from ledgermart.functions.sketches import distinct_sketch
+from ledgermart.functions.sketches import MAX_SKETCHING_TASKS, distinct_sketch
 from ledgermart.operators.joins import lookup
 from ledgermart.sources.scratch import Scratch
 
@@ -29,7 +29,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         )
         for name in rows.columns
     )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return rows.coalesce(MAX_SKETCHING_TASKS).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def hot_accounts(ledger: DataFrame, share: float = 0.01) -> DataFrame:
@@ -40,7 +40,8 @@ def hot_accounts(ledger: DataFrame, share: float = 0.01) -> DataFrame:
     """
     heaviest = F.expr(f"approx_top_k(account_id, {int(2 / share)}, {int(40 / share)})")
     return (
-        ledger.groupBy(F.year(day_of("posted_at")).alias("posted_year"))
+        ledger.coalesce(MAX_SKETCHING_TASKS)
+        .groupBy(F.year(day_of("posted_at")).alias("posted_year"))
         .agg(F.count("*").alias("year_rows"), heaviest.alias("heaviest"))
         .select("posted_year", "year_rows", F.inline("heaviest"))
         .where(F.col("count") >= 0.75 * share * F.col("year_rows"))
@@ -71,9 +72,9 @@ def amount_quantiles(
     size = F.col("size").cast("double")
     sketch = F.percentile_approx(size, list(quantiles.values()), accuracy)
     estimates = scratch.freeze(
-        movements.groupBy(group).agg(
-            F.count("*").alias("row_count"), *(sketch[index].alias(name) for index, name in enumerate(quantiles))
-        )
+        movements.coalesce(MAX_SKETCHING_TASKS)
+        .groupBy(group)
+        .agg(F.count("*").alias("row_count"), *(sketch[index].alias(name) for index, name in enumerate(quantiles)))
     )
     if estimates.where(F.array_max(F.array(*quantiles)) >= _EXACT_AS_DOUBLE).isEmpty():
         return estimates.withColumns({name: F.col(name).cast(movements.schema["size"].dataType) for name in quantiles})

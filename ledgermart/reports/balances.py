@@ -5,14 +5,14 @@ see a calendar's worth of rows per account at most.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar, day_of, distance, period_end, shift
 from ledgermart.functions.money import TOTAL, in_and_out, or_zero, total
-from ledgermart.operators.joins import lookup
+from ledgermart.operators.joins import era_of, lookup
 from ledgermart.operators.sequences import up_to_here
 from ledgermart.plans.snapshots import GRAIN, by_period, with_balance
 from ledgermart.sources.tables import TableSpec
@@ -51,25 +51,37 @@ def _carried_forward(rows: DataFrame, keys: Sequence[str], unit: str, through: C
 
 
 def balances_on(ledger: DataFrame, accounts: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Every account's balance on each of ``days``, as known now and as it was known on the day."""
-    sums, positions = [], []
-    for index, day in enumerate(days):
-        dated = F.col("transaction_date") <= day
-        sums += [
-            F.count_if(dated).alias(f"rows_{index}"),
-            F.sum(F.when(dated, F.col("amount"))).alias(f"now_{index}"),
-            F.sum(F.when(dated & (day_of("posted_at") <= day), F.col("amount"))).alias(f"then_{index}"),
-        ]
-        positions.append(
-            F.struct(
-                F.lit(day).alias("as_of_date"),
-                or_zero(f"rows_{index}").alias("row_count"),
-                F.col(f"now_{index}").alias("balance"),
-                F.col(f"then_{index}").alias("known_balance"),
-            )
+    """Every account's balance on each of ``days``, as known now and as it was known on the day.
+
+    Postings are first totalled by how many of the days they come too late for, by date and by
+    arrival. Only those few totals per account are then added up once per day.
+    """
+    days = sorted(set(days))
+    days_after = [day + timedelta(days=1) for day in days]
+    totals = (
+        ledger.where(F.col("transaction_date") <= days[-1])
+        .withColumn("known_on", F.greatest("transaction_date", day_of("posted_at")))
+        .groupBy(
+            "account_id",
+            era_of("transaction_date", days_after).alias("dated_era"),
+            era_of("known_on", days_after).alias("known_era"),
         )
-    per_account = ledger.where(F.col("transaction_date") <= max(days)).groupBy("account_id").agg(*sums)
-    return accounts.join(per_account, "account_id", "left").select("account_id", F.inline(F.array(*positions)))
+        .agg(F.count("*").alias("rows"), F.sum("amount").alias("net"))
+    )
+
+    def in_time(era: str, measure: str) -> Column:
+        return F.sum(F.when(F.col(era) <= F.col("era"), F.col(measure)))
+
+    return (
+        accounts.join(totals, "account_id", "left")
+        .select("*", F.posexplode(F.lit(days)).alias("era", "as_of_date"))
+        .groupBy("account_id", "as_of_date")
+        .agg(
+            or_zero(in_time("dated_era", "rows")).alias("row_count"),
+            in_time("dated_era", "net").cast(TOTAL).alias("balance"),
+            in_time("known_era", "net").cast(TOTAL).alias("known_balance"),
+        )
+    )
 
 
 def dense_months(ledger: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:

@@ -86,17 +86,20 @@ def calendar_rollup(postings: DataFrame, accounts: DataFrame, calendar: Calendar
         return by_unit | {"all": F.when(F.isnotnull(month), F.lit(calendar.first_day))}
 
     now, before = starts("month"), starts("previous")
+    newcomers = (F.count_if(~now[level].eqNullSafe(before[level])).alias(f"new_{level}") for level in now)
     months = (
         account_flows(postings.where(calendar.covers(_DAY)), "month")
         .withColumnRenamed("date_key", "month")
         .withColumn("previous", F.lag("month").over(Window.partitionBy("account_id").orderBy("month")))
         .join(accounts.select("account_id", "currency_id"), "account_id")
         .groupBy("currency_id", "month")
-        .agg(*(F.count_if(~now[level].eqNullSafe(before[level])).alias(f"new_{level}") for level in now), *roll_up(*FLOWS))
+        .agg(*newcomers, *roll_up(*FLOWS))
     )
     levels = (
         F.struct(
-            F.lit(level).alias("period_level"), start.alias("period_start"), F.col(f"new_{level}").alias("account_count")
+            F.lit(level).alias("period_level"),
+            start.alias("period_start"),
+            F.col(f"new_{level}").alias("account_count"),
         )
         for level, start in now.items()
     )

@@ -87,7 +87,10 @@ def enforced_limits(ledger: DataFrame, accounts: DataFrame, scratch: Scratch, tu
 
 
 def _record_shortfalls(ordered: DataFrame, limits: DataFrame) -> DataFrame:
-    """The outflows whose shortfall is positive and the account's deepest so far in their slice."""
+    """The outflows whose shortfall is positive and the account's deepest so far in their slice.
+
+    Equal outflows of one instant become one row, with their ``copies`` and the last one's shortfall.
+    """
     sums = {"offered": F.col("amount"), "paid_in": F.when(is_inflow(), F.col("amount"))}
     earlier = Window.partitionBy("account_id", SLICE).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, -1)
     # Under a negative limit the account starts beyond it, until enough has been paid in.
@@ -100,7 +103,8 @@ def _record_shortfalls(ordered: DataFrame, limits: DataFrame) -> DataFrame:
         .withColumn("shortfall", -(F.col("offered").cast(TOTAL) + F.col("limit")))
         .withColumn("record", F.max(F.when(within_limit, F.col("shortfall"))).over(earlier))
         .where(is_outflow() & (F.col("shortfall") > F.greatest("record", F.lit(0))))
-        .select("account_id", SLICE, POSITION, "posted_at", "amount", "shortfall")
+        .groupBy("account_id", SLICE, "posted_at", "amount")
+        .agg(F.count("*").alias("copies"), *(F.max(name).alias(name) for name in (POSITION, "shortfall")))
     )
 
 
@@ -113,7 +117,11 @@ def _declined(count: Column, amount: Column, first_at: Column) -> Column:
 
 
 def _decide(so_far: Column, outflow: Column) -> Column:
-    one_more = _declined(
-        so_far["count"] + 1, so_far["amount"] + outflow["amount"], F.coalesce(so_far["first_at"], outflow["posted_at"])
-    )
-    return F.when(outflow["shortfall"] > -so_far["amount"], one_more).otherwise(so_far)
+    """Decline as many copies of the outflow as it takes to make up what is still short."""
+    short = outflow["shortfall"] + so_far["amount"]
+    # Dividing and rounding up could lose a tiny remainder, so the division is made exact first.
+    size = -outflow["amount"]
+    copies = F.least((short + F.pmod(-short, size)) / size, outflow["copies"]).cast("bigint")
+    first_at = F.coalesce(so_far["first_at"], outflow["posted_at"])
+    more = _declined(so_far["count"] + copies, so_far["amount"] - copies * size, first_at)
+    return F.when(short > 0, more).otherwise(so_far)

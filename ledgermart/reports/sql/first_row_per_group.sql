@@ -1,5 +1,6 @@
 -- Each account's first posting of every month.
-SELECT account_id, last_day(transaction_date) AS month_end, transaction_date, posted_at, amount, employee_id, location_id
+SELECT account_id, last_day(transaction_date) AS month_end,
+    transaction_date, posted_at, amount, employee_id, location_id
 FROM bank_ledger
 QUALIFY 1 = row_number() OVER (
     PARTITION BY account_id, month_end

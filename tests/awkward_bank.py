@@ -54,6 +54,9 @@ def awkward_tables(seed: int, postings: int = 1_500) -> dict[str, list[tuple]]:
         number = rng.randrange(45)
         return mostly(pick([f"{number}", f"+({number}) x", f"0{number}"]), None, "n/a", "000", "٤٢", "1" * 21)
 
+    def active(customer_id: int):
+        return mostly(customer_id % 3 > 0, None)
+
     def number():
         return mostly(pick(["A-1", "a-1", "A-1 ", "B-2", None]), "", "9" * 20, "9" * 21)
 
@@ -80,15 +83,21 @@ def awkward_tables(seed: int, postings: int = 1_500) -> dict[str, list[tuple]]:
     # Keys lie far apart, so that an account's versions fall into several blocks.
     keys = rng.sample(range(-5, 9_000_000), 150)
     extracts = [
-        (account, day, number(), money(LIMITS)) for account in owners[:-1] for day in EXTRACT_DATES if rng.random() < 0.7
+        (account, day, number(), money(LIMITS))
+        for account in owners[:-1]
+        for day in EXTRACT_DATES
+        if rng.random() < 0.7
     ]
     return {
         "ledger": ledger,
         "account": [(1, "HOT", Decimal(100), 1, 1, 1)]
-        + [(i, number(), money(LIMITS), parent(customers[:30]), parent(currencies), parent(employees)) for i in accounts[1:]],
+        + [
+            (i, number(), money(LIMITS), parent(customers[:30]), parent(currencies), parent(employees))
+            for i in accounts[1:]
+        ],
         "customer": [(1, "Ana", "Hot", "F", "1", None, "1", True, 1)]
         + [
-            (i, text(100), text(100), text(1), identifier(), pick(DAYS), identifier(), mostly(i % 3 > 0, None), parent(cities))
+            (i, text(100), text(100), text(1), identifier(), pick(DAYS), identifier(), active(i), parent(cities))
             for i in customers[1:]
         ],
         "employee": [(1, "Ana", "Hot", None, "Teller", None, "M", "F", None, 1)]

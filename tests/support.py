@@ -58,7 +58,7 @@ def sorted_rows(result: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_same(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, types and rows, in any row order."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     for got, wanted in zip(sorted_rows(actual), sorted_rows(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"got {got}, expected {wanted}"
     assert actual.num_rows == expected.num_rows

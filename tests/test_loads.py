@@ -105,7 +105,8 @@ def test_legacy_fact_skips_the_month_ends_of_a_monthly_fact(warehouse, bank_with
 def test_account_merge(spark, tmp_path, bank_with, legacy, after_one_run, after_two_runs):
     warehouse = Warehouse(spark, str(tmp_path))
     load_dimension(bank_with(), warehouse, warehouse.dim_account)
-    in_both = [(1, 10, "B-10", 500), (2, 20, "A-20", None), (3, 30, "A-30", 0), (4, 40, "A-40", 50), (5, 10, "B-10", 800)]
+    stored = [(1, 10, "B-10", 500), (2, 20, "A-20", None), (3, 30, "A-30", 0)]
+    in_both = [*stored, (4, 40, "A-40", 50), (5, 10, "B-10", 800)]
     for added in (after_one_run, after_two_runs):
         merge_accounts(bank_with(account=CHANGED_ACCOUNTS), warehouse, legacy)
         assert sorted_rows(warehouse.dim_account.read()) == in_both + added
@@ -115,7 +116,7 @@ def test_account_merge_quarantines_long_numbers_and_refuses_repeated_ids(spark,
     warehouse = Warehouse(spark, str(tmp_path))
     table = warehouse.dim_account
     merge_accounts(bank_with(account=[*ACCOUNTS, account(40, "9" * 21, 1)]), warehouse)
-    assert sorted_rows(warehouse.quarantine(table).read()) == [(40, "9" * 21, 1, "account_number exceeds 20 characters")]
+    assert warehouse.quarantine(table).read().collect() == [(40, "9" * 21, 1, "account_number exceeds 20 characters")]
     with pytest.raises(ConstraintError, match="account_id is null or repeated"):
         merge_accounts(bank_with(account=CHANGED_ACCOUNTS * 2), warehouse)
     assert sorted_rows(table.read()) == [(1, 10, "A-10", 500), (2, 20, "A-20", None), (3, 30, "A-30", 0)]

@@ -42,7 +42,8 @@ def largest_share(rows, part) -> float:
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(wide_spark, how):
-    rows = wide_spark.range(6000, numPartitions=6).selectExpr("id", "CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END AS key")
+    key = "CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END AS key"
+    rows = wide_spark.range(6000, numPartitions=6).selectExpr("id", key)
     table = wide_spark.range(4000).selectExpr("int(id div 2) AS key", "id AS value")
     assert sorted_rows(lookup(rows, table, "key", how)) == sorted_rows(rows.join(table, "key", how))
 
@@ -121,8 +122,9 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark, scratch):
     marks = frame(spark, "node BIGINT, mark INT", [(node, mark) for mark, nodes in enumerate(groups) for node in nodes])
     edges = star_edges(marks, "node", ["mark"])
     assert edges.count() == 999 + 499 + 1
-    components = connected_components(edges, scratch).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
-    assert sorted_rows(components.drop("component")) == [(0, 999, 1000), (2000, 2499, 500), (3000, 3001, 2)]
+    components = connected_components(edges, scratch).groupBy("component")
+    extents = components.agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
+    assert sorted_rows(extents) == [(0, 999, 1000), (2000, 2499, 500), (3000, 3001, 2)]
 
 
 def test_a_key_with_any_null_part_is_reported_once(spark):

@@ -45,6 +45,7 @@ def test_a_sinking_hot_account_is_replayed_over_several_slices_and_turns(shuffli
         posting(owner, "2020-01-01", rng.randint(-60, 50), posted=POSTED + timedelta(seconds=rng.randrange(900)))
         for owner in [0] * 3000 + list(range(len(limits))) * 200
     ]
+    ledger += ledger[::40] * 25
     accounts = [account(owner, "A", limit) for owner, limit in enumerate(limits)]
     bank = Bank(shuffling_spark, write_bank(tmp_path, ledger=ledger, account=accounts))
     with Scratch(shuffling_spark) as scratch:

@@ -122,7 +122,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_csv_returns_every_text_and_digit(spark, tmp_path):
     # Made-up texts, combined from everything that tends to break a CSV reader.
-    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "\N{BOM}", "\N{LINE SEPARATOR}", "é😀", "null", "\\N"]
+    pieces = ["", *' ,"\\\n\r\t\0#\N{BOM}\N{LINE SEPARATOR}', "é😀", "null", "\\N"]
     texts = [None, "x" * 50_000, *("".join(parts) for parts in product(pieces, repeat=3))]
     amount = money("-99999999999999999999999999.99")
     rows = [(number, text, amount, text) for number, text in enumerate(texts)]

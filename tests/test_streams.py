@@ -76,7 +76,8 @@ def test_windows_keep_growing_across_a_stop(deliver):
     deliver(AtmWindows, [posting(10, "2024-01-10", -1, location=1, posted=minutes(-0.001))])
     stream = deliver(AtmWindows, [posting(10, "2024-01-10", -10, location=1, posted=NOON)], stop_at="atm_windows")
     totals = sorted_rows(stream.windows.read().select("window_start", "atm_outflow_amount"))
-    assert totals == [(NOON + timedelta(hours=6 * step), cash) for step, cash in enumerate([-1, -11, -11, -11, -10], -4)]
+    starts = [NOON - timedelta(hours=hours) for hours in (24, 18, 12, 6, 0)]
+    assert totals == list(zip(starts, [-1, -11, -11, -11, -10]))
 
 
 @pytest.mark.parametrize("table", ["overdraft_alerts", "posted_balances"])
