@@ -37,8 +37,8 @@ def with_closing_total(rows: DataFrame, key: str, day: str, amount: str, name: s
     return lookup(rows, closing_totals(rows, key, day, amount, name), [key, day], "inner")
 
 
-def block_of(unique_number: str, bits: int = 20) -> Column:
-    """Blocks over a unique integer column, none of which can exceed ``2 ** bits`` rows."""
+def block_of(unique_number: str, bits: int = 16) -> Column:
+    """Blocks over unique integers that lie close together. None can exceed ``2 ** bits`` rows."""
     return F.shiftright(unique_number, bits)
 
 

@@ -134,10 +134,10 @@ class Table:
         return [f"{self.path}/{name}" for name in self.version.folders if parts(_part_of(name))]
 
     def retired_folders(self) -> list[str]:
-        """Writes that the current version no longer uses, for a retention job to remove between loads."""
-        live = {name.split("/")[1] for name in self.version.folders}
-        written = Location(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in written if name not in live]
+        """Folders that the current version no longer uses, for a retention job to remove between loads."""
+        writes = Location(self.spark, f"{self.path}/data").names()
+        written = {folder for write in writes for folder in self._folders_of(f"data/{write}")}
+        return [f"{self.path}/{name}" for name in sorted(written.difference(self.version.folders))]
 
     def read(self) -> DataFrame:
         return self._read_files(self.folders())
@@ -179,15 +179,18 @@ class Table:
         return self.spark.read.load(folders, self.FORMAT, self.spec.schema, **self.READ_OPTIONS)
 
     def _write_files(self, rows: DataFrame) -> list[str]:
-        folder = f"data/{uuid4().hex}"
-        path = f"{self.path}/{folder}"
-        aligned = self.spec.align(rows)
-        if self.spec.split_by is None:
-            aligned.write.save(path, self.FORMAT, **self.WRITE_OPTIONS)
-            return [folder]
-        split = aligned.selectExpr("*", self.spec.split_by)
-        split.write.save(path, self.FORMAT, partitionBy=split.columns[-1], **self.WRITE_OPTIONS)
-        return [f"{folder}/{name}" for name in Location(self.spark, path).names()]
+        write = f"data/{uuid4().hex}"
+        rows = self.spec.align(rows)
+        if self.spec.split_by:
+            rows = rows.selectExpr("*", self.spec.split_by)
+        part_column = rows.columns[-1] if self.spec.split_by else None
+        rows.write.save(f"{self.path}/{write}", self.FORMAT, partitionBy=part_column, **self.WRITE_OPTIONS)
+        return self._folders_of(write)
+
+    def _folders_of(self, write: str) -> list[str]:
+        if not self.spec.split_by:
+            return [write]
+        return [f"{write}/{part}" for part in Location(self.spark, f"{self.path}/{write}").names()]
 
     def _publish(self, base: Version, folders: list[str], batch: int | None) -> None:
         version = Version(base.number + 1, " ".join(self.spec.columns.split()), folders, batch)

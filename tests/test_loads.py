@@ -194,7 +194,7 @@ def test_backfill_resumes_without_touching_finished_work(spark, tmp_path, bank_w
     assert balances(warehouse, warehouse.fact_monthly, 10) == [20, 30, 40]
     assert [table.version for table in warehouse.dimensions] == dimensions
     assert finished in warehouse.fact_monthly.folders()
-    assert unfinished not in warehouse.fact_monthly.folders()
+    assert warehouse.fact_monthly.retired_folders() == [unfinished]
 
 
 def test_compaction_moves_facts_to_the_kept_versions(warehouse, bank_with):
