@@ -28,15 +28,31 @@ def area_under_curve(scored: list[tuple[bool, float]]) -> float:
     return float(np.mean(np.sign(positives[:, None] - negatives)) + 1) / 2
 
 
-def test_segments_are_tight_and_repeatable(spark, shuffling_spark, sample_source):
-    rows = sorted_rows(queries.account_segments(spark, sample_source))
-    points, segment = np.array([row[1:4] for row in rows]), np.array([row[4] for row in rows])
+def unexplained_share(segmented: list[tuple]) -> float:
+    points, segment = np.array([row[1:4] for row in segmented]), np.array([row[4] for row in segmented])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     within = sum(((points[segment == k] - points[segment == k].mean(axis=0)) ** 2).sum() for k in range(4))
-    assert within <= 0.35 * (points**2).sum()
+    return within / (points**2).sum()
+
+
+def test_segments_are_tight_and_repeatable(spark, shuffling_spark, sample_source):
+    rows = sorted_rows(queries.account_segments(spark, sample_source))
+    assert unexplained_share(rows) <= 0.35
     assert sorted_rows(queries.account_segments(shuffling_spark, sample_source)) == rows
 
 
+def test_segments_are_tight_when_most_accounts_share_a_few_profiles(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    sizes = 1 + rng.poisson(rng.lognormal(-1, 1, 1000))
+    kinds = [(5, 2), (5, 2), (-5, 1), (-5, 2), (-5, 2), (-5, 2), (-5, 2)]
+    ledger = [
+        posting(account, "2020-01-01", amount, location=location)
+        for account, size in enumerate(sizes)
+        for amount, location in rng.choice(kinds, size).tolist()
+    ]
+    assert unexplained_share(sorted_rows(queries.account_segments(spark, tiny_bank(tmp_path, ledger=ledger)))) <= 0.25
+
+
 def test_segments_of_fewer_accounts_than_segments(spark, tmp_path):
     assert sorted_rows(queries.account_segments(spark, tiny_bank(tmp_path / "two"))) == [
         (10, pytest.approx(math.log(7)), 3 / 7, 2 / 7, 1),
