@@ -11,6 +11,7 @@ from ledgermart.plans.backfill import Backfill
 from ledgermart.plans.dimensions import add_new_members, compact_accounts
 from ledgermart.plans.star import Warehouse
 from ledgermart.plans.warehouse import inventory, load_incremental, load_initial, quarantine_summary
+from ledgermart.quality.reconciliation import drift_by_month
 from ledgermart.session import start_session
 from ledgermart.sources.bank import Bank
 from ledgermart.sources.staging import stage
@@ -43,7 +44,7 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
 def _initial_load(args: argparse.Namespace) -> None:
     """Set up the star schema and fill its dimensions and the monthly fact."""
-    load_initial(start_session(), args.source, args.warehouse, _calendar(args))
+    load_initial(start_session(), args.source, args.warehouse, _calendar(args), args.take_over)
 
 
 def _incremental_load(args: argparse.Namespace) -> None:
@@ -83,6 +84,15 @@ def _status(args: argparse.Namespace) -> None:
             print("retired:", folder)
 
 
+def _audit(args: argparse.Namespace) -> None:
+    """Compare the stored balances with the ledger, and print from which months they are wrong."""
+    warehouse, ledger = _warehouse(args), _bank(args).ledger
+    for fact in warehouse.facts:
+        if fact.folders():
+            print(fact.spec.name)
+            drift_by_month(warehouse, fact, ledger).orderBy("first_wrong_month").show(12 * args.years)
+
+
 def _stage(args: argparse.Namespace) -> None:
     """Copy the source tables to a new folder that later loads can use as their source."""
     stage(_bank(args), args.to)
@@ -148,7 +158,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command("initial-load", _initial_load, source, warehouse)
+    command("initial-load", _initial_load, source, warehouse).add_argument(
+        "--take-over", action="store_true", help="keep the keys and versions of the source's stored_dim_account"
+    )
     rules = command("incremental-load", _incremental_load, source, warehouse).add_mutually_exclusive_group()
     rules.add_argument("--restate-from", type=date.fromisoformat, help="recompute stored days from this date on")
     rules.add_argument("--legacy", action="store_true", help="apply the legacy rules, for parity checks")
@@ -159,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     command("compact-accounts", _compact_accounts, warehouse)
     command("register", _register, warehouse).add_argument("--prefix", default="", help="prefix of the namespaces")
     command("status", _status, warehouse)
+    command("audit", _audit, source, warehouse)
     command("stage", _stage, source).add_argument("--to", required=True, help="new folder for the copies")
 
     stream = command("stream", _stream, source)

@@ -37,8 +37,10 @@ def load_keyed(
     (key,) = table.spec.key
     after = last_key(table) if extend else 0
     screened = candidates if quarantine else candidates.withColumn(REASON, F.lit(None).cast("string"))
+    # Spark compares the first sort key fastest, so it carries the leading column and not just a flag.
+    rejected_last = F.when(F.isnull(REASON), F.col(order[0])).asc_nulls_last()
     with Scratch(table.spark) as scratch:
-        numbered = number_rows(narrow(screened, table.spec), [F.isnotnull(REASON), *order], key, scratch, after)
+        numbered = number_rows(narrow(screened, table.spec), [rejected_last, *order], key, scratch, after)
         rows = accepted(numbered)
         enforce(rows, table.spec, parents)
         writes = [lambda: (extend or table.replace)(rows)]

@@ -12,18 +12,25 @@ from ledgermart.plans.dimensions import load_dimensions, merge_accounts
 from ledgermart.plans.facts import append_daily_fact, load_monthly_fact
 from ledgermart.plans.legacy import append_legacy_fact
 from ledgermart.plans.star import Warehouse
-from ledgermart.sources.bank import Bank
+from ledgermart.sources.bank import OPERATIONAL, STORED_DIM_ACCOUNT, Bank
 
 
-def load_initial(spark: SparkSession, source: str, location: str, calendar: Calendar = CALENDAR) -> Warehouse:
+def load_initial(
+    spark: SparkSession, source: str, location: str, calendar: Calendar = CALENDAR, take_over: bool = False
+) -> Warehouse:
     """Set up the star schema at ``location`` and fill its dimensions and the monthly fact.
 
-    Whatever was there is replaced, but only after the source's schemas have been verified.
+    Whatever was there is replaced, but only after the source's schemas have been verified. With
+    ``take_over``, accounts keep the keys and versions of the source's ``stored_dim_account``.
     """
-    bank = Bank(spark, source).verify()
+    bank = Bank(spark, source).verify([*OPERATIONAL, STORED_DIM_ACCOUNT] if take_over else OPERATIONAL)
     warehouse = Warehouse(spark, location, calendar)
     warehouse.create()
-    load_dimensions(bank, warehouse)
+    if take_over:
+        load_dimensions(bank, warehouse, bank.stored_dim_account)
+        merge_accounts(bank, warehouse)
+    else:
+        load_dimensions(bank, warehouse)
     load_monthly_fact(bank, warehouse)
     return warehouse
 
@@ -45,6 +52,8 @@ def load_incremental(
         raise ValueError("the legacy load cannot restate")
     bank = Bank(spark, source).verify()
     warehouse = Warehouse(spark, location, calendar)
+    if not warehouse.dim_date.folders():
+        raise FileNotFoundError(f"no warehouse at {location}; run the initial load first")
     merge_accounts(bank, warehouse, legacy)
     if legacy:
         append_legacy_fact(bank, warehouse, warehouse.fact_legacy)

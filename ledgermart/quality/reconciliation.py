@@ -5,14 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.dates import CALENDAR, Calendar, period_end, wall_clock
+from ledgermart.functions.dates import CALENDAR, Calendar, period_end, period_start, wall_clock
 from ledgermart.functions.money import TOTAL, in_and_out, is_movement, or_zero, roll_up, total
 from ledgermart.operators.joins import lookup_each
 from ledgermart.operators.sequences import closing_totals, up_to_here
 from ledgermart.plans.dimensions import loadable_ids
 from ledgermart.plans.snapshots import GRAIN, by_period
-from ledgermart.plans.star import DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EMPLOYEE
+from ledgermart.plans.star import DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EMPLOYEE, Warehouse
 from ledgermart.sources.bank import Bank
+from ledgermart.sources.tables import Table
 
 # In the order in which a missing member is blamed.
 _MEMBERS = {"account": DIM_ACCOUNT, "customer": DIM_CUSTOMER, "currency": DIM_CURRENCY, "employee": DIM_EMPLOYEE}
@@ -101,6 +102,20 @@ def balance_drift(written: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def drift_by_month(warehouse: Warehouse, fact: Table, ledger: DataFrame) -> DataFrame:
+    """Audit a stored fact: how many accounts' balances first depart from the ledger in each month.
+
+    Restating from a month repairs the accounts of that month and of all later ones.
+    """
+    written = warehouse.with_ids(fact.read(), warehouse.dim_account).select(*GRAIN, "balance").distinct()
+    return (
+        balance_drift(written, ledger)
+        .where(F.col("wrong_days") > 0)
+        .groupBy(period_start("first_wrong_date", "month").alias("first_wrong_month"))
+        .agg(F.count("*").alias("account_count"), F.sum("wrong_days").alias("wrong_days"))
+    )
+
+
 def lookup_fanout(ledger: DataFrame, dimension: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """Per month, how a join on the account id alone would miss or multiply account-months.
 

@@ -1,5 +1,6 @@
 """The command line, end to end."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -9,7 +10,8 @@ from ledgermart.cli import main, parse_parameters
 from ledgermart.plans.star import Warehouse
 from ledgermart.sources.bank import Bank
 from ledgermart.streaming.loads import LedgerIngest
-from tests.tiny_bank import balances, tiny_bank
+from tests.support import sorted_rows
+from tests.tiny_bank import LEDGER, balances, posting, tiny_bank
 
 
 def test_stage_load_and_inspect(spark, tmp_path, capsys):
@@ -29,6 +31,20 @@ def test_stage_load_and_inspect(spark, tmp_path, capsys):
     assert LedgerIngest(Bank(spark, staged), landing, tables).postings.read().count() == 9
 
 
+def test_take_over_and_audit(spark, tmp_path, capsys):
+    location = str(tmp_path / "warehouse")
+    source = tiny_bank(tmp_path / "bank", stored_dim_account=[(77, 20, "old", None)])
+    with pytest.raises(FileNotFoundError, match="run the initial load first"):
+        main(["incremental-load", "--source", source, "--warehouse", location])
+    main(["initial-load", "--take-over", "--source", source, "--warehouse", location])
+    accounts = Warehouse(spark, location).dim_account.read()
+    assert sorted_rows(accounts.select("account_key", "account_number")) == [(77, "A-20"), (78, "A-10"), (79, "A-30")]
+
+    later = tiny_bank(tmp_path / "later", ledger=[*LEDGER, posting(10, "2020-03-01", 1)])
+    main(["audit", "--source", later, "--warehouse", location])
+    assert re.findall(r"\| *([\d-]+)\| *(\d+)\| *(\d+)\|", capsys.readouterr().out) == [("2020-03-01", "1", "1")]
+
+
 def test_a_query_takes_parameters_and_writes_its_result(spark, tmp_path):
     settings = ["--set", "first=2020-01-01", "--set", "channels=ATM"]
     output = str(tmp_path / "result")
