@@ -72,7 +72,7 @@ def stream_atm_windows(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_overdraft_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Raise an alert whenever newly posted rows take an account beyond its overdraft limit."""
-    return _replayed(OverdraftAlerts, spark, source).alerts.read()
+    return _replayed(OverdraftAlerts, spark, source).alerts()
 
 
 def stream_twin_postings(spark: SparkSession, source: str) -> DataFrame:

@@ -80,15 +80,28 @@ def test_windows_keep_growing_across_a_stop(deliver):
     assert totals == list(zip(starts, [-1, -11, -11, -11, -10]))
 
 
+def moves(*amounts_by_minute):
+    """Postings of an account whose limit is 500."""
+    return [posting(10, "2024-01-10", amount, posted=minutes(minute)) for minute, amount in amounts_by_minute]
+
+
 @pytest.mark.parametrize("table", ["overdraft_alerts", "posted_balances"])
 def test_an_account_alerts_once_per_breach_across_a_stop(deliver, table):
-    def postings(*moves):
-        return [posting(10, "2024-01-10", amount, posted=minutes(minute)) for minute, amount in moves]
+    deliver(OverdraftAlerts, moves((0, -500), (1, -900), (1, 900)))
+    stream = deliver(OverdraftAlerts, moves((2, -1), (3, -1), (4, 2), (5, -5)), stop_at=table)
+    assert sorted_rows(stream.alerts()) == [(10, minutes(2), -500, -501, 500), (10, minutes(5), -500, -505, 500)]
+    assert sorted_rows(stream.balances()) == [(10, -505)]
+
+
+def test_an_instant_takes_effect_as_a_whole_although_batches_cut_through_it(deliver):
+    def alerts_after(rows):
+        return [row[1:4] for row in sorted_rows(deliver(OverdraftAlerts, rows).alerts())]
 
-    deliver(OverdraftAlerts, postings((0, -500), (1, -900), (1, 900)))
-    stream = deliver(OverdraftAlerts, postings((2, -1), (3, -1), (4, 2), (5, -5)), stop_at=table)
-    assert sorted_rows(stream.alerts.read()) == [(10, minutes(2), -500, -501, 500), (10, minutes(5), -500, -505, 500)]
-    assert sorted_rows(stream.balances.read()) == [(10, -505)]
+    assert alerts_after(moves((0, -100), (1, -600))) == [(minutes(1), -100, -700)]
+    assert alerts_after(moves((1, 550))) == []
+    assert alerts_after(moves((1, -400))) == [(minutes(1), -100, -550)]
+    another_account = posting(20, "2024-01-10", 5, posted=minutes(1))
+    assert alerts_after([another_account, *moves((2, -1))]) == [(minutes(1), -100, -550)]
 
 
 def test_an_open_burst_is_continued_by_later_batches(deliver):
