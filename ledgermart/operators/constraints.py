@@ -4,9 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StructField, VarcharType
+from pyspark.sql.types import DateType, DecimalType, LongType, StructField, VarcharType
 
 from ledgermart.operators.joins import union_all
+from ledgermart.session import concurrently
 from ledgermart.sources.tables import TableSpec
 
 REASON = "reason"
@@ -90,15 +91,45 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def surplus_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows whose ``row_count`` adds up to the number of null keys and repeats of a key.
+def _mask(key: Column) -> Column:
+    """Which keys of a :func:`_mask_group` occur, one bit each."""
+    return F.zeroifnull(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key, 64).cast("int"))))
 
-    Surrogate keys lie close together, so they are shuffled as bit masks of 64 keys each.
-    """
+
+def _mask_group(key: Column) -> Column:
+    """Surrogate keys and dates lie close together, so they are shuffled 64 to a row."""
+    return F.shiftright(key, 6)
+
+
+def surplus_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows whose ``row_count`` adds up to the number of null keys and repeats of a key."""
     if len(key) > 1 or rows.schema[key[0]].dataType != LongType():
         return key_violations(rows, key).selectExpr("row_count - int(key_value IS NOT NULL) AS row_count")
-    surplus = F.expr(f"count(*) - coalesce(bit_count(bit_or(shiftleft(1L, int(`{key[0]}` & 63)))), 0) AS row_count")
-    return rows.groupBy(F.shiftright(key[0], 6)).agg(surplus).where("row_count > 0").select("row_count")
+    number = F.col(key[0])
+    surplus = (F.count("*") - F.bit_count(_mask(number))).alias("row_count")
+    return rows.groupBy(_mask_group(number)).agg(surplus).where("row_count > 0").select("row_count")
+
+
+def broken_references(rows: DataFrame, parents: Mapping[str, DataFrame]) -> list[str]:
+    """The integer or date columns in which :func:`missing_parents` would find something.
+
+    The answer is exact, but much cheaper, because only bit masks of the values are shuffled.
+    """
+    names = list(parents)
+    numbers = [f"unix_date(`{name}`)" if rows.schema[name].dataType == DateType() else f"`{name}`" for name in names]
+    used = rows.selectExpr(f"posexplode(array({', '.join(numbers)})) AS (reference, key)", "true AS used")
+    known = (
+        parent.selectExpr(f"{index} AS reference", f"{numbers[index]} AS key", "false AS used")
+        for index, parent in enumerate(parents.values())
+    )
+    key, is_used = F.col("key"), F.col("used")
+    broken = (
+        union_all([used, *known])
+        .groupBy("reference", _mask_group(key))
+        .agg(_mask(F.when(is_used, key)).alias("used"), _mask(F.when(~is_used, key)).alias("known"))
+        .where("used & ~known <> 0")
+    )
+    return [names[row.reference] for row in broken.select("reference").distinct().collect()]
 
 
 def missing_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -137,6 +168,14 @@ def null_counts(rows: DataFrame, columns: Sequence[str], id_column: str) -> Data
 
 def enforce(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] | None = None) -> None:
     """Raise :class:`ConstraintError` unless ``rows`` meet every rule of ``spec`` and their parents."""
+    unsound, orphaned = concurrently(
+        rows.sparkSession, lambda: _unsound_rows(rows, spec), lambda: _orphaned_rows(rows, parents or {})
+    )
+    if unsound or orphaned:
+        raise ConstraintError(spec.name, unsound | orphaned)
+
+
+def _unsound_rows(rows: DataFrame, spec: TableSpec) -> dict[str, int]:
     reason = broken_rules(spec, rows.columns)
     if _OVERFLOW in rows.columns:
         reason = F.coalesce(_OVERFLOW, reason)
@@ -144,9 +183,12 @@ def enforce(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] |
     if spec.key:
         rule = f"{', '.join(spec.key)} is null or repeated"
         findings.append(surplus_keys(rows, spec.key).select(F.lit(rule).alias(REASON), "row_count"))
-    if parents:
-        orphans = missing_parents(rows, parents)
-        findings.append(orphans.selectExpr(f"column_name || ' has no parent' AS {REASON}", "row_count"))
-    violations = dict(union_all(findings).groupBy(REASON).sum("row_count").collect())
-    if violations:
-        raise ConstraintError(spec.name, violations)
+    return dict(union_all(findings).groupBy(REASON).sum("row_count").collect())
+
+
+def _orphaned_rows(rows: DataFrame, parents: Mapping[str, DataFrame]) -> dict[str, int]:
+    broken = broken_references(rows, parents) if parents else []
+    if not broken:
+        return {}
+    orphans = missing_parents(rows, {name: parents[name] for name in broken}).groupBy("column_name").sum("row_count")
+    return {f"{name} has no parent": count for name, count in orphans.collect()}

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -21,10 +21,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within the session's broadcast threshold."""
+def fits_broadcast(table: DataFrame, growth: int = 1) -> bool:
+    """Whether ``growth`` times the table's estimated size is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return growth * int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
 def lookup(
@@ -33,6 +33,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     profile: DataFrame | None = None,
+    growth: int = 1,
 ) -> DataFrame:
     """Join many rows to the few ``table`` rows that share their key.
 
@@ -44,9 +45,12 @@ def lookup(
 
     Hot keys are found in a sample of ``profile``, by default ``rows`` itself. Pass the table that
     ``rows`` came from when they are a stream or costly to compute.
+
+    Spark's size estimate overlooks that ``explode`` multiplies rows. For such a table, ``growth``
+    is the most rows that one can have become.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if fits_broadcast(table, growth):
         return rows.join(F.broadcast(table), keys, how)
 
     types = dict(rows.dtypes)
@@ -58,7 +62,8 @@ def lookup(
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    # The hint keeps Spark from broadcasting a grown table on the strength of its own estimate.
+    return salted.join(copied.hint("merge") if growth > 1 else copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def lookup_each(
@@ -72,26 +77,33 @@ def lookup_each(
 
 
 def lookup_as_of(
-    rows: DataFrame,
-    history: DataFrame,
-    key: str,
-    at: str,
-    since: str,
-    dates: Sequence[date],
-    join: Callable[..., DataFrame] = lookup,
+    rows: DataFrame, history: DataFrame, key: str, at: str, since: str, dates: Sequence[date]
 ) -> DataFrame:
     """Attach to each row its key's latest ``history`` row with ``since`` on or before ``at``.
 
     ``history`` is a series of snapshots, unique by key and ``since``, and ``dates`` are the
     snapshot dates in order (see :func:`distinct_dates`). They cut time into eras. A history row
     is repeated for the eras in which it is the latest, which turns the range condition into a
-    many-to-one equi-join: a row never meets the other snapshots of its key. Rows that are already
-    reduced to a few per key need no salting and can pass ``DataFrame.join`` as ``join``.
+    many-to-one :func:`lookup`: a row never meets the other snapshots of its key.
     """
     first_era = era_of(since, dates)
     last_era = F.lead(first_era - 1, default=len(dates)).over(Window.partitionBy(key).orderBy(since))
     by_era = history.withColumn(_ERA, F.sequence(first_era, last_era)).withColumn(_ERA, F.explode(_ERA))
-    return join(rows.withColumn(_ERA, era_of(at, dates)), by_era, [key, _ERA], "left").drop(_ERA)
+    return lookup(rows.withColumn(_ERA, era_of(at, dates)), by_era, [key, _ERA], growth=len(dates)).drop(_ERA)
+
+
+def merge_as_of(rows: DataFrame, history: DataFrame, key: str, at: str, since: str) -> DataFrame:
+    """:func:`lookup_as_of` for rows that are already reduced to one per key and date.
+
+    The calendar then bounds a key's rows on both sides, so they can share one window, and there is
+    no join at all. ``history`` may hold copies of a row.
+    """
+    values = [name for name in history.columns if name != key]
+    snapshots = history.select(key, F.col(since).alias("day"), F.struct(*values).alias("snapshot"))
+    probes = rows.select(key, F.col(at).alias("day"), F.struct(*rows.columns).alias("row"))
+    latest = F.last("snapshot", ignorenulls=True).over(Window.partitionBy(key).orderBy("day"))
+    timeline = snapshots.unionByName(probes, allowMissingColumns=True).withColumn("snapshot", latest)
+    return timeline.where(F.isnotnull("row")).select("row.*", "snapshot.*")
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:

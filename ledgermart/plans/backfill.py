@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from ledgermart.operators.constraints import accepted, enforce, rejected
+from ledgermart.operators.constraints import enforce, rejected
 from ledgermart.operators.numbering import number_rows
 from ledgermart.plans.dimensions import load_dimensions
 from ledgermart.plans.facts import member_keys, with_member_keys
@@ -64,8 +64,9 @@ class Backfill:
         def is_year(part: str) -> bool:
             return int(part) == year
 
-        screened = with_member_keys(self._months.read_parts(is_year), self._keys.read())
-        self.warehouse.fact_monthly.replace_parts(accepted(screened), is_year)
+        # As an inner join, a sparse year can be the small side, and the accounts are not shuffled for it.
+        keyed = self._months.read_parts(is_year).join(self._keys.read().dropna(), "account_id")
+        self.warehouse.fact_monthly.replace_parts(keyed, is_year)
 
     def record_year(self, year: int) -> None:
         self._finished.add_file(str(year), "")

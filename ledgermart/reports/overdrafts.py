@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar
 from ledgermart.functions.money import TOTAL, is_inflow, is_movement, is_outflow, or_zero, overdraft_limit, total
-from ledgermart.operators.joins import distinct_dates, lookup_as_of
-from ledgermart.operators.numbering import POSITION, SLICE, sort_into_slices
+from ledgermart.operators.joins import merge_as_of
+from ledgermart.operators.numbering import POSITION, SLICE, per_slice, sort_into_slices
 from ledgermart.operators.sequences import (
     TURN_SIZE,
     closing_totals,
@@ -23,11 +23,10 @@ from ledgermart.sources.scratch import Scratch
 def breaches(ledger: DataFrame, extracts: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """The active account-months that closed beyond the limit in the latest extract at the time."""
     months = closing_balances(ledger, "month", calendar).select(*GRAIN, or_zero("balance").alias("balance"))
-    limits = extracts.select("account_id", "extract_date", overdraft_limit().alias("allowed_overdraft")).distinct()
+    limits = extracts.select("account_id", "extract_date", overdraft_limit().alias("allowed_overdraft"))
     headroom = F.col("balance") + F.col("allowed_overdraft")
-    dates = distinct_dates(extracts, "extract_date")
     return (
-        lookup_as_of(months, limits, "account_id", "date_key", "extract_date", dates, join=DataFrame.join)
+        merge_as_of(months, limits, "account_id", "date_key", "extract_date")
         .where(headroom < 0)
         .select(*GRAIN, "balance", "extract_date", "allowed_overdraft", F.abs(headroom).alias("excess"))
     )
@@ -95,11 +94,9 @@ def _record_shortfalls(ordered: DataFrame, limits: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("account_id", SLICE).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, -1)
     # Under a negative limit the account starts beyond it, until enough has been paid in.
     within_limit = F.col("paid_in") + F.col("limit") >= 0
-    # Joining by slice shares the windows' shuffle and keeps a hot account apart.
-    slice_limits = ordered.select("account_id", SLICE).distinct().join(limits, "account_id")
     return (
         running_sums(ordered, "account_id", SLICE, POSITION, sums)
-        .join(slice_limits, ["account_id", SLICE])
+        .join(per_slice(limits, ordered, "account_id"), ["account_id", SLICE])
         .withColumn("shortfall", -(F.col("offered").cast(TOTAL) + F.col("limit")))
         .withColumn("record", F.max(F.when(within_limit, F.col("shortfall"))).over(earlier))
         .where(is_outflow() & (F.col("shortfall") > F.greatest("record", F.lit(0))))

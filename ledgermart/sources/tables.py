@@ -201,7 +201,9 @@ class Table:
 def gather_parts(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Bring each part's rows together before a write, so that tasks do not each open every part.
 
-    Range partitioning spreads a large part over many tasks and lets small ones share a task.
+    Range partitioning spreads a large part over many tasks and lets small ones share a task. The
+    ranges are over a hash of the part, or one task would open the files of a whole sparse decade.
     """
     marked = spec.align(rows).selectExpr("*", spec.split_by, "spark_partition_id() AS _origin")
-    return marked.repartitionByRange(*marked.columns[-2:]).select(spec.schema.names)
+    part, origin = marked.columns[-2:]
+    return marked.repartitionByRange(F.xxhash64(part), origin).select(spec.schema.names)

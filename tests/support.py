@@ -1,7 +1,8 @@
 """Writing small source tables, comparing Spark results with DuckDB's, and stopping a load midway."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -68,6 +69,12 @@ def _close(a, b) -> bool:
     return math.isclose(a, b, rel_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 class Stopped(Exception):
     """Stands in for a lost application."""
 

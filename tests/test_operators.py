@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermart.operators.components import connected_components, star_edges
-from ledgermart.operators.constraints import ConstraintError, enforce, key_violations
-from ledgermart.operators.joins import distinct_dates, lookup, lookup_as_of
+from ledgermart.operators.constraints import ConstraintError, broken_references, enforce, key_violations
+from ledgermart.operators.joins import distinct_dates, lookup, lookup_as_of, merge_as_of
 from ledgermart.operators.numbering import SLICE, number_rows, sort_into_slices, top_rows
 from ledgermart.operators.sequences import block_of, fold_in_turns, number_runs, running_sums
 from ledgermart.sources.scratch import Scratch
 from ledgermart.sources.tables import TableSpec
-from tests.support import frame, sorted_rows
+from tests.support import frame, plan_of, sorted_rows
 from tests.tiny_bank import money
 
 
@@ -67,6 +67,18 @@ def test_as_of_lookup_finds_the_latest_snapshot_row(shuffling_spark):
         (key, day, max((since for owner, since in history if owner == key and since <= day), default=None))
         for key, day in rows
     ]
+    assert sorted_rows(merge_as_of(probes, snapshots.union(snapshots), "key", "at", "since")) == sorted_rows(found)
+
+
+def test_a_small_history_is_not_broadcast_if_its_eras_could_multiply_it_beyond_the_threshold(spark):
+    days = [date(2020, 1, 1) + timedelta(days=offset) for offset in range(100)]
+    history = spark.range(20_000).select(F.col("id").alias("key"), F.lit(days[0]).alias("since"))
+    rows = spark.range(1_000).select(F.col("id").alias("key"), F.lit(days[-1]).alias("at"))
+
+    def is_broadcast(snapshot_dates) -> bool:
+        return "BroadcastExchange" in plan_of(lookup_as_of(rows, history, "key", "at", "since", snapshot_dates))
+
+    assert is_broadcast(days[:2]) and not is_broadcast(days)
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -132,6 +144,23 @@ def test_a_key_with_any_null_part_is_reported_once(spark):
     assert sorted_rows(key_violations(rows, ["a", "b"])) == [(None, 2), ("1|x", 2)]
 
 
+@pytest.mark.parametrize("orphan", [-65, -64, 1, 62, 127, 2**63 - 1])
+def test_a_reference_is_broken_by_one_value_next_to_known_ones(spark, orphan):
+    keys, day = [-(2**63), -1, 0, 63, 64, 65], date(1969, 12, 31)
+    parents = {
+        "day": frame(spark, "day DATE", [(day,), (None,)]),
+        "key": frame(spark, "key BIGINT", [(key,) for key in keys]),
+    }
+
+    def broken(*rows):
+        sound = [(day, key) for key in keys] + [(None, None)]
+        return broken_references(frame(spark, "day DATE, key BIGINT", [*sound, *rows]), parents)
+
+    assert broken() == []
+    assert broken((day, orphan)) == ["key"]
+    assert broken((day + timedelta(days=1), 0)) == ["day"]
+
+
 def test_enforce_names_every_broken_rule(spark):
     spec = TableSpec("things", "id BIGINT, label VARCHAR(2) NOT NULL, price DECIMAL(4,2), parent INT", key=("id",))
     parents = {"parent": frame(spark, "parent INT", [(1,)])}

@@ -1,25 +1,17 @@
 """The shape of the physical plans, as they would be for tables too large to broadcast."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
-from pyspark.sql import DataFrame
 
 from ledgermart.catalog import all_queries
 from ledgermart.sources.scratch import Scratch
+from tests.support import plan_of
 
 QUERIES = all_queries()
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BroadcastExchange|SinglePartition|EvalPython|InPandas")
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 @pytest.fixture
 def plans(shuffling_spark, sample_source, monkeypatch):
     """Runs a query and returns the plans of its result and of everything it froze on the way."""
