@@ -24,7 +24,7 @@ def total(amount: Column | str) -> Column:
     return or_zero(F.sum(amount)).cast(TOTAL)
 
 
-def posted_total(condition: Column) -> Column:
+def posted_total(condition: Column | bool = True) -> Column:
     """The exact sum of the ledger ``amount`` over a group's rows that meet ``condition``, 0 if none do.
 
     Spark keeps a sum of more than 18 digits in heap objects. Adding up the whole thousands and the
@@ -33,7 +33,7 @@ def posted_total(condition: Column) -> Column:
     """
     thousands = "bigint(amount) div 1000"
     rest = f"CAST(amount - CAST({thousands} * 1000 AS DECIMAL(18,2)) AS DECIMAL(8,2))"
-    high, low = (F.sum(F.when(condition, F.expr(part))) for part in (thousands, rest))
+    high, low = (F.sum(F.when(F.lit(condition), F.expr(part))) for part in (thousands, rest))
     return or_zero(high.cast("decimal(19,0)") * 1000 + low).cast(TOTAL)
 
 

@@ -23,7 +23,7 @@ from ledgermart.plans.dimensions import loadable_ids
 from ledgermart.plans.loading import load_keyed
 from ledgermart.plans.postings import ATM, with_channel
 from ledgermart.plans.snapshots import GRAIN
-from ledgermart.plans.star import DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EMPLOYEE, Warehouse
+from ledgermart.plans.star import DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EMPLOYEE, Warehouse, business_id
 from ledgermart.sources.bank import Bank
 from ledgermart.sources.scratch import Scratch
 from ledgermart.sources.tables import Table
@@ -88,10 +88,10 @@ def legacy_balances(bank: Bank, first_run: datetime, calendar: Calendar = CALEND
     so_far = up_to_here("account_id", "date_key")
     first, second = (F.sum(F.when(F.col("in_first_run") == run, F.col("net"))).over(so_far) for run in (True, False))
     balances = days.select(*GRAIN, F.when(F.col("in_first_run"), first).otherwise(second).alias("balance"))
+    return balances.join(legacy_accounts(bank), "account_id", "left_semi")
 
-    members = {
-        "currency_id": loadable_ids(bank, DIM_CURRENCY),
-        "customer_id": loadable_ids(bank, DIM_CUSTOMER),
-        "account_id": loadable_ids(bank, DIM_ACCOUNT),
-    }
-    return balances.join(lookup_each(bank.account, members, "left_semi"), "account_id", "left_semi")
+
+def legacy_accounts(bank: Bank) -> DataFrame:
+    """The accounts that can get legacy rows. Their own employee need not be loaded."""
+    members = {business_id(spec): loadable_ids(bank, spec) for spec in (DIM_CURRENCY, DIM_CUSTOMER, DIM_ACCOUNT)}
+    return lookup_each(bank.account, members, "left_semi")

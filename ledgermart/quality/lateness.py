@@ -1,11 +1,14 @@
 """How late postings reach the ledger, and what an append-only load misses because of it."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.functions.dates import CALENDAR, Calendar, day_of, period_start
-from ledgermart.functions.money import TOTAL, total
+from ledgermart.functions.dates import CALENDAR, Calendar, day_of, period_start, wall_clock
+from ledgermart.functions.money import TOTAL, is_movement, roll_up, total
 from ledgermart.operators.sequences import up_to_here
+from ledgermart.plans.snapshots import by_period
 
 
 def skipped_postings(ledger: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -61,3 +64,25 @@ def lag_profile(ledger: DataFrame) -> DataFrame:
         percentile(99),
         F.max(lag).alias("max_lag"),
     )
+
+
+def restatement_options(ledger: DataFrame, last_load: datetime, calendar: Calendar = CALENDAR) -> DataFrame:
+    """How far back the movements posted since ``last_load`` reach into the days that it stored.
+
+    A stored day is stale if such a movement is dated on or before it. There is one row per month
+    in which some account has its first stale day. Restating from that month repairs its accounts
+    and those of all later months; ``accounts_left_stale`` counts the rest.
+    """
+    known = F.col("posted_at") < wall_clock(last_load)
+    accounts = (
+        by_period(ledger, "day", calendar.first_day, calendar.last_day)
+        .agg(F.bool_or(known).alias("stored"), F.bool_or(~known & is_movement()).alias("moved"))
+        .withColumn("moved", F.bool_or("moved").over(up_to_here("account_id", "date_key")))
+        .where(F.col("stored") & F.col("moved") & calendar.covers("date_key"))
+        .groupBy("account_id")
+        .agg(period_start(F.min("date_key"), "month").alias("restate_from"), F.count("*").alias("stale_day_count"))
+    )
+    months = accounts.groupBy("restate_from").agg(F.count("*").alias("account_count"), *roll_up("stale_day_count"))
+    # The window has no partitions, but only one row per calendar month.
+    so_far = F.sum("account_count").over(Window.orderBy("restate_from"))
+    return months.withColumn("accounts_left_stale", so_far - F.col("account_count"))

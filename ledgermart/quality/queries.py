@@ -9,7 +9,7 @@ from ledgermart.operators.joins import union_all
 from ledgermart.plans.legacy import legacy_balances
 from ledgermart.plans.postings import with_channel
 from ledgermart.plans.queries import FIRST_RUN
-from ledgermart.quality import checks, lateness, profiles, reconciliation
+from ledgermart.quality import checks, lateness, migration, profiles, reconciliation
 from ledgermart.sources.bank import ACCOUNT, CUSTOMER, LEDGER, OPERATIONAL, Bank
 from ledgermart.sources.scratch import Scratch, working_folder
 from ledgermart.sources.staging import control_totals, stage
@@ -78,6 +78,22 @@ def late_posting_profile(spark: SparkSession, source: str) -> DataFrame:
     return lateness.lag_profile(Bank(spark, source).ledger)
 
 
+def restatement_plan(spark: SparkSession, source: str, last_load: datetime = FIRST_RUN) -> DataFrame:
+    """Show from which month the daily fact must be restated, and how many accounts each choice leaves stale."""
+    return lateness.restatement_options(Bank(spark, source).ledger, last_load)
+
+
+def reversed_postings(spark: SparkSession, source: str) -> DataFrame:
+    """Find amounts booked both in and out on one account-day, which inflate both flows in the facts."""
+    return reconciliation.reversals(Bank(spark, source).ledger)
+
+
+def purged_account_balances(spark: SparkSession, source: str) -> DataFrame:
+    """List the stored accounts that the source has purged, with the money that the facts no longer follow."""
+    bank = Bank(spark, source)
+    return reconciliation.purged_accounts(bank.stored_dim_account, bank.account, bank.ledger)
+
+
 def reconcile_ledger_to_fact(spark: SparkSession, source: str) -> DataFrame:
     """Account for every ledger row: it reaches the monthly fact, or one named reason keeps it out."""
     return reconciliation.ledger_outcomes(Bank(spark, source))
@@ -97,10 +113,20 @@ def balance_drift_as_written(spark: SparkSession, source: str, first_run: dateti
 def lookup_keys_fanout(spark: SparkSession, source: str) -> DataFrame:
     """Show how a lookup by account id alone misses or multiplies facts once accounts have versions."""
     bank = Bank(spark, source)
-    return reconciliation.lookup_fanout(bank.ledger, bank.stored_dim_account)
+    return migration.lookup_fanout(bank.ledger, bank.stored_dim_account)
 
 
 def group_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Find twin transactions, which the legacy fact load counts only once in the balance."""
     bank = Bank(spark, source)
-    return reconciliation.twin_groups(with_channel(bank, bank.ledger))
+    return migration.twin_groups(with_channel(bank, bank.ledger))
+
+
+def double_counted_flows_as_written(spark: SparkSession, source: str) -> DataFrame:
+    """Size a migration's corrections: the flows that a mixed-grain legacy fact holds twice or misses."""
+    return migration.flows_by_times_counted(Bank(spark, source))
+
+
+def check_collation(spark: SparkSession, source: str) -> DataFrame:
+    """Find texts that a case-insensitive database takes for one value, and that are separate here."""
+    return migration.spelling_variants(Bank(spark, source))

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar, period_end, period_start, wall_clock
-from ledgermart.functions.money import TOTAL, in_and_out, is_movement, or_zero, roll_up, total
+from ledgermart.functions.money import (
+    TOTAL,
+    in_and_out,
+    is_inflow,
+    is_movement,
+    is_outflow,
+    or_zero,
+    posted_total,
+    roll_up,
+    total,
+)
 from ledgermart.operators.joins import lookup_each
 from ledgermart.operators.sequences import closing_totals, up_to_here
 from ledgermart.plans.dimensions import loadable_ids
@@ -116,42 +126,42 @@ def drift_by_month(warehouse: Warehouse, fact: Table, ledger: DataFrame) -> Data
     )
 
 
-def lookup_fanout(ledger: DataFrame, dimension: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Per month, how a join on the account id alone would miss or multiply account-months.
+def reversals(ledger: DataFrame) -> DataFrame:
+    """Account-days on which an amount was booked both in and out, one row per such ``size``.
 
-    Versions are counted before the join, so the multiplied rows are never produced.
+    Each pair leaves the balance alone, but adds to both the inflows and the outflows of the facts;
+    ``inflated_amount`` says by how much. Pairs are counted, never listed.
     """
-    months = (
-        ledger.where(calendar.covers("transaction_date"))
-        .select("account_id", period_end("transaction_date", "month").alias("date_key"))
-        .distinct()
-    )
-    versions = or_zero("count")
-    return (
-        months.join(dimension.groupBy("account_id").count(), "account_id", "left")
-        .groupBy("date_key")
+    sizes = (
+        ledger.where(is_movement())
+        .groupBy("account_id", "transaction_date", F.abs("amount").alias("size"))
         .agg(
-            F.count("*").alias("account_count"),
-            F.count_if(versions == 0).alias("missing_count"),
-            F.count_if(versions > 1).alias("multiplied_count"),
-            F.sum(versions).alias("matched_rows"),
-            F.max(versions).alias("most_versions"),
+            F.least(F.count_if(is_inflow()), F.count_if(is_outflow())).alias("pair_count"),
+            F.count("*").alias("row_count"),
+            F.min("posted_at").alias("first_posted_at"),
+            F.max("posted_at").alias("last_posted_at"),
         )
     )
+    inflated = (F.col("size") * F.col("pair_count")).cast(TOTAL)
+    return sizes.where(F.col("pair_count") > 0).withColumn("inflated_amount", inflated)
 
 
-def twin_groups(postings: DataFrame) -> DataFrame:
-    """Same-day postings of an account with equal amount, employee and ``channel``.
+def purged_accounts(dimension: DataFrame, accounts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The dimension's members that have left the source's ``accounts``, with what the ledger holds for them.
 
-    ``extra_amount`` is what a balance loses when it counts such a group once.
+    A merge never deletes them, but without owner and currency they get no further facts. Their
+    money silently drops out of every total, so a balance other than 0 needs explaining.
     """
-    group = ["account_id", "transaction_date", "employee_id", "amount", "channel"]
+    members = dimension.groupBy("account_id").agg(
+        F.max("account_key").alias("account_key"), F.count("*").alias("version_count")
+    )
+    activity = ledger.groupBy("account_id").agg(
+        F.count("*").alias("row_count"),
+        posted_total().alias("balance"),
+        F.max("transaction_date").alias("last_transaction_date"),
+    )
     return (
-        postings.groupBy(group)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(F.struct("location_id", "posted_at")).alias("distinct_count"),
-        )
-        .where(F.col("row_count") > 1)
-        .withColumn("extra_amount", (F.col("amount") * (F.col("row_count") - 1)).cast(TOTAL))
+        members.join(accounts, "account_id", "left_anti")
+        .join(activity, "account_id", "left")
+        .withColumns({name: or_zero(name) for name in ("row_count", "balance")})
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar, day_of, distance, period_end, shift
-from ledgermart.functions.money import TOTAL, in_and_out, or_zero, total
+from ledgermart.functions.money import TOTAL, in_and_out, or_zero, roll_up, total
 from ledgermart.operators.joins import era_of, lookup
 from ledgermart.operators.sequences import up_to_here
 from ledgermart.plans.snapshots import GRAIN, by_period, with_balance
@@ -165,6 +165,29 @@ def regional_balances(ledger: DataFrame, accounts: DataFrame, calendar: Calendar
     return every_quarter.select(F.col("date_key").alias("quarter_end"), *group, *now)
 
 
+def roll_forward(ledger: DataFrame, accounts: DataFrame, unit: str, calendar: Calendar = CALENDAR) -> DataFrame:
+    """Per currency and active period: the opening balance, plus inflows and outflows, is the closing one."""
+    change = F.col("inflow_amount") + F.col("outflow_amount")
+    closing = F.sum(change).over(up_to_here("currency_id", "date_key"))
+    return (
+        by_period(ledger, unit, calendar.first_day, calendar.last_day)
+        .agg(*in_and_out())
+        .join(accounts, "account_id")
+        .groupBy("currency_id", "date_key")
+        .agg(F.count("*").alias("account_count"), *roll_up("inflow_amount", "outflow_amount"))
+        .select(
+            "currency_id",
+            "date_key",
+            "account_count",
+            (closing - change).cast(TOTAL).alias("opening_balance"),
+            "inflow_amount",
+            "outflow_amount",
+            closing.cast(TOTAL).alias("closing_balance"),
+        )
+        .where(F.col("date_key") >= calendar.first_day)
+    )
+
+
 def yearly_statements(
     ledger: DataFrame, accounts: DataFrame, customers: DataFrame, calendar: Calendar = CALENDAR
 ) -> DataFrame:

@@ -109,6 +109,12 @@ def balance_by_region(spark: SparkSession, source: str) -> DataFrame:
     return balances.regional_balances(bank.ledger, account_regions(bank, "left"))
 
 
+def balance_roll_forward(spark: SparkSession, source: str, unit: str = "month") -> DataFrame:
+    """Roll the bank's total balance per currency from period to period, to tie it to the general ledger."""
+    bank = Bank(spark, source)
+    return balances.roll_forward(bank.ledger, bank.account, unit)
+
+
 def account_statement_export(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Export yearly account statements as CSV, one folder per year, and read the export back."""
     bank = Bank(spark, source)

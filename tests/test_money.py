@@ -22,7 +22,7 @@ def test_flows_are_exact_to_the_cent(spark, amounts):
     inflows = [amount for amount in amounts if amount and amount > 0]
     outflows = [amount for amount in amounts if amount and amount < 0]
     expected = (len(inflows), sum(inflows), len(outflows), sum(outflows), sum(inflows + outflows))
-    assert postings.agg(*in_and_out(), posted_total(F.lit(True))).first() == expected
+    assert postings.agg(*in_and_out(), posted_total()).first() == expected
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
