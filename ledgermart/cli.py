@@ -2,18 +2,20 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from ledgermart.catalog import Query, all_queries
 from ledgermart.functions.dates import CALENDAR, Calendar
+from ledgermart.operators.constraints import ConstraintError
 from ledgermart.plans.backfill import Backfill
 from ledgermart.plans.dimensions import add_new_members, compact_accounts
 from ledgermart.plans.star import Warehouse
 from ledgermart.plans.warehouse import inventory, load_incremental, load_initial, quarantine_summary
 from ledgermart.quality.reconciliation import drift_by_month
 from ledgermart.session import start_session
-from ledgermart.sources.bank import Bank
+from ledgermart.sources.bank import Bank, SchemaError
 from ledgermart.sources.staging import stage
 from ledgermart.streaming import loads, monitors
 
@@ -69,6 +71,12 @@ def _compact_accounts(args: argparse.Namespace) -> None:
     compact_accounts(_warehouse(args))
 
 
+def _compact_facts(args: argparse.Namespace) -> None:
+    """Rewrite each fact as one folder per year, after many incremental loads."""
+    for fact in _warehouse(args).facts:
+        fact.compact()
+
+
 def _register(args: argparse.Namespace) -> None:
     """Show the current tables in the session's catalog."""
     _warehouse(args).register(args.prefix)
@@ -169,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("add-members", _add_members, source, warehouse)
     command("compact-accounts", _compact_accounts, warehouse)
+    command("compact-facts", _compact_facts, warehouse)
     command("register", _register, warehouse).add_argument("--prefix", default="", help="prefix of the namespaces")
     command("status", _status, warehouse)
     command("audit", _audit, source, warehouse)
@@ -191,4 +200,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
-    args.run(args)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        args.run(args)
+    except (ConstraintError, SchemaError) as refusal:
+        raise SystemExit(f"ledgermart: {refusal}") from refusal

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.sketches import MAX_SKETCHING_TASKS
 
+log = logging.getLogger(__name__)
+
 # A key is hot above this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.005
 PROFILE_FRACTION = 0.01
@@ -56,7 +59,9 @@ def lookup(
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
     sample = (rows if profile is None else profile).select(key_hash.alias("key")).sample(PROFILE_FRACTION, 0)
-    is_hot = key_hash.isin(sample.coalesce(MAX_SKETCHING_TASKS).freqItems(["key"], HOT_SHARE).first()[0])
+    (hot_keys,) = sample.coalesce(MAX_SKETCHING_TASKS).freqItems(["key"], HOT_SHARE).first()
+    log.info("lookup on %s is too large to broadcast; salting %d keys", ", ".join(keys), len(hot_keys))
+    is_hot = key_hash.isin(hot_keys)
 
     # Salting by input partition also parts identical rows, and a retried task salts the same way.
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -96,10 +101,10 @@ def merge_as_of(rows: DataFrame, history: DataFrame, key: str, at: str, since: s
     """:func:`lookup_as_of` for rows that are already reduced to one per key and date.
 
     The calendar then bounds a key's rows on both sides, so they can share one window, and there is
-    no join at all. ``history`` may hold copies of a row.
+    no join at all. Copies of a ``history`` row are removed before they reach it.
     """
     values = [name for name in history.columns if name != key]
-    snapshots = history.select(key, F.col(since).alias("day"), F.struct(*values).alias("snapshot"))
+    snapshots = history.distinct().select(key, F.col(since).alias("day"), F.struct(*values).alias("snapshot"))
     probes = rows.select(key, F.col(at).alias("day"), F.struct(*rows.columns).alias("row"))
     latest = F.last("snapshot", ignorenulls=True).over(Window.partitionBy(key).orderBy("day"))
     timeline = snapshots.unionByName(probes, allowMissingColumns=True).withColumn("snapshot", latest)

@@ -112,12 +112,20 @@ class Warehouse:
             columns = table.spec.schema[1:].toDDL()
         return self.table("quarantine", TableSpec(table.spec.name, f"{columns}, reason STRING NOT NULL"))
 
+    def quarantines(self) -> list[Table]:
+        return [self.quarantine(table) for table in (*self.member_dimensions, *self.facts)]
+
     def create(self) -> None:
-        """Create the namespaces, and drop and recreate every table. Facts go before their parents."""
+        """Create the namespaces, drop and recreate every table, and empty the quarantines.
+
+        Facts go before their parents, so no reference is broken in between.
+        """
         for namespace in ("fact", "dimension"):
             Location(self.spark, f"{self.location}/{namespace}").make_folder()
             for table in self.namespaces[namespace]:
                 table.create()
+        for quarantine in filter(Table.folders, self.quarantines()):
+            quarantine.create()
 
     def parents(self) -> dict[str, DataFrame]:
         """The five foreign keys of a fact, each with the dimension that must hold it."""

@@ -65,8 +65,7 @@ def load_incremental(
 def quarantine_summary(warehouse: Warehouse) -> DataFrame:
     """How many rows the latest load of each table set aside, by reason."""
     reasons = (
-        warehouse.quarantine(table).read().select(F.lit(table.spec.name).alias("table_name"), REASON)
-        for table in (*warehouse.member_dimensions, *warehouse.facts)
+        table.read().select(F.lit(table.spec.name).alias("table_name"), REASON) for table in warehouse.quarantines()
     )
     return union_all(reasons).groupBy("table_name", REASON).agg(F.count("*").alias("row_count"))
 

@@ -12,6 +12,8 @@ removed, so a DataFrame keeps showing the version it was read from. A table has
 """
 
 import json
+import logging
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -23,6 +25,8 @@ from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
 from ledgermart.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -159,9 +163,15 @@ class Table:
         self.replace_parts(rows, lambda _: False, batch)
 
     def compact(self) -> None:
-        """Rewrite the same rows as one write, after many small appends."""
-        rows = self.read()
-        self.replace(gather_parts(rows, self.spec) if self.spec.split_by else rows)
+        """Rewrite each part that many appends have scattered as one folder. The others are left alone."""
+        scattered = {part for part, count in Counter(map(_part_of, self.version.folders)).items() if count > 1}
+        if not scattered:
+            return
+        if self.spec.split_by:
+            is_scattered = scattered.__contains__
+            self.replace_parts(gather_parts(self.read_parts(is_scattered), self.spec), is_scattered)
+        else:
+            self.replace(self.read())
 
     def replace_parts(self, rows: DataFrame, stale: Callable[[str], bool], batch: int | None = None) -> None:
         """In one step, drop the parts that are ``stale`` and add ``rows``.
@@ -169,6 +179,7 @@ class Table:
         A write that carries a ``batch`` number is skipped if the table already includes it.
         """
         if batch is not None and self.includes(batch):
+            log.info("%s already includes batch %d", self.path, batch)
             return
         base = self.version
         kept = [name for name in base.folders if not stale(_part_of(name))]
@@ -197,6 +208,7 @@ class Table:
         version = Version(base.number + 1, " ".join(self.spec.columns.split()), folders, batch)
         self._versions.add_file(f"{version.number:010d}.json", json.dumps(asdict(version)))
         self._known = version
+        log.info("published %s version %d with %d folders", self.path, version.number, len(folders))
 
 
 def gather_parts(rows: DataFrame, spec: TableSpec) -> DataFrame:

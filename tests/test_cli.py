@@ -19,7 +19,8 @@ def test_stage_load_and_inspect(spark, tmp_path, capsys):
     main(["stage", "--source", tiny_bank(tmp_path / "bank"), "--to", staged])
     for command in ("initial-load", "add-members", "incremental-load"):
         main([command, "--source", staged, "--warehouse", location])
-    main(["status", "--warehouse", location])
+    for command in ("compact-facts", "status"):
+        main([command, "--warehouse", location])
 
     warehouse = Warehouse(spark, location)
     assert balances(warehouse, warehouse.fact_monthly, 10) == [780, 1080]
@@ -45,6 +46,12 @@ def test_take_over_and_audit(spark, tmp_path, capsys):
     assert re.findall(r"\| *([\d-]+)\| *(\d+)\| *(\d+)\|", capsys.readouterr().out) == [("2020-03-01", "1", "1")]
 
 
+def test_a_refused_load_exits_with_the_broken_rule(spark, tmp_path):
+    source = tiny_bank(tmp_path / "bank", ledger=[posting(10, "2020-05-01", 9 * 10**15)] * 2)
+    with pytest.raises(SystemExit, match="fact_account_monthly refused: inflow_amount exceeds 16 digits"):
+        main(["initial-load", "--source", source, "--warehouse", str(tmp_path / "warehouse")])
+
+
 def test_a_query_takes_parameters_and_writes_its_result(spark, tmp_path):
     settings = ["--set", "first=2020-01-01", "--set", "channels=ATM"]
     output = str(tmp_path / "result")

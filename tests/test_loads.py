@@ -168,10 +168,11 @@ def test_incremental_load_finishes_after_a_stop_and_then_changes_nothing(spark,
 
 
 def test_initial_load_replaces_everything_and_can_be_queried_by_sql(spark, warehouse, bank_with):
-    append_daily_fact(bank_with(), warehouse)
+    append_daily_fact(bank_with(ledger=[*LEDGER, posting(99, "2020-01-01", 1)]), warehouse)
     reloaded = load_initial(spark, bank_with().source, warehouse.location, Calendar(1999, 1))
     assert figures(reloaded, reloaded.fact_monthly) == [(10, "1999-12-31", 1, 100, 1, 100, 0, 0, 0, 0)]
     assert warehouse.fact_daily.read().isEmpty()
+    assert warehouse.quarantine(warehouse.fact_daily).read().isEmpty()
 
     reloaded.register("test_")
     joined = "test_fact.fact_account_monthly JOIN test_dimension.dim_date USING (date_key)"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.components import connected_components, star_edges
 from ledgermart.operators.constraints import ConstraintError, broken_references, enforce, key_violations
-from ledgermart.operators.joins import distinct_dates, lookup, lookup_as_of, merge_as_of
+from ledgermart.operators.joins import distinct_dates, era_of, lookup, lookup_as_of, merge_as_of
 from ledgermart.operators.numbering import SLICE, number_rows, sort_into_slices, top_rows
 from ledgermart.operators.sequences import block_of, fold_in_turns, number_runs, running_sums
 from ledgermart.sources.scratch import Scratch
@@ -81,6 +81,12 @@ def test_a_small_history_is_not_broadcast_if_its_eras_could_multiply_it_beyond_t
     assert is_broadcast(days[:2]) and not is_broadcast(days)
 
 
+def test_eras_can_be_cut_by_ten_years_of_daily_snapshots(spark):
+    days = [date(2015, 1, 1) + timedelta(days=offset) for offset in range(3_650)]
+    rows = frame(spark, "day DATE", [(day,) for day in [date(1900, 1, 1), *days, date(2099, 1, 1)]])
+    assert [era for _, era in sorted_rows(rows.select("day", era_of("day", days)))] == [*range(3_651), 3_650]
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_numbers_follow_the_order_however_the_input_is_split(wide_spark, scratch, partitions):
     values = [None] * 5 + [value % 40 for value in range(500)]

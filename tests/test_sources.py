@@ -69,6 +69,11 @@ def test_compacting_keeps_the_rows_and_the_batch_number(spark, tmp_path):
     assert sorted_rows(table.read()) == [(0,)] * 3 + [(1,)] * 3
     assert len(table.folders()) == 2 and table.includes(2)
 
+    _, odd = table.folders()
+    table.append(spark.range(1))
+    table.compact()
+    assert len(table.folders()) == 2 and odd in table.folders()
+
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, ansi):
