@@ -33,15 +33,6 @@ def sort_into_slices(rows: DataFrame, order: Sequence[Column | str], scratch: Sc
     )
 
 
-def per_slice(table: DataFrame, sliced: DataFrame, key: str) -> DataFrame:
-    """Each ``table`` row once for every slice in which its ``key`` occurs.
-
-    Joining on key and :data:`SLICE` then keeps a hot key apart, and shares its shuffle with any
-    window inside the slices.
-    """
-    return sliced.select(key, SLICE).distinct().join(table, key)
-
-
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, scratch: Scratch, after: int = 0
 ) -> DataFrame:

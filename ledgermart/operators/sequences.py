@@ -5,17 +5,16 @@ and date, because the calendar bounds them. Where they cannot be reduced, the ke
 into blocks: windows run inside the blocks, and only one summary per block is carried across.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgermart.operators.joins import lookup
+from ledgermart.operators.numbering import POSITION, SLICE, sort_into_slices
 from ledgermart.sources.scratch import Scratch
 
-TURN_SIZE = 200_000
-
-_BLOCK = "_block"
+BLOCK = "_block"
 
 
 def up_to_here(key: str | Sequence[str], order: str) -> WindowSpec:
@@ -42,6 +41,20 @@ def block_of(unique_number: str, bits: int = 16) -> Column:
     return F.shiftright(unique_number, bits)
 
 
+def sort_into_blocks(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
+    """Freeze the rows with a unique ``POSITION`` in ``order``, and a :data:`BLOCK` of bounded size."""
+    return sort_into_slices(rows, order, scratch).withColumn(BLOCK, block_of(POSITION)).drop(SLICE)
+
+
+def per_block(table: DataFrame, blocked: DataFrame, key: str) -> DataFrame:
+    """Each ``table`` row once for every block in which its ``key`` occurs.
+
+    Joining on key and :data:`BLOCK` then keeps a hot key apart, and shares its shuffle with any
+    window inside the blocks.
+    """
+    return blocked.select(key, BLOCK).distinct().join(table, key)
+
+
 def running_sums(rows: DataFrame, key: str, block: str, order: str, sums: dict[str, Column]) -> DataFrame:
     """Add, for each of ``sums``, the total of its non-null values through the current row.
 
@@ -67,7 +80,7 @@ def running_sums(rows: DataFrame, key: str, block: str, order: str, sums: dict[s
 
 def number_within(rows: DataFrame, key: str, block: Column, order: str, name: str) -> DataFrame:
     """Number each key's rows from 1. ``block`` and ``order`` are as in :func:`running_sums`."""
-    return running_sums(rows.withColumn(_BLOCK, block), key, _BLOCK, order, {name: F.lit(1)}).drop(_BLOCK)
+    return running_sums(rows.withColumn(BLOCK, block), key, BLOCK, order, {name: F.lit(1)}).drop(BLOCK)
 
 
 def starts_run(value: str, window: WindowSpec) -> Column:
@@ -81,58 +94,21 @@ def number_runs(rows: DataFrame, key: str, block: Column, order: str, value: str
     Runs are first numbered inside each block. A block's first run is then joined to the previous
     block's last one if they have the same value.
     """
-    inside = Window.partitionBy(key, _BLOCK).orderBy(order)
+    inside = Window.partitionBy(key, BLOCK).orderBy(order)
     local = (
-        rows.withColumn(_BLOCK, block)
+        rows.withColumn(BLOCK, block)
         .withColumn(name, starts_run(value, inside))
-        .withColumn(name, F.count_if(name).over(up_to_here([key, _BLOCK], order)))
+        .withColumn(name, F.count_if(name).over(up_to_here([key, BLOCK], order)))
     )
-    blocks = local.groupBy(key, _BLOCK).agg(
+    blocks = local.groupBy(key, BLOCK).agg(
         F.max(name).alias("runs"), F.min_by(value, order).alias("first"), F.max_by(value, order).alias("last")
     )
-    across = Window.partitionBy(key).orderBy(_BLOCK)
+    across = Window.partitionBy(key).orderBy(BLOCK)
     continues = (F.row_number().over(across) > 1) & F.equal_null("first", F.lag("last").over(across))
     shifts = (
         blocks.withColumn("new_runs", F.col("runs") - continues.cast("int"))
-        .select(key, _BLOCK, (F.sum("new_runs").over(up_to_here(key, _BLOCK)) - F.col("runs")).alias("_shift"))
+        .select(key, BLOCK, (F.sum("new_runs").over(up_to_here(key, BLOCK)) - F.col("runs")).alias("_shift"))
         .where(F.col("_shift") > 0)
     )
     number = (F.col(name) + F.zeroifnull("_shift")).cast("int")
-    return local.join(shifts, [key, _BLOCK], "left").select(*rows.columns, number.alias(name))
-
-
-def fold_in_turns(
-    steps: DataFrame,
-    key: str,
-    number: str,
-    start: Column,
-    advance: Callable[[Column, Column], Column],
-    scratch: Scratch,
-    turn_size: int = TURN_SIZE,
-) -> DataFrame:
-    """Each key's ``state`` after ``advance(state, row)`` has run over its rows, numbered from 1.
-
-    This is for rules where every step depends on the one before. A key's rows are taken
-    ``turn_size`` at a time, with the state stored in between, so no task holds more of a key than
-    that. All keys take a turn together, and only the few long ones need more than one.
-    """
-    step = F.struct(number, *(name for name in steps.columns if name not in (key, number)))
-    frozen = scratch.freeze(steps)
-
-    def turn(rows: DataFrame, done: int) -> DataFrame:
-        due = rows.where(F.col(number).between(done + 1, done + turn_size))
-        return due.groupBy(key).agg(F.sort_array(F.collect_list(step)).alias("steps"))
-
-    states = turn(frozen, 0).select(key, F.aggregate("steps", start, advance).alias("state"))
-    longest = frozen.agg(F.max(number)).first()[0] or 0
-    if longest <= turn_size:
-        return states
-
-    # Sorted by number, the files of all other turns are skipped by their statistics.
-    later = scratch.freeze(frozen.where(F.col(number) > turn_size).orderBy(number))
-    long_keys = later.where(F.col(number) == turn_size + 1).select(key)
-    going = states.join(long_keys, key, "left_semi")
-    advanced = F.coalesce(F.aggregate("steps", "state", advance), "state").alias("state")
-    for done in range(turn_size, longest, turn_size):
-        going = scratch.freeze(going.join(turn(later, done), key, "left").select(key, advanced))
-    return states.join(long_keys, key, "left_anti").unionByName(going)
+    return local.join(shifts, [key, BLOCK], "left").select(*rows.columns, number.alias(name))

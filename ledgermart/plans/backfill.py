@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from ledgermart.operators.constraints import enforce, rejected
+from ledgermart.operators.constraints import enforce, narrow, rejected
 from ledgermart.operators.numbering import number_rows
 from ledgermart.plans.dimensions import load_dimensions
 from ledgermart.plans.facts import member_keys, with_member_keys
@@ -93,5 +93,5 @@ class Backfill:
         concurrently(
             self.warehouse.spark,
             lambda: enforce(fact.read(), fact.spec, self.warehouse.parents()),
-            lambda: self.warehouse.quarantine(fact).replace(left_out),
+            lambda: self.warehouse.quarantine(fact).replace(narrow(left_out, fact.spec)),
         )

@@ -4,15 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar
-from ledgermart.functions.money import TOTAL, is_inflow, is_movement, is_outflow, or_zero, overdraft_limit, total
+from ledgermart.functions.money import TOTAL, is_inflow, is_movement, is_outflow, or_zero, overdraft_limit, posted_total
+from ledgermart.operators.folds import BLOCK_SIZE, SequentialRule
 from ledgermart.operators.joins import merge_as_of
-from ledgermart.operators.numbering import POSITION, SLICE, per_slice, sort_into_slices
+from ledgermart.operators.numbering import POSITION
 from ledgermart.operators.sequences import (
-    TURN_SIZE,
+    BLOCK,
     closing_totals,
-    fold_in_turns,
     number_within,
+    per_block,
     running_sums,
+    sort_into_blocks,
     up_to_here,
 )
 from ledgermart.plans.snapshots import GRAIN
@@ -52,7 +54,9 @@ def episodes(ledger: DataFrame) -> DataFrame:
     return stretches.select("account_id", "start_date", "recovered_on", length, "lowest.*")
 
 
-def enforced_limits(ledger: DataFrame, accounts: DataFrame, scratch: Scratch, turn_size: int = TURN_SIZE) -> DataFrame:
+def enforced_limits(
+    ledger: DataFrame, accounts: DataFrame, scratch: Scratch, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Replay each account in posting order, declining every outflow that would pass its limit.
 
     A refusal changes all later balances, so the rule is sequential. Most of the work still is
@@ -60,65 +64,82 @@ def enforced_limits(ledger: DataFrame, accounts: DataFrame, scratch: Scratch, tu
     nothing were ever declined; that is a running sum. An outflow is declined exactly when its
     shortfall exceeds the total declined before it. And once the account has been within its limit
     it stays there, so that total is at least every earlier shortfall. Only outflows that set a new
-    record shortfall can therefore be declined, and only those are replayed one after the other.
+    record shortfall can therefore be declined, and only those are replayed.
     """
     limits = accounts.select("account_id", overdraft_limit().alias("limit"))
     movements = ledger.where(is_movement()).select("account_id", "posted_at", "amount")
-    ordered = sort_into_slices(movements, ["account_id", "posted_at", F.desc("amount")], scratch)
+    ordered = sort_into_blocks(movements, ["account_id", "posted_at", F.desc("amount")], scratch)
 
     doubtful = scratch.freeze(_record_shortfalls(ordered, limits))
-    steps = number_within(doubtful, "account_id", F.col(SLICE), POSITION, "step").drop(SLICE, POSITION)
-    nothing_declined = _declined(F.lit(0), F.lit(0), F.lit(None))
-    declined = fold_in_turns(steps, "account_id", "step", nothing_declined, _decide, scratch, turn_size)
+    steps = number_within(doubtful, "account_id", F.col(BLOCK), POSITION, "step").drop(POSITION)
+    rule = SequentialRule("account_id", "step", _state(F.lit(0)), _decide, _carry, _guess)
+    declined = (
+        rule.fold(steps, scratch, block_size)
+        .groupBy("account_id")
+        .agg(F.sum("state.count").alias("count"), *(F.min(f"state.{name}").alias(name) for name in ("total", "first")))
+    )
 
-    offered = ordered.groupBy("account_id").agg(total("amount").alias("offered"))
+    offered = ordered.groupBy("account_id").agg(posted_total().alias("offered"))
     return (
         limits.join(offered, "account_id", "left")
         .join(declined, "account_id", "left")
         .select(
             "account_id",
-            (or_zero("offered") - or_zero("state.amount")).cast(TOTAL).alias("final_balance"),
-            or_zero("state.count").alias("declined_count"),
-            or_zero("state.amount").alias("declined_amount"),
-            F.col("state.first_at").alias("first_declined_at"),
+            (or_zero("offered") - or_zero("total")).cast(TOTAL).alias("final_balance"),
+            or_zero("count").alias("declined_count"),
+            or_zero("total").alias("declined_amount"),
+            F.col("first").alias("first_declined_at"),
         )
     )
 
 
 def _record_shortfalls(ordered: DataFrame, limits: DataFrame) -> DataFrame:
-    """The outflows whose shortfall is positive and the account's deepest so far in their slice.
+    """The outflows whose shortfall is positive and the account's deepest so far in their block.
 
     Equal outflows of one instant become one row, with their ``copies`` and the last one's shortfall.
     """
     sums = {"offered": F.col("amount"), "paid_in": F.when(is_inflow(), F.col("amount"))}
-    earlier = Window.partitionBy("account_id", SLICE).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("account_id", BLOCK).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, -1)
     # Under a negative limit the account starts beyond it, until enough has been paid in.
     within_limit = F.col("paid_in") + F.col("limit") >= 0
     return (
-        running_sums(ordered, "account_id", SLICE, POSITION, sums)
-        .join(per_slice(limits, ordered, "account_id"), ["account_id", SLICE])
+        running_sums(ordered, "account_id", BLOCK, POSITION, sums)
+        .join(per_block(limits, ordered, "account_id"), ["account_id", BLOCK])
         .withColumn("shortfall", -(F.col("offered").cast(TOTAL) + F.col("limit")))
         .withColumn("record", F.max(F.when(within_limit, F.col("shortfall"))).over(earlier))
         .where(is_outflow() & (F.col("shortfall") > F.greatest("record", F.lit(0))))
-        .groupBy("account_id", SLICE, "posted_at", "amount")
+        .groupBy("account_id", BLOCK, "posted_at", "amount")
         .agg(F.count("*").alias("copies"), *(F.max(name).alias(name) for name in (POSITION, "shortfall")))
     )
 
 
-def _declined(count: Column, amount: Column, first_at: Column) -> Column:
+def _state(total: Column, count: Column | int = 0, first: Column | None = None) -> Column:
+    """The ``total`` declined so far, and the ``count`` and ``first`` moment of the refusals in this block."""
     return F.struct(
-        count.cast("bigint").alias("count"),
-        amount.cast(TOTAL).alias("amount"),
-        first_at.cast("timestamp_ntz").alias("first_at"),
+        total.cast(TOTAL).alias("total"),
+        F.lit(count).cast("bigint").alias("count"),
+        F.lit(first).cast("timestamp_ntz").alias("first"),
     )
 
 
+def _in_whole_outflows(short: Column, outflow: Column) -> Column:
+    """``short`` rounded up to a multiple of the outflow's size."""
+    return short + F.pmod(-short, -outflow["amount"])
+
+
 def _decide(so_far: Column, outflow: Column) -> Column:
     """Decline as many copies of the outflow as it takes to make up what is still short."""
-    short = outflow["shortfall"] + so_far["amount"]
-    # Dividing and rounding up could lose a tiny remainder, so the division is made exact first.
-    size = -outflow["amount"]
-    copies = F.least((short + F.pmod(-short, size)) / size, outflow["copies"]).cast("bigint")
-    first_at = F.coalesce(so_far["first_at"], outflow["posted_at"])
-    more = _declined(so_far["count"] + copies, so_far["amount"] - copies * size, first_at)
-    return F.when(short > 0, more).otherwise(so_far)
+    short, size = outflow["shortfall"] + so_far["total"], -outflow["amount"]
+    needed = F.least(_in_whole_outflows(short, outflow) / size, outflow["copies"]).cast("bigint")
+    copies = F.when(outflow["copies"] == 1, 1).otherwise(needed)
+    first = F.coalesce(so_far["first"], outflow["posted_at"])
+    return F.when(short > 0, _state(so_far["total"] - copies * size, so_far["count"] + copies, first)).otherwise(so_far)
+
+
+def _carry(state: Column) -> Column:
+    return _state(state["total"])
+
+
+def _guess(outflow: Column) -> Column:
+    """An account whose outflows keep being declined hovers at its limit, whatever happened long ago."""
+    return _state(-_in_whole_outflows(outflow["shortfall"], outflow))

@@ -111,6 +111,7 @@ class Table:
         self.spec = spec
         self.path = f"{parent}/{spec.name}"
         self._known: Version | None = None
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     @cached_property
     def _versions(self) -> Location:
@@ -122,7 +123,7 @@ class Table:
         if self._known is None or (self._versions / f"{self._known.number + 1:010d}.json").exists():
             names = self._versions.names()
             latest = json.loads((self._versions / names[-1]).read_text()) if names else {}
-            self._known = Version(**latest)
+            self._known, self._opened = Version(**latest), {}
         return self._known
 
     def includes(self, batch: int) -> bool:
@@ -186,9 +187,13 @@ class Table:
         self._publish(base, kept + self._write_files(rows), base.batch if batch is None else batch)
 
     def _read_files(self, folders: list[str]) -> DataFrame:
+        """Published folders never change, so their files are listed only once per version."""
         if not folders:
             return self.spec.empty(self.spark)
-        return self.spark.read.load(folders, self.FORMAT, self.spec.schema, **self.READ_OPTIONS)
+        opened, paths = self._opened, tuple(folders)
+        if paths not in opened:
+            opened[paths] = self.spark.read.load(folders, self.FORMAT, self.spec.schema, **self.READ_OPTIONS)
+        return opened[paths]
 
     def _write_files(self, rows: DataFrame) -> list[str]:
         write = f"data/{uuid4().hex}"
@@ -207,7 +212,7 @@ class Table:
     def _publish(self, base: Version, folders: list[str], batch: int | None) -> None:
         version = Version(base.number + 1, " ".join(self.spec.columns.split()), folders, batch)
         self._versions.add_file(f"{version.number:010d}.json", json.dumps(asdict(version)))
-        self._known = version
+        self._known, self._opened = version, {}
         log.info("published %s version %d with %d folders", self.path, version.number, len(folders))
 
 

@@ -181,7 +181,8 @@ def test_initial_load_replaces_everything_and_can_be_queried_by_sql(spark, wareh
 
 
 def test_backfill_resumes_without_touching_finished_work(spark, tmp_path, bank_with):
-    bank = bank_with(ledger=[posting(10, f"{year}-06-01", 10) for year in (1999, 2019, 2020, 2021)])
+    unknown_account = [(99, *row[1:]) for row in TOO_MUCH]
+    bank = bank_with(ledger=[posting(10, f"{year}-06-01", 10) for year in (1999, 2019, 2020, 2021)] + unknown_account)
     warehouse = Warehouse(spark, str(tmp_path))
     stopped = Backfill(bank, warehouse)
     stopped.prepare()
@@ -196,6 +197,7 @@ def test_backfill_resumes_without_touching_finished_work(spark, tmp_path, bank_w
     assert [table.version for table in warehouse.dimensions] == dimensions
     assert finished in warehouse.fact_monthly.folders()
     assert warehouse.fact_monthly.retired_folders() == [unfinished]
+    assert warehouse.quarantine(warehouse.fact_monthly).read().first().account_id == 99
 
 
 def test_compaction_moves_facts_to_the_kept_versions(warehouse, bank_with):

@@ -4,15 +4,17 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from itertools import accumulate, groupby
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgermart.operators.components import connected_components, star_edges
 from ledgermart.operators.constraints import ConstraintError, broken_references, enforce, key_violations
+from ledgermart.operators.folds import SequentialRule
 from ledgermart.operators.joins import distinct_dates, era_of, lookup, lookup_as_of, merge_as_of
 from ledgermart.operators.numbering import SLICE, number_rows, sort_into_slices, top_rows
-from ledgermart.operators.sequences import block_of, fold_in_turns, number_runs, running_sums
+from ledgermart.operators.sequences import block_of, number_runs, running_sums
 from ledgermart.sources.scratch import Scratch
 from ledgermart.sources.tables import TableSpec
 from tests.support import frame, plan_of, sorted_rows
@@ -126,12 +128,33 @@ def test_runs_are_numbered_the_same_for_any_block_size(wide_spark, bits):
     assert [row[-1] for row in sorted_rows(numbered)] == expected
 
 
-def test_a_fold_keeps_its_order_across_turns(spark, scratch):
-    words = ["a", "four", "ledger", "bookkeeping"]
+def test_a_fold_that_never_forgets_keeps_its_order_across_blocks(spark, scratch):
+    words = ["a", "four", "ledger", "bookkeeping", "counterbalancing"]
     letters = [(word, place, letter) for word in words for place, letter in enumerate(word, start=1)]
     steps = frame(spark, "word STRING, place INT, letter STRING", letters[::-1])
-    folded = fold_in_turns(steps, "word", "place", F.lit(""), lambda text, row: F.concat(text, row.letter), scratch, 4)
-    assert sorted_rows(folded) == [(word, word) for word in sorted(words)]
+    blank = F.lit("")
+    spelling = SequentialRule(
+        "word", "place", blank, lambda text, row: F.concat(text, row.letter), lambda same: same, lambda _: blank
+    )
+    assert sorted_rows(spelling.fold(steps, scratch, block_size=4)) == [
+        (word, start // 4, word[: start + 4]) for word in sorted(words) for start in range(0, len(word), 4)
+    ]
+
+
+def test_a_fold_that_forgets_takes_no_more_passes_for_more_blocks(spark, scratch):
+    changes = [5, 3, -20, 4, 1] * 60
+    steps = frame(spark, "key INT, place INT, change INT", [(1, *step) for step in enumerate(changes, start=1)])
+    zero = F.lit(0)
+    stock = SequentialRule(
+        "key", "place", zero, lambda level, row: F.greatest(level + row.change, zero), lambda same: same, lambda _: zero
+    )
+
+    def passes(block_size: int) -> int:
+        with patch.object(scratch, "freeze", wraps=scratch.freeze) as freeze:
+            assert {row.state for row in stock.fold(steps, scratch, block_size).collect()} == {5}
+        return freeze.call_count
+
+    assert passes(5) == passes(150)
 
 
 def test_components_of_a_long_chain_a_hub_and_pairs(spark, scratch):

@@ -38,7 +38,7 @@ def test_query_equals_the_loop(request, session, source):
     assert sorted_rows(overdraft_limit_enforcement(spark, folder)) == replay_by_hand(Bank(spark, folder))
 
 
-def test_a_sinking_hot_account_is_replayed_over_several_slices_and_turns(shuffling_spark, tmp_path):
+def test_a_sinking_hot_account_is_replayed_over_several_slices_and_blocks(shuffling_spark, tmp_path):
     rng = random.Random(4)
     limits = [-300, 0, None, "10.005", -(10**6), 50]
     ledger = [
@@ -49,4 +49,4 @@ def test_a_sinking_hot_account_is_replayed_over_several_slices_and_turns(shuffli
     accounts = [account(owner, "A", limit) for owner, limit in enumerate(limits)]
     bank = Bank(shuffling_spark, write_bank(tmp_path, ledger=ledger, account=accounts))
     with Scratch(shuffling_spark) as scratch:
-        assert sorted_rows(enforced_limits(bank.ledger, bank.account, scratch, turn_size=100)) == replay_by_hand(bank)
+        assert sorted_rows(enforced_limits(bank.ledger, bank.account, scratch, block_size=100)) == replay_by_hand(bank)
