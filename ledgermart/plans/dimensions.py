@@ -23,7 +23,7 @@ from ledgermart.plans.star import (
     business_id,
 )
 from ledgermart.session import concurrently
-from ledgermart.sources.bank import ACCOUNT, STORED_DIM_ACCOUNT, Bank
+from ledgermart.sources.bank import ACCOUNT, CURRENCY, CUSTOMER, EMPLOYEE, STORED_DIM_ACCOUNT, Bank
 from ledgermart.sources.scratch import Scratch
 from ledgermart.sources.tables import Table, TableSpec
 
@@ -36,12 +36,8 @@ ACCOUNT_KEY_MAP = TableSpec(
     key=("account_key",),
 )
 
-_MEMBER_SOURCES = {
-    DIM_CURRENCY: lambda bank: bank.currency,
-    DIM_EMPLOYEE: lambda bank: with_city(bank, bank.employee),
-    DIM_CUSTOMER: lambda bank: with_city(bank, bank.customer),
-    DIM_ACCOUNT: lambda bank: bank.account.select("account_id", "account_number", "allowed_overdraft"),
-}
+_SOURCES = {DIM_CURRENCY: CURRENCY, DIM_EMPLOYEE: EMPLOYEE, DIM_CUSTOMER: CUSTOMER, DIM_ACCOUNT: ACCOUNT}
+_WITH_CITY = (DIM_EMPLOYEE, DIM_CUSTOMER)
 
 
 def date_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
@@ -63,7 +59,8 @@ def calendar_rows(days: DataFrame) -> DataFrame:
 
 def screened_members(bank: Bank, spec: TableSpec) -> DataFrame:
     """What the source offers to a dimension, with a reason on each row that does not fit it."""
-    return screen(_MEMBER_SOURCES[spec](bank), spec)
+    rows = bank.read(_SOURCES[spec])
+    return screen(with_city(bank, rows) if spec in _WITH_CITY else rows.select(spec.schema.names[1:]), spec)
 
 
 def loadable_members(bank: Bank, spec: TableSpec) -> DataFrame:
@@ -72,7 +69,15 @@ def loadable_members(bank: Bank, spec: TableSpec) -> DataFrame:
 
 
 def loadable_ids(bank: Bank, spec: TableSpec) -> DataFrame:
-    return loadable_members(bank, spec).select(business_id(spec))
+    """The ids of :func:`loadable_members`.
+
+    Spark sizes an inner join as the product of its sides. Testing the city with a semi join keeps
+    the estimate true, so that a small set of ids can still be broadcast.
+    """
+    members = accepted(screen(bank.read(_SOURCES[spec]), spec))
+    if spec in _WITH_CITY:
+        members = lookup(members, accepted(screen(bank.city, spec)), "city_id", "left_semi")
+    return members.select(business_id(spec))
 
 
 def load_dimension(bank: Bank, warehouse: Warehouse, table: Table) -> None:

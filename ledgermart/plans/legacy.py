@@ -31,12 +31,6 @@ from ledgermart.sources.tables import Table
 KEY_ORDER = ["date_key", "account_key", "employee_key", *FLOWS]
 
 
-def _usable_postings(bank: Bank, employees: DataFrame, calendar: Calendar) -> DataFrame:
-    """Postings in the calendar with a typed location, joined to their handler in ``employees``."""
-    dated = bank.ledger.where(calendar.covers("transaction_date")).withColumnRenamed("transaction_date", "date_key")
-    return lookup(with_channel(bank, dated, "inner"), employees, "employee_id", "inner", profile=dated)
-
-
 def _with_flows(groups: DataFrame) -> DataFrame:
     """A group holds ``count`` postings of one amount, so its flows need no summing."""
     directions = {
@@ -53,8 +47,14 @@ def _with_flows(groups: DataFrame) -> DataFrame:
 
 def append_legacy_fact(bank: Bank, warehouse: Warehouse, table: Table) -> None:
     """Append to ``table`` the rows of every account key and day that it does not hold yet."""
-    postings = _usable_postings(bank, warehouse.key_map(warehouse.dim_employee), warehouse.calendar)
-    groups = postings.groupBy(*GRAIN, "employee_key", "amount", "channel").count()
+    dated = bank.ledger.where(warehouse.calendar.covers("transaction_date"))
+    handlers = warehouse.key_map(warehouse.dim_employee)
+    groups = (
+        lookup(with_channel(bank, dated, "inner"), handlers, "employee_id", "inner", profile=dated)
+        .withColumnRenamed("transaction_date", "date_key")
+        .groupBy(*GRAIN, "employee_key", "amount", "channel")
+        .count()
+    )
 
     parents = {
         "currency_id": warehouse.key_map(warehouse.dim_currency),
@@ -76,19 +76,41 @@ def append_legacy_fact(bank: Bank, warehouse: Warehouse, table: Table) -> None:
 def legacy_balances(bank: Bank, first_run: datetime, calendar: Calendar = CALENDAR) -> DataFrame:
     """The ``balance`` per account and day that a run at ``first_run`` and one now would store.
 
-    A day belongs to the first run if that run could use any of its postings. Nothing is written.
+    A day belongs to the first run if that run could use any of its postings. ``true_balance``
+    comes from the same pass, in which a day's unusable postings form one more group. Nothing is
+    written.
     """
+    usable = F.col("usable") & calendar.covers("date_key")
     groups = (
-        _usable_postings(bank, loadable_ids(bank, DIM_EMPLOYEE), calendar)
-        .groupBy(*GRAIN, "employee_id", "amount", "channel")
-        .agg(F.bool_or(F.col("posted_at") < wall_clock(first_run)).alias("early"))
+        legacy_postings(bank)
+        .withColumnRenamed("transaction_date", "date_key")
+        .groupBy(*GRAIN, *(F.when(usable, F.col(name)).alias(name) for name in ("employee_id", "amount", "channel")))
+        .agg(
+            F.bool_or(usable & (F.col("posted_at") < wall_clock(first_run))).alias("early"),
+            F.sum("amount").alias("true_net"),
+        )
     )
     net = F.when(F.bool_or("early"), F.sum(F.when(F.col("early"), F.col("amount")))).otherwise(F.sum("amount"))
-    days = groups.groupBy(GRAIN).agg(F.bool_or("early").alias("in_first_run"), net.alias("net"))
+    run_no = F.when(F.bool_or("early"), 1).when(F.count("employee_id") > 0, 2)
+    days = groups.groupBy(GRAIN).agg(run_no.alias("run_no"), net.alias("net"), F.sum("true_net").alias("true_net"))
+
     so_far = up_to_here("account_id", "date_key")
-    first, second = (F.sum(F.when(F.col("in_first_run") == run, F.col("net"))).over(so_far) for run in (True, False))
-    balances = days.select(*GRAIN, F.when(F.col("in_first_run"), first).otherwise(second).alias("balance"))
-    return balances.join(legacy_accounts(bank), "account_id", "left_semi")
+    first, second = (F.sum(F.when(F.col("run_no") == run, F.col("net"))).over(so_far) for run in (1, 2))
+    balance = F.when(F.col("run_no") == 1, first).otherwise(second)
+    return (
+        days.withColumns({"balance": balance, "true_balance": F.sum("true_net").over(so_far)})
+        .where(F.isnotnull("run_no"))
+        .join(legacy_accounts(bank).select("account_id"), "account_id")
+        .select(*GRAIN, "balance", "true_balance")
+    )
+
+
+def legacy_postings(bank: Bank) -> DataFrame:
+    """The ledger with ``channel``, and whether location and handler make each posting ``usable`` for a run."""
+    typed = lookup(bank.location, bank.location_type, "location_type_id", "left_semi").withColumn("typed", F.lit(True))
+    handlers = loadable_ids(bank, DIM_EMPLOYEE).withColumn("handled", F.lit(True))
+    marked = lookup(with_channel(bank, bank.ledger, locations=typed), handlers, "employee_id", profile=bank.ledger)
+    return marked.withColumn("usable", F.isnotnull("typed") & F.isnotnull("handled")).drop("typed", "handled")
 
 
 def legacy_accounts(bank: Bank) -> DataFrame:

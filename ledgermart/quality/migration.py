@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar, period_end
 from ledgermart.functions.money import TOTAL, in_and_out, or_zero, roll_up
-from ledgermart.operators.joins import lookup, lookup_each, union_all
+from ledgermart.operators.joins import lookup, union_all
 from ledgermart.plans.dimensions import loadable_ids
-from ledgermart.plans.legacy import legacy_accounts
+from ledgermart.plans.legacy import legacy_accounts, legacy_postings
 from ledgermart.plans.star import DIM_EMPLOYEE
 from ledgermart.sources import bank as tables
 from ledgermart.sources.bank import Bank
@@ -56,26 +56,16 @@ def flows_by_times_counted(bank: Bank, calendar: Calendar = CALENDAR) -> DataFra
     account's manager is loaded. The run counts it if its handler is loaded and its location has a
     type, unless it is dated on the very day of a monthly row. Nothing is written.
     """
-    employees = loadable_ids(bank, DIM_EMPLOYEE)
-    typed = lookup(bank.location, bank.location_type, "location_type_id", "left_semi")
-    marks = {
-        "location_id": typed.withColumn("typed", F.lit(True)),
-        "employee_id": employees.withColumn("handled", F.lit(True)),
-    }
     month_end = period_end("transaction_date", "month")
+    at_month_end = F.col("transaction_date") == month_end
     months = (
-        lookup_each(bank.ledger.where(calendar.covers("transaction_date")), marks)
-        .groupBy(
-            "account_id",
-            month_end.alias("date_key"),
-            (F.isnotnull("typed") & F.isnotnull("handled")).alias("usable"),
-            (F.col("transaction_date") == month_end).alias("at_month_end"),
-        )
+        legacy_postings(bank)
+        .where(calendar.covers("transaction_date"))
+        .groupBy("account_id", month_end.alias("date_key"), "usable", at_month_end.alias("at_month_end"))
         .agg(F.count("*").alias("row_count"), *in_and_out())
     )
-    accounts = lookup(
-        legacy_accounts(bank), employees.withColumn("managed", F.lit(True)), "employee_id", profile=bank.account
-    )
+    managers = loadable_ids(bank, DIM_EMPLOYEE).withColumn("managed", F.lit(True))
+    accounts = lookup(legacy_accounts(bank), managers, "employee_id", profile=bank.account)
     in_month = F.isnotnull("managed")
     in_run = F.col("usable") & ~(in_month & F.col("at_month_end"))
     return (

@@ -106,8 +106,7 @@ def reconcile_daily_to_monthly(spark: SparkSession, source: str, first_run: date
 
 def balance_drift_as_written(spark: SparkSession, source: str, first_run: datetime = FIRST_RUN) -> DataFrame:
     """Size a migration's corrections: how far each account's legacy balances are from the true ones."""
-    bank = Bank(spark, source)
-    return reconciliation.balance_drift(legacy_balances(bank, first_run), bank.ledger)
+    return reconciliation.balance_drift(legacy_balances(Bank(spark, source), first_run))
 
 
 def lookup_keys_fanout(spark: SparkSession, source: str) -> DataFrame:

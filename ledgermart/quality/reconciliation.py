@@ -64,43 +64,42 @@ def stale_months(ledger: DataFrame, first_run: datetime, calendar: Calendar = CA
     that run saw. Both views of the ledger come from one scan.
     """
     early = F.col("posted_at") < wall_clock(first_run)
-    so_far = up_to_here("account_id", "date_key")
-    days = (
-        by_period(ledger, "day", calendar.first_day, calendar.last_day)
+    stored_early = F.count_if(early) > 0
+    days = by_period(ledger, "day", calendar.first_day, calendar.last_day).agg(
+        stored_early.alias("stored_early"),
+        F.when(stored_early, F.count_if(early)).otherwise(F.count("*")).alias("daily_rows"),
+        F.count("*").alias("true_rows"),
+        posted_total(early).alias("early_net"),
+        posted_total().alias("true_net"),
+    )
+    # One shuffle by account serves the monthly totals and the window.
+    months = (
+        days.withColumnRenamed("date_key", "day")
+        .repartition("account_id")
+        .groupBy("account_id", period_end("day", "month").alias("date_key"))
         .agg(
-            F.count_if(early).alias("early_rows"),
-            total(F.when(early, F.col("amount"))).alias("early_net"),
-            F.count("*").alias("true_rows"),
-            total("amount").alias("true_net"),
+            *roll_up("daily_rows", "true_rows"),
+            total(F.when(F.col("stored_early"), F.col("early_net")).otherwise(F.col("true_net"))).alias("daily_net"),
+            *(total(name).alias(name) for name in ("true_net", "early_net")),
+            F.max_by("stored_early", "day").alias("closed_early"),
         )
-        .withColumns({f"{view}_balance": F.sum(f"{view}_net").over(so_far) for view in ("early", "true")})
-        .where(F.col("date_key") >= calendar.first_day)
     )
-    stored_early = F.col("early_rows") > 0
-    recorded = days.withColumns(
-        {
-            f"daily_{measure}": F.when(stored_early, F.col(f"early_{measure}")).otherwise(F.col(f"true_{measure}"))
-            for measure in ("rows", "net", "balance")
-        }
-    ).withColumnRenamed("date_key", "day")
-
-    views = ("daily", "true")
-    months = recorded.groupBy("account_id", period_end("day", "month").alias("date_key")).agg(
-        *(F.sum(f"{view}_rows").alias(f"{view}_rows") for view in views),
-        *(total(f"{view}_net").alias(f"{view}_net") for view in views),
-        *(F.max_by(f"{view}_balance", "day").cast(TOTAL).alias(f"{view}_balance") for view in views),
+    so_far = up_to_here("account_id", "date_key")
+    early_balance, true_balance = (F.sum(net).over(so_far).cast(TOTAL) for net in ("early_net", "true_net"))
+    daily_balance = F.when(F.col("closed_early"), early_balance).otherwise(true_balance)
+    return (
+        months.withColumns({"daily_balance": daily_balance, "true_balance": true_balance})
+        .where(F.col("date_key") >= calendar.first_day)
+        .where("daily_rows <> true_rows OR daily_net <> true_net OR daily_balance <> true_balance")
+        .drop("early_net", "closed_early")
     )
-    return months.where("daily_rows <> true_rows OR daily_net <> true_net OR daily_balance <> true_balance")
 
 
-def balance_drift(written: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per account, how far the ``balance`` written for each of its days is from the ledger's."""
-    dated = ledger.withColumnRenamed("transaction_date", "date_key")
-    true = closing_totals(dated, "account_id", "date_key", "amount", "true_balance")
+def balance_drift(days: DataFrame) -> DataFrame:
+    """Per account, how far the ``balance`` written for each of its days is from the ``true_balance``."""
     drift = (or_zero("balance") - or_zero("true_balance")).cast(TOTAL)
     return (
-        written.join(true, GRAIN, "left")
-        .select(*GRAIN, drift.alias("drift"))
+        days.select(*GRAIN, drift.alias("drift"))
         .groupBy("account_id")
         .agg(
             F.count("*").alias("day_count"),
@@ -118,8 +117,10 @@ def drift_by_month(warehouse: Warehouse, fact: Table, ledger: DataFrame) -> Data
     Restating from a month repairs the accounts of that month and of all later ones.
     """
     written = warehouse.with_ids(fact.read(), warehouse.dim_account).select(*GRAIN, "balance").distinct()
+    dated = ledger.withColumnRenamed("transaction_date", "date_key")
+    true = closing_totals(dated, "account_id", "date_key", "amount", "true_balance")
     return (
-        balance_drift(written, ledger)
+        balance_drift(written.join(true, GRAIN, "left"))
         .where(F.col("wrong_days") > 0)
         .groupBy(period_start("first_wrong_date", "month").alias("first_wrong_month"))
         .agg(F.count("*").alias("account_count"), F.sum("wrong_days").alias("wrong_days"))

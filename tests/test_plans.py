@@ -46,6 +46,9 @@ def plans(shuffling_spark, sample_source, monkeypatch):
         "employee_attribution",
         "check_foreign_keys",
         "reconcile_daily_to_monthly",
+        "balance_drift_as_written",
+        "double_counted_flows_as_written",
+        "balance_roll_forward",
         "overdraft_limit_enforcement",
     ],
 )
