@@ -28,13 +28,15 @@ def posted_total(condition: Column | bool = True) -> Column:
     """The exact sum of the ledger ``amount`` over a group's rows that meet ``condition``, 0 if none do.
 
     Spark keeps a sum of more than 18 digits in heap objects. Adding up the whole thousands and the
-    rests apart keeps both in machine words. That takes about a third off a pass over the ledger,
-    and holds any total below 9e21.
+    rests apart keeps both in machine words, which is faster and shuffles less. A total beyond 9e21
+    fails the job, in or out of ANSI mode.
     """
     thousands = "bigint(amount) div 1000"
     rest = f"CAST(amount - CAST({thousands} * 1000 AS DECIMAL(18,2)) AS DECIMAL(8,2))"
-    high, low = (F.sum(F.when(F.lit(condition), F.expr(part))) for part in (thousands, rest))
-    return or_zero(high.cast("decimal(19,0)") * 1000 + low).cast(TOTAL)
+    high = F.try_sum(F.when(F.lit(condition), F.expr(thousands)))
+    low = F.sum(F.when(F.lit(condition), F.expr(rest)))
+    without_sum = F.when(low.isNull(), 0).otherwise(F.raise_error("a total of amounts is too large"))
+    return F.coalesce(high.cast("decimal(19,0)") * 1000 + low, without_sum).cast(TOTAL)
 
 
 def count_and_total(name: str, condition: Column) -> list[Column]:

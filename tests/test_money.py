@@ -26,8 +26,13 @@ def test_flows_are_exact_to_the_cent(spark, amounts):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_a_total_may_be_far_beyond_64_bits_of_cents(spark, ansi):
+def test_a_total_may_be_far_beyond_64_bits_of_cents_and_never_wraps_around(spark, ansi):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
-    postings = session.range(500_000).select(F.lit(LARGEST).alias("amount"))
-    assert postings.agg(posted_total(is_inflow())).first()[0] == 500_000 * LARGEST
+
+    def total_of(copies: int) -> Decimal:
+        return session.range(copies).select(F.lit(LARGEST).alias("amount")).agg(posted_total(is_inflow())).first()[0]
+
+    assert total_of(500_000) == 500_000 * LARGEST
+    with pytest.raises(Exception, match="too large"):
+        total_of(1_000_000)
