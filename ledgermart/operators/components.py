@@ -3,12 +3,14 @@
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", ICDE 2020). In each pass every node merges into the neighbour with the lowest hash. The
 graph shrinks by a constant factor per pass, so a chain of n nodes takes about log n passes and
-finished components cost nothing further.
+finished components cost nothing further. Each order of the nodes is kept for two passes, which
+finishes a star of any size, and the first order is that of the ids, which finishes a star around
+its smallest node at once.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.operators.joins import lookup, lookup_each
@@ -32,7 +34,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         edges = scratch.freeze(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if edges.isEmpty():
             break
-        leaders = _leaders(edges, seed=len(merges))
+        leaders = scratch.freeze(_leaders(edges, seed=len(merges) // 2))
         merges.append(leaders)
         ends = lookup_each(edges, {end: leaders.toDF(end, f"new_{end}") for end in ("a", "b")}, "inner")
         edges = ends.selectExpr("new_a AS a", "new_b AS b")
@@ -40,13 +42,18 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     # Follow the merges backwards, from the smallest graph to the original one.
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for leaders in reversed(merges):
-        followed = lookup(leaders, scratch.freeze(labels).toDF("component", "final"), "component")
-        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
+        followed = lookup(leaders, labels.toDF("component", "final"), "component")
+        labels = scratch.freeze(followed.select("node", F.coalesce("final", "component").alias("component")))
     return labels
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the lowest hash."""
-    a, b = (F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in ("a", "b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer.node", "offer.hash").alias("component"))
+    """For each node, whichever of itself and its neighbours comes first in the order given by ``seed``."""
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(end, F.lit(seed)) if seed else F.col(end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    first = F.least(ranked("a"), ranked("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer.node", "offer.rank").alias("component"))

@@ -1,20 +1,21 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import logging
+import math
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.functions.sketches import MAX_SKETCHING_TASKS
-
 log = logging.getLogger(__name__)
 
 # A key is hot above this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.005
 PROFILE_FRACTION = 0.01
+# Fewer sampled rows than this say nothing about a key's share.
+_EVIDENCE = 10
 
 _SALT = "_salt"
 _ERA = "_era"
@@ -30,55 +31,104 @@ def fits_broadcast(table: DataFrame, growth: int = 1) -> bool:
     return growth * int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _columns(key: str | Sequence[str]) -> tuple[str, ...]:
+    return (key,) if isinstance(key, str) else tuple(key)
+
+
+class HotKeys:
+    """The values of several join keys that hold a large share of a table's rows.
+
+    One scan samples all the keys. It runs only when a join first needs it, and later joins reuse it.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]):
+        self._rows = rows
+        self._keys = [_columns(key) for key in keys]
+
+    def hash_of(self, key: Sequence[str]) -> Column:
+        types = dict(self._rows.dtypes)
+        return F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key))
+
+    def shares(self, key: Sequence[str]) -> dict[int, float]:
+        """Each hot value's share of the rows, by its :meth:`hash_of`."""
+        counts = self._largest_counts
+        sampled, index = counts.get((len(self._keys), 0)), self._keys.index(tuple(key))
+        return {
+            value: count / sampled
+            for (position, value), count in counts.items()
+            if position == index and count >= HOT_SHARE * sampled
+        }
+
+    @cached_property
+    def _largest_counts(self) -> dict[tuple[int, int], int]:
+        """A constant is counted behind the keys, which gives the size of the sample."""
+        hashes = self._rows.select(F.array(*map(self.hash_of, self._keys), F.lit(0)).alias("hashes"))
+        counts = hashes.sample(PROFILE_FRACTION, 0).select(F.posexplode("hashes")).groupBy("pos", "col").count()
+        largest = counts.where(F.col("count") >= _EVIDENCE).orderBy(F.desc("count"))
+        return {(row.pos, row.col): row["count"] for row in largest.take(int(len(self._keys) / HOT_SHARE) + 1)}
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    profile: DataFrame | None = None,
+    profile: DataFrame | HotKeys | None = None,
     growth: int = 1,
 ) -> DataFrame:
     """Join many rows to the few ``table`` rows that share their key.
 
     ``how`` is left, inner, left_semi or left_anti. A table within the broadcast threshold is
     broadcast, and ``rows`` are not shuffled at all. Beyond it, hot keys (null included) are
-    salted: their rows spread over all tasks, and only their table rows are copied. Other keys
-    join as usual, with Spark's adaptive skew handling behind them. The result is the same either
-    way.
+    salted: their rows spread over as many tasks as their share calls for, and only their table
+    rows are copied. Other keys join as usual, with Spark's adaptive skew handling behind them. The
+    result is the same either way.
 
     Hot keys are found in a sample of ``profile``, by default ``rows`` itself. Pass the table that
-    ``rows`` came from when they are a stream or costly to compute.
+    ``rows`` came from, or its :class:`HotKeys`, when they are a stream or costly to compute.
 
     Spark's size estimate overlooks that ``explode`` multiplies rows. For such a table, ``growth``
     is the most rows that one can have become.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = list(_columns(on))
     if fits_broadcast(table, growth):
         return rows.join(F.broadcast(table), keys, how)
-
-    types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
-    sample = (rows if profile is None else profile).select(key_hash.alias("key")).sample(PROFILE_FRACTION, 0)
-    (hot_keys,) = sample.coalesce(MAX_SKETCHING_TASKS).freqItems(["key"], HOT_SHARE).first()
-    log.info("lookup on %s is too large to broadcast; salting %d keys", ", ".join(keys), len(hot_keys))
-    is_hot = key_hash.isin(hot_keys)
-
+    if growth > 1:
+        # The hint keeps Spark from broadcasting a grown table on the strength of its own estimate.
+        table = table.hint("merge")
+
+    hot, width = _profile(rows, profile, keys), shuffle_width(rows)
+    # Four salts for every task that a key would fill keep collisions between salts harmless.
+    salts = {value: min(width, math.ceil(4 * share * width)) for value, share in hot.shares(keys).items()}
+    salts = {value: count for value, count in salts.items() if count > 1}
+    log.info("lookup on %s is too large to broadcast; salting %d keys", ", ".join(keys), len(salts))
+    if not salts:
+        return rows.join(table, keys, how)
+
+    by_hash = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in salts.items())})")
+    spread = F.when(hot.hash_of(keys).isin(*salts), by_hash[hot.hash_of(keys)]).otherwise(1)
     # Salting by input partition also parts identical rows, and a retried task salts the same way.
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    # The hint keeps Spark from broadcasting a grown table on the strength of its own estimate.
-    return salted.join(copied.hint("merge") if growth > 1 else copied, [*keys, _SALT], how).drop(_SALT)
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % spread)
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def lookup_each(
-    rows: DataFrame, tables: dict[str, DataFrame], how: str = "left", profile: DataFrame | None = None
+    rows: DataFrame, tables: dict[str, DataFrame], how: str = "left", profile: DataFrame | HotKeys | None = None
 ) -> DataFrame:
     """A star join: look up each named column of ``rows`` in its own table."""
-    joined = rows
+    hot = _profile(rows, profile, *tables)
     for key, table in tables.items():
-        joined = lookup(joined, table, key, how, rows if profile is None else profile)
-    return joined
+        rows = lookup(rows, table, key, how, hot)
+    return rows
+
+
+def _profile(rows: DataFrame, given: DataFrame | HotKeys | None, *keys: str | Sequence[str]) -> HotKeys:
+    return given if isinstance(given, HotKeys) else HotKeys(rows if given is None else given, *keys)
 
 
 def lookup_as_of(

@@ -37,12 +37,12 @@ class Location:
         finally:
             stream.close()
 
-    def add_file(self, name: str, text: str) -> None:
+    def add_file(self, name: str, content: str | bytes) -> None:
         """Make a new file appear in this folder, whole or not at all."""
         draft = self / f"_draft-{uuid4().hex}"
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         draft.move_to(self / name)
