@@ -28,5 +28,6 @@ def plain_sql(query: Query) -> str | None:
     The statements take the most direct route and ignore scale. They document each result and give
     the tests something independent to compare with.
     """
-    file = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    return file.read_text(encoding="utf-8") if file.is_file() else None
+    package = query.__module__.rpartition(".")[0]
+    file = package and resources.files(package) / "sql" / f"{query.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file and file.is_file() else None

@@ -34,6 +34,10 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Remove the folder. Rows frozen in it can no longer be read."""
         self._folder.remove()
 
     def new_path(self, label: str) -> str:
