@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.llm import rules
+from ledgermart.llm.decontamination import contamination, find_items
 from ledgermart.llm.interpolation import score_documents
+from ledgermart.llm.jaccard import similarity_classes
+from ledgermart.llm.language import LanguageModel
 from ledgermart.llm.lines import remove_common_lines
 from ledgermart.llm.quality import classify_by_perplexity
+from ledgermart.llm.tokenization import encode, load_transducer
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -44,3 +48,26 @@ def boilerplate_removal(spark: SparkSession, source: str) -> DataFrame:
     """How many lines each document loses as boilerplate, with a digest of the text that remains."""
     cleaned = remove_common_lines(read_table(spark, source, "documents").select("doc_id", "text"))
     return cleaned.select("document.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's class of exact and near copies, and the number of documents that it is similar to."""
+    return similarity_classes(read_table(spark, source, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document contains an item of the benchmark."""
+    docs = read_table(spark, source, "documents")
+    return contamination(docs, find_items(docs, read_table(spark, source, "benchmark")))
+
+
+def piece_encoding(spark: SparkSession, source: str, model_file: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives the text back."""
+    return encode(read_table(spark, source, "documents"), load_transducer(model_file))
+
+
+def language_predictions(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's main language and language spans, learned from two thirds of the corpus."""
+    docs, held_out = read_table(spark, source, "documents"), in_fold(1, 3)
+    predicted = LanguageModel.train(docs.where(~held_out)).identify(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from importlib import resources
 from weakref import WeakSet
 
@@ -18,6 +19,9 @@ from ledgermart.llm.kernels.arrays import even_cuts, offsets_of, run_offsets
 from ledgermart.sources.files import Location
 from ledgermart.sources.scratch import Scratch, working_folder
 
+# The columns of a result by name, as Arrow arrays, numpy arrays or lists.
+Columns = Mapping[str, object]
+
 # Tasks work on about this much text at a time, which bounds their memory.
 BATCH_BYTES = 1 << 20
 
@@ -46,27 +50,35 @@ def lasting(rows: DataFrame) -> DataFrame:
     return Workspace(rows.sparkSession).freeze(rows)
 
 
-def map_batches(
+def map_partitions(
     rows: DataFrame,
-    function: Callable[[pa.RecordBatch], Mapping[str, object]],
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str,
     size: int = BATCH_BYTES,
     sized_by: str = "text",
 ) -> DataFrame:
-    """Apply ``function`` to batches of whole rows with about ``size`` bytes or elements in ``sized_by``.
-
-    It returns the columns of ``schema`` by name, as arrays or lists.
-    """
+    """Give ``function`` each partition as batches of whole rows, with about ``size`` bytes or items in ``sized_by``."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from (batch[start:end] for start, end in even_cuts(_size_offsets(batch[sized_by]), size))
 
-    return _map(rows, cut, function, schema)
+    return _map(rows, lambda batches: function(cut(batches)), schema)
+
+
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    size: int = BATCH_BYTES,
+    sized_by: str = "text",
+) -> DataFrame:
+    """:func:`map_partitions` for a function of one batch."""
+    return map_partitions(rows, partial(map, function), schema, size, sized_by)
 
 
 def map_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], Mapping[str, object]], schema: str, sized_by: str
+    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], Columns], schema: str, sized_by: str
 ) -> DataFrame:
     """:func:`map_batches` over batches of whole groups, sorted by the integer ``key``.
 
@@ -83,7 +95,7 @@ def map_groups(
             unfinished = [batch[starts[-1] :]]
         yield from unfinished
 
-    return _map(rows.repartition(key).sortWithinPartitions(key), cut, function, schema)
+    return _map(rows.repartition(key).sortWithinPartitions(key), lambda batches: map(function, cut(batches)), schema)
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -104,21 +116,18 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(spark.sparkContext)
 
 
-def _map(rows: DataFrame, cut: Callable, function: Callable, schema: str) -> DataFrame:
+def _map(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
     ship_library(rows.sparkSession)
-    fields = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (to_batch(function(batch), fields) for batch in cut(batches)), schema)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
-
-def arrow_schema(schema: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(schema))
-
-
-def to_batch(columns: Mapping[str, object], fields: pa.Schema) -> pa.RecordBatch:
     def typed(values, kind: pa.DataType) -> pa.Array:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
-    return pa.record_batch([typed(columns[field.name], field.type) for field in fields], fields)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in function(batches):
+            yield pa.record_batch([typed(columns[field.name], field.type) for field in fields], fields)
+
+    return rows.mapInArrow(run, schema)
 
 
 def _size_offsets(values: pa.Array) -> np.ndarray:
