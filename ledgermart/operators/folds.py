@@ -1,77 +1,37 @@
 """Rules in which every step depends on the one before, for keys with any number of steps.
 
-A key's steps are cut into blocks of bounded size. All blocks run at once, each from a guess at the
-state in which its predecessor will end. Blocks whose guess was wrong run again, until each starts
-exactly where the one before ends. The result never depends on the guesses. If the rule soon
-forgets where it started, two passes suffice however long the key is; at worst, the blocks end up
-running one after the other.
+Such a rule cannot be split, so the caller first rules out, in parallel, the steps that cannot
+matter. The rest stream past the rule once, in order. The sort spills, and only one Arrow batch and
+one state are held at a time, so a long key costs time but neither memory nor further jobs.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ledgermart.sources.scratch import Scratch
+from ledgermart.sources.shipping import ship_library
 
-BLOCK_SIZE = 200_000
+_RESULTS_PER_BATCH = 10_000
 
 
-@dataclass(frozen=True)
-class SequentialRule:
-    """A state that begins as ``start`` and is moved on by ``advance(state, row)``.
+def fold_in_order(
+    rows: DataFrame, key: str, order: str, values: Sequence[str], rule: Callable[[Iterable[tuple]], tuple], result: str
+) -> DataFrame:
+    """One row per ``key``, with the columns ``result`` (DDL) that ``rule`` makes of its ``values`` in ``order``."""
+    ship_library(rows.sparkSession)
+    schema = StructType([rows.schema[key], *StructType.fromDDL(result)])
+    fields = to_arrow_schema(schema)
 
-    Rows are numbered from 1 within their ``key`` in the column ``number``. ``carry(state)`` is what
-    a block hands to the next one; it should reset tallies, as those never forget a wrong guess.
-    ``guess(row)`` estimates what a block that begins with the row is handed.
-    """
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ([column.to_pylist() for column in batch.columns] for batch in batches)
+        steps = (step for keys, *others in columns for step in zip(keys, zip(*others)))
+        results = ((owner, *rule(map(itemgetter(1), own))) for owner, own in groupby(steps, itemgetter(0)))
+        while portion := list(islice(results, _RESULTS_PER_BATCH)):
+            yield pa.record_batch([*map(list, zip(*portion))], fields)
 
-    key: str
-    number: str
-    start: Column
-    advance: Callable[[Column, Column], Column]
-    carry: Callable[[Column], Column]
-    guess: Callable[[Column], Column]
-
-    def fold(self, rows: DataFrame, scratch: Scratch, block_size: int = BLOCK_SIZE) -> DataFrame:
-        """One row per key and ``block``, with the true ``state`` at the block's end."""
-        steps = scratch.freeze(rows.withColumn("block", F.expr(f"(`{self.number}` - 1) div {block_size}")))
-        runs = self._run(steps.where("block = 0"), self.start)
-        if steps.agg(F.max("block")).first()[0]:
-            # In this order, the files of blocks that need not run again are skipped by their statistics.
-            later = scratch.freeze(steps.where("block > 0").orderBy(self.number))
-            long_keys = later.where(F.col(self.number) == block_size + 1).select(self.key)
-            guessed = self._run(later, self.guess(F.col("steps")[0]))
-            settled = self._settle(runs.join(long_keys, self.key, "left_semi").unionByName(guessed), later, scratch)
-            runs = runs.join(long_keys, self.key, "left_anti").unionByName(settled)
-        return runs.select(self.key, "block", "state")
-
-    def _run(self, steps: DataFrame, entry: Column, *block_columns: str) -> DataFrame:
-        """Fold each block from ``entry``, which may use its ``steps`` and the ``block_columns``."""
-        block = [self.key, "block", *block_columns]
-        step = F.struct(self.number, *(name for name in steps.columns if name not in (*block, self.number)))
-        gathered = steps.groupBy(block).agg(F.sort_array(F.collect_list(step)).alias("steps"))
-        state = F.aggregate("steps", entry, self.advance)
-        return gathered.select(self.key, "block", entry.alias("entry"), state.alias("state"))
-
-    def _settle(self, runs: DataFrame, steps: DataFrame, scratch: Scratch) -> DataFrame:
-        """Run blocks again until each one's ``entry`` is what its predecessor hands over."""
-        in_order = Window.partitionBy(self.key).orderBy("block")
-        is_due = F.col("wrong")
-        while True:
-            checked = (
-                scratch.freeze(runs)
-                .withColumn("handed", self.carry(F.lag("state").over(in_order)))
-                .withColumn("wrong", (F.col("block") > 0) & ~F.equal_null("entry", "handed"))
-                .withColumn("due", is_due)
-            )
-            due = checked.where("due").select(self.key, "block", "handed")
-            first, last = due.agg(F.min("block"), F.max("block")).first()
-            if first is None:
-                return checked.select(runs.columns)
-            due_steps = steps.where(F.col("block").between(first, last)).join(due, [self.key, "block"])
-            repeated = self._run(due_steps, F.col("handed"), "handed")
-            runs = checked.where("NOT due").select(runs.columns).unionByName(repeated)
-            # Where a second try has not helped, a third would be wasted, so blocks wait for their predecessor.
-            is_due = F.col("wrong") & ~F.lag("wrong", default=False).over(in_order)
+    return rows.repartition(key).sortWithinPartitions(key, order).select(key, *values).mapInArrow(fold, schema)

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import cached_property, reduce
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# A key is hot above this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
-HOT_SHARE = 0.005
+# Only this many of the most frequent values are salted. They become literals of the plan.
+MAX_HOT_KEYS = 4096
 PROFILE_FRACTION = 0.01
 # Fewer sampled rows than this say nothing about a key's share.
 _EVIDENCE = 10
@@ -54,14 +55,10 @@ class HotKeys:
         return F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key))
 
     def shares(self, key: Sequence[str]) -> dict[int, float]:
-        """Each hot value's share of the rows, by its :meth:`hash_of`."""
+        """Each frequent value's share of the rows, by its :meth:`hash_of`."""
         counts = self._largest_counts
         sampled, index = counts.get((len(self._keys), 0)), self._keys.index(tuple(key))
-        return {
-            value: count / sampled
-            for (position, value), count in counts.items()
-            if position == index and count >= HOT_SHARE * sampled
-        }
+        return {value: count / sampled for (position, value), count in counts.items() if position == index}
 
     @cached_property
     def _largest_counts(self) -> dict[tuple[int, int], int]:
@@ -69,7 +66,7 @@ class HotKeys:
         hashes = self._rows.select(F.array(*map(self.hash_of, self._keys), F.lit(0)).alias("hashes"))
         counts = hashes.sample(PROFILE_FRACTION, 0).select(F.posexplode("hashes")).groupBy("pos", "col").count()
         largest = counts.where(F.col("count") >= _EVIDENCE).orderBy(F.desc("count"))
-        return {(row.pos, row.col): row["count"] for row in largest.take(int(len(self._keys) / HOT_SHARE) + 1)}
+        return {(row.pos, row.col): row["count"] for row in largest.take(MAX_HOT_KEYS + 1)}
 
 
 def lookup(
@@ -102,15 +99,16 @@ def lookup(
         table = table.hint("merge")
 
     hot, width = _profile(rows, profile, keys), shuffle_width(rows)
-    # Four salts for every task that a key would fill keep collisions between salts harmless.
-    salts = {value: min(width, math.ceil(4 * share * width)) for value, share in hot.shares(keys).items()}
-    salts = {value: count for value, count in salts.items() if count > 1}
-    log.info("lookup on %s is too large to broadcast; salting %d keys", ", ".join(keys), len(salts))
-    if not salts:
+    # At least four salts for every task that a value would fill keep collisions between salts harmless.
+    by_salts = defaultdict(list)
+    for value, share in hot.shares(keys).items():
+        if 4 * share * width > 1:
+            by_salts[min(width, 2 ** math.ceil(math.log2(4 * share * width)))].append(value)
+    log.info("lookup on %s is too large to broadcast; salting %d keys", keys, sum(map(len, by_salts.values())))
+    if not by_salts:
         return rows.join(table, keys, how)
 
-    by_hash = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in salts.items())})")
-    spread = F.when(hot.hash_of(keys).isin(*salts), by_hash[hot.hash_of(keys)]).otherwise(1)
+    spread = F.coalesce(*(F.when(hot.hash_of(keys).isin(values), n) for n, values in by_salts.items()), F.lit(1))
     # Salting by input partition also parts identical rows, and a retried task salts the same way.
     salted = rows.withColumn(_SALT, F.spark_partition_id() % spread)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))

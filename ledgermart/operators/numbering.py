@@ -63,22 +63,24 @@ def top_rows(
     length: Callable[[int], int],
     name: str,
     scratch: Scratch,
+    prefilter: Callable[[int], Column] = lambda _: F.lit(True),
 ) -> DataFrame:
     """The first ``length(row count)`` rows in ``order``, numbered from 1 in ``name``.
 
     ``orderBy().limit()`` gathers the whole list in one task, which fails when the list grows
     with the data. Here ``band`` coarsens the order into a few thousand rising integers, null for
     rows that do not compete. A histogram of the bands shows where the list ends, and only the
-    rows up to that band are sorted.
+    rows up to that band are sorted. ``prefilter(band)`` is a condition that all those rows meet and
+    that is plain enough to reach the scan.
     """
     histogram = dict(rows.groupBy(band.alias(_BAND)).count().collect())
     wanted = length(sum(histogram.values()))
-    last_band, covered = None, 0
+    last_band, covered = 0, 0
     for last_band in sorted(histogram.keys() - {None}):
         covered += histogram[last_band]
         if covered >= wanted:
             break
-    numbered = number_rows(rows.where(band <= F.lit(last_band)), order, name, scratch)
+    numbered = number_rows(rows.where(prefilter(last_band) & (band <= last_band)), order, name, scratch)
     return numbered.where(F.col(name) <= wanted)
 
 

@@ -1,22 +1,16 @@
 """Overdraft reports: breaches of the limit, spells below zero, and a replay with the limit enforced."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar
 from ledgermart.functions.money import TOTAL, is_inflow, is_movement, is_outflow, or_zero, overdraft_limit, posted_total
-from ledgermart.operators.folds import BLOCK_SIZE, SequentialRule
+from ledgermart.operators.folds import fold_in_order
 from ledgermart.operators.joins import merge_as_of
 from ledgermart.operators.numbering import POSITION
-from ledgermart.operators.sequences import (
-    BLOCK,
-    closing_totals,
-    number_within,
-    per_block,
-    running_sums,
-    sort_into_blocks,
-    up_to_here,
-)
+from ledgermart.operators.sequences import BLOCK, closing_totals, per_block, running_sums, sort_into_blocks, up_to_here
 from ledgermart.plans.snapshots import GRAIN
 from ledgermart.reports.balances import closing_balances
 from ledgermart.sources.scratch import Scratch
@@ -54,9 +48,7 @@ def episodes(ledger: DataFrame) -> DataFrame:
     return stretches.select("account_id", "start_date", "recovered_on", length, "lowest.*")
 
 
-def enforced_limits(
-    ledger: DataFrame, accounts: DataFrame, scratch: Scratch, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def enforced_limits(ledger: DataFrame, accounts: DataFrame, scratch: Scratch) -> DataFrame:
     """Replay each account in posting order, declining every outflow that would pass its limit.
 
     A refusal changes all later balances, so the rule is sequential. Most of the work still is
@@ -64,19 +56,19 @@ def enforced_limits(
     nothing were ever declined; that is a running sum. An outflow is declined exactly when its
     shortfall exceeds the total declined before it. And once the account has been within its limit
     it stays there, so that total is at least every earlier shortfall. Only outflows that set a new
-    record shortfall can therefore be declined, and only those are replayed.
+    record shortfall can therefore be declined, and only those are replayed, in one pass.
     """
     limits = accounts.select("account_id", overdraft_limit().alias("limit"))
     movements = ledger.where(is_movement()).select("account_id", "posted_at", "amount")
     ordered = sort_into_blocks(movements, ["account_id", "posted_at", F.desc("amount")], scratch)
 
-    doubtful = scratch.freeze(_record_shortfalls(ordered, limits))
-    steps = number_within(doubtful, "account_id", F.col(BLOCK), POSITION, "step").drop(POSITION)
-    rule = SequentialRule("account_id", "step", _state(F.lit(0)), _decide, _carry, _guess)
-    declined = (
-        rule.fold(steps, scratch, block_size)
-        .groupBy("account_id")
-        .agg(F.sum("state.count").alias("count"), *(F.min(f"state.{name}").alias(name) for name in ("total", "first")))
+    # A shortfall may need more than 64 bits, so it travels as the digits of its cents.
+    doubtful = _record_shortfalls(ordered, limits).withColumns(
+        {"shortfall": F.ceil(F.col("shortfall") * 100).cast("string"), "size": (-F.col("amount") * 100).cast("long")}
+    )
+    outflow, refusals = ["shortfall", "size", "copies", "posted_at"], "cents STRING, count BIGINT, first TIMESTAMP_NTZ"
+    declined = fold_in_order(doubtful, "account_id", POSITION, outflow, _decline, refusals).withColumn(
+        "total", (F.col("cents").cast("decimal(28,0)") / -100).cast(TOTAL)
     )
 
     offered = ordered.groupBy("account_id").agg(posted_total().alias("offered"))
@@ -113,33 +105,11 @@ def _record_shortfalls(ordered: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
-def _state(total: Column, count: Column | int = 0, first: Column | None = None) -> Column:
-    """The ``total`` declined so far, and the ``count`` and ``first`` moment of the refusals in this block."""
-    return F.struct(
-        total.cast(TOTAL).alias("total"),
-        F.lit(count).cast("bigint").alias("count"),
-        F.lit(first).cast("timestamp_ntz").alias("first"),
-    )
-
-
-def _in_whole_outflows(short: Column, outflow: Column) -> Column:
-    """``short`` rounded up to a multiple of the outflow's size."""
-    return short + F.pmod(-short, -outflow["amount"])
-
-
-def _decide(so_far: Column, outflow: Column) -> Column:
-    """Decline as many copies of the outflow as it takes to make up what is still short."""
-    short, size = outflow["shortfall"] + so_far["total"], -outflow["amount"]
-    needed = F.least(_in_whole_outflows(short, outflow) / size, outflow["copies"]).cast("bigint")
-    copies = F.when(outflow["copies"] == 1, 1).otherwise(needed)
-    first = F.coalesce(so_far["first"], outflow["posted_at"])
-    return F.when(short > 0, _state(so_far["total"] - copies * size, so_far["count"] + copies, first)).otherwise(so_far)
-
-
-def _carry(state: Column) -> Column:
-    return _state(state["total"])
-
-
-def _guess(outflow: Column) -> Column:
-    """An account whose outflows keep being declined hovers at its limit, whatever happened long ago."""
-    return _state(-_in_whole_outflows(outflow["shortfall"], outflow))
+def _decline(outflows: Iterable[tuple]) -> tuple:
+    """Decline as many copies of each outflow as it takes to make up what is still short."""
+    cents, count, first = 0, 0, None
+    for shortfall, size, copies, posted_at in outflows:
+        if (short := int(shortfall) - cents) > 0:
+            needed = min(copies, -(-short // size))
+            cents, count, first = cents + needed * size, count + needed, first or posted_at
+    return str(cents), count, first

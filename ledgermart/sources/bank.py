@@ -1,17 +1,21 @@
 """The bank's operational tables and their declared schemas."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import wall_clock
+from ledgermart.operators.joins import HotKeys
 from ledgermart.session import concurrently
 from ledgermart.sources.tables import TableSpec
 
+T = TypeVar("T")
+
 CATALOG_PREFIX = "catalog:"
 
 LEDGER = TableSpec(
@@ -68,7 +72,35 @@ STORED_DIM_ACCOUNT = TableSpec(
     allowed_overdraft DECIMAL(10,3)""",
     key=("account_key",),
 )
+STORED_DIM_CURRENCY = TableSpec("stored_dim_currency", f"currency_key BIGINT NOT NULL, {CURRENCY.columns}")
+_STORED_CITY = "city_name STRING, region STRING, population INT, east_west STRING"
+STORED_DIM_EMPLOYEE = TableSpec(
+    "stored_dim_employee",
+    f"""employee_key BIGINT NOT NULL, employee_id BIGINT NOT NULL, first_name STRING, last_name STRING,
+    national_id_number STRING, job_title STRING, date_of_birth DATE, marital_status STRING, gender STRING,
+    hire_date DATE, {_STORED_CITY}""",
+)
+STORED_DIM_CUSTOMER = TableSpec(
+    "stored_dim_customer",
+    f"""customer_key BIGINT NOT NULL, customer_id BIGINT NOT NULL, first_name STRING, last_name STRING,
+    gender STRING, national_id_number STRING, date_of_birth DATE, region_name STRING, phone_number STRING,
+    is_active BOOLEAN, {_STORED_CITY}""",
+)
+STORED_FACT = TableSpec(
+    "stored_fact_account",
+    """fact_key BIGINT NOT NULL, customer_key BIGINT, currency_key BIGINT, employee_key BIGINT,
+    account_key BIGINT NOT NULL, date_key DATE NOT NULL, balance DECIMAL(18,2),
+    inflow_count BIGINT, inflow_amount DECIMAL(18,2), outflow_count BIGINT, outflow_amount DECIMAL(18,2),
+    atm_outflow_count BIGINT, atm_outflow_amount DECIMAL(18,2)""",
+)
 
+# The dimensions of an existing warehouse, by the key with which its fact refers to them.
+STORED_DIMENSIONS = {
+    "customer_key": STORED_DIM_CUSTOMER,
+    "currency_key": STORED_DIM_CURRENCY,
+    "employee_key": STORED_DIM_EMPLOYEE,
+    "account_key": STORED_DIM_ACCOUNT,
+}
 # The tables that the star schema is loaded from.
 OPERATIONAL = (LEDGER, ACCOUNT, CUSTOMER, EMPLOYEE, CURRENCY, CITY, LOCATION, LOCATION_TYPE)
 
@@ -91,7 +123,7 @@ class Bank:
     spark: SparkSession
     source: str
     posted_before: datetime | None = None
-    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+    _kept: dict[str, object] = field(default_factory=dict, repr=False, compare=False)
 
     ledger = _table(LEDGER)
     account = _table(ACCOUNT)
@@ -103,6 +135,18 @@ class Bank:
     location_type = _table(LOCATION_TYPE)
     account_extract = _table(ACCOUNT_EXTRACT)
     stored_dim_account = _table(STORED_DIM_ACCOUNT)
+    stored_fact = _table(STORED_FACT)
+
+    @property
+    def ledger_keys(self) -> HotKeys:
+        """The ledger's hot accounts, employees and locations. All joins share one scan to find them."""
+        return self.once("ledger keys", lambda: HotKeys(self.ledger, "account_id", "employee_id", "location_id"))
+
+    def once(self, name: str, make: Callable[[], T]) -> T:
+        """Make something from this source the first time that it is asked for, as of whichever moment."""
+        if name not in self._kept:
+            self._kept[name] = make()
+        return self._kept[name]
 
     def as_of(self, moment: datetime) -> "Bank":
         return replace(self, posted_before=moment)
@@ -113,10 +157,11 @@ class Bank:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Read a table with its declared schema. Its files are listed once, so all steps agree."""
-        if spec.name not in self._opened:
-            reader = self.spark.read if self._in_catalog else self.spark.read.schema(spec.schema)
-            self._opened[spec.name] = self._open(reader, spec)
-        rows = self._opened[spec.name]
+
+        def open_table() -> DataFrame:
+            return self._open(self.spark.read if self._in_catalog else self.spark.read.schema(spec.schema), spec)
+
+        rows = self.once(spec.name, open_table)
         if self._in_catalog:
             rows = rows.select(*spec.schema.names)
         if spec is LEDGER and self.posted_before is not None:

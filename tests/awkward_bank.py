@@ -88,7 +88,7 @@ def awkward_tables(seed: int, postings: int = 1_500) -> dict[str, list[tuple]]:
         for day in EXTRACT_DATES
         if rng.random() < 0.7
     ]
-    return {
+    tables = {
         "ledger": ledger,
         "account": [(1, "HOT", Decimal(100), 1, 1, 1)]
         + [
@@ -115,3 +115,27 @@ def awkward_tables(seed: int, postings: int = 1_500) -> dict[str, list[tuple]]:
             (key, 1 if rng.random() < 1 / 3 else pick(owners[8:-1]), number(), money(LIMITS)) for key in keys
         ],
     }
+
+    # The stored dimensions lack some members, hold others twice, and keep some that do not fit.
+    def stored(members: list[tuple]) -> list[tuple]:
+        kept = [row for row in members if row[0] % 4 != 3]
+        return [(1_000 - 7 * place, *row) for place, row in enumerate(kept + kept[:2])]
+
+    city = ("Stored", "North", None, "E")
+    dimensions = {
+        "stored_dim_customer": stored([(*row[:6], text(100), *row[6:8], *city) for row in tables["customer"]]),
+        "stored_dim_currency": stored(tables["currency"]),
+        "stored_dim_employee": stored([(*row[:9], *city) for row in tables["employee"]]),
+    }
+    facts = [
+        (
+            fact_key,
+            *(parent([row[0] for row in rows]) for rows in dimensions.values()),
+            mostly(pick(keys), -UNKNOWN),
+            pick(DAYS),
+            money(AMOUNTS),
+            *(1, Decimal(5), mostly(2, None), Decimal(-7), 0, mostly(Decimal(0), None)),
+        )
+        for fact_key in rng.sample(range(-3, 2**40), 400)
+    ]
+    return tables | dimensions | {"stored_fact_account": facts}

@@ -1,7 +1,7 @@
 """Writing small source tables, comparing Spark results with DuckDB's, and stopping a load midway."""
 
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import ExitStack, contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgermart.sources.bank import ACCOUNT_EXTRACT, OPERATIONAL, STORED_DIM_ACCOUNT
+from ledgermart.sources.bank import ACCOUNT_EXTRACT, OPERATIONAL, STORED_DIMENSIONS, STORED_FACT
 from ledgermart.sources.tables import Table, TableSpec
 
-SOURCE_TABLES = (*OPERATIONAL, ACCOUNT_EXTRACT, STORED_DIM_ACCOUNT)
+SOURCE_TABLES = (*OPERATIONAL, ACCOUNT_EXTRACT, *STORED_DIMENSIONS.values(), STORED_FACT)
 
 
 def write_bank(folder: Path, **tables: list[tuple]) -> str:
@@ -75,6 +75,25 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def evaluated_frames(spark: SparkSession):
+    """Lists every DataFrame that the block collects or writes, and so every job that it starts."""
+    kind, seen = type(spark.range(0)), []
+
+    def recording(action):
+        return lambda rows, *arguments: seen.append(rows) or action(rows, *arguments)
+
+    with ExitStack() as patches:
+        for name in ("collect", "count", "isEmpty", "toArrow"):
+            patches.enter_context(patch.object(kind, name, recording(getattr(kind, name))))
+        patches.enter_context(patch.object(kind, "write", property(recording(kind.write.fget))))
+        yield seen
+
+
+def files_read(frames: list[DataFrame], below: str) -> set[str]:
+    return {file for rows in frames for file in rows.inputFiles() if below in file}
+
+
 class Stopped(Exception):
     """Stands in for a lost application."""
 

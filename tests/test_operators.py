@@ -4,20 +4,19 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from itertools import accumulate, groupby
-from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgermart.operators.components import connected_components, star_edges
 from ledgermart.operators.constraints import ConstraintError, broken_references, enforce, key_violations
-from ledgermart.operators.folds import SequentialRule
-from ledgermart.operators.joins import distinct_dates, era_of, lookup, lookup_as_of, merge_as_of
+from ledgermart.operators.folds import fold_in_order
+from ledgermart.operators.joins import HotKeys, distinct_dates, era_of, lookup, lookup_as_of, merge_as_of
 from ledgermart.operators.numbering import SLICE, number_rows, sort_into_slices, top_rows
 from ledgermart.operators.sequences import block_of, number_runs, running_sums
 from ledgermart.sources.scratch import Scratch
 from ledgermart.sources.tables import TableSpec
-from tests.support import frame, plan_of, sorted_rows
+from tests.support import evaluated_frames, frame, plan_of, sorted_rows
 from tests.tiny_bank import money
 
 
@@ -57,6 +56,15 @@ def test_lookup_spreads_a_key_that_holds_half_the_rows(wide_spark, hot_key):
     assert largest_share(joined, F.spark_partition_id()) < 0.25
 
 
+def test_one_scan_measures_the_hot_values_of_several_keys(spark):
+    rows = spark.range(400_000).selectExpr("if(id % 2 = 0, 7, id) AS a", "if(id % 10 = 0, NULL, id) AS b", "id AS c")
+    hot = HotKeys(rows, "a", "b", "c")
+    with evaluated_frames(spark) as frames:
+        shares = [[*hot.shares([key]).values()] for key in "abc"]
+    assert shares == [[pytest.approx(0.5, abs=0.03)], [pytest.approx(0.1, abs=0.02)], []]
+    assert len(frames) == 1
+
+
 def test_as_of_lookup_finds_the_latest_snapshot_row(shuffling_spark):
     rng = random.Random(0)
     days = [date(2020, 1, 1) + timedelta(days=offset) for offset in range(30)]
@@ -128,33 +136,18 @@ def test_runs_are_numbered_the_same_for_any_block_size(wide_spark, bits):
     assert [row[-1] for row in sorted_rows(numbered)] == expected
 
 
-def test_a_fold_that_never_forgets_keeps_its_order_across_blocks(spark, scratch):
+def test_a_fold_keeps_its_order_across_arrow_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
     words = ["a", "four", "ledger", "bookkeeping", "counterbalancing"]
-    letters = [(word, place, letter) for word in words for place, letter in enumerate(word, start=1)]
-    steps = frame(spark, "word STRING, place INT, letter STRING", letters[::-1])
-    blank = F.lit("")
-    spelling = SequentialRule(
-        "word", "place", blank, lambda text, row: F.concat(text, row.letter), lambda same: same, lambda _: blank
-    )
-    assert sorted_rows(spelling.fold(steps, scratch, block_size=4)) == [
-        (word, start // 4, word[: start + 4]) for word in sorted(words) for start in range(0, len(word), 4)
-    ]
-
-
-def test_a_fold_that_forgets_takes_no_more_passes_for_more_blocks(spark, scratch):
-    changes = [5, 3, -20, 4, 1] * 60
-    steps = frame(spark, "key INT, place INT, change INT", [(1, *step) for step in enumerate(changes, start=1)])
-    zero = F.lit(0)
-    stock = SequentialRule(
-        "key", "place", zero, lambda level, row: F.greatest(level + row.change, zero), lambda same: same, lambda _: zero
-    )
+    letters = [(word, place, letter) for word in words for place, letter in enumerate(word)]
+    steps = frame(session, "word STRING, place INT, letter STRING", letters[::-1])
 
-    def passes(block_size: int) -> int:
-        with patch.object(scratch, "freeze", wraps=scratch.freeze) as freeze:
-            assert {row.state for row in stock.fold(steps, scratch, block_size).collect()} == {5}
-        return freeze.call_count
+    def spell(rows) -> tuple:
+        return ("".join(letter for (letter,) in rows),)
 
-    assert passes(5) == passes(150)
+    spelled = fold_in_order(steps, "word", "place", ["letter"], spell, "text STRING")
+    assert sorted_rows(spelled) == [(word, word) for word in sorted(words)]
 
 
 def test_components_of_a_long_chain_a_hub_and_pairs(spark, scratch):

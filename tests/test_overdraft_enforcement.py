@@ -10,7 +10,7 @@ from ledgermart.reports.overdrafts import enforced_limits
 from ledgermart.reports.queries import overdraft_limit_enforcement
 from ledgermart.sources.bank import Bank
 from ledgermart.sources.scratch import Scratch
-from tests.support import sorted_rows, write_bank
+from tests.support import evaluated_frames, sorted_rows, write_bank
 from tests.tiny_bank import POSTED, account, posting
 
 
@@ -38,7 +38,7 @@ def test_query_equals_the_loop(request, session, source):
     assert sorted_rows(overdraft_limit_enforcement(spark, folder)) == replay_by_hand(Bank(spark, folder))
 
 
-def test_a_sinking_hot_account_is_replayed_over_several_slices_and_blocks(shuffling_spark, tmp_path):
+def test_a_sinking_hot_account_is_replayed_over_several_slices(shuffling_spark, tmp_path):
     rng = random.Random(4)
     limits = [-300, 0, None, "10.005", -(10**6), 50]
     ledger = [
@@ -49,4 +49,20 @@ def test_a_sinking_hot_account_is_replayed_over_several_slices_and_blocks(shuffl
     accounts = [account(owner, "A", limit) for owner, limit in enumerate(limits)]
     bank = Bank(shuffling_spark, write_bank(tmp_path, ledger=ledger, account=accounts))
     with Scratch(shuffling_spark) as scratch:
-        assert sorted_rows(enforced_limits(bank.ledger, bank.account, scratch, block_size=100)) == replay_by_hand(bank)
+        assert sorted_rows(enforced_limits(bank.ledger, bank.account, scratch)) == replay_by_hand(bank)
+
+
+def test_ten_times_the_postings_of_a_hot_account_take_no_more_jobs(spark, tmp_path):
+    def jobs(postings: int) -> int:
+        rng = random.Random(postings)
+        ledger = [
+            posting(1, "2020-01-01", rng.randint(-30_000, 10_000) / 100, posted=POSTED + timedelta(seconds=second))
+            for second in range(postings)
+        ]
+        bank = Bank(spark, write_bank(tmp_path / str(postings), ledger=ledger, account=[account(1, "A", 500)]))
+        with evaluated_frames(spark) as frames:
+            replayed = sorted_rows(overdraft_limit_enforcement(spark, bank.source))
+        assert replayed == replay_by_hand(bank)
+        return len(frames)
+
+    assert jobs(5_000) == jobs(50_000)
