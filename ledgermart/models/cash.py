@@ -1,6 +1,6 @@
 """Forecasting how often each ATM is used."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from ledgermart.plans.dimensions import date_spine
 from ledgermart.sources.scratch import Scratch
 
 LEVEL_DAYS = 182
-PATTERN_DAYS = 730
 
 # Every factor starts from this many imagined withdrawals at 1, so thin history cannot swing it.
 _PRIOR = 50.0
@@ -24,14 +23,18 @@ def withdrawal_forecast(
 
     A single machine sees too few withdrawals to show a calendar pattern. So the forecast is the
     machine's own recent daily level, times a factor for the day that the whole network teaches.
-    Only rows posted before ``first`` are learned from.
+    All rows posted and dated before ``first`` are learned from, and no others.
     """
     day = F.col("transaction_date")
     known = (day_of("posted_at") < first) & (day < first)
     counts = scratch.freeze(
-        withdrawals.where(day.between(first - timedelta(days=PATTERN_DAYS), last))
+        withdrawals.where(day <= last)
         .groupBy("location_id", day.alias("date_key"))
-        .agg(F.count("*").alias("actual_count"), F.count_if(known).alias("known"))
+        .agg(
+            F.count("*").alias("actual_count"),
+            F.count_if(known).alias("known"),
+            F.min(F.when(known, day_of("posted_at"))).alias("first_posted"),
+        )
     )
     history = counts.where(F.col("known") > 0)
 
@@ -62,24 +65,28 @@ def _day_factors(history: DataFrame, first: date, last: date) -> DataFrame:
 
     The weekday and the day of the month are compared with the average day. The month is compared,
     one year back, with the stretch that the levels are measured on, which covers season and growth.
+    History is as long as postings have been arriving. Withdrawals dated earlier still count for their
+    weekday and day of the month, but one dated 1900 does not add a century of empty days.
     """
     age = F.datediff(F.lit(first), "date_key")
     year_ago_level = F.sum(F.when(age.between(366, 365 + LEVEL_DAYS), F.col("known"))) / LEVEL_DAYS
-    days, withdrawals, base = history.agg(F.max(age), F.sum("known"), year_ago_level).first()
+    start, withdrawals, base = history.agg(F.min("first_posted"), F.sum("known"), year_ago_level).first()
+    start = start or first
+    days = (first - start).days
     average = withdrawals / days if days else 0.0
-    has_full_year = (days or 0) >= 365 + LEVEL_DAYS
+    has_full_year = days >= 365 + LEVEL_DAYS
 
     def factor(group: Column, counted: Column, expected: float) -> Column:
         alike = Window.partitionBy(group)
         seen = or_zero(F.sum(F.when(counted, F.col("known"))).over(alike))
-        return (seen + _PRIOR) / (F.count_if(counted).over(alike) * expected + _PRIOR)
+        return (seen + _PRIOR) / (F.count_if(counted & (age <= days)).over(alike) * expected + _PRIOR)
 
     weekday = factor(F.dayofweek("date_key"), age > 0, average)
     monthday = factor(F.dayofmonth("date_key"), age > 0, average)
     season = factor(F.month("date_key"), age.between(1, 365), base or 0.0) if has_full_year else F.lit(1.0)
     return (
-        date_spine(history.sparkSession, first - timedelta(days=days or 0), last)
-        .join(history.groupBy("date_key").agg(F.sum("known").alias("known")), "date_key", "left")
+        date_spine(history.sparkSession, start, last)
+        .join(history.groupBy("date_key").agg(F.sum("known").alias("known")), "date_key", "full")
         .select("date_key", (weekday * monthday * season).alias("factor"))
         .where(F.col("date_key") >= first)
     )

@@ -21,10 +21,11 @@ def overdraft_risk_model(spark: SparkSession, source: str, as_of: date = date(20
     return accounts.overdraft_risk(bank.ledger, bank.account, as_of, Scratch(spark))
 
 
-def unusual_account_months(spark: SparkSession, source: str, threshold: float = 4.0) -> DataFrame:
+def unusual_account_months(spark: SparkSession, source: str, threshold: float = 4.0, min_months: int = 6) -> DataFrame:
     """Flag months that depart from their account's usual flows, as possible load errors or misuse."""
     bank = Bank(spark, source)
-    return accounts.unusual_months(with_atm_flag(bank), bank.account, threshold)
+    (known_through,) = bank.ledger.selectExpr("date(max(posted_at))").first()
+    return accounts.unusual_months(with_atm_flag(bank), bank.account, known_through, threshold, min_months)
 
 
 def customer_inactivity_model(spark: SparkSession, source: str) -> DataFrame:

@@ -133,10 +133,35 @@ def test_only_the_planted_months_are_unusual(spark, tmp_path):
     ledger = [posting(10, day, amount + number) for number, day in enumerate(paydays) for amount in (2000, -1500)]
     ledger += [posting(10, day, -40, location=1) for day in paydays]
     ledger += [posting(10, "2020-03-20", 200_000), posting(10, "2020-08-20", -900, location=1)]
-    # Neither empty months nor an account with too little history may raise a flag.
-    ledger += [posting(10, "2021-06-01", None), posting(20, "2020-01-01", 1), posting(20, "2020-02-01", 10**9)]
+    # The salary of December never comes, and the other account has too little history to be judged.
+    ledger = [row for row in ledger if row[1].month < 12 or row[2] < 0]
+    ledger += [posting(20, "2020-01-01", 1), posting(20, "2020-02-01", 10**9)]
     flagged = queries.unusual_account_months(spark, tiny_bank(tmp_path, ledger=ledger))
-    assert sorted_rows(flagged.selectExpr("account_id", "string(date_key)", "measure", "score > 0")) == [
-        (10, "2020-03-31", "inflow", True),
-        (10, "2020-08-31", "atm_outflow", True),
+    assert sorted_rows(flagged.selectExpr("account_id", "string(date_key)", "finding", "measure", "score > 0")) == [
+        (10, "2020-03-31", "unusual", "inflow", True),
+        (10, "2020-08-31", "unusual", "atm_outflow", True),
+        (10, "2020-12-31", "vanished", "inflow", False),
+        (10, "2021-01-31", "vanished", "outflow", False),
+        (20, "2020-02-29", "unscored", "movements", None),
     ]
+
+
+def test_nothing_has_vanished_from_a_month_that_is_still_open(spark, tmp_path):
+    ledger = [posting(10, f"2021-{month:02}-15", 2000, posted=datetime(2021, month, 15)) for month in range(1, 13)]
+    assert queries.unusual_account_months(spark, tiny_bank(tmp_path, ledger=ledger)).isEmpty()
+
+
+def test_the_forecast_learns_from_history_of_any_age(spark, tmp_path):
+    first = date(2024, 10, 1)
+    fridays = [date(2019, 1, 4) + timedelta(weeks=week) for week in range(100)]
+    days = fridays * 5 + [first - timedelta(age) for age in range(1, 71)]
+    ledger = [posting(10, str(day), -20, location=1, posted=datetime.combine(day, datetime.min.time())) for day in days]
+    ledger.append(posting(10, "1900-01-01", -20, location=1))
+    forecast = queries.atm_outflow_forecast(spark, tiny_bank(tmp_path, ledger=ledger), first, first + timedelta(6))
+    by_weekday = {row.date_key.strftime("%A"): row.forecast_count for row in forecast.collect()}
+    assert by_weekday["Friday"] > 5 * by_weekday["Thursday"] > 0
+
+
+def test_overdraft_risk_refuses_a_day_within_a_month(spark, bank):
+    with pytest.raises(ValueError, match="last day of a month"):
+        queries.overdraft_risk_model(spark, bank.source, date(2024, 6, 14))
