@@ -6,14 +6,19 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from ledgermart.catalog import Query, all_queries
 from ledgermart.functions.dates import CALENDAR, Calendar
+from ledgermart.functions.texts import exactly, loosely
 from ledgermart.operators.constraints import ConstraintError
 from ledgermart.plans.backfill import Backfill
 from ledgermart.plans.dimensions import add_new_members, compact_accounts
 from ledgermart.plans.star import Warehouse
+from ledgermart.plans.takeover import take_over, takeover_summary
 from ledgermart.plans.warehouse import inventory, load_incremental, load_initial, quarantine_summary
 from ledgermart.quality.reconciliation import drift_by_month
+from ledgermart.reports.listings import list_facts
 from ledgermart.session import start_session
 from ledgermart.sources.bank import Bank, SchemaError
 from ledgermart.sources.staging import stage
@@ -41,7 +46,13 @@ def _calendar(args: argparse.Namespace) -> Calendar:
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(start_session(), args.warehouse, _calendar(args))
+    return Warehouse(start_session(), args.warehouse)
+
+
+def _show_all(summary: DataFrame) -> None:
+    """Print a summary whose length the rules or the calendar bound."""
+    rows = summary.toArrow()
+    summary.sparkSession.createDataFrame(rows).show(len(rows), truncate=False)
 
 
 def _initial_load(args: argparse.Namespace) -> None:
@@ -51,19 +62,26 @@ def _initial_load(args: argparse.Namespace) -> None:
 
 def _incremental_load(args: argparse.Namespace) -> None:
     """Merge the account dimension, then append new account-days."""
-    load_incremental(start_session(), args.source, args.warehouse, _calendar(args), args.restate_from, args.legacy)
+    collation = loosely if args.ignore_case else exactly
+    load_incremental(start_session(), args.source, args.warehouse, args.restate_from, args.legacy, collation)
+
+
+def _take_over(args: argparse.Namespace) -> None:
+    """Set up the star schema from another warehouse's stored tables, keeping their keys."""
+    warehouse = take_over(start_session(), args.source, args.warehouse, _calendar(args))
+    _show_all(takeover_summary(warehouse).orderBy("table_name", "outcome"))
 
 
 def _backfill(args: argparse.Namespace) -> None:
     """Do the initial load year by year, or resume it after a stop."""
-    Backfill(_bank(args).verify(), _warehouse(args), args.name).run()
+    Backfill(_bank(args).verify(), Warehouse(start_session(), args.warehouse, _calendar(args)), args.name).run()
 
 
 def _add_members(args: argparse.Namespace) -> None:
     """Add new members to all dimensions, so that the next load can release their quarantined facts."""
-    bank = _bank(args).verify()
-    for table in _warehouse(args).member_dimensions:
-        add_new_members(bank, table)
+    bank, warehouse = _bank(args).verify(), _warehouse(args)
+    for table in warehouse.member_dimensions:
+        add_new_members(bank, warehouse, table)
 
 
 def _compact_accounts(args: argparse.Namespace) -> None:
@@ -73,12 +91,19 @@ def _compact_accounts(args: argparse.Namespace) -> None:
 
 def _compact_facts(args: argparse.Namespace) -> None:
     """Rewrite each fact as one folder per year, after many incremental loads."""
-    for fact in _warehouse(args).facts:
-        fact.compact()
+    warehouse = _warehouse(args)
+    for table in (*warehouse.facts, warehouse.intake):
+        table.compact()
+
+
+def _list_fact(args: argparse.Namespace) -> None:
+    """Write a fact with its business ids to a new folder, in key order."""
+    warehouse = _warehouse(args)
+    list_facts(getattr(warehouse, f"fact_{args.fact}").read(), warehouse.parents(), args.to)
 
 
 def _register(args: argparse.Namespace) -> None:
-    """Show the current tables in the session's catalog."""
+    """Name the tables in the session's catalog. Later loads keep the names current."""
     _warehouse(args).register(args.prefix)
 
 
@@ -86,8 +111,8 @@ def _status(args: argparse.Namespace) -> None:
     """Print table sizes, quarantine counts and the folders that are no longer in use."""
     warehouse = _warehouse(args)
     inventory(warehouse).orderBy("table_name").show(truncate=False)
-    quarantine_summary(warehouse).orderBy("row_count", ascending=False).show(SHOWN_ROWS, truncate=False)
-    for table in (*warehouse.dimensions, *warehouse.facts):
+    _show_all(quarantine_summary(warehouse).orderBy("row_count", ascending=False))
+    for table in (*warehouse.dimensions, *warehouse.facts, *warehouse.quarantines(), warehouse.intake):
         for folder in table.retired_folders():
             print("retired:", folder)
 
@@ -98,7 +123,7 @@ def _audit(args: argparse.Namespace) -> None:
     for fact in warehouse.facts:
         if fact.folders():
             print(fact.spec.name)
-            drift_by_month(warehouse, fact, ledger).orderBy("first_wrong_month").show(12 * args.years)
+            _show_all(drift_by_month(warehouse, fact, ledger).orderBy("first_wrong_month"))
 
 
 def _stage(args: argparse.Namespace) -> None:
@@ -155,8 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--source", required=True, help="folder of <table>.parquet, or catalog:<database>")
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    warehouse.add_argument("--first-year", type=int, default=CALENDAR.first_year, help="first year of the calendar")
-    warehouse.add_argument("--years", type=int, default=CALENDAR.years, help="length of the calendar")
+    calendar = argparse.ArgumentParser(add_help=False)
+    calendar.add_argument("--first-year", type=int, default=CALENDAR.first_year, help="first year of the calendar")
+    calendar.add_argument("--years", type=int, default=CALENDAR.years, help="length of the calendar")
 
     parser = argparse.ArgumentParser(prog="ledgermart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -166,19 +192,25 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command("initial-load", _initial_load, source, warehouse).add_argument(
+    command("initial-load", _initial_load, source, warehouse, calendar).add_argument(
         "--take-over", action="store_true", help="keep the keys and versions of the source's stored_dim_account"
     )
-    rules = command("incremental-load", _incremental_load, source, warehouse).add_mutually_exclusive_group()
+    command("take-over", _take_over, source, warehouse, calendar)
+    incremental = command("incremental-load", _incremental_load, source, warehouse)
+    incremental.add_argument("--ignore-case", action="store_true", help="with --legacy: compare texts loosely")
+    rules = incremental.add_mutually_exclusive_group()
     rules.add_argument("--restate-from", type=date.fromisoformat, help="recompute stored days from this date on")
     rules.add_argument("--legacy", action="store_true", help="apply the legacy rules, for parity checks")
-    command("backfill", _backfill, source, warehouse).add_argument(
+    command("backfill", _backfill, source, warehouse, calendar).add_argument(
         "--name", default="backfill", help="the same name resumes, a new one starts over"
     )
     command("add-members", _add_members, source, warehouse)
     command("compact-accounts", _compact_accounts, warehouse)
     command("compact-facts", _compact_facts, warehouse)
     command("register", _register, warehouse).add_argument("--prefix", default="", help="prefix of the namespaces")
+    listing = command("list-fact", _list_fact, warehouse)
+    listing.add_argument("fact", choices=("monthly", "daily", "legacy"))
+    listing.add_argument("--to", required=True, help="new folder for the listing")
     command("status", _status, warehouse)
     command("audit", _audit, source, warehouse)
     command("stage", _stage, source).add_argument("--to", required=True, help="new folder for the copies")

@@ -11,7 +11,7 @@ from ledgermart.session import concurrently
 from ledgermart.sources.tables import TableSpec
 
 REASON = "reason"
-_OVERFLOW = "_overflow"
+OVERFLOW = "_overflow"
 
 
 class ConstraintError(ValueError):
@@ -66,7 +66,7 @@ def narrow(rows: DataFrame, spec: TableSpec) -> DataFrame:
     overflow = broken_rules(spec, wide)
     return rows.withColumns(
         {name: F.col(name).try_cast(decimals[name]) for name in wide}
-        | {_OVERFLOW: F.coalesce(_OVERFLOW, overflow) if _OVERFLOW in types else overflow}
+        | {OVERFLOW: F.coalesce(OVERFLOW, overflow) if OVERFLOW in types else overflow}
     )
 
 
@@ -177,8 +177,8 @@ def enforce(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] |
 
 def _unsound_rows(rows: DataFrame, spec: TableSpec) -> dict[str, int]:
     reason = broken_rules(spec, rows.columns)
-    if _OVERFLOW in rows.columns:
-        reason = F.coalesce(_OVERFLOW, reason)
+    if OVERFLOW in rows.columns:
+        reason = F.coalesce(OVERFLOW, reason)
     findings = [rejected(rows.select(reason.alias(REASON))).selectExpr(REASON, "1L AS row_count")]
     if spec.key:
         rule = f"{', '.join(spec.key)} is null or repeated"

@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermart.functions.texts import Collation, exactly
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.numbering import highest_key, number_rows
 from ledgermart.operators.sequences import block_of, number_runs, number_within
@@ -29,7 +30,7 @@ class Versioning:
 
     ``legacy`` selects the rules of the warehouse being migrated from: changes involving null are
     overlooked, and the source is compared with every stored version instead of the current one,
-    so each run adds a row per differing version.
+    so each run adds a row per differing version. ``collation`` compares the overwritten columns.
     """
 
     key: str
@@ -37,6 +38,7 @@ class Versioning:
     overwritten: tuple[str, ...]
     tracked: tuple[str, ...]
     legacy: bool = False
+    collation: Collation = exactly
 
     def current_keys(self, dimension: DataFrame) -> DataFrame:
         return dimension.groupBy(self.member).agg(F.max(self.key).alias(self.key))
@@ -56,7 +58,7 @@ class Versioning:
         updates = {}
         for name in self.overwritten:
             old, new = F.col(name), F.col("_source")[name]
-            changed = F.isnotnull("_source") & differs(old, new, null_safe=not self.legacy)
+            changed = F.isnotnull("_source") & differs(self.collation(old), self.collation(new), not self.legacy)
             updates[name] = F.when(changed, new).otherwise(old)
         return lookup(dimension, source, self.member).withColumns(updates).select(dimension.columns)
 

@@ -1,42 +1,30 @@
 """Filling the monthly fact one year at a time, in steps that survive a stop."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
-from ledgermart.operators.constraints import enforce, narrow, rejected
-from ledgermart.operators.numbering import number_rows
+from ledgermart.operators.constraints import enforce
 from ledgermart.plans.dimensions import load_dimensions
-from ledgermart.plans.facts import member_keys, with_member_keys
-from ledgermart.plans.postings import with_atm_flag
-from ledgermart.plans.snapshots import account_snapshot
-from ledgermart.plans.star import BY_YEAR, MEASURES, MEMBER_KEYS, Warehouse
-from ledgermart.session import concurrently
+from ledgermart.plans.facts import KEY_ORDER, screened_months
+from ledgermart.plans.loading import load_keyed
+from ledgermart.plans.star import FACT_MONTHLY, Warehouse
 from ledgermart.sources.bank import Bank
 from ledgermart.sources.files import Location
-from ledgermart.sources.scratch import Scratch
-from ledgermart.sources.tables import TableSpec
-
-# Months of accounts that never reach the fact need not fit its precision.
-_WIDE_MEASURES = MEASURES.replace("DECIMAL(18,2)", "DECIMAL(28,2)")
-_MONTHS = TableSpec(
-    "account_months", f"fact_key BIGINT, account_id BIGINT, date_key DATE, {_WIDE_MEASURES}", split_by=BY_YEAR
-)
-_KEYS = TableSpec("member_keys", ", ".join(f"{name} BIGINT" for name in ("account_id", *MEMBER_KEYS)))
 
 
 class Backfill:
     """A restartable load of the dimensions and the monthly fact. Its ``name`` identifies it.
 
     Late postings scatter every year over the whole ledger, so reading it year by year would scan
-    it once per year. It is instead reduced once to numbered account-months, with balances carried
-    across the years, and stored by year. Each year then gets its dimension keys and is published
-    on its own. A marker file records every finished step, and a restart skips those.
+    it once per year. It is instead reduced once to the very rows of an uninterrupted load, which
+    are checked and staged by year. Each year is then published on its own.
+    A marker file records every finished step, and a restart skips those.
     """
 
     def __init__(self, bank: Bank, warehouse: Warehouse, name: str = "backfill"):
         self.bank = bank
         self.warehouse = warehouse
-        self._months = warehouse.table(f"control/{name}", _MONTHS)
-        self._keys = warehouse.table(f"control/{name}", _KEYS)
+        self._months = warehouse.table(f"control/{name}", replace(FACT_MONTHLY, name="account_months"))
         self._finished = Location(warehouse.spark, f"{warehouse.location}/control/{name}/finished")
 
     def run(self) -> None:
@@ -49,11 +37,8 @@ class Backfill:
 
     def prepare(self) -> None:
         """Load the dimensions and reduce the ledger, unless an earlier start already did."""
-        concurrently(
-            self.warehouse.spark,
-            lambda: self._once("dimensions", self._load_dimensions),
-            lambda: self._once("months", self._reduce_ledger),
-        )
+        self._once("dimensions", self._load_dimensions)
+        self._once("months", self._reduce_ledger)
 
     def pending_years(self) -> list[int]:
         return sorted(int(year) for year in self._months.parts() - set(self._finished.names()))
@@ -64,9 +49,7 @@ class Backfill:
         def is_year(part: str) -> bool:
             return int(part) == year
 
-        # As an inner join, a sparse year can be the small side, and the accounts are not shuffled for it.
-        keyed = self._months.read_parts(is_year).join(self._keys.read().dropna(), "account_id")
-        self.warehouse.fact_monthly.replace_parts(keyed, is_year)
+        self.warehouse.fact_monthly.replace_parts(self._months.read_parts(is_year), is_year)
 
     def record_year(self, year: int) -> None:
         self._finished.add_file(str(year), "")
@@ -79,19 +62,12 @@ class Backfill:
     def _load_dimensions(self) -> None:
         self.warehouse.create()
         load_dimensions(self.bank, self.warehouse)
-        self._keys.replace(member_keys(self.bank, self.warehouse))
 
     def _reduce_ledger(self) -> None:
-        calendar = self.warehouse.calendar
-        months = account_snapshot(with_atm_flag(self.bank), "month", calendar.first_day, calendar.last_day)
-        with Scratch(self.warehouse.spark) as scratch:
-            self._months.replace(number_rows(months, ["date_key", "account_id"], "fact_key", scratch))
+        warehouse = self.warehouse
+        quarantine = warehouse.quarantine(warehouse.fact_monthly)
+        load_keyed(self._months, screened_months(self.bank, warehouse), KEY_ORDER, quarantine, warehouse.parents())
 
     def _check(self) -> None:
         fact = self.warehouse.fact_monthly
-        left_out = rejected(with_member_keys(self._months.read(), self._keys.read()))
-        concurrently(
-            self.warehouse.spark,
-            lambda: enforce(fact.read(), fact.spec, self.warehouse.parents()),
-            lambda: self.warehouse.quarantine(fact).replace(narrow(left_out, fact.spec)),
-        )
+        enforce(fact.read(), fact.spec, self.warehouse.parents())

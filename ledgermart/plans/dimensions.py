@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions import dates
-from ledgermart.operators.constraints import accepted, enforce, rejected, screen
+from ledgermart.functions.texts import Collation, exactly
+from ledgermart.operators.constraints import ConstraintError, accepted, enforce, rejected, screen
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.scd import Versioning
 from ledgermart.plans.loading import append_unseen, load_keyed
@@ -25,7 +26,7 @@ from ledgermart.plans.star import (
 from ledgermart.session import concurrently
 from ledgermart.sources.bank import ACCOUNT, CURRENCY, CUSTOMER, EMPLOYEE, STORED_DIM_ACCOUNT, Bank
 from ledgermart.sources.scratch import Scratch
-from ledgermart.sources.tables import Table, TableSpec
+from ledgermart.sources.tables import Table, TableSpec, gather_parts
 
 ACCOUNT_VERSIONS = Versioning("account_key", "account_id", ("account_number",), ("allowed_overdraft",))
 
@@ -88,7 +89,8 @@ def load_dimension(bank: Bank, warehouse: Warehouse, table: Table) -> None:
         enforce(days, table.spec)
         table.replace(days)
     else:
-        load_keyed(table, screened_members(bank, table.spec), [business_id(table.spec)], warehouse.quarantine(table))
+        members = screened_members(bank, table.spec)
+        load_keyed(table, members, [business_id(table.spec)], warehouse.quarantine(table), ids_are_unique=True)
 
 
 def load_dimensions(bank: Bank, warehouse: Warehouse, account_versions: DataFrame | None = None) -> None:
@@ -103,17 +105,18 @@ def load_dimensions(bank: Bank, warehouse: Warehouse, account_versions: DataFram
     concurrently(warehouse.spark, *loads.values())
 
 
-def merge_accounts(bank: Bank, warehouse: Warehouse, legacy: bool = False) -> None:
+def merge_accounts(bank: Bank, warehouse: Warehouse, legacy: bool = False, collation: Collation = exactly) -> None:
     """Add new accounts, overwrite changed numbers and add a version for each changed limit.
 
     All steps work from one frozen snapshot of the source, and the dimension changes in one step
-    at the end. Unless ``legacy`` is set, a second run changes nothing.
+    at the end. Unless ``legacy`` is set, a second run changes nothing. ``collation`` compares numbers.
     """
     table = warehouse.dim_account
     with Scratch(warehouse.spark) as scratch:
         snapshot = scratch.freeze(screened_members(bank, DIM_ACCOUNT))
         enforce(snapshot, ACCOUNT)
-        merged = replace(ACCOUNT_VERSIONS, legacy=legacy).merge(table.read(), accepted(snapshot), scratch)
+        rules = replace(ACCOUNT_VERSIONS, legacy=legacy, collation=collation)
+        merged = rules.merge(table.read(), accepted(snapshot), scratch)
         enforce(merged, STORED_DIM_ACCOUNT)
         concurrently(
             warehouse.spark,
@@ -122,24 +125,48 @@ def merge_accounts(bank: Bank, warehouse: Warehouse, legacy: bool = False) -> No
         )
 
 
-def add_new_members(bank: Bank, table: Table) -> None:
-    """Append the loadable members that a dimension lacks, and leave its stored rows alone."""
-    append_unseen(table, loadable_members(bank, table.spec), [business_id(table.spec)])
+def add_new_members(bank: Bank, warehouse: Warehouse, table: Table) -> None:
+    """Append the members that a dimension lacks, or quarantine them. Its stored rows are left alone."""
+    member = business_id(table.spec)
+    offered, stored = screened_members(bank, table.spec), table.read().select(member).distinct()
+    warehouse.quarantine(table).replace(rejected(offered).join(stored, member, "left_anti"))
+    append_unseen(table, accepted(offered), [member])
 
 
 def compact_accounts(warehouse: Warehouse) -> DataFrame:
     """Remove redundant account versions, move their facts to the kept ones, and return the key map.
 
-    The versions go last, so every fact has its dimension row wherever the job might stop.
+    The map keeps the keys that earlier compactions removed, and leads each to today's survivor. Only
+    the years of a fact in which a key moves are rewritten. The versions go last, so every fact has
+    its dimension row wherever the job might stop.
     """
     key_map = warehouse.table("control", ACCOUNT_KEY_MAP)
     with Scratch(warehouse.spark) as scratch:
         runs = ACCOUNT_VERSIONS.compaction(warehouse.dim_account.read(), scratch)
-        runs = runs.withColumn("is_kept", F.col("account_key") == F.col("kept_key"))
-        key_map.replace(runs)
-        moves = key_map.read().where("NOT is_kept").select("account_key", "kept_key")
-        for fact in filter(Table.folders, warehouse.facts):
-            moved = lookup(fact.read(), moves, "account_key")
-            fact.replace(moved.withColumn("account_key", F.coalesce("kept_key", "account_key")))
-        warehouse.dim_account.replace(runs.where("is_kept"))
+        runs = scratch.freeze(runs.withColumn("is_kept", F.col("account_key") == F.col("kept_key")))
+        removed_earlier = key_map.read().join(runs, "account_key", "left_anti").drop("version_no")
+        onwards = runs.select(F.col("account_key").alias("via"), "kept_key", "version_no")
+        followed = lookup(removed_earlier.withColumnRenamed("kept_key", "via"), onwards, "via", "inner")
+        key_map.replace(ACCOUNT_KEY_MAP.align(runs).union(ACCOUNT_KEY_MAP.align(followed)))
+
+        moves = runs.where("NOT is_kept").select("account_key", "kept_key")
+        if not moves.isEmpty():
+            for fact in filter(Table.folders, warehouse.facts):
+                _move_facts(fact, scratch.freeze(moves))
+            warehouse.dim_account.replace(runs.where("is_kept"))
     return key_map.read()
+
+
+def _move_facts(fact: Table, moves: DataFrame) -> None:
+    """Give facts the ``kept_key`` of their account key, and raise if a published one still has an old key."""
+
+    def under_old_keys() -> DataFrame:
+        used = fact.read().groupBy("account_key", F.trunc("date_key", "year").alias("date_key")).count()
+        return used.join(moves, "account_key", "left_semi")
+
+    if years := fact.parts_of(under_old_keys()):
+        moved = lookup(fact.read_parts(years.__contains__), moves, "account_key")
+        rekeyed = moved.withColumn("account_key", F.coalesce("kept_key", "account_key"))
+        fact.replace_parts(gather_parts(rekeyed, fact.spec), years.__contains__, **fact.version.notes)
+        if left := under_old_keys().agg(F.sum("count")).first()[0]:
+            raise ConstraintError(fact.spec.name, {"account_key would lose its parent": left})

@@ -1,77 +1,145 @@
 """Loading the monthly and the daily account fact."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.dates import Calendar
-from ledgermart.operators.constraints import REASON, broken_rules, narrow
+from ledgermart.functions.money import FLOWS
+from ledgermart.operators.constraints import OVERFLOW, REASON, broken_rules, narrow
 from ledgermart.operators.joins import lookup_each
-from ledgermart.plans.dimensions import ACCOUNT_VERSIONS
-from ledgermart.plans.loading import load_keyed
+from ledgermart.plans.intake import Intake
+from ledgermart.plans.loading import key_and_check, last_key, load_keyed
 from ledgermart.plans.postings import with_atm_flag
 from ledgermart.plans.snapshots import GRAIN, period_flows, replace_from, with_balance
 from ledgermart.plans.star import FACT_MONTHLY, MEMBER_KEYS, Warehouse
+from ledgermart.session import concurrently
 from ledgermart.sources.bank import Bank
+from ledgermart.sources.scratch import Scratch
 
 # Keying in date order also leaves the files sorted by date, so date filters skip most of them.
 KEY_ORDER = ["date_key", "account_key", "account_id"]
 
+_ACCOUNT_YEAR = ["account_id", "year"]
+
 
 def member_keys(bank: Bank, warehouse: Warehouse) -> DataFrame:
     """Each source account's four dimension keys, null where the member is not loaded.
 
-    The lookups run once per account and not once per fact row. An account with several versions
-    gets its current key, so versions never multiply facts.
+    The lookups run once per account and not once per fact row. A member with several rows
+    gets its highest key, so versions never multiply facts.
     """
     keyed = lookup_each(
         bank.account,
         {
-            "currency_id": warehouse.key_map(warehouse.dim_currency),
-            "employee_id": warehouse.key_map(warehouse.dim_employee),
-            "customer_id": warehouse.key_map(warehouse.dim_customer),
+            "currency_id": warehouse.current_keys(warehouse.dim_currency),
+            "employee_id": warehouse.current_keys(warehouse.dim_employee),
+            "customer_id": warehouse.current_keys(warehouse.dim_customer),
         },
     )
-    current = ACCOUNT_VERSIONS.current_keys(warehouse.dim_account.read())
+    current = warehouse.current_keys(warehouse.dim_account)
     return keyed.join(current, "account_id", "left").select("account_id", *MEMBER_KEYS)
 
 
-def with_member_keys(snapshot: DataFrame, keys: DataFrame) -> DataFrame:
-    """Put :func:`member_keys` on snapshot rows, with a reason on those that lack one."""
-    return snapshot.join(keys, "account_id", "left").withColumn(REASON, broken_rules(FACT_MONTHLY, MEMBER_KEYS))
+def _with_reason(keyed: DataFrame) -> DataFrame:
+    return keyed.withColumn(REASON, broken_rules(FACT_MONTHLY, MEMBER_KEYS))
 
 
-def _flows(bank: Bank, unit: str, calendar: Calendar) -> DataFrame:
-    return narrow(period_flows(with_atm_flag(bank), unit, calendar.first_day, calendar.last_day), FACT_MONTHLY)
+def screened_months(bank: Bank, warehouse: Warehouse) -> DataFrame:
+    """One row per account and month with a posting, with its dimension keys or a reason if it lacks one."""
+    first, last = warehouse.calendar.first_day, warehouse.calendar.last_day
+    months = with_balance(narrow(period_flows(with_atm_flag(bank), "month", first, last), FACT_MONTHLY), first)
+    return _with_reason(months.join(member_keys(bank, warehouse), "account_id", "left"))
 
 
 def load_monthly_fact(bank: Bank, warehouse: Warehouse) -> None:
-    """Replace the monthly fact: one row per account and month with a posting."""
-    table, calendar = warehouse.fact_monthly, warehouse.calendar
-    months = with_balance(_flows(bank, "month", calendar), calendar.first_day)
-    screened = with_member_keys(months, member_keys(bank, warehouse))
-    load_keyed(table, screened, KEY_ORDER, warehouse.quarantine(table), warehouse.parents())
+    """Replace the monthly fact with the :func:`screened_months`."""
+    table = warehouse.fact_monthly
+    load_keyed(table, screened_months(bank, warehouse), KEY_ORDER, warehouse.quarantine(table), warehouse.parents())
 
 
 def append_daily_fact(bank: Bank, warehouse: Warehouse, restate_from: date | None = None) -> None:
     """Append the account-days that the daily fact does not hold under any version of the account.
 
-    Balances are accumulated over all days before the stored ones are left out, so they are true
-    running balances. Stored rows do not change when postings arrive late; ``restate_from``
-    recomputes everything from that date on instead. Days that lack a dimension member wait in the
-    quarantine and are offered again by the next run.
+    Balances are true running balances, late postings included, but stored rows do not change;
+    ``restate_from`` recomputes everything from that date on instead. Days that lack a dimension
+    member wait in the quarantine until it arrives.
+
+    A run works only on the account-years that have new postings, or waiting days whose members have
+    changed. No other year of the fact or the quarantine is read for it or rewritten.
+    """
+    table, quarantine, intake = warehouse.fact_daily, warehouse.quarantine(warehouse.fact_daily), Intake(warehouse)
+    with Scratch(warehouse.spark) as scratch:
+        keys, _ = concurrently(
+            warehouse.spark,
+            lambda: scratch.freeze(member_keys(bank, warehouse)),
+            lambda: intake.catch_up(bank, from_scratch=restate_from is not None),
+        )
+        unseen = intake.totals().where(F.col("reading") > quarantine.version.notes.get("reading", 0))
+        due = scratch.freeze(unseen.select(_ACCOUNT_YEAR).union(_rejudged(quarantine.read(), keys)).distinct())
+        years = {str(year) for (year,) in due.select("year").distinct().collect()}
+        if not years:
+            return
+
+        days = _unloaded_days(warehouse, intake, due, years, restate_from).join(keys, "account_id", "left")
+        # A restated day keeps its stored keys if its account can no longer be keyed, as when it was purged.
+        falls_back = F.isnotnull("stored_keys") & broken_rules(FACT_MONTHLY, MEMBER_KEYS).isNotNull()
+        chosen = {key: F.when(falls_back, F.col("stored_keys")[key]).otherwise(F.col(key)) for key in MEMBER_KEYS}
+        screened = _with_reason(days.withColumns(chosen).drop("stored_keys"))
+        keyed = key_and_check(table.spec, screened, KEY_ORDER, scratch, last_key(table), warehouse.parents())
+        if restate_from is None:
+            table.append(keyed.accepted, last_key=keyed.last_key)
+        else:
+            replace_from(table, restate_from, keyed.accepted, last_key=keyed.last_key)
+        # The quarantine goes last and marks the reading as done, so after a stop the same years are due again.
+        quarantine.replace_parts(
+            _of_years(quarantine.read_parts(years.__contains__), due, "left_anti").unionByName(
+                quarantine.spec.align(keyed.rejected)
+            ),
+            years.__contains__,
+            reading=intake.reading,
+        )
+
+
+def _of_years(rows: DataFrame, account_years: DataFrame, how: str = "left_semi") -> DataFrame:
+    return rows.withColumn("year", F.year("date_key")).join(account_years, _ACCOUNT_YEAR, how).drop("year")
+
+
+def _rejudged(waiting: DataFrame, keys: DataFrame) -> DataFrame:
+    """The account-years in the quarantine whose reason no longer holds."""
+    judged = waiting.select("account_id", F.year("date_key").alias("year"), F.col(REASON).alias("was")).distinct()
+    now = _with_reason(judged.join(keys, "account_id", "left"))
+    return now.where(~F.equal_null("was", REASON)).select(_ACCOUNT_YEAR)
+
+
+def _unloaded_days(
+    warehouse: Warehouse, intake: Intake, due: DataFrame, years: set[str], restate_from: date | None
+) -> DataFrame:
+    """The days of the ``due`` account-years that must be stored, with flows, balance and any ``stored_keys``.
+
+    Their flows, the totals of the accounts' other years and the stored days share one shuffle.
     """
-    table, calendar = warehouse.fact_daily, warehouse.calendar
-    stored, extend = table.read(), table.append
-    if restate_from is not None:
-        stored, extend = stored.where(F.col("date_key") < restate_from), partial(replace_from, table, restate_from)
-    loaded = stored.join(warehouse.key_map(warehouse.dim_account), "account_key").select(GRAIN).distinct()
-
-    # Marking the stored days right after the aggregate reuses its shuffle.
-    marked = _flows(bank, "day", calendar).join(loaded.withColumn("loaded", F.lit(True)), GRAIN, "left")
-    new_days = with_balance(marked, calendar.first_day).where(F.isnull("loaded")).drop("loaded")
-
-    screened = with_member_keys(new_days, member_keys(bank, warehouse))
-    load_keyed(table, screened, KEY_ORDER, warehouse.quarantine(table), warehouse.parents(), extend)
+    flows = _of_years(intake.days(years), due)
+    other_years = intake.totals().join(due, "account_id", "left_semi").join(due, _ACCOUNT_YEAR, "left_anti")
+    versions = warehouse.key_map(warehouse.dim_account).join(due, "account_id", "left_semi")
+    stays = F.lit(True) if restate_from is None else F.col("date_key") < restate_from
+    stored = (
+        warehouse.fact_daily.read_parts(years.__contains__)
+        .join(versions, "account_key")
+        .select(*GRAIN, stays.alias("stays"), *(F.when(~stays, F.col(key)).alias(key) for key in MEMBER_KEYS))
+    )
+    stored_keys = F.struct(*(F.max(key).alias(key) for key in MEMBER_KEYS))
+    days = (
+        flows.unionByName(other_years.select(*GRAIN, "net"), allowMissingColumns=True)
+        .unionByName(stored, allowMissingColumns=True)
+        .repartition("account_id")
+        .groupBy(GRAIN)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("net", *FLOWS)),
+            F.max(OVERFLOW).alias(OVERFLOW),
+            F.count_if("stays").alias("stays"),
+            F.when(F.count("account_key") > 0, stored_keys).alias("stored_keys"),
+        )
+    )
+    balanced = with_balance(days, warehouse.calendar.first_day)
+    return balanced.where("inflow_count IS NOT NULL AND stays = 0").drop("stays")

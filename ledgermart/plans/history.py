@@ -7,14 +7,13 @@ calendar bounds every window here.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermart.operators.constraints import accepted, rejected, screen
-from ledgermart.operators.joins import distinct_dates, era_of
-from ledgermart.operators.numbering import number_rows
+from ledgermart.operators.constraints import REASON, accepted, rejected, screen
+from ledgermart.operators.joins import distinct_dates, era_of, merge_as_of
+from ledgermart.operators.numbering import highest_key, number_rows
 from ledgermart.operators.scd import differs
 from ledgermart.operators.sequences import starts_run
-from ledgermart.operators.upserts import UpsertTable
+from ledgermart.operators.upserts import BY_ACCOUNT, UpsertTable
 from ledgermart.plans.loading import last_key
-from ledgermart.session import concurrently
 from ledgermart.sources.bank import ACCOUNT_EXTRACT
 from ledgermart.sources.scratch import Scratch
 from ledgermart.sources.tables import Table, TableSpec
@@ -25,8 +24,10 @@ VERSIONS = TableSpec(
     account_number VARCHAR(20), allowed_overdraft DECIMAL(10,3), valid_from DATE NOT NULL,
     valid_to DATE, is_current BOOLEAN NOT NULL, last_seen DATE NOT NULL""",
     key=("account_key",),
+    split_by=BY_ACCOUNT,
 )
 REJECTED_EXTRACTS = TableSpec("rejected_extract_rows", f"{ACCOUNT_EXTRACT.columns}, reason STRING NOT NULL")
+OVERTAKEN = "a row of the same or a later extract was already applied"
 
 
 class AccountHistory:
@@ -43,25 +44,36 @@ class AccountHistory:
     def apply(self, extracts: DataFrame, batch: int) -> None:
         """Merge one numbered batch of extract rows. Offering it again does nothing.
 
-        Batches must come in date order; a row no newer than its account's last one is taken for a
-        repeated delivery. Only the accounts in the batch are rewritten, and no key ever changes.
+        Versions are never renumbered, so a row no newer than its account's last one cannot be applied.
+        If the stored history agrees with it, it is a repeated delivery; otherwise it is quarantined.
+        Only the accounts in the batch are rewritten, and no key ever changes.
         """
-        screened = screen(extracts, VERSIONS)
-        concurrently(
-            self.versions.spark,
-            lambda: self.quarantine.append(rejected(screened), batch),
-            lambda: self._merge(accepted(screened), batch),
-        )
-
-    def _merge(self, extracts: DataFrame, batch: int) -> None:
         if self.versions.includes(batch):
             return
-        stored = self.versions.read().join(extracts.select("account_id").distinct(), "account_id", "left_semi")
+        screened = screen(extracts, VERSIONS)
+        stored = self.versions.read_matching(accepted(screened), ["account_id"])
+        # The versions go last: a batch that is offered again must be judged against the earlier ones.
+        self.quarantine.append(rejected(screened).unionByName(_overtaken(stored, accepted(screened))), batch)
+
         # Unkeyed rows sort first, in the order in which one load per extract would have added them.
         order = [F.isnotnull("account_key"), "valid_from", F.col("version_no") > 1, "account_id"]
         with Scratch(self.versions.spark) as scratch:
-            numbered = number_rows(_versions(stored, extracts), order, "next_key", scratch, last_key(self.versions))
-            self.versions.upsert(numbered.withColumn("account_key", F.coalesce("account_key", "next_key")), batch)
+            after = last_key(self.versions)
+            numbered = number_rows(_versions(stored, accepted(screened)), order, "next_key", scratch, after)
+            keyed = numbered.withColumn("account_key", F.coalesce("account_key", "next_key"))
+            self.versions.upsert(keyed, batch, last_key=max(after, highest_key(keyed, "account_key")))
+
+
+def _overtaken(stored: DataFrame, extracts: DataFrame) -> DataFrame:
+    """The extract rows that come too late for their account and say something else than its history."""
+    known = F.struct("allowed_overdraft", "account_number", "last_seen").alias("known")
+    seen_through = stored.where("is_current").select("account_id", "last_seen")
+    late = extracts.distinct().join(seen_through, "account_id").where("extract_date <= last_seen").drop("last_seen")
+    history = stored.select("account_id", "valid_from", known)
+    same_number = F.expr("extract_date < known.last_seen OR account_number <=> known.account_number")
+    agrees = F.isnotnull("known") & F.equal_null("allowed_overdraft", "known.allowed_overdraft") & same_number
+    compared = merge_as_of(late, history, "account_id", "extract_date", "valid_from")
+    return compared.where(~agrees).select(*extracts.columns, F.lit(OVERTAKEN).alias(REASON))
 
 
 def _versions(stored: DataFrame, extracts: DataFrame) -> DataFrame:

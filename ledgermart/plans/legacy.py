@@ -11,16 +11,17 @@ These rules give wrong figures on ordinary data, and are kept so that old result
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar, wall_clock
 from ledgermart.functions.money import FLOWS, is_inflow, is_outflow
+from ledgermart.functions.texts import Collation, exactly
 from ledgermart.operators.constraints import narrow
 from ledgermart.operators.joins import lookup, lookup_each
-from ledgermart.operators.sequences import closing_totals, up_to_here
+from ledgermart.operators.sequences import up_to_here
 from ledgermart.plans.dimensions import loadable_ids
-from ledgermart.plans.loading import load_keyed
+from ledgermart.plans.loading import key_and_check, last_key
 from ledgermart.plans.postings import ATM, with_channel
 from ledgermart.plans.snapshots import GRAIN
 from ledgermart.plans.star import DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EMPLOYEE, Warehouse, business_id
@@ -31,12 +32,12 @@ from ledgermart.sources.tables import Table
 KEY_ORDER = ["date_key", "account_key", "employee_key", *FLOWS]
 
 
-def _with_flows(groups: DataFrame) -> DataFrame:
+def _with_flows(groups: DataFrame, collation: Collation) -> DataFrame:
     """A group holds ``count`` postings of one amount, so its flows need no summing."""
     directions = {
         "inflow": is_inflow(),
         "outflow": is_outflow(),
-        "atm_outflow": is_outflow() & (F.col("channel") == ATM),
+        "atm_outflow": is_outflow() & (F.col("channel") == collation(F.lit(ATM))),
     }
     measures = {}
     for name, applies in directions.items():
@@ -45,32 +46,55 @@ def _with_flows(groups: DataFrame) -> DataFrame:
     return groups.withColumns(measures).drop("channel", "count")
 
 
-def append_legacy_fact(bank: Bank, warehouse: Warehouse, table: Table) -> None:
-    """Append to ``table`` the rows of every account key and day that it does not hold yet."""
-    dated = bank.ledger.where(warehouse.calendar.covers("transaction_date"))
-    handlers = warehouse.key_map(warehouse.dim_employee)
-    groups = (
-        lookup(with_channel(bank, dated, "inner"), handlers, "employee_id", "inner", profile=dated)
-        .withColumnRenamed("transaction_date", "date_key")
-        .groupBy(*GRAIN, "employee_key", "amount", "channel")
-        .count()
-    )
+def append_legacy_fact(bank: Bank, warehouse: Warehouse, table: Table, collation: Collation = exactly) -> None:
+    """Append to ``table`` the rows of every account key and day that it does not hold yet.
 
+    Days that are stored under every version of their account are dropped from the ledger first, so
+    history passes through one join and is never multiplied. Which versions still lack a day, and
+    its balance, are worked out per day; the fine rows meet them once. ``collation`` compares channels.
+    """
     parents = {
         "currency_id": warehouse.key_map(warehouse.dim_currency),
         "customer_id": warehouse.key_map(warehouse.dim_customer),
     }
     owners = lookup_each(bank.account, parents, "inner").select("account_id", "customer_key", "currency_key")
-    stored = table.read().select("account_key", "date_key")
+    dated = bank.ledger.withColumnRenamed("transaction_date", "date_key").where(warehouse.calendar.covers("date_key"))
 
     with Scratch(warehouse.spark) as scratch:
         versions = scratch.freeze(lookup(warehouse.key_map(warehouse.dim_account), owners, "account_id", "inner"))
-        copies = lookup(groups, versions, "account_id", "inner", profile=bank.ledger)
-        unloaded = lookup(copies, stored.distinct(), stored.columns, "left_anti", profile=stored)
-        new = scratch.freeze(narrow(_with_flows(unloaded), table.spec))
-        balances = closing_totals(new, "account_id", "date_key", "amount", "balance")
-        rows = lookup(new.drop("amount"), balances, GRAIN, "inner")
-        load_keyed(table, rows, KEY_ORDER, parents=warehouse.parents(), extend=table.append)
+        stored = _stored_days(table, versions)
+        if table.folders():
+            stored = scratch.freeze(stored)
+            dated = lookup(dated, stored.where("is_complete").select(GRAIN), GRAIN, "left_anti")
+        handlers = warehouse.key_map(warehouse.dim_employee)
+        counted = (
+            lookup(with_channel(bank, dated, "inner"), handlers, "employee_id", "inner", bank.ledger_keys)
+            .groupBy(*GRAIN, "employee_key", "amount", collation(F.col("channel")).alias("channel"))
+            .count()
+        )
+        groups = scratch.freeze(narrow(_with_flows(counted, collation), table.spec))
+
+        # The default frame includes a day's other versions, whose copies all add up in the balance.
+        balance = F.sum("net").over(Window.partitionBy("account_id").orderBy("date_key"))
+        unloaded = (
+            groups.groupBy(GRAIN)
+            .agg(F.sum("amount").alias("net"))
+            .join(versions, "account_id")
+            .join(stored.where("NOT is_complete"), [*GRAIN, "account_key"], "left_anti")
+            .withColumn("balance", balance)
+        )
+        rows = lookup(groups.drop("amount"), unloaded.drop("net"), GRAIN, "inner")
+        keyed = key_and_check(table.spec, rows, KEY_ORDER, scratch, last_key(table), warehouse.parents())
+        table.append(keyed.accepted, last_key=keyed.last_key)
+
+
+def _stored_days(table: Table, versions: DataFrame) -> DataFrame:
+    """Each stored account key and day, and whether the day ``is_complete``: stored under all its account's keys."""
+    keys = versions.select("account_id", "account_key").distinct()
+    counted = keys.join(keys.groupBy("account_id").count(), "account_id")
+    is_complete = F.count("*").over(Window.partitionBy(GRAIN)) == F.col("count")
+    stored = table.read().select("account_key", "date_key").distinct().join(counted, "account_key")
+    return stored.select(*GRAIN, "account_key", is_complete.alias("is_complete"))
 
 
 def legacy_balances(bank: Bank, first_run: datetime, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -109,7 +133,8 @@ def legacy_postings(bank: Bank) -> DataFrame:
     """The ledger with ``channel``, and whether location and handler make each posting ``usable`` for a run."""
     typed = lookup(bank.location, bank.location_type, "location_type_id", "left_semi").withColumn("typed", F.lit(True))
     handlers = loadable_ids(bank, DIM_EMPLOYEE).withColumn("handled", F.lit(True))
-    marked = lookup(with_channel(bank, bank.ledger, locations=typed), handlers, "employee_id", profile=bank.ledger)
+    located = with_channel(bank, bank.ledger, locations=typed)
+    marked = lookup(located, handlers, "employee_id", profile=bank.ledger_keys)
     return marked.withColumn("usable", F.isnotnull("typed") & F.isnotnull("handled")).drop("typed", "handled")
 
 

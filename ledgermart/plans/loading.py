@@ -1,6 +1,7 @@
 """The steps that every keyed load shares: number, check, quarantine, write."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,44 +10,64 @@ from ledgermart.operators.constraints import REASON, accepted, enforce, narrow,
 from ledgermart.operators.numbering import highest_key, number_rows
 from ledgermart.session import concurrently
 from ledgermart.sources.scratch import Scratch
-from ledgermart.sources.tables import Table
+from ledgermart.sources.tables import Table, TableSpec
 
 
 def last_key(table: Table) -> int:
-    """The highest surrogate key in a stored table, 0 if it is empty."""
-    return highest_key(table.read(), table.spec.key[0]) if table.folders() else 0
+    """The highest surrogate key given out in a table, 0 if none. It is searched for unless the last write noted it."""
+    if "last_key" in table.version.notes or not table.folders():
+        return table.version.notes.get("last_key", 0)
+    return highest_key(table.read(), table.spec.key[0])
 
 
-def load_keyed(
-    table: Table,
-    candidates: DataFrame,
+class Keyed(NamedTuple):
+    """Rows that may be stored, rows that were set aside, and the highest key given out."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    last_key: int
+
+
+def key_and_check(
+    spec: TableSpec,
+    screened: DataFrame,
     order: Sequence[str],
-    quarantine: Table | None = None,
+    scratch: Scratch,
+    after: int = 0,
     parents: Mapping[str, DataFrame] | None = None,
-    extend: Callable[[DataFrame], None] | None = None,
-) -> None:
-    """Key the candidate rows in ``order``, check them, and replace ``table`` with them.
-
-    With ``extend``, such as ``table.append``, keys continue from the stored ones and that function
-    stores the rows instead. With a ``quarantine``, the candidates must be screened, and those with
-    a reason replace its content. If a check fails, nothing is written.
+) -> Keyed:
+    """Key the rows that have no reason against them, in ``order``, and raise unless they meet every rule.
 
-    The input is computed once: numbering freezes it for the checks and both writes. Rejected rows
+    The input is computed once: numbering freezes it for the checks and the writes. Rejected rows
     sort last, so that they use up no keys.
     """
-    (key,) = table.spec.key
-    after = last_key(table) if extend else 0
-    screened = candidates if quarantine else candidates.withColumn(REASON, F.lit(None).cast("string"))
+    (key,) = spec.key
+    if REASON not in screened.columns:
+        screened = screened.withColumn(REASON, F.lit(None).cast("string"))
     # Spark compares the first sort key fastest, so it carries the leading column and not just a flag.
     rejected_last = F.when(F.isnull(REASON), F.col(order[0])).asc_nulls_last()
+    numbered = number_rows(narrow(screened, spec), [rejected_last, *order], key, scratch, after)
+    rows = accepted(numbered)
+    highest, _ = concurrently(rows.sparkSession, lambda: highest_key(rows, key), lambda: enforce(rows, spec, parents))
+    return Keyed(rows, rejected(numbered), max(after, highest))
+
+
+def load_keyed(
+    table: Table,
+    screened: DataFrame,
+    order: Sequence[str],
+    quarantine: Table,
+    parents: Mapping[str, DataFrame] | None = None,
+    **notes,
+) -> None:
+    """Replace a table and its quarantine with the outcome of :func:`key_and_check`, unless that raises."""
     with Scratch(table.spark) as scratch:
-        numbered = number_rows(narrow(screened, table.spec), [rejected_last, *order], key, scratch, after)
-        rows = accepted(numbered)
-        enforce(rows, table.spec, parents)
-        writes = [lambda: (extend or table.replace)(rows)]
-        if quarantine:
-            writes.append(lambda: quarantine.replace(rejected(numbered)))
-        concurrently(table.spark, *writes)
+        keyed = key_and_check(table.spec, screened, order, scratch, parents=parents)
+        concurrently(
+            table.spark,
+            lambda: table.replace(keyed.accepted, last_key=keyed.last_key, **notes),
+            lambda: quarantine.replace(keyed.rejected),
+        )
 
 
 def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.money import is_outflow
-from ledgermart.operators.joins import lookup
+from ledgermart.operators.joins import HotKeys, fits_broadcast, lookup
 from ledgermart.sources.bank import Bank
+from ledgermart.sources.scratch import Scratch
 
 # Names are compared exactly, so "atm" and "Lobby ATM" are other channels.
 ATM = "ATM"
@@ -24,27 +25,43 @@ def channel_locations(bank: Bank, channels: Sequence[str]) -> DataFrame:
 
 
 def atm_locations(bank: Bank) -> DataFrame:
-    return channel_locations(bank, [ATM]).select("location_id")
+    """Spark takes the ATMs to be as many as all locations. Where that is too many to broadcast, freezing tells."""
+
+    def find() -> DataFrame:
+        atms = channel_locations(bank, [ATM]).select("location_id")
+        return atms if fits_broadcast(atms) else Scratch(bank.spark).freeze(atms)
+
+    return bank.once("ATM locations", find)
 
 
 def with_atm_flag(bank: Bank, postings: DataFrame | None = None) -> DataFrame:
-    """The ledger, or other ``postings``, with ``at_atm``. Rows without a known location stay."""
-    rows = bank.ledger if postings is None else postings
-    flagged = lookup(rows, atm_locations(bank).withColumn("at_atm", F.lit(True)), "location_id")
-    return flagged.withColumn("at_atm", F.isnotnull("at_atm"))
+    """The ledger, or other ``postings``, with ``at_atm``: whether the row is an outflow at a cash machine.
+
+    If the ATMs cannot be broadcast, only the outflows that have a location go through the join.
+    """
+    rows, profile = (bank.ledger, bank.ledger_keys) if postings is None else (postings, None)
+    atms = atm_locations(bank).withColumn("at_atm", F.lit(True))
+    could_be = F.coalesce(is_outflow() & F.isnotnull("location_id"), F.lit(False))
+    if fits_broadcast(atms):
+        flagged = lookup(rows, atms, "location_id")
+    else:
+        located = lookup(rows.where(could_be), atms, "location_id", profile=profile)
+        flagged = located.unionByName(rows.where(~could_be), allowMissingColumns=True)
+    return flagged.withColumn("at_atm", F.isnotnull("at_atm") & could_be)
 
 
-def atm_withdrawals(bank: Bank, postings: DataFrame, profile: DataFrame | None = None) -> DataFrame:
-    """The outflows at cash machines. ``profile`` is as in :func:`~ledgermart.operators.joins.lookup`."""
-    return lookup(postings.where(is_outflow()), atm_locations(bank), "location_id", "left_semi", profile)
+def atm_withdrawals(bank: Bank, postings: DataFrame, profile: HotKeys | None = None) -> DataFrame:
+    """The outflows at cash machines. Without a ``profile``, the postings are taken to be from the bank's ledger."""
+    outflows = postings.where(is_outflow())
+    return lookup(outflows, atm_locations(bank), "location_id", "left_semi", profile or bank.ledger_keys)
 
 
 def with_channel(
     bank: Bank, postings: DataFrame, how: str = "left", locations: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``channel``, the name of the location's type. ``how="inner"`` drops rows without a type."""
+    """Add ``channel``, the name of the location's type, to ledger rows. ``how="inner"`` drops those without a type."""
     locations = bank.location if locations is None else locations
-    located = lookup(postings, locations, "location_id", how)
+    located = lookup(postings, locations, "location_id", how, bank.ledger_keys)
     return lookup(located, _channels(bank), "location_type_id", how, profile=locations).drop("location_type_id")
 
 

@@ -6,6 +6,8 @@ the production warehouse.
 """
 
 from datetime import date, datetime
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +33,13 @@ from ledgermart.plans.loading import append_unseen, last_key
 from ledgermart.plans.postings import with_atm_flag
 from ledgermart.plans.snapshots import DAILY_SNAPSHOT, GRAIN, LiveSnapshot, restate_days
 from ledgermart.plans.star import DIM_ACCOUNT, Warehouse
+from ledgermart.plans.takeover import take_over, takeover_summary
 from ledgermart.plans.waiting_room import KeyedPostings
 from ledgermart.plans.warehouse import inventory, load_incremental, load_initial, quarantine_summary
-from ledgermart.sources.bank import ACCOUNT, CITY, CURRENCY, CUSTOMER, EMPLOYEE, Bank
-from ledgermart.sources.scratch import working_folder
-from ledgermart.sources.tables import Table, TableSpec
+from ledgermart.session import concurrently
+from ledgermart.sources.bank import ACCOUNT, CITY, CURRENCY, CUSTOMER, EMPLOYEE, STORED_DIMENSIONS, STORED_FACT, Bank
+from ledgermart.sources.scratch import Scratch, working_folder
+from ledgermart.sources.tables import Table, TableSpec, gather_parts
 
 # Where a load is run twice, the first run sees the ledger as it stood at this moment.
 FIRST_RUN = datetime(2024, 6, 14, 12)
@@ -46,7 +50,23 @@ ACCOUNT_DAY_KEYS = TableSpec(
     key=("surrogate_key",),
 )
 
-_FACT_BY_ID = (*GRAIN, "customer_id", "currency_id", "employee_id", "balance", *FLOWS)
+FLOWS_BY_YEAR_AND_REGION = """
+    SELECT year, currency_id, customer.region, count(*) AS row_count,
+        count(DISTINCT account_id) AS account_count, count(DISTINCT account_key) AS version_count,
+        count(DISTINCT account_number) AS number_count, count(DISTINCT employee_id) AS employee_count,
+        sum(inflow_amount) AS inflow_amount, sum(outflow_amount) AS outflow_amount,
+        sum(atm_outflow_amount) AS atm_outflow_amount
+    FROM {prefix}fact.fact_account_daily
+    JOIN {prefix}dimension.dim_date USING (date_key)
+    JOIN {prefix}dimension.dim_currency USING (currency_key)
+    JOIN {prefix}dimension.dim_employee USING (employee_key)
+    JOIN {prefix}dimension.dim_customer AS customer USING (customer_key)
+    JOIN {prefix}dimension.dim_account USING (account_key)
+    GROUP BY ALL
+"""
+
+_MEMBER_IDS = ("customer_id", "currency_id", "employee_id")
+_FACT_BY_ID = (*GRAIN, *_MEMBER_IDS, "balance", *FLOWS)
 _VERSION = ("account_key", "account_id", "version_no", "account_number", "allowed_overdraft")
 
 
@@ -232,7 +252,7 @@ def fact_quarantine_retry(spark: SparkSession, source: str) -> DataFrame:
     warehouse = _with_stored_accounts(bank)
     postings = KeyedPostings(spark, f"{warehouse.location}/fact")
     postings.load(bank.ledger, warehouse.dim_account.read(), batch=1)
-    add_new_members(bank, warehouse.dim_account)
+    add_new_members(bank, warehouse, warehouse.dim_account)
     postings.retry(warehouse.dim_account.read())
 
     keyed = postings.target().withColumn("outcome", F.when(F.col("retried"), "released").otherwise("loaded"))
@@ -331,3 +351,66 @@ def warehouse_backfill_restart(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("date_key", "currency_id")
         .agg(F.count("*").alias("row_count"), F.sum("balance").alias("balance"), *roll_up(*FLOWS))
     )
+
+
+def warehouse_sql_names(spark: SparkSession, source: str, first_run: datetime = FIRST_RUN) -> DataFrame:
+    """Name the tables for SQL users once, and run one report before and after the recurring load."""
+    bank, prefix = Bank(spark, source), f"rehearsal_{uuid4().hex}_"
+    warehouse = _with_dimensions(bank, bank.stored_dim_account)
+    append_daily_fact(bank.as_of(first_run), warehouse)
+    warehouse.register(prefix)
+
+    def reading(number: int) -> DataFrame:
+        report = spark.sql(FLOWS_BY_YEAR_AND_REGION.format(prefix=prefix))
+        return Scratch(spark).freeze(report.select(F.lit(number).alias("reading_no"), "*"))
+
+    try:
+        before = reading(1)
+        load_incremental(spark, source, warehouse.location)
+        return before.union(reading(2))
+    finally:
+        for namespace in warehouse.namespaces:
+            spark.sql(f"DROP NAMESPACE {prefix}{namespace} CASCADE")
+
+
+def warehouse_takeover(spark: SparkSession, source: str) -> DataFrame:
+    """Take over the stored dimensions and fact with their keys, and count what was loaded and what was not."""
+    return takeover_summary(take_over(spark, source, working_folder(spark)))
+
+
+def fact_rekey_after_compaction(spark: SparkSession, source: str) -> DataFrame:
+    """Compact a copy of the stored accounts, move the stored facts to the kept versions, and say which moved."""
+    bank = Bank(spark, source)
+    warehouse = _with_stored_accounts(bank)
+    fact = warehouse.fact_legacy
+    fact.replace(gather_parts(bank.stored_fact, fact.spec))
+    compact_accounts(warehouse)
+
+    before = bank.stored_fact.select("fact_key", F.col("account_key").alias("old_key"))
+    written = lookup(fact.read(), warehouse.dim_account.read(), "account_key").join(before, "fact_key")
+    status = F.when(F.isnull("account_id"), "unknown").when(F.expr("account_key = old_key"), "kept").otherwise("moved")
+    return written.select(*STORED_FACT.schema.names, "account_id", "allowed_overdraft", status.alias("row_status"))
+
+
+def late_arriving_members(spark: SparkSession, source: str) -> DataFrame:
+    """Load the daily fact against the stored members, add the missing ones, and release the days that waited."""
+    bank, warehouse = Bank(spark, source).verify(), _new_warehouse(spark)
+    tables = (warehouse.dim_customer, warehouse.dim_currency, warehouse.dim_employee)
+    members = {table.spec.key[0]: table for table in tables}
+    concurrently(
+        spark,
+        *(partial(table.replace, bank.read(STORED_DIMENSIONS[key])) for key, table in members.items()),
+        *(partial(load_dimension, bank, warehouse, table) for table in (warehouse.dim_date, warehouse.dim_account)),
+    )
+    fact = warehouse.fact_daily
+    append_daily_fact(bank, warehouse)
+    outcome = F.when(F.isnull("fact_key"), "waiting").when(F.col("fact_key") > last_key(fact), "released")
+    concurrently(spark, *(partial(add_new_members, bank, warehouse, table) for table in members.values()))
+    append_daily_fact(bank, warehouse)
+
+    stored = warehouse.with_ids(fact.read(), warehouse.dim_account)
+    days = stored.unionByName(warehouse.quarantine(fact).read(), allowMissingColumns=True)
+    accounts = bank.account.join(warehouse.dim_account.read(), "account_id", "left_semi")
+    return days.join(accounts, "account_id").select(
+        *GRAIN, outcome.otherwise("loaded").alias("outcome"), *_MEMBER_IDS, *members, "balance", *FLOWS
+    )

@@ -6,15 +6,15 @@ The busiest account then costs at most one row per calendar day, however many po
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar, period_end
 from ledgermart.functions.money import FLOWS, TOTAL, flow_measures
-from ledgermart.operators.joins import union_all
 from ledgermart.operators.sequences import up_to_here
-from ledgermart.operators.upserts import UpsertTable, overlay
+from ledgermart.operators.upserts import BY_ACCOUNT, UpsertTable, overlay
 from ledgermart.plans.star import BY_YEAR, MEASURES
+from ledgermart.sources.scratch import Scratch
 from ledgermart.sources.tables import Table, TableSpec, gather_parts
 
 GRAIN = ["account_id", "date_key"]
@@ -22,6 +22,9 @@ GRAIN = ["account_id", "date_key"]
 _COLUMNS = f"account_id BIGINT NOT NULL, date_key DATE NOT NULL, {MEASURES}"
 DAILY_SNAPSHOT = TableSpec("account_days", _COLUMNS, key=tuple(GRAIN), split_by=BY_YEAR)
 
+BY_QUARTER = "trunc(date_key, 'quarter') AS quarter"
+_LATEST = "account_id BIGINT NOT NULL, last_period DATE NOT NULL, last_balance DECIMAL(28,2), first_amount_in DATE"
+
 
 def _period(unit: str, first: date) -> Column:
     day = F.col("transaction_date")
@@ -56,13 +59,13 @@ def account_snapshot(postings: DataFrame, unit: str, first: date, last: date) ->
     return with_balance(period_flows(postings, unit, first, last), first)
 
 
-def replace_from(table: Table, day: date, rows: DataFrame) -> None:
+def replace_from(table: Table, day: date, rows: DataFrame, **notes) -> None:
     """Replace everything dated ``day`` or later in a table split by year, in one step.
 
     Folders of earlier years are neither read nor written.
     """
     earlier = table.read_parts(lambda year: int(year) == day.year).where(F.col("date_key") < day)
-    table.replace_parts(earlier.unionByName(table.spec.align(rows)), lambda year: int(year) >= day.year)
+    table.replace_parts(earlier.unionByName(table.spec.align(rows)), lambda year: int(year) >= day.year, **notes)
 
 
 def restate_days(table: Table, postings: DataFrame, day: date, calendar: Calendar = CALENDAR) -> None:
@@ -77,11 +80,16 @@ class LiveSnapshot:
     It always equals a build from all postings so far, without reading earlier batches again. Each
     row records the batch that added it and the one that last changed it. The opening rows are
     stored too, and hidden on reading.
+
+    Each account's latest balance is kept apart. A posting for a new period therefore needs no
+    stored row, and a late one only the parts from its own date on.
     """
 
     def __init__(self, spark: SparkSession, parent: str, unit: str, calendar: Calendar = CALENDAR):
         columns = f"{_COLUMNS}, added_in BIGINT NOT NULL, changed_in BIGINT NOT NULL"
-        self.table = UpsertTable(spark, parent, TableSpec(f"live_account_{unit}s", columns, key=tuple(GRAIN)))
+        periods = TableSpec(f"live_account_{unit}s", columns, tuple(GRAIN), BY_QUARTER if unit == "day" else BY_YEAR)
+        self.table = UpsertTable(spark, parent, periods)
+        self._latest = UpsertTable(spark, parent, TableSpec(f"latest_{unit}s", _LATEST, ("account_id",), BY_ACCOUNT))
         self.unit = unit
         self.calendar = calendar
 
@@ -90,48 +98,61 @@ class LiveSnapshot:
 
     def merge(self, postings: DataFrame, batch: int) -> None:
         """Take in one numbered batch of postings with ``at_atm``. Offering it again does nothing."""
-        if self.table.includes(batch):
+        if self._latest.includes(batch):
             return
-        first, last = self.calendar.first_day, self.calendar.last_day
-        flows = period_flows(postings, self.unit, first, last)
-        reach = postings.groupBy("account_id").agg(F.min(_period(self.unit, first)).alias("since"))
-        self.table.upsert(_changed_rows(self._within(reach), flows, batch), batch)
-
-    def _within(self, reach: DataFrame) -> DataFrame:
-        """Each account's stored rows from ``since`` on, and the last balance before them.
-
-        Older history is reduced to that one balance before any shuffle.
-        """
-        layers = [layer.join(reach, "account_id") for layer in self.table.layers()]
-        reached = F.col("date_key") >= F.col("since")
-        recency = F.unix_date("date_key") * len(layers) + F.col("layer")
-        before = (
-            union_all(layer.withColumn("layer", F.lit(index)) for index, layer in enumerate(layers))
-            .where(~reached)
-            .groupBy("account_id")
-            .agg(*(F.max_by(name, recency).alias(name) for name in ("date_key", "balance", "added_in")))
-        )
-        after = overlay([layer.where(reached).drop("since") for layer in layers], GRAIN)
-        return after.unionByName(before, allowMissingColumns=True)
-
-
-def _changed_rows(stored: DataFrame, flows: DataFrame, batch: int) -> DataFrame:
-    """The snapshot rows that new ``flows`` add or alter, including later balances that they move."""
-
-    def plus(old: Column, change: Column) -> Column:
-        return F.coalesce(old + change, old, change)
-
+        with Scratch(self.table.spark) as scratch:
+            flows = scratch.freeze(period_flows(postings, self.unit, self.calendar.first_day, self.calendar.last_day))
+            moves = flows.groupBy("account_id").agg(
+                F.min("date_key").alias("since"),
+                F.max("date_key").alias("through"),
+                F.sum("net").alias("moved"),
+                F.min(F.when(F.isnotnull("net"), F.col("date_key"))).alias("moved_from"),
+            )
+            accounts = scratch.freeze(moves.join(self._latest.read_matching(flows), "account_id", "left"))
+            if not self.table.includes(batch):
+                self.table.upsert(_changed_rows(self._reached(accounts), flows, accounts, batch), batch)
+            # The latest balances go last: a batch that is offered again must find the earlier ones.
+            after = {
+                "last_period": F.greatest("last_period", "through"),
+                "last_balance": _plus(F.col("last_balance"), F.col("moved")),
+                "first_amount_in": F.least("first_amount_in", "moved_from"),
+            }
+            self._latest.upsert(accounts.withColumns(after), batch)
+
+    def _reached(self, accounts: DataFrame) -> DataFrame:
+        """Each account's stored rows from ``since`` on."""
+        late = accounts.where("since <= last_period")
+        quarters = F.sequence(F.trunc("since", "quarter"), "last_period", F.expr("INTERVAL 3 MONTHS"))
+        parts = self.table.parts_of(late.select(F.explode(quarters).alias("date_key")))
+        reach = late.select("account_id", "since")
+        layers = [layer.join(reach, "account_id") for layer in self.table.layers(parts.__contains__)]
+        return overlay([layer.where("date_key >= since").drop("since") for layer in layers], GRAIN)
+
+
+def _plus(old: Column, change: Column) -> Column:
+    return F.coalesce(old + change, old, change)
+
+
+def _changed_rows(stored: DataFrame, flows: DataFrame, accounts: DataFrame, batch: int) -> DataFrame:
+    """The snapshot rows that new ``flows`` add or alter, including later balances that they move.
+
+    The balance that a period had so far is the account's latest, less the stored flows after it.
+    """
     so_far = up_to_here("account_id", "date_key")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stored_net = F.sum(F.zeroifnull(F.col("inflow_amount") + F.col("outflow_amount")))
+    carried = F.col("last_balance") - stored_net.over(whole) + stored_net.over(so_far)
+    had_amounts = F.col("first_amount_in") <= F.col("date_key")
     has_movements = F.col("new_inflow_count") + F.col("new_outflow_count") > 0
     return (
         stored.join(flows.withColumnsRenamed({name: f"new_{name}" for name in FLOWS}), GRAIN, "full")
-        .withColumns({"carried": F.last("balance", ignorenulls=True).over(so_far), "net": F.sum("net").over(so_far)})
-        .withColumn("new_balance", plus(F.col("carried"), F.col("net")))
+        .join(accounts, "account_id")
+        .withColumn("new_balance", _plus(F.when(had_amounts, carried), F.sum("net").over(so_far)))
         .where(F.isnull("added_in") | has_movements | ~F.equal_null("balance", "new_balance"))
         .select(
             *GRAIN,
             F.col("new_balance").alias("balance"),
-            *(plus(F.col(name), F.col(f"new_{name}")).alias(name) for name in FLOWS),
+            *(_plus(F.col(name), F.col(f"new_{name}")).alias(name) for name in FLOWS),
             F.coalesce("added_in", F.lit(batch)).alias("added_in"),
             F.lit(batch).alias("changed_in"),
         )

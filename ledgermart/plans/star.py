@@ -1,8 +1,13 @@
 """The star schema: five dimensions around the account snapshot facts."""
 
+from collections.abc import Mapping
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar
+from ledgermart.operators.constraints import OVERFLOW
 from ledgermart.operators.joins import lookup_each
 from ledgermart.sources.files import Location
 from ledgermart.sources.tables import Table, TableSpec
@@ -71,6 +76,14 @@ FACT_MONTHLY = _fact("fact_account_monthly")
 FACT_DAILY = _fact("fact_account_daily")
 FACT_LEGACY = _fact("fact_account_legacy")
 
+INTAKE = TableSpec(
+    "ledger_intake",
+    f"""account_id BIGINT NOT NULL, date_key DATE NOT NULL, net DECIMAL(28,2),
+    inflow_count BIGINT, inflow_amount DECIMAL(18,2), outflow_count BIGINT, outflow_amount DECIMAL(18,2),
+    atm_outflow_count BIGINT, atm_outflow_amount DECIMAL(18,2), {OVERFLOW} STRING, reading BIGINT""",
+    split_by="if(reading IS NULL, string(year(date_key)), 'totals') AS year",
+)
+
 
 def business_id(dimension: TableSpec) -> str:
     """The column by which the source knows a dimension's members."""
@@ -81,25 +94,29 @@ class Warehouse:
     """The star schema's tables below one location, in a ``dimension`` and a ``fact`` namespace.
 
     Each grain has its own fact table, so that no flow is counted twice. The six flow measures add
-    up along every dimension; the balance must not be summed over time.
+    up along every dimension; the balance must not be summed over time. Only a load that sets the
+    warehouse up gives a ``calendar``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, calendar: Calendar = CALENDAR):
+    def __init__(self, spark: SparkSession, location: str, calendar: Calendar | None = None):
         self.spark = spark
         self.location = location
-        self.calendar = calendar
-        self.dim_date = self.table("dimension", DIM_DATE)
-        self.dim_currency = self.table("dimension", DIM_CURRENCY)
-        self.dim_employee = self.table("dimension", DIM_EMPLOYEE)
-        self.dim_customer = self.table("dimension", DIM_CUSTOMER)
-        self.dim_account = self.table("dimension", DIM_ACCOUNT)
-        self.fact_monthly = self.table("fact", FACT_MONTHLY)
-        self.fact_daily = self.table("fact", FACT_DAILY)
-        self.fact_legacy = self.table("fact", FACT_LEGACY)
-        self.member_dimensions = (self.dim_currency, self.dim_employee, self.dim_customer, self.dim_account)
-        self.dimensions = (self.dim_date, *self.member_dimensions)
-        self.facts = (self.fact_monthly, self.fact_daily, self.fact_legacy)
+        self._calendar = calendar
+        self.dimensions = self._named("dimension", DIM_DATE, DIM_CURRENCY, DIM_EMPLOYEE, DIM_CUSTOMER, DIM_ACCOUNT)
+        self.facts = self._named("fact", FACT_MONTHLY, FACT_DAILY, FACT_LEGACY)
+        self.dim_date, self.dim_currency, self.dim_employee, self.dim_customer, self.dim_account = self.dimensions
+        self.fact_monthly, self.fact_daily, self.fact_legacy = self.facts
+        self.member_dimensions = self.dimensions[1:]
         self.namespaces = {"dimension": self.dimensions, "fact": self.facts}
+        self.intake = self.table("control", INTAKE)
+
+    @cached_property
+    def calendar(self) -> Calendar:
+        """The years that were given, or else those of the stored date dimension, or else the default."""
+        if self._calendar or not self.dim_date.folders():
+            return self._calendar or CALENDAR
+        first, last = self.dim_date.read().agg(F.min("year"), F.max("year")).first()
+        return Calendar(first, last - first + 1)
 
     def table(self, namespace: str, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.location}/{namespace}", spec)
@@ -110,13 +127,14 @@ class Warehouse:
             columns = f"account_id BIGINT, date_key DATE, {MEASURES}"
         else:
             columns = table.spec.schema[1:].toDDL()
-        return self.table("quarantine", TableSpec(table.spec.name, f"{columns}, reason STRING NOT NULL"))
+        split_by = BY_YEAR if table is self.fact_daily else None
+        return self.table("quarantine", TableSpec(table.spec.name, f"{columns}, reason STRING NOT NULL", (), split_by))
 
     def quarantines(self) -> list[Table]:
         return [self.quarantine(table) for table in (*self.member_dimensions, *self.facts)]
 
     def create(self) -> None:
-        """Create the namespaces, drop and recreate every table, and empty the quarantines.
+        """Create the namespaces, drop and recreate every table, and forget all earlier loads.
 
         Facts go before their parents, so no reference is broken in between.
         """
@@ -124,8 +142,9 @@ class Warehouse:
             Location(self.spark, f"{self.location}/{namespace}").make_folder()
             for table in self.namespaces[namespace]:
                 table.create()
-        for quarantine in filter(Table.folders, self.quarantines()):
-            quarantine.create()
+        for table in (*self.quarantines(), self.intake):
+            if table.version.number:
+                table.create()
 
     def parents(self) -> dict[str, DataFrame]:
         """The five foreign keys of a fact, each with the dimension that must hold it."""
@@ -135,16 +154,43 @@ class Warehouse:
         """A dimension's surrogate key and business id."""
         return dimension.read().select(*dimension.spec.key, business_id(dimension.spec))
 
+    def current_keys(self, dimension: Table) -> DataFrame:
+        """Each business id's highest key."""
+        (key,) = dimension.spec.key
+        if dimension.version.notes.get("ids_are_unique"):
+            return self.key_map(dimension)
+        return self.key_map(dimension).groupBy(business_id(dimension.spec)).agg(F.max(key).alias(key))
+
     def with_ids(self, facts: DataFrame, *dimensions: Table) -> DataFrame:
         """Add the business ids behind the facts' keys, for the given dimensions or all four."""
-        chosen = dimensions or self.member_dimensions
-        return lookup_each(facts, {table.spec.key[0]: self.key_map(table) for table in chosen}, "inner")
+        return with_ids(facts, {table.spec.key[0]: table.read() for table in dimensions or self.member_dimensions})
 
     def register(self, prefix: str = "") -> None:
-        """Show the current tables to SQL users as ``<prefix>dimension.*`` and ``<prefix>fact.*``."""
-        for namespace, tables in self.namespaces.items():
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{prefix}{namespace}`")
-            for table in tables:
-                scans = (f"SELECT * FROM parquet.`{folder}`" for folder in table.folders())
-                rows = " UNION ALL ".join([table.spec.empty_query, *scans])
-                self.spark.sql(f"CREATE OR REPLACE VIEW `{prefix}{namespace}`.{table.spec.name} AS {rows}")
+        """Show the tables to SQL users as the views ``<prefix>dimension.*`` and ``<prefix>fact.*``.
+
+        The prefix is recorded in the warehouse, and every later load points the views at what it publishes.
+        """
+        if f"prefix={prefix}" not in self._names.names():
+            self._names.add_file(f"prefix={prefix}", "")
+        for table in (*self.dimensions, *self.facts):
+            self._refresh_views(table)
+
+    @cached_property
+    def _names(self) -> Location:
+        return Location(self.spark, f"{self.location}/control/sql_names")
+
+    def _named(self, namespace: str, *specs: TableSpec) -> tuple[Table, ...]:
+        return tuple(Table(self.spark, f"{self.location}/{namespace}", spec, self._refresh_views) for spec in specs)
+
+    def _refresh_views(self, table: Table) -> None:
+        for name in self._names.names():
+            namespace = name.removeprefix("prefix=") + ("fact" if table in self.facts else "dimension")
+            home, folders = f"{self.location}/control/namespaces/{namespace}", ",".join(table.version.folders)
+            rows = f"SELECT * FROM parquet.`{table.path}/{{{folders}}}`" if folders else table.spec.empty_query
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{home}'")
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.{table.spec.name} AS {rows}")
+
+
+def with_ids(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the business id behind each named key, null where the key is null or unknown."""
+    return lookup_each(facts, {key: rows.select(key, key.replace("_key", "_id")) for key, rows in dimensions.items()})

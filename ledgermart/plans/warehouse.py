@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar
+from ledgermart.functions.texts import Collation, exactly
 from ledgermart.operators.constraints import REASON
 from ledgermart.operators.joins import lookup_each, union_all
 from ledgermart.plans.dimensions import load_dimensions, merge_accounts
@@ -39,24 +40,27 @@ def load_incremental(
     spark: SparkSession,
     source: str,
     location: str,
-    calendar: Calendar = CALENDAR,
     restate_from: date | None = None,
     legacy: bool = False,
+    collation: Collation = exactly,
 ) -> Warehouse:
     """Merge the account dimension, publish it, then append the new account-days under it.
 
     Each of the two steps is atomic and finds its own remaining work, so after a stop the same
-    call finishes the job. ``legacy`` applies the legacy rules to both and fills the legacy fact.
+    call finishes the job. The calendar is the stored one. ``legacy`` applies the legacy rules to
+    both steps and fills the legacy fact; ``collation`` is then how the old database compared texts.
     """
     if legacy and restate_from is not None:
         raise ValueError("the legacy load cannot restate")
+    if not legacy and collation is not exactly:
+        raise ValueError("only the legacy load can compare texts loosely")
     bank = Bank(spark, source).verify()
-    warehouse = Warehouse(spark, location, calendar)
+    warehouse = Warehouse(spark, location)
     if not warehouse.dim_date.folders():
         raise FileNotFoundError(f"no warehouse at {location}; run the initial load first")
-    merge_accounts(bank, warehouse, legacy)
+    merge_accounts(bank, warehouse, legacy, collation)
     if legacy:
-        append_legacy_fact(bank, warehouse, warehouse.fact_legacy)
+        append_legacy_fact(bank, warehouse, warehouse.fact_legacy, collation)
     else:
         append_daily_fact(bank, warehouse, restate_from)
     return warehouse

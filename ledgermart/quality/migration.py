@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar, period_end
-from ledgermart.functions.money import TOTAL, in_and_out, or_zero, roll_up
+from ledgermart.functions.money import TOTAL, in_and_out, or_zero, roll_up, total
+from ledgermart.functions.texts import loosely
 from ledgermart.operators.joins import lookup, union_all
 from ledgermart.plans.dimensions import loadable_ids
 from ledgermart.plans.legacy import legacy_accounts, legacy_postings
-from ledgermart.plans.star import DIM_EMPLOYEE
+from ledgermart.plans.star import DIM_EMPLOYEE, Warehouse
 from ledgermart.sources import bank as tables
 from ledgermart.sources.bank import Bank
 
@@ -24,11 +25,48 @@ COMPARED_TEXTS = {
 
 
 def spelling_variants(bank: Bank) -> DataFrame:
-    """Groups of :data:`COMPARED_TEXTS` values that differ only in case or trailing spaces.
+    """Groups of compared texts that differ only in case or trailing spaces.
 
     Many SQL databases take those for one value, while texts are compared exactly here. So each
-    group is a place where figures may move. ``unusual_rows`` do not have its commonest spelling.
+    group is a place where figures may move. ``unusual_rows`` do not have its usual spelling.
+
+    Within a column of :data:`COMPARED_TEXTS`, the usual spelling is the commonest. The merges compare
+    each account's number over time, so there are also groups with an ``account_id``: its stored
+    versions against the source, and its extracts. There the usual spelling is the newest.
     """
+    numbers = ["account_id", "account_number"]
+    stored = bank.stored_dim_account.select(*numbers, F.lit(0).alias("age"))
+    merged = stored.union(bank.account.select(*numbers, F.lit(-1)))
+    extracts = bank.account_extract.select(*numbers, (-F.unix_date("extract_date")).alias("age"))
+    over_time = (_respelled(merged, tables.STORED_DIM_ACCOUNT.name), _respelled(extracts, tables.ACCOUNT_EXTRACT.name))
+    return _variants_in_columns(bank).unionByName(union_all(over_time), allowMissingColumns=True)
+
+
+def _respelled(numbers: DataFrame, table_name: str) -> DataFrame:
+    return (
+        numbers.dropna()
+        .groupBy("account_id", "account_number")
+        .agg(F.count("*").alias("count"), F.min("age").alias("age"))
+        .groupBy("account_id", loosely(F.col("account_number")).alias("folded_text"))
+        .agg(
+            F.min(F.struct("age", "account_number", "count")).alias("newest"),
+            F.count("*").alias("spelling_count"),
+            F.sum("count").alias("row_count"),
+        )
+        .where(F.col("spelling_count") > 1)
+        .withColumns(
+            {
+                "table_name": F.lit(table_name),
+                "column_name": F.lit("account_number"),
+                "usual_spelling": F.col("newest.account_number"),
+                "unusual_rows": F.col("row_count") - F.col("newest.count"),
+            }
+        )
+        .drop("newest")
+    )
+
+
+def _variants_in_columns(bank: Bank) -> DataFrame:
     texts = union_all(
         bank.read(spec).unpivot([], list(columns), "column_name", "text").withColumn("table_name", F.lit(spec.name))
         for spec, columns in COMPARED_TEXTS.items()
@@ -38,7 +76,7 @@ def spelling_variants(bank: Bank) -> DataFrame:
         texts.dropna()
         .groupBy("table_name", "column_name", "text")
         .count()
-        .groupBy("table_name", "column_name", F.lower(F.rtrim("text")).alias("folded_text"))
+        .groupBy("table_name", "column_name", loosely(F.col("text")).alias("folded_text"))
         .agg(
             commonest.alias("usual_spelling"),
             F.count("*").alias("spelling_count"),
@@ -49,12 +87,50 @@ def spelling_variants(bank: Bank) -> DataFrame:
     )
 
 
+def collation_drift(before: DataFrame, exact: Warehouse, loose: Warehouse) -> DataFrame:
+    """The accounts for which two legacy loads, both started from the account dimension ``before``, disagree."""
+    figures = ("renumbered", "rows", "atm_amount", "balance")
+    sides = {"exact": exact, "loose": loose}
+    left, right = (
+        _legacy_outcome(before, warehouse).select("account_id", *(F.col(f).alias(f"{side}_{f}") for f in figures))
+        for side, warehouse in sides.items()
+    )
+    same = F.expr(" AND ".join(f"exact_{name} <=> loose_{name}" for name in figures))
+    pairs = (f"{side}_{name}" for name in figures for side in sides)
+    return left.join(right, "account_id").where(~same).select("account_id", *pairs)
+
+
+def _legacy_outcome(before: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """For every account in the dimension: overwritten numbers, fact rows, ATM outflows and the latest balance."""
+    facts = warehouse.fact_legacy.read().groupBy("account_key")
+    per_version = facts.agg(
+        F.count("*").alias("rows"),
+        F.sum("atm_outflow_amount").alias("atm_amount"),
+        F.max("date_key").alias("last_day"),
+        F.max_by("balance", "date_key").alias("balance"),
+    )
+    return (
+        warehouse.dim_account.read()
+        .join(before.select("account_key", F.struct("account_number").alias("was")), "account_key", "left")
+        .join(per_version, "account_key", "left")
+        .groupBy("account_id")
+        .agg(
+            F.count_if(F.isnotnull("was") & ~F.equal_null("account_number", "was.account_number")).alias("renumbered"),
+            or_zero(F.sum("rows")).alias("rows"),
+            total("atm_amount").alias("atm_amount"),
+            F.max_by("balance", "last_day").alias("balance"),
+        )
+    )
+
+
 def flows_by_times_counted(bank: Bank, calendar: Calendar = CALENDAR) -> DataFrame:
     """Per month and currency, the flows that a mixed-grain fact holds twice, once or not at all.
 
     Such a fact is a monthly load followed by a legacy run. The monthly row counts a posting if the
     account's manager is loaded. The run counts it if its handler is loaded and its location has a
-    type, unless it is dated on the very day of a monthly row. Nothing is written.
+    type, unless it is dated on the very day of a monthly row. Neither counts the postings of an
+    account that is unknown or cannot be loaded. Every posting in the calendar is in exactly one
+    line, and nothing is written.
     """
     month_end = period_end("transaction_date", "month")
     at_month_end = F.col("transaction_date") == month_end
@@ -65,11 +141,12 @@ def flows_by_times_counted(bank: Bank, calendar: Calendar = CALENDAR) -> DataFra
         .agg(F.count("*").alias("row_count"), *in_and_out())
     )
     managers = loadable_ids(bank, DIM_EMPLOYEE).withColumn("managed", F.lit(True))
-    accounts = lookup(legacy_accounts(bank), managers, "employee_id", profile=bank.account)
+    loadable = lookup(legacy_accounts(bank), managers, "employee_id", profile=bank.account)
+    marks = loadable.select("account_id", "managed", F.lit(True).alias("loadable"))
     in_month = F.isnotnull("managed")
-    in_run = F.col("usable") & ~(in_month & F.col("at_month_end"))
+    in_run = F.isnotnull("loadable") & F.col("usable") & ~(in_month & F.col("at_month_end"))
     return (
-        months.join(accounts, "account_id")
+        months.join(bank.account.join(marks, "account_id", "left"), "account_id", "left")
         .groupBy("date_key", "currency_id", (in_month.cast("int") + in_run.cast("int")).alias("times_counted"))
         .agg(*roll_up("row_count", "inflow_amount", "outflow_amount"))
     )

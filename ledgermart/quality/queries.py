@@ -1,15 +1,21 @@
 """Data quality jobs, each taking a session and the source location."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermart.functions.texts import Collation, exactly, loosely
 from ledgermart.operators.joins import union_all
+from ledgermart.plans.dimensions import load_dimensions
 from ledgermart.plans.legacy import legacy_balances
 from ledgermart.plans.postings import with_channel
 from ledgermart.plans.queries import FIRST_RUN
+from ledgermart.plans.star import Warehouse
+from ledgermart.plans.warehouse import load_incremental
 from ledgermart.quality import checks, lateness, migration, profiles, reconciliation
+from ledgermart.session import concurrently
 from ledgermart.sources.bank import ACCOUNT, CUSTOMER, LEDGER, OPERATIONAL, Bank
 from ledgermart.sources.scratch import Scratch, working_folder
 from ledgermart.sources.staging import control_totals, stage
@@ -129,3 +135,16 @@ def double_counted_flows_as_written(spark: SparkSession, source: str) -> DataFra
 def check_collation(spark: SparkSession, source: str) -> DataFrame:
     """Find texts that a case-insensitive database takes for one value, and that are separate here."""
     return migration.spelling_variants(Bank(spark, source))
+
+
+def collation_drift_as_written(spark: SparkSession, source: str) -> DataFrame:
+    """Run the legacy load with exact and with loose text comparison, and list the accounts that differ."""
+    bank = Bank(spark, source)
+
+    def load(collation: Collation) -> Warehouse:
+        warehouse = Warehouse(spark, working_folder(spark))
+        load_dimensions(bank, warehouse, bank.stored_dim_account)
+        return load_incremental(spark, source, warehouse.location, legacy=True, collation=collation)
+
+    exact, loose = concurrently(spark, partial(load, exactly), partial(load, loosely))
+    return migration.collation_drift(bank.stored_dim_account, exact, loose)

@@ -22,14 +22,16 @@ cities AS (
     FROM bank_account JOIN customers USING (customer_id) JOIN currencies USING (currency_id)
 ),
 postings AS (
-    SELECT transaction_date, last_day(transaction_date) AS date_key, currency_id, amount,
+    SELECT transaction_date, last_day(transaction_date) AS date_key, a.currency_id, amount,
         EXISTS (FROM employees e WHERE e.employee_id = manager_id) AS in_month,
-        EXISTS (FROM employees e WHERE e.employee_id = l.employee_id) AND t.location_type_id IS NOT NULL AS usable
+        EXISTS (FROM employees e WHERE e.employee_id = l.employee_id) AND t.location_type_id IS NOT NULL
+            AND o.account_id IS NOT NULL AS usable
     FROM bank_ledger l
-    JOIN owned_accounts USING (account_id)
+    LEFT JOIN bank_account a ON a.account_id = l.account_id
+    LEFT JOIN owned_accounts o ON o.account_id = l.account_id AND number_fits
     LEFT JOIN bank_location p USING (location_id)
     LEFT JOIN bank_location_type t ON t.location_type_id = p.location_type_id
-    WHERE number_fits AND year(transaction_date) BETWEEN 2000 AND 2029
+    WHERE year(transaction_date) BETWEEN 2000 AND 2029
 )
 SELECT date_key, currency_id,
     CASE WHEN in_month AND usable AND transaction_date < date_key THEN 2

@@ -166,17 +166,23 @@ def regional_balances(ledger: DataFrame, accounts: DataFrame, calendar: Calendar
 
 
 def roll_forward(ledger: DataFrame, accounts: DataFrame, unit: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Per currency and active period: the opening balance, plus inflows and outflows, is the closing one."""
+    """Per currency and active period: the opening balance, plus inflows and outflows, is the closing one.
+
+    Unknown and purged accounts have lines of their own, apart from the known ones without a currency,
+    so that the latest balances of all lines add up to the ledger through the calendar's end.
+    """
+    line = ["is_known_account", "currency_id"]
     change = F.col("inflow_amount") + F.col("outflow_amount")
-    closing = F.sum(change).over(up_to_here("currency_id", "date_key"))
+    closing = F.sum(change).over(up_to_here(line, "date_key"))
     return (
         by_period(ledger, unit, calendar.first_day, calendar.last_day)
         .agg(*in_and_out())
-        .join(accounts, "account_id")
-        .groupBy("currency_id", "date_key")
+        .join(accounts.withColumn("is_known_account", F.lit(True)), "account_id", "left")
+        .fillna({"is_known_account": False})
+        .groupBy(*line, "date_key")
         .agg(F.count("*").alias("account_count"), *roll_up("inflow_amount", "outflow_amount"))
         .select(
-            "currency_id",
+            *line,
             "date_key",
             "account_count",
             (closing - change).cast(TOTAL).alias("opening_balance"),

@@ -1,9 +1,9 @@
 """Listings of single postings and account-days."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions import dates
@@ -11,7 +11,9 @@ from ledgermart.functions.money import is_inflow, is_outflow
 from ledgermart.operators.joins import lookup_each
 from ledgermart.operators.numbering import first_per_group, number_rows, top_rows
 from ledgermart.plans.postings import channel_locations, with_channel
+from ledgermart.plans.star import MEMBER_KEYS, with_ids
 from ledgermart.sources.bank import Bank
+from ledgermart.sources.exports import read_in_order, write_in_order
 from ledgermart.sources.scratch import Scratch
 
 JOURNAL_ORDER = ("transaction_date", "posted_at", "account_id", "amount", "employee_id", "location_id")
@@ -28,12 +30,25 @@ def journal(ledger: DataFrame, scratch: Scratch) -> DataFrame:
     return number_rows(ledger, JOURNAL_ORDER, "row_no", scratch).select("row_no", *ledger.columns)
 
 
+def list_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame], path: str) -> DataFrame:
+    """Write facts and the business ids of their four members to a new folder in key order, and read that back."""
+    ids = (key.replace("_key", "_id") for key in MEMBER_KEYS)
+    resolved = with_ids(facts, {key: dimensions[key] for key in MEMBER_KEYS}).select(*facts.columns, *ids)
+    write_in_order(resolved, "fact_key", path)
+    return read_in_order(facts.sparkSession, path, resolved.schema)
+
+
 def largest_outflows(ledger: DataFrame, one_in: int, scratch: Scratch) -> DataFrame:
     """The largest outflows with their ``rank_no``: one for every ``one_in`` ledger rows or part of it."""
     # Sixteen bands per doubling cover every possible amount with about a thousand bands.
     band = F.when(is_outflow(), -F.floor(F.log2(-F.col("amount")) * 16))
     order = ["amount", *_journal_order_without("amount")]
-    ranked = top_rows(ledger, order, band, lambda rows: (rows + one_in - 1) // one_in, "rank_no", scratch)
+
+    def large_enough(last_band: int) -> Column:
+        """One band of slack absorbs any rounding."""
+        return F.col("amount") <= -int(2 ** (-(last_band + 1) / 16))
+
+    ranked = top_rows(ledger, order, band, lambda rows: -(-rows // one_in), "rank_no", scratch, large_enough)
     return ranked.select("rank_no", *ledger.columns)
 
 
@@ -53,7 +68,7 @@ def flattened_postings(bank: Bank, scratch: Scratch) -> DataFrame:
     # Owners are attached per account, and freezing tells the next lookup their true size.
     owners = scratch.freeze(lookup_each(accounts, {"currency_id": currencies, "customer_id": customers}, "inner"))
     parents = {"employee_id": bank.employee.select("employee_id", "job_title"), "account_id": owners}
-    return lookup_each(with_channel(bank, bank.ledger, "inner"), parents, "inner", profile=bank.ledger).select(
+    return lookup_each(with_channel(bank, bank.ledger, "inner"), parents, "inner", bank.ledger_keys).select(
         "account_id",
         "transaction_date",
         "amount",

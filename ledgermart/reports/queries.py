@@ -11,10 +11,10 @@ from ledgermart.operators.joins import distinct_dates, lookup, lookup_as_of
 from ledgermart.operators.sequences import with_closing_total
 from ledgermart.plans.postings import account_regions, atm_withdrawals, with_atm_flag, with_channel, with_city
 from ledgermart.reports import balances, customers, flows, listings, overdrafts
-from ledgermart.sources.bank import STORED_DIM_ACCOUNT, Bank
-from ledgermart.sources.exports import CsvTable, read_in_order, write_in_order
+from ledgermart.sources.bank import STORED_DIM_ACCOUNT, STORED_DIMENSIONS, Bank
+from ledgermart.sources.exports import CsvExport, read_in_order, write_in_order
 from ledgermart.sources.scratch import Scratch, working_folder
-from ledgermart.sources.tables import Table, gather_parts
+from ledgermart.sources.tables import Table
 
 BALANCE_DATES = (date(2022, 12, 31), date(2023, 12, 31), date(2024, 2, 29), date(2024, 6, 14))
 
@@ -35,6 +35,13 @@ def ordered_read(spark: SparkSession, source: str, destination: str | None = Non
     return read_in_order(spark, path, STORED_DIM_ACCOUNT.schema)
 
 
+def fact_listing(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+    """Write the stored fact with its business ids as files in key order, and read them back line by line."""
+    bank = Bank(spark, source)
+    dimensions = {key: bank.read(spec) for key, spec in STORED_DIMENSIONS.items()}
+    return listings.list_facts(bank.stored_fact, dimensions, f"{destination or working_folder(spark)}/fact_listing")
+
+
 def top_n(spark: SparkSession, source: str, one_in: int = 1_000) -> DataFrame:
     """List the largest outflows for inspection: one for every thousand ledger rows by default."""
     return listings.largest_outflows(Bank(spark, source).ledger, one_in, Scratch(spark))
@@ -118,8 +125,8 @@ def balance_roll_forward(spark: SparkSession, source: str, unit: str = "month")
 def account_statement_export(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Export yearly account statements as CSV, one folder per year, and read the export back."""
     bank = Bank(spark, source)
-    export = CsvTable(spark, destination or working_folder(spark), balances.STATEMENTS)
-    export.replace(gather_parts(balances.yearly_statements(bank.ledger, bank.account, bank.customer), export.spec))
+    export = CsvExport(spark, destination or f"{working_folder(spark)}/account_statements", balances.STATEMENTS)
+    export.replace(balances.yearly_statements(bank.ledger, bank.account, bank.customer))
     return export.read()
 
 
@@ -196,7 +203,7 @@ def atm_calendar_profile(spark: SparkSession, source: str) -> DataFrame:
     bank = Bank(spark, source)
     currencies = bank.account.select("account_id", "currency_id")
     return flows.withdrawal_calendar(
-        lookup(_calendar_withdrawals(bank), currencies, "account_id", "inner", profile=bank.ledger)
+        lookup(_calendar_withdrawals(bank), currencies, "account_id", "inner", profile=bank.ledger_keys)
     )
 
 

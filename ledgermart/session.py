@@ -28,17 +28,6 @@ def start_session(name: str = "ledgermart", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})}).getOrCreate()
 
 
-def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` but for ``settings``. The caller's session is left as it is."""
-    if not settings:
-        return spark
-    session = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    return session
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that small ones do not leave the cluster idle.
 

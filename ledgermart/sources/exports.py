@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgermart.sources.tables import Table
+from ledgermart.sources.files import Location, TemporaryFolder
+from ledgermart.sources.tables import TableSpec, gather_parts
 
 # Spark pads file numbers to five digits, so only this many files sort correctly by name.
 MAX_LISTING_FILES = 100_000
@@ -22,17 +23,47 @@ _CSV = {
 }
 
 
-class CsvTable(Table):
-    """A table of standard CSV files with a header, from which every text comes back exactly.
+class CsvExport:
+    """Standard CSV files with a header, in one folder per part directly below ``folder``.
 
-    Quotes are doubled, line breaks stay inside quotes, null is an empty field and the empty text
-    is ``""``. :meth:`folders` names the folders of the latest export.
+    Every text comes back exactly: quotes are doubled, line breaks stay inside quotes, null is an
+    empty field and the empty text is ``""``.
     """
 
-    FORMAT = "csv"
-    WRITE_OPTIONS = _CSV
-    # By default Spark reads "" as null too. A null marker that never occurs keeps the two apart.
-    READ_OPTIONS = _CSV | {"multiLine": "true", "mode": "FAILFAST", "nullValue": uuid4().hex}
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
+        self.spec = spec
+        self._folder = Location(spark, folder.rstrip("/"))
+        self._part = spec.split_by.rpartition(" ")[2]
+
+    def replace(self, rows: DataFrame) -> None:
+        """Leave just ``rows`` in the folder, so that any reader of its files sees one export.
+
+        The new files are complete before the earlier ones give way. Those are not deleted, but moved
+        to ``<folder>.retired`` for a retention job. After a stop, export again.
+        """
+        spark = self._folder.spark
+        beside = Location(spark, f"{self._folder.path}.retired")
+        draft, retired = TemporaryFolder(spark, beside.path), beside / uuid4().hex
+        try:
+            parts = gather_parts(rows, self.spec).selectExpr("*", self.spec.split_by)
+            parts.write.partitionBy(self._part).options(**_CSV).csv((draft / "parts").path)
+            self._folder.make_folder()
+            for name in self._parts():
+                retired.make_folder()
+                (self._folder / name).move_to(retired / name)
+            for name in (draft / "parts").names():
+                (draft / "parts" / name).move_to(self._folder / name)
+        finally:
+            draft.remove()
+
+    def read(self) -> DataFrame:
+        spark, folders = self._folder.spark, [(self._folder / name).path for name in self._parts()]
+        # By default Spark reads "" as null too. A null marker that never occurs keeps the two apart.
+        reader = spark.read.options(**_CSV, multiLine=True, mode="FAILFAST", nullValue=uuid4().hex)
+        return reader.csv(folders, self.spec.schema) if folders else self.spec.empty(spark)
+
+    def _parts(self) -> list[str]:
+        return [name for name in self._folder.names() if name.startswith(f"{self._part}=")]
 
 
 def write_in_order(rows: DataFrame, key: str, path: str) -> None:

@@ -14,13 +14,12 @@ removed, so a DataFrame keeps showing the version it was read from. A table has
 import json
 import logging
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
 from ledgermart.sources.files import Location
@@ -87,29 +86,32 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table: its folders, and the last numbered batch that they include."""
+    """One published state of a table: its folders, and the last numbered batch that they include.
+
+    ``notes`` are what the writer of this version wants to know next time, such as its highest key.
+    """
 
     number: int = 0
     columns: str = ""
     folders: list[str] = field(default_factory=list)
     batch: int | None = None
+    notes: dict = field(default_factory=dict)
 
 
-def _part_of(folder: str) -> str:
+def part_of(folder: str) -> str:
     return folder.partition("=")[2]
 
 
 class Table:
-    """A stored table. A table that was never written reads as empty."""
+    """A stored table. One that was never written reads as empty. ``on_publish`` is told of each new version."""
 
-    FORMAT = "parquet"
-    READ_OPTIONS: Mapping[str, str] = {}
-    WRITE_OPTIONS: Mapping[str, str] = {}
-
-    def __init__(self, spark: SparkSession, parent: str, spec: TableSpec):
+    def __init__(
+        self, spark: SparkSession, parent: str, spec: TableSpec, on_publish: Callable[["Table"], None] | None = None
+    ):
         self.spark = spark
         self.spec = spec
         self.path = f"{parent}/{spec.name}"
+        self._on_publish = on_publish
         self._known: Version | None = None
         self._opened: dict[tuple[str, ...], DataFrame] = {}
 
@@ -133,11 +135,11 @@ class Table:
 
     def parts(self) -> set[str]:
         """The values of ``split_by`` that the table holds, as text."""
-        return {_part_of(name) for name in self.version.folders}
+        return {part_of(name) for name in self.version.folders}
 
     def folders(self, parts: Callable[[str], bool] = lambda _: True) -> list[str]:
         """The folders that hold the current rows, or just those of the chosen ``parts``."""
-        return [f"{self.path}/{name}" for name in self.version.folders if parts(_part_of(name))]
+        return [f"{self.path}/{name}" for name in self.version.folders if parts(part_of(name))]
 
     def retired_folders(self) -> list[str]:
         """Folders that the current version no longer uses, for a retention job to remove between loads."""
@@ -146,7 +148,7 @@ class Table:
         return [f"{self.path}/{name}" for name in sorted(written.difference(self.version.folders))]
 
     def read(self) -> DataFrame:
-        return self._read_files(self.folders())
+        return self.read_parts(lambda _: True)
 
     def read_parts(self, parts: Callable[[str], bool]) -> DataFrame:
         """The rows of the chosen parts. The others' folders are not even listed."""
@@ -154,28 +156,25 @@ class Table:
 
     def create(self) -> None:
         """Drop whatever the table holds and start it again, empty, with its declared columns."""
-        self._publish(self.version, [], None)
+        self._publish(self.version, [], None, {})
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: int | None = None, **notes) -> None:
         """Swap the whole content for ``rows``, which may be computed from this very table."""
-        self.replace_parts(rows, lambda _: True, batch)
+        self.replace_parts(rows, lambda _: True, batch, **notes)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        self.replace_parts(rows, lambda _: False, batch)
+    def append(self, rows: DataFrame, batch: int | None = None, **notes) -> None:
+        self.replace_parts(rows, lambda _: False, batch, **notes)
 
-    def compact(self) -> None:
-        """Rewrite each part that many appends have scattered as one folder. The others are left alone."""
-        scattered = {part for part, count in Counter(map(_part_of, self.version.folders)).items() if count > 1}
-        if not scattered:
-            return
-        if self.spec.split_by:
+    def compact(self, beyond: int = 1) -> None:
+        """Rewrite as one folder each part that lies in more than ``beyond``. The others are left alone."""
+        scattered = {part for part, count in Counter(map(part_of, self.version.folders)).items() if count > beyond}
+        if scattered:
             is_scattered = scattered.__contains__
-            self.replace_parts(gather_parts(self.read_parts(is_scattered), self.spec), is_scattered)
-        else:
-            self.replace(self.read())
+            rows = gather_parts(self.read_parts(is_scattered), self.spec)
+            self.replace_parts(rows, is_scattered, **self.version.notes)
 
-    def replace_parts(self, rows: DataFrame, stale: Callable[[str], bool], batch: int | None = None) -> None:
-        """In one step, drop the parts that are ``stale`` and add ``rows``.
+    def replace_parts(self, rows: DataFrame, stale: Callable[[str], bool], batch: int | None = None, **notes) -> None:
+        """In one step, drop the parts that are ``stale``, add ``rows`` and replace the version's ``notes``.
 
         A write that carries a ``batch`` number is skipped if the table already includes it.
         """
@@ -183,8 +182,14 @@ class Table:
             log.info("%s already includes batch %d", self.path, batch)
             return
         base = self.version
-        kept = [name for name in base.folders if not stale(_part_of(name))]
-        self._publish(base, kept + self._write_files(rows), base.batch if batch is None else batch)
+        kept = [name for name in base.folders if not stale(part_of(name))]
+        self._publish(base, kept + self._write_files(rows), base.batch if batch is None else batch, notes)
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that ``rows`` fall into. They need only the columns that the table is split by."""
+        if not self.spec.split_by:
+            return {""}
+        return {str(part) for (part,) in rows.selectExpr(self.spec.split_by).distinct().collect()}
 
     def _read_files(self, folders: list[str]) -> DataFrame:
         """Published folders never change, so their files are listed only once per version."""
@@ -192,7 +197,7 @@ class Table:
             return self.spec.empty(self.spark)
         opened, paths = self._opened, tuple(folders)
         if paths not in opened:
-            opened[paths] = self.spark.read.load(folders, self.FORMAT, self.spec.schema, **self.READ_OPTIONS)
+            opened[paths] = self.spark.read.schema(self.spec.schema).parquet(*folders)
         return opened[paths]
 
     def _write_files(self, rows: DataFrame) -> list[str]:
@@ -201,7 +206,7 @@ class Table:
         if self.spec.split_by:
             rows = rows.selectExpr("*", self.spec.split_by)
         part_column = rows.columns[-1] if self.spec.split_by else None
-        rows.write.save(f"{self.path}/{write}", self.FORMAT, partitionBy=part_column, **self.WRITE_OPTIONS)
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=part_column)
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
@@ -209,19 +214,21 @@ class Table:
             return [write]
         return [f"{write}/{part}" for part in Location(self.spark, f"{self.path}/{write}").names()]
 
-    def _publish(self, base: Version, folders: list[str], batch: int | None) -> None:
-        version = Version(base.number + 1, " ".join(self.spec.columns.split()), folders, batch)
+    def _publish(self, base: Version, folders: list[str], batch: int | None, notes: dict) -> None:
+        version = Version(base.number + 1, " ".join(self.spec.columns.split()), folders, batch, notes)
         self._versions.add_file(f"{version.number:010d}.json", json.dumps(asdict(version)))
         self._known, self._opened = version, {}
         log.info("published %s version %d with %d folders", self.path, version.number, len(folders))
+        if self._on_publish:
+            self._on_publish(self)
 
 
 def gather_parts(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Bring each part's rows together before a write, so that tasks do not each open every part.
 
-    Range partitioning spreads a large part over many tasks and lets small ones share a task. The
-    ranges are over a hash of the part, or one task would open the files of a whole sparse decade.
+    Rebalancing spreads a large part over many tasks and lets small ones share a task.
     """
-    marked = spec.align(rows).selectExpr("*", spec.split_by, "spark_partition_id() AS _origin")
-    part, origin = marked.columns[-2:]
-    return marked.repartitionByRange(F.xxhash64(part), origin).select(spec.schema.names)
+    if not spec.split_by:
+        return rows
+    marked = spec.align(rows).selectExpr("*", spec.split_by)
+    return marked.hint("rebalance", marked.columns[-1]).select(spec.schema.names)

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, day_of, period_end
-from ledgermart.functions.money import count_and_total, roll_up
+from ledgermart.functions.money import count_and_total
 from ledgermart.operators.constraints import REASON, accepted, rejected
 from ledgermart.operators.joins import lookup
 from ledgermart.operators.upserts import UpsertTable
 from ledgermart.plans.history import AccountHistory
 from ledgermart.plans.postings import with_atm_flag
-from ledgermart.plans.snapshots import GRAIN, LiveSnapshot
+from ledgermart.plans.snapshots import BY_QUARTER, GRAIN, LiveSnapshot
 from ledgermart.session import concurrently
 from ledgermart.sources.bank import ACCOUNT_EXTRACT, LEDGER
 from ledgermart.sources.tables import Table, TableSpec, gather_parts
@@ -27,6 +27,7 @@ MONTH_FIGURES = TableSpec(
     on_time_count BIGINT NOT NULL, on_time_amount DECIMAL(28,2) NOT NULL,
     adjustment_count BIGINT NOT NULL, adjustment_amount DECIMAL(28,2) NOT NULL""",
     key=tuple(GRAIN),
+    split_by=BY_QUARTER,
 )
 
 
@@ -93,11 +94,9 @@ class MonthClose(Stream):
     def store(self, rows: DataFrame, batch: int) -> None:
         late = self._is_late()
         added = rows.groupBy(GRAIN).agg(*count_and_total("on_time", ~late), *count_and_total("adjustment", late))
-        touched = self.figures.read_matching(rows)
-        updated = touched.unionByName(added).groupBy(GRAIN).agg(*roll_up(*added.columns[len(GRAIN) :]))
         concurrently(
             self.spark,
-            lambda: self.figures.upsert(updated, batch),
+            lambda: self.figures.add_up(added, batch, keys=rows),
             lambda: self.adjustments.append(rows.where(late), batch),
         )
 

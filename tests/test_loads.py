@@ -1,10 +1,11 @@
 """The warehouse loads on hand-worked figures, including reruns, refusals and stops."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from ledgermart.functions.dates import Calendar
+from ledgermart.functions.texts import exactly, loosely
 from ledgermart.operators.constraints import ConstraintError, enforce
 from ledgermart.plans.backfill import Backfill
 from ledgermart.plans.dimensions import (
@@ -17,9 +18,10 @@ from ledgermart.plans.dimensions import (
 from ledgermart.plans.facts import append_daily_fact, load_monthly_fact
 from ledgermart.plans.legacy import append_legacy_fact
 from ledgermart.plans.star import Warehouse
+from ledgermart.plans.takeover import take_over, takeover_summary
 from ledgermart.plans.warehouse import load_incremental, load_initial
 from ledgermart.sources.bank import Bank
-from tests.support import sorted_rows, stop_before_publishing
+from tests.support import evaluated_frames, files_read, sorted_rows, stop_before_publishing
 from tests.tiny_bank import ACCOUNTS, CUSTOMERS, LEDGER, account, balances, customer, figures, posting, tiny_bank
 
 CHANGED_ACCOUNTS = [account(10, "B-10", 800), account(20, "A-20", 100, owner=2), account(40, "A-40", 50)]
@@ -146,19 +148,21 @@ def test_quarantined_days_are_loaded_once_their_member_arrives(warehouse, bank_w
     assert warehouse.quarantine(fact).read().first().reason == "customer_key is missing; account_key is missing"
 
     for table in warehouse.member_dimensions:
-        add_new_members(bank, table)
+        add_new_members(bank, warehouse, table)
     append_daily_fact(bank, warehouse)
     assert balances(warehouse, fact, 50) == [7]
     assert warehouse.quarantine(fact).read().isEmpty()
 
 
-@pytest.mark.parametrize("table", ["dimension/dim_account", "fact/fact_account_daily"])
+@pytest.mark.parametrize(
+    "table", ["dimension/dim_account", "ledger_intake", "fact/fact_account_daily", "quarantine/fact_account_daily"]
+)
 def test_incremental_load_finishes_after_a_stop_and_then_changes_nothing(spark, warehouse, bank_with, table):
     append_daily_fact(bank_with(), warehouse)
     source = bank_with(account=CHANGED_ACCOUNTS, ledger=[*LEDGER, posting(10, "2021-01-01", 1)]).source
     with stop_before_publishing(table):
         load_incremental(spark, source, warehouse.location)
-    assert warehouse.fact_daily.read().count() == 7
+    assert warehouse.fact_daily.read().count() == 7 + table.startswith("quarantine")
 
     for _ in range(2):
         load_incremental(spark, source, warehouse.location)
@@ -194,6 +198,7 @@ def test_backfill_resumes_without_touching_finished_work(spark, tmp_path, bank_w
 
     Backfill(bank, Warehouse(spark, str(tmp_path))).run()
     assert balances(warehouse, warehouse.fact_monthly, 10) == [20, 30, 40]
+    assert sorted_rows(warehouse.fact_monthly.read().select("fact_key")) == [(1,), (2,), (3,)]
     assert [table.version for table in warehouse.dimensions] == dimensions
     assert finished in warehouse.fact_monthly.folders()
     assert warehouse.fact_monthly.retired_folders() == [unfinished]
@@ -207,8 +212,93 @@ def test_compaction_moves_facts_to_the_kept_versions(warehouse, bank_with):
     merge_accounts(bank, warehouse, legacy=True)
     before = figures(warehouse, warehouse.fact_daily)
 
-    removed = compact_accounts(warehouse).where("NOT is_kept").select("account_key", "kept_key")
-    assert sorted_rows(removed) == [(5, 6)]
+    def compact() -> list[tuple]:
+        return sorted_rows(compact_accounts(warehouse).where("NOT is_kept").select("account_key", "kept_key"))
+
+    with stop_before_publishing("dimension/dim_account"):
+        compact()
+    assert figures(warehouse, warehouse.fact_daily) == before
+    assert compact() == [(5, 6)]
     assert warehouse.dim_account.read().count() == 5
+
+    version = warehouse.fact_daily.version
+    assert compact() == [(5, 6)] and warehouse.fact_daily.version == version
+    merge_accounts(bank, warehouse, legacy=True)
+    assert compact() == [(5, 7), (6, 7)]
     assert figures(warehouse, warehouse.fact_daily) == before
-    assert compact_accounts(warehouse).where("NOT is_kept").isEmpty()
+
+
+def test_a_one_day_load_reads_no_other_year_and_still_counts_late_postings(spark, warehouse, bank_with):
+    fact, waiting = warehouse.fact_daily, warehouse.quarantine(warehouse.fact_daily)
+    ledger = [*LEDGER, posting(99, "2020-01-01", 1), posting(10, "2022-01-01", 20)]
+    append_daily_fact(bank_with(ledger=ledger), warehouse)
+    ledger += [posting(10, day, -5, posted=datetime(2022, 1, 2)) for day in ("2020-01-10", "2020-01-11")]
+    append_daily_fact(bank_with(ledger=ledger), warehouse)
+
+    bank = bank_with(ledger=[*ledger, posting(10, "2022-01-03", 1, posted=datetime(2022, 1, 3))])
+    folders = waiting.folders()
+    with evaluated_frames(spark) as frames:
+        append_daily_fact(bank, warehouse)
+    assert files_read(frames, "year=2022") and not files_read(frames, "year=2020") - files_read(frames, waiting.path)
+    assert waiting.folders() == folders
+    assert balances(warehouse, fact, 10) == [1100, 980, 970, 780, 780, 1080, 1100, 1091]
+
+    versions = [table.version for table in (fact, waiting, warehouse.intake)]
+    append_daily_fact(bank, warehouse)
+    assert [table.version for table in (fact, waiting, warehouse.intake)] == versions
+
+
+def test_restating_keeps_the_days_of_a_purged_account(warehouse, bank_with):
+    append_daily_fact(bank_with(), warehouse)
+    purged = bank_with(account=ACCOUNTS[:1], ledger=[*LEDGER, posting(20, "2020-02-29", 5)])
+    append_daily_fact(purged, warehouse, restate_from=date(2020, 1, 1))
+    assert balances(warehouse, warehouse.fact_daily, 20) == [None, -70]
+    assert warehouse.fact_daily.read().count() == 7
+
+
+def test_the_recurring_load_follows_the_stored_calendar_and_sql_names_follow_the_load(spark, tmp_path, bank_with):
+    source, location = bank_with().source, str(tmp_path)
+    load_initial(spark, source, location, Calendar(1995, 30)).register("followed_")
+    assert spark.table("followed_fact.fact_account_daily").isEmpty()
+    load_incremental(spark, source, location)
+    years = spark.sql("SELECT year(date_key), count(*) FROM followed_fact.fact_account_daily GROUP BY ALL")
+    assert sorted_rows(years) == [(1999, 1), (2020, 7)]
+
+
+@pytest.mark.parametrize("collation, number, atm_rows", [(exactly, "A-10", [0, 1]), (loosely, "a-10 ", [2])])
+def test_the_legacy_load_can_ignore_case_and_trailing_spaces(spark, tmp_path, bank_with, collation, number, atm_rows):
+    bank = bank_with(
+        ledger=[posting(10, "2020-01-01", -5, location=location) for location in (1, 2)],
+        location_type=[(1, "ATM"), (2, "atm ")],
+        stored_dim_account=[(1, *account(10, "a-10 ", 500)[:3])],
+    )
+    load_dimensions(bank, Warehouse(spark, str(tmp_path)), bank.stored_dim_account)
+    warehouse = load_incremental(spark, bank.source, str(tmp_path), legacy=True, collation=collation)
+    assert sorted_rows(warehouse.dim_account.read())[0][2] == number
+    assert [row[-2] for row in figures(warehouse, warehouse.fact_legacy)] == atm_rows
+
+
+def test_a_takeover_quarantines_faulty_rows_with_their_facts_and_refuses_a_repeated_key(spark, tmp_path, bank_with):
+    def fact(key: int, account_key: int, day: str = "2020-01-01", customer_key: int | None = 1) -> tuple:
+        return key, customer_key, 1, 1, account_key, date.fromisoformat(day), None, *[0] * 6
+
+    stored = {
+        "stored_dim_customer": [(1, 1, "First", "Last", *[None] * 5, True, *[None] * 4)],
+        "stored_dim_currency": [(1, 1, *[None] * 4)],
+        "stored_dim_employee": [(1, 1, "First", "Last", *[None] * 10)],
+        "stored_dim_account": [(7, 10, "A", None), (8, 10, "9" * 21, None)],
+    }
+    facts = [fact(50, 7), fact(51, 8), fact(52, 7, "1999-01-01"), fact(53, 8, customer_key=None)]
+    source = bank_with(stored_fact_account=facts, **stored).source
+    for _ in range(2):
+        outcomes = takeover_summary(take_over(spark, source, str(tmp_path))).where("lowest_key > 1")
+        assert sorted_rows(outcomes.select("lowest_key", "outcome", "row_count")) == [
+            (7, "loaded", 1),
+            (8, "too_long", 1),
+            (50, "loaded", 1),
+            (51, "no_account", 1),
+            (52, "no_date", 1),
+            (53, "null_value", 1),
+        ]
+    with pytest.raises(ConstraintError, match="fact_key is null or repeated"):
+        take_over(spark, bank_with(stored_fact_account=facts * 2, **stored).source, str(tmp_path))

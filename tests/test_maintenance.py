@@ -1,7 +1,7 @@
 """Stored tables that are kept current: merges, restatements, retries and full deliveries."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from hypothesis import given, settings
@@ -9,12 +9,12 @@ from hypothesis import strategies as st
 
 from ledgermart.functions.money import FLOWS
 from ledgermart.plans.deliveries import AccountDeliveries, Holding
-from ledgermart.plans.history import AccountHistory, change_log
+from ledgermart.plans.history import OVERTAKEN, AccountHistory, change_log
 from ledgermart.plans.snapshots import DAILY_SNAPSHOT, GRAIN, LiveSnapshot, restate_days
 from ledgermart.plans.waiting_room import KeyedPostings
 from ledgermart.sources.bank import ACCOUNT_EXTRACT, LEDGER, Bank
 from ledgermart.sources.tables import Table
-from tests.support import frame, sorted_rows, stop_before_publishing
+from tests.support import evaluated_frames, files_read, frame, sorted_rows, stop_before_publishing
 from tests.tiny_bank import money, posting
 
 DAYS = [date(1980, 1, 1), date(1999, 12, 31), date(2000, 1, 1), date(2020, 1, 1), date(2020, 1, 2), date(2030, 1, 1)]
@@ -54,6 +54,21 @@ def test_merged_batches_equal_one_build_and_rewrite_only_changed_rows(spark, tmp
     assert sorted_rows(stored) == [(*key, *expected[key], changed_in[key]) for key in sorted(expected)]
 
 
+@pytest.mark.parametrize("days_late", [-1, 3])
+def test_the_rows_read_for_one_posting_do_not_grow_with_the_history(spark, tmp_path, days_late):
+    def rows_read(days: int) -> int:
+        location, today = str(tmp_path / str(days)), date(2024, 5, 20)
+        snapshot = LiveSnapshot(spark, location, "day")
+        history = [(account, today - timedelta(age), money(1), False) for account in range(9) for age in range(days)]
+        snapshot.merge(postings(spark, history), 1)
+        with evaluated_frames(spark) as frames:
+            snapshot.merge(postings(spark, [(1, today - timedelta(days_late), money(5), False)]), 2)
+        assert snapshot.read().selectExpr("max(balance)").first()[0] == days + 5
+        return sum(spark.read.parquet(file).count() for file in files_read(frames, location))
+
+    assert rows_read(100) == rows_read(1_000) <= (9 if days_late < 0 else 9 * 51)
+
+
 def test_a_merge_survives_a_stop_and_ignores_a_repeated_batch(spark, tmp_path):
     snapshot = LiveSnapshot(spark, str(tmp_path), "month")
     batch = postings(spark, [(1, DAYS[3], money(5), False)])
@@ -61,6 +76,8 @@ def test_a_merge_survives_a_stop_and_ignores_a_repeated_batch(spark, tmp_path):
     with stop_before_publishing("live_account_months"):
         snapshot.merge(batch, 2)
     assert snapshot.read().first().balance == 5
+    with stop_before_publishing("latest_months"):
+        snapshot.merge(batch, 2)
     for number in (2, 2, 1):
         snapshot.merge(batch, number)
     assert sorted_rows(snapshot.read().select("date_key", "balance")) == [(date(2020, 1, 31), 10)]
@@ -124,6 +141,17 @@ def test_history_is_the_same_whether_extracts_come_at_once_or_one_by_one(spark,
     assert sorted_rows(one_by_one.quarantine.read()) == sorted_rows(at_once.quarantine.read()) != []
 
 
+def test_a_late_extract_row_is_quarantined_unless_the_history_agrees_with_it(spark, tmp_path):
+    history = AccountHistory(spark, str(tmp_path))
+    january, february, march = ((1, date(2024, month, 1), "A", money(5)) for month in (1, 2, 3))
+    history.apply(frame(spark, ACCOUNT_EXTRACT.columns, [january, march]), 1)
+    versions = sorted_rows(history.versions.read())
+    contrary = [(1, date(2023, 1, 1), "A", money(5)), (*february[:3], money(900)), (*march[:2], "B", money(5))]
+    history.apply(frame(spark, ACCOUNT_EXTRACT.columns, [january, february, march, *contrary]), 2)
+    assert sorted_rows(history.quarantine.read()) == [(*row, OVERTAKEN) for row in contrary]
+    assert sorted_rows(history.versions.read()) == versions
+
+
 def test_applying_the_change_log_reproduces_every_extract(extracts):
     wanted = defaultdict(dict)
     for account, day, number, limit in sorted_rows(extracts):

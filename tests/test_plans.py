@@ -5,57 +5,59 @@ import re
 import pytest
 
 from ledgermart.catalog import all_queries
-from ledgermart.sources.scratch import Scratch
-from tests.support import plan_of
+from tests.support import evaluated_frames, plan_of
 
 QUERIES = all_queries()
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BroadcastExchange|SinglePartition|EvalPython|InPandas")
+# A total over all rows sends only one row per task to its single partition.
+GRAND_TOTAL = re.compile(r"Keys: \[\]\n(.+\n)+\n\(\d+\) Exchange\n.+\nArguments: SinglePartition")
 
 
 @pytest.fixture
-def plans(shuffling_spark, sample_source, monkeypatch):
-    """Runs a query and returns the plans of its result and of everything it froze on the way."""
-    seen, freeze = [], Scratch.freeze
-
-    def recording_freeze(scratch, rows):
-        seen.append(rows)
-        return freeze(scratch, rows)
+def plans(shuffling_spark, sample_source):
+    """Runs a query and returns the plans of all the jobs that it starts, and that of its result."""
 
     def run(name: str) -> str:
-        seen.append(QUERIES[name](shuffling_spark, sample_source))
-        return "".join(map(plan_of, seen))
+        with evaluated_frames(shuffling_spark) as frames:
+            result = QUERIES[name](shuffling_spark, sample_source)
+        return "".join(map(plan_of, [*frames, result]))
 
-    monkeypatch.setattr(Scratch, "freeze", recording_freeze)
     return run
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "fact_account_monthly",
-        "global_row_number",
-        "top_n",
-        "join_enrich_ledger",
-        "point_in_time_lookup",
-        "join_period_range",
-        "balance_as_of",
-        "balance_by_region",
-        "average_daily_balance",
-        "flows_calendar_rollup",
-        "flows_customer_cube",
-        "employee_attribution",
-        "check_foreign_keys",
-        "reconcile_daily_to_monthly",
-        "balance_drift_as_written",
-        "double_counted_flows_as_written",
-        "balance_roll_forward",
-        "overdraft_limit_enforcement",
-    ],
-)
-def test_the_plan_has_one_ledger_scan_and_no_unscalable_step(plans, name):
+# One scan does the work. A join too large to broadcast adds one to find the ledger's hot keys, and the ATM flag
+# then adds another, so that rows which cannot be at an ATM need no shuffle.
+LEDGER_SCANS = {
+    "fact_account_monthly": 3,
+    "global_row_number": 1,
+    "top_n": 2,
+    "join_enrich_ledger": 2,
+    "point_in_time_lookup": 2,
+    "join_period_range": 1,
+    "balance_as_of": 1,
+    "balance_by_region": 1,
+    "average_daily_balance": 1,
+    "flows_calendar_rollup": 3,
+    "flows_customer_cube": 1,
+    "employee_attribution": 2,
+    "check_foreign_keys": 1,
+    "reconcile_daily_to_monthly": 1,
+    "balance_drift_as_written": 2,
+    "double_counted_flows_as_written": 2,
+    "balance_roll_forward": 1,
+    "overdraft_limit_enforcement": 1,
+}
+
+
+@pytest.mark.parametrize("name", LEDGER_SCANS)
+def test_all_jobs_together_scan_the_ledger_sparingly_and_have_no_unscalable_step(plans, name):
     plan = plans(name)
-    assert len(re.findall(r"Location: .*bank_ledger", plan)) == 1
-    assert not UNSCALABLE.findall(plan)
+    assert len(re.findall(r"Location: .*bank_ledger", plan)) == LEDGER_SCANS[name]
+    assert not UNSCALABLE.findall(GRAND_TOTAL.sub("", plan))
+
+
+def test_the_end_of_a_top_list_reaches_the_scan(plans):
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(amount,-[1-9]", plans("top_n"))
 
 
 def test_filters_and_columns_reach_the_scan(plans):

@@ -1,7 +1,6 @@
 """Reading the bank, storing tables, scratch space and exports."""
 
 from itertools import product
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -9,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermart.operators.upserts import UpsertTable
+from ledgermart.reports.queries import account_statement_export
 from ledgermart.sources.bank import CURRENCY, LEDGER, LOCATION, Bank, SchemaError
-from ledgermart.sources.exports import CsvTable, write_in_order
+from ledgermart.sources.exports import CsvExport, write_in_order
 from ledgermart.sources.files import Location
 from ledgermart.sources.scratch import Scratch, shared_folder
 from ledgermart.sources.staging import stage
 from ledgermart.sources.tables import Table, TableSpec
 from tests.support import frame, sorted_rows, write_rows
-from tests.tiny_bank import money, tiny_bank
+from tests.tiny_bank import money, posting, tiny_bank
 
 NUMBERS = TableSpec("numbers", "id BIGINT NOT NULL, size TINYINT, note VARCHAR(5)", key=("id",))
 
@@ -108,6 +108,17 @@ def test_upserts_keep_the_latest_row_per_key_through_compaction(spark, tmp_path,
         assert len(table.folders()) <= 3
 
 
+def test_compacting_a_busy_part_leaves_the_others_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "COMPACT_AFTER", 1)
+    table = UpsertTable(spark, str(tmp_path), TableSpec("values", "key INT, value INT", ("key",), "key % 2 AS parity"))
+    table.upsert(frame(spark, table.spec.columns, [(1, 0), (2, 0), (4, 0)]), 0)
+    odd = table.folders("1".__eq__)
+    for batch in (1, 2):
+        table.upsert(frame(spark, table.spec.columns, [(2, batch)]), batch)
+    assert sorted_rows(table.read()) == [(1, 0), (2, 2), (4, 0)]
+    assert len(table.folders()) == 2 and table.folders("1".__eq__) == odd
+
+
 def test_scratch_freezes_rows_on_shared_storage_and_releases_only_its_own_folder(spark):
     other = Scratch(spark).freeze(spark.range(1))
     with Scratch(spark) as scratch:
@@ -132,12 +143,21 @@ def test_csv_returns_every_text_and_digit(spark, tmp_path):
     amount = money("-99999999999999999999999999.99")
     rows = [(number, text, amount, text) for number, text in enumerate(texts)]
     spec = TableSpec("texts", "id INT, inner STRING, amount DECIMAL(28,2), last STRING", split_by="id % 2 AS parity")
-    export = CsvTable(spark, str(tmp_path), spec)
+    export = CsvExport(spark, str(tmp_path / "export"), spec)
     for _ in range(2):
         export.replace(frame(spark, spec.columns, rows))
     assert sorted_rows(export.read()) == rows
-    assert len(export.folders()) == 2
-    assert next(Path(export.folders()[0]).glob("*.csv")).read_bytes().startswith(b"id,inner,amount,last\n")
+    assert next(tmp_path.glob("export/parity=0/*.csv")).read_bytes().startswith(b"id,inner,amount,last\n")
+
+
+def test_exporting_again_leaves_only_the_new_files(spark, tmp_path):
+    destination = tmp_path / "statements"
+    for number, years in enumerate([(2020, 2021), (2021,)]):
+        source = tiny_bank(tmp_path / str(number), ledger=[posting(10, f"{year}-05-01", 7) for year in years])
+        account_statement_export(spark, source, str(destination))
+    assert [folder.name for folder in destination.iterdir()] == ["year=2021"]
+    lines = [line for file in destination.rglob("*.csv") for line in file.read_text().splitlines()[1:]]
+    assert lines == ["10,2021,A-10,First,Last,0.00,7.00,0.00,7.00"]
 
 
 def test_a_listing_is_in_key_order_within_and_across_files(spark, tmp_path):

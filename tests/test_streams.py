@@ -80,6 +80,16 @@ def test_windows_keep_growing_across_a_stop(deliver):
     assert totals == list(zip(starts, [-1, -11, -11, -11, -10]))
 
 
+def test_a_withdrawal_ten_days_late_reaches_its_four_windows(deliver):
+    def withdrawal(account, amount, posted):
+        return posting(account, "2024-01-10", amount, location=1, posted=posted)
+
+    deliver(AtmWindows, [withdrawal(99, -1, NOON)])
+    deliver(AtmWindows, [withdrawal(10, -10, NOON + timedelta(days=10))])
+    windows = deliver(AtmWindows, [withdrawal(99, -100, NOON)]).windows.read()
+    assert sorted_rows(windows.select("currency_id", "atm_outflow_amount")) == [(None, -101)] * 4 + [(1, -10)] * 4
+
+
 def moves(*amounts_by_minute):
     """Postings of an account whose limit is 500."""
     return [posting(10, "2024-01-10", amount, posted=minutes(minute)) for minute, amount in amounts_by_minute]
