@@ -186,7 +186,8 @@ def _predict(shared: Broadcast, switch_penalty: float, batch: pa.RecordBatch) ->
     model: LanguageModel = shared.value
     rows, width = len(batch), len(model.languages)
     if not width:
-        return {"doc_id": batch["doc_id"], "lang_pred": [UNDETERMINED] * rows, "score": [0] * rows, "spans": [[]] * rows}
+        nothing = {"lang_pred": [UNDETERMINED] * rows, "score": [0] * rows, "spans": [[]] * rows}
+        return {"doc_id": batch["doc_id"], **nothing}
     words, names = _Words(batch["text"]), pa.array([*model.languages, UNDETERMINED])
     scores, text = _word_scores(model, words), owners(words.offsets)
     labels = best_labels(scores, words.offsets, switch_penalty)

@@ -1,12 +1,8 @@
-"""What the corpus jobs share at run time: bounded Arrow batches, their code on the executors, and scratch space."""
+"""What the corpus jobs share at run time: Arrow batches of bounded size, and scratch space."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
-from importlib import resources
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgermart.llm.kernels.arrays import even_cuts, offsets_of, run_offsets
-from ledgermart.sources.files import Location
-from ledgermart.sources.scratch import Scratch, working_folder
+from ledgermart.sources.scratch import Scratch
+from ledgermart.sources.shipping import ship_library
 
 # The columns of a result by name, as Arrow arrays, numpy arrays or lists.
 Columns = Mapping[str, object]
@@ -29,8 +25,6 @@ _FREEZING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
-_LIBRARY = __name__.partition(".")[0]
-_contexts_with_library = WeakSet()
 
 
 class Workspace(Scratch):
@@ -98,24 +92,6 @@ def map_groups(
     return _map(rows.repartition(key).sortWithinPartitions(key), lambda batches: map(function, cut(batches)), schema)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers, once per application."""
-    if spark.sparkContext in _contexts_with_library:
-        return
-    content, pending = io.BytesIO(), [(_LIBRARY, resources.files(_LIBRARY))]
-    with zipfile.ZipFile(content, "w") as archive:
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    folder, name = Location(spark, working_folder(spark)), f"{_LIBRARY}-tasks.zip"
-    folder.add_file(name, content.getvalue())
-    spark.sparkContext.addPyFile((folder / name).path)
-    _contexts_with_library.add(spark.sparkContext)
-
-
 def _map(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
     ship_library(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))

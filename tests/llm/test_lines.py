@@ -47,7 +47,8 @@ def test_rows_with_one_id_count_once_and_all_come_back(spark):
 
 
 def test_short_lines_can_be_spared(spark):
-    assert cleaned(documents(spark, ["}\nfooter"] * 2), min_documents=2, min_chars=2) == [(n, "}", 2, 1) for n in (0, 1)]
+    docs = documents(spark, ["}\nfooter"] * 2)
+    assert cleaned(docs, min_documents=2, min_chars=2) == [(n, "}", 2, 1) for n in (0, 1)]
 
 
 def test_extra_columns_are_carried_untouched(spark):

@@ -18,7 +18,8 @@ def source(spark, tmp_path_factory):
     """Clean documents, some with a footer, and then one for each stage to remove. The junk is corrupted on purpose."""
     footer = "all rights reserved"
     texts = [f"{text}\n{footer}" if doc_id < 12 else text for doc_id, text in enumerate(CLEAN)]
-    texts += [footer, CLEAN[20], CLEAN[21] + " aa", f"{' '.join(prose(RNG, 90, 300))} {ITEM}", "$$ ".join(prose(RNG, 90))]
+    texts += [footer, CLEAN[20], CLEAN[21] + " aa", f"{' '.join(prose(RNG, 90, 300))} {ITEM}"]
+    texts.append("$$ ".join(prose(RNG, 90)))
     folder = tmp_path_factory.mktemp("corpus")
     tables = {
         "documents": frame(spark, DOCUMENTS, [(n, text, "xx", "web", len(text)) for n, text in enumerate(texts)]),

@@ -77,7 +77,7 @@ def test_the_as_of_join_equals_brute_force(shuffling_spark, slice_seconds):
     rng = random.Random(0)
     captures = [(f"{n:03}", rng.choice("aaabcd"), rng.randrange(500), rng.random() < 0.2) for n in range(400)]
     records = [
-        response(name, minute, url=PAGE + page) if is_full else revisit(name, minute, url=f"HTTP://EXAMPLE.com/{page}#x")
+        response(name, minute, url=PAGE + page) if is_full else revisit(name, minute, url=f"HTTP://EXAMPLE.com/{page}#")
         for name, page, minute, is_full in captures
     ]
     expected = [
@@ -94,7 +94,10 @@ def test_validators_decide_the_outcome(spark):
     profile = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified\r\n"
     cases = {
         "validated": [revisit(0, 5, 'etag: W/"v1"', later), revisit(1, 5, then)],
-        "unvalidated": [revisit(2, 5, extra="WARC-Payload-Digest: md5:B\r\n"), record(3, "revisit", 5, b"", PAGE, profile)],
+        "unvalidated": [
+            revisit(2, 5, extra="WARC-Payload-Digest: md5:B\r\n"),
+            record(3, "revisit", 5, b"", PAGE, profile),
+        ],
         "etag_mismatch": [revisit(4, 5, 'ETag: "v2"', then)],
         "last_modified_mismatch": [revisit(5, 5, later)],
         "digest_mismatch": [revisit(6, 5, then, extra="WARC-Payload-Digest: sha1:B\r\n")],

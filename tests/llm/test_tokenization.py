@@ -67,7 +67,8 @@ def test_the_shortest_path_is_the_bpe_encoding(library, texts):
 
 def test_any_pieces_side_by_side_are_encoded_as_by_merging(library):
     rng, pieces = random.Random(0), list(load_transducer().model.pieces)
-    texts = [*pieces, *("".join(rng.choices(pieces[:3_000], k=4)) for _ in range(20_000)), *(" " * n for n in range(70))]
+    texts = [*pieces, *("".join(rng.choices(pieces[:3_000], k=4)) for _ in range(20_000))]
+    texts += [" " * length for length in range(70)]
     assert ids_of(load_transducer(), texts) == library.encode(texts)
 
 
