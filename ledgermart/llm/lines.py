@@ -17,7 +17,7 @@ def remove_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int
     Lines end at ``\\n``. They are compared without the ASCII white space at their ends and with A-Z
     lower-cased; those shorter than ``min_chars`` in that form always stay. The other lines keep
     their order and spelling. Only hashes and positions are counted and joined, so the texts move
-    at most once, to meet the positions that they lose.
+    just once, to meet the positions that they lose.
 
     Returns one row per input row: ``document``, a struct of the whole input row (so no name can
     clash), the remaining ``text``, ``n_lines`` before and ``n_dropped``.
@@ -33,7 +33,8 @@ def remove_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int
         losses = lasting(doomed.groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("dropped")))
 
     same_text = F.equal_null("document.doc_id", "doc_id") & (F.xxhash64("document.text") == F.col("text_hash"))
-    joined = docs.select(F.struct("*").alias("document")).join(losses, same_text, "left")
+    # The losses grow with the corpus, and their lists pack so well that their file size is no bound for a broadcast.
+    joined = docs.select(F.struct("*").alias("document")).join(losses.hint("shuffle_hash"), same_text, "left")
     return joined.select("document", fields_of(let(_split("document.text"), _reassembled)))
 
 
