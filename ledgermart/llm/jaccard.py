@@ -93,8 +93,9 @@ def _neighbourhood_tiles(docs: DataFrame, similarity: Similarity, work: Workspac
     neighbours = work.freeze(connected_components(trees, work).join(nodes.drop("buckets", "sketch"), "node"))
     load = F.greatest(F.count("*") / PART_TEXTS, F.sum(F.least(F.col("shingles") / PART_SHINGLES, F.lit(1))))
     sized = lookup(neighbours, neighbours.groupBy("component").agg(F.ceil(load).alias("parts")), "component")
-    with_text = texts.withColumnRenamed("doc_id", "node").join(sized, ["node", "digest"]).distinct()
-    return members, nodes, _tiled(with_text.drop("digest", "shingles"), "component")
+    # The neighbours grow with the corpus, so they are never broadcast.
+    with_text = texts.withColumnRenamed("doc_id", "node").join(sized.hint("shuffle_hash"), ["node", "digest"])
+    return members, nodes, _tiled(with_text.distinct().drop("digest", "shingles"), "component")
 
 
 def _tiled(rows: DataFrame, group: str) -> DataFrame:
