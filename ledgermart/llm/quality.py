@@ -35,11 +35,7 @@ def classify_by_perplexity(
     docs = docs.select("doc_id", or_empty("lang").alias("lang"), "text")
     with Workspace(docs.sparkSession) as work:
         vouched = work.freeze(docs.drop("text").distinct().join(trusted.select("doc_id"), "doc_id", "left_semi"))
-        draw = F.xxhash64("doc_id")
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
-        drawn = vouched.where(draw < 0).withColumn("place", place).where(F.col("place") <= training_documents)
-        training = work.freeze(drawn.drop("place"))
-
+        training = work.freeze(_training_sample(vouched, training_documents))
         model = KneserNey.train(lookup(docs, training, training.columns, "left_semi"), order)
         surprise = -F.col("log10_probability") / F.col("n_tokens")
         scores = work.freeze(
@@ -66,6 +62,18 @@ def classify_by_perplexity(
         )
 
 
+def _training_sample(vouched: DataFrame, size: int) -> DataFrame:
+    """Per language, the ``size`` documents with the lowest hashes in the lower half of their range.
+
+    A cut-off from the language's count first leaves a few times that many, so no task ranks a whole language.
+    """
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    counted = lookup(vouched, vouched.groupBy("lang").count(), "lang")
+    shortlist = counted.where(draw < F.least(F.lit(0.5), (2 * size + 100) / F.col("count")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
+    return shortlist.withColumn("place", place).where(F.col("place") <= size).select(vouched.columns)
+
+
 def _percentiles(scores: DataFrame) -> DataFrame:
     """For each language and level, the share of the documents at or below it."""
     language = Window.partitionBy("lang")
