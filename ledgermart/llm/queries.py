@@ -35,7 +35,9 @@ def perplexity_verdicts(spark: SparkSession, source: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Every document's measurements and failed rules, with the verdicts of the base and the standard policy."""
     ledger = rules.build_ledger(read_table(spark, source, "documents"))
-    return rules.apply_policy(ledger.withColumn("base_failed", ~rules.BASE.keeps(F.col("failures"))))
+    judged = rules.apply_policy(ledger).withColumn("base_failed", ~rules.BASE.keeps(F.col("failures")))
+    leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*leading, *judged.drop(*leading).columns)
 
 
 def trigram_scores(spark: SparkSession, source: str) -> DataFrame:

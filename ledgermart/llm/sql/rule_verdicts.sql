@@ -27,7 +27,7 @@ WITH texts AS (
            len([line FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[\x20\x09-\x0D]*$')]) AS n_ellipsis_lines
     FROM texts LEFT JOIN covered USING (doc_id)
 ), judged AS (
-    SELECT measured,
+    SELECT *,
            n_words < 50 AS too_short,
            100 * n_repeat_words > 50 * n_words AS repeated_phrases,
            n_words > 100000 AS too_long,
@@ -40,12 +40,13 @@ WITH texts AS (
            5 * n_capitals > 2 * word_chars AS shouting
     FROM measured
 )
-SELECT measured.*,
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       too_short OR repeated_phrases AS base_failed,
+       NOT (base_failed OR symbol_heavy OR repeated_lines OR few_letters OR shouting)
+           AND too_long::INT + odd_word_length::INT + mostly_bullets::INT + trailing_ellipses::INT <= 1 AS kept,
+       n_capitals, n_letterless_words, n_lines, n_bullet_lines, n_ellipsis_lines,
        (too_short::INT + 2 * repeated_phrases::INT + 4 * too_long::INT + 8 * odd_word_length::INT
         + 16 * symbol_heavy::INT + 32 * repeated_lines::INT + 64 * mostly_bullets::INT
         + 128 * trailing_ellipses::INT + 256 * few_letters::INT + 512 * shouting::INT)::BIGINT AS failures,
-       too_short OR repeated_phrases AS base_failed,
-       '2' AS policy_version,
-       NOT (base_failed OR symbol_heavy OR repeated_lines OR few_letters OR shouting)
-           AND too_long::INT + odd_word_length::INT + mostly_bullets::INT + trailing_ellipses::INT <= 1 AS kept
+       '2' AS policy_version
 FROM judged
