@@ -16,6 +16,7 @@ from ledgermart.plans.star import FACT_MONTHLY, MEMBER_KEYS, Warehouse
 from ledgermart.session import concurrently
 from ledgermart.sources.bank import Bank
 from ledgermart.sources.scratch import Scratch
+from ledgermart.sources.tables import gather_parts
 
 # Keying in date order also leaves the files sorted by date, so date filters skip most of them.
 KEY_ORDER = ["date_key", "account_key", "account_id"]
@@ -75,8 +76,10 @@ def append_daily_fact(bank: Bank, warehouse: Warehouse, restate_from: date | Non
             lambda: scratch.freeze(member_keys(bank, warehouse)),
             lambda: intake.catch_up(bank, from_scratch=restate_from is not None),
         )
-        unseen = intake.totals().where(F.col("reading") > quarantine.version.notes.get("reading", 0))
-        due = scratch.freeze(unseen.select(_ACCOUNT_YEAR).union(_rejudged(quarantine.read(), keys)).distinct())
+        done = quarantine.version.notes.get("reading", 0)
+        unseen = intake.totals().where(F.col("reading") > done).select(_ACCOUNT_YEAR)
+        outdated = _outdated(quarantine.read(), keys, everything=intake.started_over_since(done))
+        due = scratch.freeze(unseen.union(outdated).distinct())
         years = {str(year) for (year,) in due.select("year").distinct().collect()}
         if not years:
             return
@@ -92,24 +95,20 @@ def append_daily_fact(bank: Bank, warehouse: Warehouse, restate_from: date | Non
         else:
             replace_from(table, restate_from, keyed.accepted, last_key=keyed.last_key)
         # The quarantine goes last and marks the reading as done, so after a stop the same years are due again.
-        quarantine.replace_parts(
-            _of_years(quarantine.read_parts(years.__contains__), due, "left_anti").unionByName(
-                quarantine.spec.align(keyed.rejected)
-            ),
-            years.__contains__,
-            reading=intake.reading,
-        )
+        undisturbed = _of_years(quarantine.read_parts(years.__contains__), due, "left_anti")
+        waiting = gather_parts(undisturbed.unionByName(quarantine.spec.align(keyed.rejected)), quarantine.spec)
+        quarantine.replace_parts(waiting, years.__contains__, reading=intake.reading)
 
 
 def _of_years(rows: DataFrame, account_years: DataFrame, how: str = "left_semi") -> DataFrame:
     return rows.withColumn("year", F.year("date_key")).join(account_years, _ACCOUNT_YEAR, how).drop("year")
 
 
-def _rejudged(waiting: DataFrame, keys: DataFrame) -> DataFrame:
-    """The account-years in the quarantine whose reason no longer holds."""
+def _outdated(waiting: DataFrame, keys: DataFrame, everything: bool) -> DataFrame:
+    """The account-years in the quarantine whose reason no longer holds, or all of them."""
     judged = waiting.select("account_id", F.year("date_key").alias("year"), F.col(REASON).alias("was")).distinct()
     now = _with_reason(judged.join(keys, "account_id", "left"))
-    return now.where(~F.equal_null("was", REASON)).select(_ACCOUNT_YEAR)
+    return now.where(F.lit(everything) | ~F.equal_null("was", REASON)).select(_ACCOUNT_YEAR)
 
 
 def _unloaded_days(

@@ -1,6 +1,7 @@
 """What the recurring load has read of the ledger, so that each run reduces only the newer postings."""
 
 import logging
+from dataclasses import asdict
 from datetime import datetime
 from decimal import Decimal
 
@@ -41,6 +42,10 @@ class Intake:
         """The number of the latest reading. Numbers only ever rise."""
         return self._table.version.notes.get("reading", 0)
 
+    def started_over_since(self, reading: int) -> bool:
+        """Whether the whole ledger has been read again after that reading."""
+        return self._table.version.notes.get("first_reading", 0) > reading
+
     def totals(self) -> DataFrame:
         """Per account and ``year``: its ``net``, dated at its end, and the ``reading`` that last changed it."""
         totals = self._table.read_parts(_is_totals)
@@ -53,9 +58,11 @@ class Intake:
         """Read the postings that are newer than all those read so far.
 
         The count and the sum of the older ones are compared with what was read. If the source has
-        changed its past, the whole ledger is read again.
+        changed its past, or the warehouse its calendar, the whole ledger is read again.
         """
-        notes = {} if from_scratch else self._table.version.notes
+        notes = self._table.version.notes
+        if from_scratch or notes.get("calendar") != asdict(self._calendar):
+            notes = {}
         is_old = F.lit(False)
         if notes.get("posted_through"):
             is_old = F.col("posted_at") <= wall_clock(datetime.fromisoformat(notes["posted_through"]))
@@ -72,6 +79,8 @@ class Intake:
 
     def _add(self, postings: DataFrame, continues: bool, **notes) -> None:
         reading, table = self._table.version.number + 1, self._table
+        first_reading = table.version.notes["first_reading"] if continues else reading
+        notes |= {"reading": reading, "first_reading": first_reading, "calendar": asdict(self._calendar)}
         flows = period_flows(postings, "day", self._calendar.first_day, self._calendar.last_day)
         with Scratch(table.spark) as scratch:
             days = scratch.freeze(narrow(flows, FACT_DAILY))
@@ -83,4 +92,4 @@ class Intake:
                 .agg(F.sum("net").alias("net"), F.max("reading").alias("reading"))
             )
             rows = gather_parts(days.unionByName(totals, allowMissingColumns=True), table.spec)
-            table.replace_parts(rows, lambda part: _is_totals(part) or not continues, reading=reading, **notes)
+            table.replace_parts(rows, lambda part: _is_totals(part) or not continues, **notes)
