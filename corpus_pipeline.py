@@ -5,6 +5,8 @@ Every stage takes the session, the documents that its predecessor kept, and the
 that share a ``doc_id`` share their fate, and an empty table passes through every stage as empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ledgermart.llm.quality import classify_by_perplexity
 from ledgermart.llm.queries import read_table, trusted_documents
 from ledgermart.llm.runtime import Workspace, lasting
 from ledgermart.llm.tokenization import encode, load_transducer
+from ledgermart.session import start_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.release()
         previous = current
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(start_session("corpus-pipeline"), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
