@@ -50,7 +50,7 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
 
 def _show_all(summary: DataFrame) -> None:
-    """Print a summary whose length the rules or the calendar bound."""
+    """Print a summary whose length the rules bound."""
     rows = summary.toArrow()
     summary.sparkSession.createDataFrame(rows).show(len(rows), truncate=False)
 
@@ -123,7 +123,7 @@ def _audit(args: argparse.Namespace) -> None:
     for fact in warehouse.facts:
         if fact.folders():
             print(fact.spec.name)
-            _show_all(drift_by_month(warehouse, fact, ledger).orderBy("first_wrong_month"))
+            drift_by_month(warehouse, fact, ledger).orderBy("first_wrong_month").show(12 * warehouse.calendar.years)
 
 
 def _stage(args: argparse.Namespace) -> None:

@@ -1,6 +1,8 @@
 """Loading the monthly and the daily account fact."""
 
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +11,10 @@ from ledgermart.functions.money import FLOWS
 from ledgermart.operators.constraints import OVERFLOW, REASON, broken_rules, narrow
 from ledgermart.operators.joins import lookup_each
 from ledgermart.plans.intake import Intake
-from ledgermart.plans.loading import key_and_check, last_key, load_keyed
+from ledgermart.plans.loading import Keyed, key_and_check, last_key, load_keyed
 from ledgermart.plans.postings import with_atm_flag
 from ledgermart.plans.snapshots import GRAIN, period_flows, replace_from, with_balance
-from ledgermart.plans.star import FACT_MONTHLY, MEMBER_KEYS, Warehouse
+from ledgermart.plans.star import BY_YEAR, FACT_MONTHLY, MEMBER_KEYS, Warehouse
 from ledgermart.session import concurrently
 from ledgermart.sources.bank import Bank
 from ledgermart.sources.scratch import Scratch
@@ -21,8 +23,6 @@ from ledgermart.sources.tables import gather_parts
 # Keying in date order also leaves the files sorted by date, so date filters skip most of them.
 KEY_ORDER = ["date_key", "account_key", "account_id"]
 
-_ACCOUNT_YEAR = ["account_id", "year"]
-
 
 def member_keys(bank: Bank, warehouse: Warehouse) -> DataFrame:
     """Each source account's four dimension keys, null where the member is not loaded.
@@ -69,76 +69,107 @@ def append_daily_fact(bank: Bank, warehouse: Warehouse, restate_from: date | Non
     A run works only on the account-years that have new postings, or waiting days whose members have
     changed. No other year of the fact or the quarantine is read for it or rewritten.
     """
-    table, quarantine, intake = warehouse.fact_daily, warehouse.quarantine(warehouse.fact_daily), Intake(warehouse)
+    table, quarantine = warehouse.fact_daily, warehouse.quarantine(warehouse.fact_daily)
+    done = quarantine.version.notes.get("reading", 0)
     with Scratch(warehouse.spark) as scratch:
-        keys, _ = concurrently(
+        keys, intake = concurrently(
             warehouse.spark,
             lambda: scratch.freeze(member_keys(bank, warehouse)),
-            lambda: intake.catch_up(bank, from_scratch=restate_from is not None),
+            lambda: Intake(bank, warehouse, scratch, start_over=restate_from is not None),
         )
-        done = quarantine.version.notes.get("reading", 0)
-        unseen = intake.totals().where(F.col("reading") > done).select(_ACCOUNT_YEAR)
-        outdated = _outdated(quarantine.read(), keys, everything=intake.started_over_since(done))
-        due = scratch.freeze(unseen.union(outdated).distinct())
-        years = {str(year) for (year,) in due.select("year").distinct().collect()}
-        if not years:
-            return
-
-        days = _unloaded_days(warehouse, intake, due, years, restate_from).join(keys, "account_id", "left")
-        # A restated day keeps its stored keys if its account can no longer be keyed, as when it was purged.
-        falls_back = F.isnotnull("stored_keys") & broken_rules(FACT_MONTHLY, MEMBER_KEYS).isNotNull()
-        chosen = {key: F.when(falls_back, F.col("stored_keys")[key]).otherwise(F.col(key)) for key in MEMBER_KEYS}
-        screened = _with_reason(days.withColumns(chosen).drop("stored_keys"))
-        keyed = key_and_check(table.spec, screened, KEY_ORDER, scratch, last_key(table), warehouse.parents())
-        if restate_from is None:
-            table.append(keyed.accepted, last_key=keyed.last_key)
-        else:
-            replace_from(table, restate_from, keyed.accepted, last_key=keyed.last_key)
+        due = _Due()
+        if intake.first_reading <= done:
+            due = _Due.years_of(intake.changed_since(done).union(_outdated(quarantine.read(), keys)), scratch)
+            if not due.years:
+                return intake.store()
+
+        days = _unloaded_days(warehouse, intake, due, restate_from).join(keys, "account_id", "left")
+        if restate_from is not None and table.folders():
+            days = _or_stored_keys(days)
+        parents = warehouse.parents()
+
+        def store_facts() -> Keyed:
+            keyed = key_and_check(table.spec, _with_reason(days), KEY_ORDER, scratch, last_key(table), parents)
+            extend = table.append if restate_from is None else partial(replace_from, table, restate_from)
+            extend(keyed.accepted, last_key=keyed.last_key)
+            return keyed
+
+        keyed, _ = concurrently(warehouse.spark, store_facts, intake.store)
         # The quarantine goes last and marks the reading as done, so after a stop the same years are due again.
-        undisturbed = _of_years(quarantine.read_parts(years.__contains__), due, "left_anti")
-        waiting = gather_parts(undisturbed.unionByName(quarantine.spec.align(keyed.rejected)), quarantine.spec)
-        quarantine.replace_parts(waiting, years.__contains__, reading=intake.reading)
+        waiting = due.outside(quarantine.read_parts(due.has_year)).unionByName(quarantine.spec.align(keyed.rejected))
+        quarantine.replace_parts(gather_parts(waiting, quarantine.spec), due.has_year, reading=intake.reading)
+
+
+@dataclass(frozen=True)
+class _Due:
+    """The account-years that a run works on, by default all."""
+
+    account_years: DataFrame | None = None
+    years: frozenset[str] | None = None
+
+    @classmethod
+    def years_of(cls, days: DataFrame, scratch: Scratch) -> "_Due":
+        account_years = scratch.freeze(days.selectExpr("account_id", BY_YEAR).distinct())
+        return cls(account_years, frozenset(str(row.year) for row in account_years.select("year").distinct().collect()))
+
+    def has_year(self, year: str) -> bool:
+        return self.years is None or year in self.years
 
+    def of_accounts(self, rows: DataFrame) -> DataFrame:
+        return rows if self.years is None else rows.join(self.account_years, "account_id", "left_semi")
 
-def _of_years(rows: DataFrame, account_years: DataFrame, how: str = "left_semi") -> DataFrame:
-    return rows.withColumn("year", F.year("date_key")).join(account_years, _ACCOUNT_YEAR, how).drop("year")
+    def inside(self, days: DataFrame) -> DataFrame:
+        return days if self.years is None else self._join(days, "left_semi")
 
+    def outside(self, days: DataFrame) -> DataFrame:
+        return days.limit(0) if self.years is None else self._join(days, "left_anti")
 
-def _outdated(waiting: DataFrame, keys: DataFrame, everything: bool) -> DataFrame:
-    """The account-years in the quarantine whose reason no longer holds, or all of them."""
-    judged = waiting.select("account_id", F.year("date_key").alias("year"), F.col(REASON).alias("was")).distinct()
-    now = _with_reason(judged.join(keys, "account_id", "left"))
-    return now.where(F.lit(everything) | ~F.equal_null("was", REASON)).select(_ACCOUNT_YEAR)
+    def _join(self, days: DataFrame, how: str) -> DataFrame:
+        return days.selectExpr("*", BY_YEAR).join(self.account_years, ["account_id", "year"], how).drop("year")
 
 
-def _unloaded_days(
-    warehouse: Warehouse, intake: Intake, due: DataFrame, years: set[str], restate_from: date | None
-) -> DataFrame:
-    """The days of the ``due`` account-years that must be stored, with flows, balance and any ``stored_keys``.
+def _outdated(waiting: DataFrame, keys: DataFrame) -> DataFrame:
+    """A day of each account and year in the quarantine whose reason no longer holds."""
+    judged = waiting.select("account_id", F.trunc("date_key", "year").alias("date_key"), F.col(REASON).alias("was"))
+    now = _with_reason(judged.distinct().join(keys, "account_id", "left"))
+    return now.where(~F.equal_null("was", REASON)).select(GRAIN)
+
+
+def _unloaded_days(warehouse: Warehouse, intake: Intake, due: _Due, restate_from: date | None) -> DataFrame:
+    """The due days that must be stored, with their flows, their balance and, if restated, their stored keys.
 
     Their flows, the totals of the accounts' other years and the stored days share one shuffle.
     """
-    flows = _of_years(intake.days(years), due)
-    other_years = intake.totals().join(due, "account_id", "left_semi").join(due, _ACCOUNT_YEAR, "left_anti")
-    versions = warehouse.key_map(warehouse.dim_account).join(due, "account_id", "left_semi")
+    days, fact = due.inside(intake.days(due.has_year)), warehouse.fact_daily
+    if intake.reading == intake.first_reading and not fact.folders():
+        return with_balance(days, warehouse.calendar.first_day)
+
+    other_years = due.outside(due.of_accounts(intake.earlier_totals())).drop("reading")
     stays = F.lit(True) if restate_from is None else F.col("date_key") < restate_from
+    stored_keys = {f"stored_{key}": F.col(key) for key in MEMBER_KEYS if restate_from is not None}
     stored = (
-        warehouse.fact_daily.read_parts(years.__contains__)
-        .join(versions, "account_key")
-        .select(*GRAIN, stays.alias("stays"), *(F.when(~stays, F.col(key)).alias(key) for key in MEMBER_KEYS))
+        fact.read_parts(due.has_year)
+        .join(due.of_accounts(warehouse.key_map(warehouse.dim_account)), "account_key")
+        .withColumns({"stays": stays, **stored_keys})
+        .select(*GRAIN, "stays", *stored_keys)
     )
-    stored_keys = F.struct(*(F.max(key).alias(key) for key in MEMBER_KEYS))
-    days = (
-        flows.unionByName(other_years.select(*GRAIN, "net"), allowMissingColumns=True)
+    merged = (
+        days.unionByName(other_years, allowMissingColumns=True)
         .unionByName(stored, allowMissingColumns=True)
         .repartition("account_id")
         .groupBy(GRAIN)
         .agg(
             *(F.sum(name).alias(name) for name in ("net", *FLOWS)),
-            F.max(OVERFLOW).alias(OVERFLOW),
-            F.count_if("stays").alias("stays"),
-            F.when(F.count("account_key") > 0, stored_keys).alias("stored_keys"),
+            *(F.max(name).alias(name) for name in ("stays", *stored_keys)),
+            F.when(F.count(OVERFLOW) > 0, "a day's flows exceed their digits").alias(OVERFLOW),
         )
     )
-    balanced = with_balance(days, warehouse.calendar.first_day)
-    return balanced.where("inflow_count IS NOT NULL AND stays = 0").drop("stays")
+    balanced = with_balance(narrow(merged, fact.spec), warehouse.calendar.first_day)
+    return balanced.where("inflow_count IS NOT NULL AND stays IS NOT TRUE").drop("stays")
+
+
+def _or_stored_keys(days: DataFrame) -> DataFrame:
+    """A restated day keeps its stored keys if its account can no longer be keyed, as when it was purged."""
+    falls_back = F.isnotnull("stored_account_key") & broken_rules(FACT_MONTHLY, MEMBER_KEYS).isNotNull()
+    chosen = {key: F.when(falls_back, F.col(f"stored_{key}")).otherwise(F.col(key)) for key in MEMBER_KEYS}
+    return days.withColumns(chosen)

@@ -1,6 +1,7 @@
 """What the recurring load has read of the ledger, so that each run reduces only the newer postings."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict
 from datetime import datetime
 from decimal import Decimal
@@ -12,8 +13,8 @@ from ledgermart.functions.dates import period_end, wall_clock
 from ledgermart.functions.money import posted_total
 from ledgermart.operators.constraints import narrow
 from ledgermart.plans.postings import with_atm_flag
-from ledgermart.plans.snapshots import period_flows
-from ledgermart.plans.star import FACT_DAILY, Warehouse
+from ledgermart.plans.snapshots import GRAIN, period_flows
+from ledgermart.plans.star import FACT_DAILY, INTAKE, Warehouse
 from ledgermart.sources.bank import Bank
 from ledgermart.sources.scratch import Scratch
 from ledgermart.sources.tables import gather_parts
@@ -28,68 +29,68 @@ def _is_totals(part: str) -> bool:
 class Intake:
     """The ledger as flows per account and day, with each account's net per year.
 
-    Every numbered reading appends the flows of its own postings, so a day that got late postings has
+    Every numbered ``reading`` adds the flows of its own postings, so a day that got late postings has
     several rows. The yearly totals give a balance without any earlier day, and record which reading
     last changed them.
-    """
-
-    def __init__(self, warehouse: Warehouse):
-        self._table = warehouse.intake
-        self._calendar = warehouse.calendar
-
-    @property
-    def reading(self) -> int:
-        """The number of the latest reading. Numbers only ever rise."""
-        return self._table.version.notes.get("reading", 0)
-
-    def started_over_since(self, reading: int) -> bool:
-        """Whether the whole ledger has been read again after that reading."""
-        return self._table.version.notes.get("first_reading", 0) > reading
 
-    def totals(self) -> DataFrame:
-        """Per account and ``year``: its ``net``, dated at its end, and the ``reading`` that last changed it."""
-        totals = self._table.read_parts(_is_totals)
-        return totals.select("account_id", F.year("date_key").alias("year"), "date_key", "net", "reading")
-
-    def days(self, years: set[str]) -> DataFrame:
-        return self._table.read_parts(years.__contains__).drop("reading")
-
-    def catch_up(self, bank: Bank, from_scratch: bool = False) -> None:
-        """Read the postings that are newer than all those read so far.
+    Making an intake reads the postings that are newer than all those read so far, and :meth:`store`
+    keeps them. The count and the sum of the older ones are compared with what was read. If the source
+    has changed its past, or the warehouse its calendar, this becomes the ``first_reading`` again.
+    """
 
-        The count and the sum of the older ones are compared with what was read. If the source has
-        changed its past, or the warehouse its calendar, the whole ledger is read again.
-        """
-        notes = self._table.version.notes
-        if from_scratch or notes.get("calendar") != asdict(self._calendar):
-            notes = {}
+    def __init__(self, bank: Bank, warehouse: Warehouse, scratch: Scratch, start_over: bool = False):
+        self._table, calendar = warehouse.intake, warehouse.calendar
+        known = self._table.version.notes
+        if start_over or known.get("calendar") != asdict(calendar):
+            known = {}
         is_old = F.lit(False)
-        if notes.get("posted_through"):
-            is_old = F.col("posted_at") <= wall_clock(datetime.fromisoformat(notes["posted_through"]))
+        if known.get("posted_through"):
+            is_old = F.col("posted_at") <= wall_clock(datetime.fromisoformat(known["posted_through"]))
         control = (F.count_if(is_old), posted_total(is_old), F.count("*"), posted_total(), F.max("posted_at"))
         old_count, old_total, count, total, latest = bank.ledger.agg(*control).first()
 
-        continues = bool(notes) and (old_count, old_total) == (notes["count"], Decimal(notes["total"]))
-        if continues and count == old_count:
+        self._continues = bool(known) and (old_count, old_total) == (known["count"], Decimal(known["total"]))
+        if known and not self._continues:
+            log.warning("postings up to %s have changed; reading the whole ledger again", known["posted_through"])
+        self._is_current = self._continues and count == old_count
+        self.reading = known["reading"] if self._is_current else self._table.version.number + 1
+        self.first_reading = known["first_reading"] if self._continues else self.reading
+        self._notes = {
+            "reading": self.reading,
+            "first_reading": self.first_reading,
+            "calendar": asdict(calendar),
+            "posted_through": latest and latest.isoformat(),
+            "count": count,
+            "total": str(total),
+        }
+
+        self._new = INTAKE.empty(bank.spark)
+        if not self._is_current:
+            postings = with_atm_flag(bank).where(~is_old) if self._continues else with_atm_flag(bank)
+            flows = period_flows(postings, "day", calendar.first_day, calendar.last_day)
+            self._new = scratch.freeze(INTAKE.align(narrow(flows, FACT_DAILY)))
+
+    def days(self, years: Callable[[str], bool]) -> DataFrame:
+        """The new flows, and the earlier ones of the chosen years."""
+        earlier = self._stored(lambda part: not _is_totals(part) and years(part))
+        return self._new.unionByName(earlier).drop("reading")
+
+    def earlier_totals(self) -> DataFrame:
+        """Before this reading, each account's ``net`` per year, dated at the year's end."""
+        return self._stored(_is_totals).select(*GRAIN, "net", "reading")
+
+    def changed_since(self, reading: int) -> DataFrame:
+        """At least one day of each account and year that a later reading had postings for."""
+        return self._new.select(GRAIN).union(self.earlier_totals().where(F.col("reading") > reading).select(GRAIN))
+
+    def store(self) -> None:
+        if self._is_current:
             return
-        if notes and not continues:
-            log.warning("postings up to %s have changed; reading the whole ledger again", notes["posted_through"])
-        postings = with_atm_flag(bank).where(~is_old) if continues else with_atm_flag(bank)
-        self._add(postings, continues, posted_through=latest and latest.isoformat(), count=count, total=str(total))
-
-    def _add(self, postings: DataFrame, continues: bool, **notes) -> None:
-        reading, table = self._table.version.number + 1, self._table
-        first_reading = table.version.notes["first_reading"] if continues else reading
-        notes |= {"reading": reading, "first_reading": first_reading, "calendar": asdict(self._calendar)}
-        flows = period_flows(postings, "day", self._calendar.first_day, self._calendar.last_day)
-        with Scratch(table.spark) as scratch:
-            days = scratch.freeze(narrow(flows, FACT_DAILY))
-            year_end = period_end("date_key", "year").alias("date_key")
-            nets = days.select("account_id", year_end, "net", F.lit(reading).alias("reading"))
-            totals = (
-                (nets.unionByName(self.totals().drop("year")) if continues else nets)
-                .groupBy("account_id", "date_key")
-                .agg(F.sum("net").alias("net"), F.max("reading").alias("reading"))
-            )
-            rows = gather_parts(days.unionByName(totals, allowMissingColumns=True), table.spec)
-            table.replace_parts(rows, lambda part: _is_totals(part) or not continues, **notes)
+        nets = self._new.select("account_id", period_end("date_key", "year"), "net", F.lit(self.reading))
+        by_year = self.earlier_totals().union(nets).groupBy(GRAIN)
+        totals = by_year.agg(F.sum("net").alias("net"), F.max("reading").alias("reading"))
+        rows = gather_parts(self._new.union(INTAKE.align(totals)), INTAKE)
+        self._table.replace_parts(rows, lambda part: _is_totals(part) or not self._continues, **self._notes)
+
+    def _stored(self, parts: Callable[[str], bool]) -> DataFrame:
+        return self._table.read_parts(lambda part: self._continues and parts(part))

@@ -61,7 +61,7 @@ def append_legacy_fact(bank: Bank, warehouse: Warehouse, table: Table, collation
     dated = bank.ledger.withColumnRenamed("transaction_date", "date_key").where(warehouse.calendar.covers("date_key"))
 
     with Scratch(warehouse.spark) as scratch:
-        versions = scratch.freeze(lookup(warehouse.key_map(warehouse.dim_account), owners, "account_id", "inner"))
+        versions = scratch.freeze(warehouse.key_map(warehouse.dim_account).join(owners, "account_id"))
         stored = _stored_days(table, versions)
         if table.folders():
             stored = scratch.freeze(stored)

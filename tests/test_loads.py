@@ -162,7 +162,7 @@ def test_incremental_load_finishes_after_a_stop_and_then_changes_nothing(spark,
     source = bank_with(account=CHANGED_ACCOUNTS, ledger=[*LEDGER, posting(10, "2021-01-01", 1)]).source
     with stop_before_publishing(table):
         load_incremental(spark, source, warehouse.location)
-    assert warehouse.fact_daily.read().count() == 7 + table.startswith("quarantine")
+    assert warehouse.fact_daily.read().count() == (7 if table.startswith(("dimension", "fact")) else 8)
 
     for _ in range(2):
         load_incremental(spark, source, warehouse.location)
