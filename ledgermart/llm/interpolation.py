@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.llm.kernels.arrays import as_lists, mix, offsets_of, owners, row_sums, run_offsets
+from ledgermart.llm.kernels.arrays import as_binaries, as_lists, bytes_of, mix, owners, row_sums, run_offsets
 from ledgermart.llm.kernels.words import Words, split_at_whitespace
 from ledgermart.llm.runtime import Workspace, lasting, map_batches
 from ledgermart.operators.joins import shuffle_width, union_all
@@ -38,6 +38,10 @@ _FIELD_BITS = 6
 _FIELD_MAX = (1 << _FIELD_BITS) - 1
 MAX_ORDER = 63 // (2 * _FIELD_BITS)
 
+# Most n-grams are rare, so a count travels as one byte. Those that reach its highest value are listed apart.
+_COUNTS = "small BINARY, large ARRAY<BIGINT>"
+_LARGE = 255
+
 _SCORES = (
     "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT,"
     " unigram_score DOUBLE, score DOUBLE"
@@ -120,11 +124,25 @@ class _Block:
 
 
 def _corpus_counts(blocks: DataFrame, n: int, shards: int) -> DataFrame:
-    """Per block and shard, the training ``counts`` of the block's distinct n-grams in ascending order."""
-    schema = "block BIGINT, shard BIGINT, keys ARRAY<BIGINT>, counts ARRAY<INT>"
-    requests = map_batches(blocks, partial(_requests, n, shards), schema, size=1, sized_by="content")
-    schema = "block BIGINT, shard BIGINT, counts ARRAY<BIGINT>, distinct BIGINT"
-    return requests.groupBy("shard").applyInArrow(_replies, schema).withColumn("n", F.lit(n))
+    """Per block and shard, the training counts of the block's distinct n-grams in ascending order."""
+    counts = f"block BIGINT, shard BIGINT, {_COUNTS}"
+    requests = map_batches(blocks, partial(_requests, n, shards), f"{counts}, keys BINARY", size=1, sized_by="content")
+    return requests.groupBy("shard").applyInArrow(_replies, f"{counts}, distinct BIGINT").withColumn("n", F.lit(n))
+
+
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict:
+    large = np.flatnonzero(counts >= _LARGE)
+    return {
+        "small": as_binaries(np.minimum(counts, _LARGE).astype(np.uint8), offsets).cast(pa.binary()),
+        "large": as_lists(counts[large], np.searchsorted(large, offsets)),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    small, offsets = bytes_of(rows["small"].combine_chunks())
+    counts = small.astype(np.int64)
+    counts[small == _LARGE] = rows["large"].combine_chunks().flatten().to_numpy()
+    return counts, offsets
 
 
 def _requests(n: int, shards: int, packed: pa.RecordBatch) -> dict:
@@ -133,26 +151,26 @@ def _requests(n: int, shards: int, packed: pa.RecordBatch) -> dict:
     marked = np.sort((keys << np.uint64(1)) | block.trains)
     keys = (marked >> np.uint64(1)).view(np.int64)
     runs = run_offsets(keys)
-    keys, counts = keys[runs[:-1]], row_sums((marked & np.uint64(1)).astype(np.int32), runs)
+    keys, counts = keys[runs[:-1]], row_sums((marked & np.uint64(1)).view(np.int64), runs)
     shard = keys // ((2**63 - 1) // shards)
     cuts = run_offsets(shard)
     return {
         "block": pa.repeat(packed["block"][0], len(cuts) - 1),
         "shard": shard[cuts[:-1]],
-        "keys": as_lists(keys, cuts),
-        "counts": as_lists(counts, cuts),
+        "keys": as_binaries(keys, cuts * keys.itemsize),
+        **_pack_counts(counts, cuts),
     }
 
 
 def _replies(requests: pa.Table) -> pa.Table:
     """Answer all requests to one shard. The first answer also tells how many n-grams the shard knows."""
-    keys, counts = (requests[name].combine_chunks() for name in ("keys", "counts"))
-    _, index = np.unique(keys.flatten().to_numpy(), return_inverse=True)
-    totals = np.bincount(index, counts.flatten().to_numpy()).astype(np.int64)
+    counts, offsets = _unpack_counts(requests)
+    _, index = np.unique(bytes_of(requests["keys"].combine_chunks())[0].view(np.int64), return_inverse=True)
+    totals = np.bincount(index, counts).astype(np.int64)
     distinct = np.zeros(len(requests), np.int64)
     distinct[0] = np.count_nonzero(totals)
-    answers = as_lists(totals[index], offsets_of(keys.value_lengths().to_numpy()))
-    return pa.table({"block": requests["block"], "shard": requests["shard"], "counts": answers, "distinct": distinct})
+    answers = _pack_counts(totals[index], offsets)
+    return pa.table({"block": requests["block"], "shard": requests["shard"], **answers, "distinct": distinct})
 
 
 def _on_block(function, totals: _Totals):
@@ -163,8 +181,8 @@ def _on_block(function, totals: _Totals):
 
         def counted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
             for n, keys in enumerate(block.keys(orders.max()), start=1):
-                answers = replies.filter(orders == n).sort_by("shard")["counts"].combine_chunks().flatten()
-                yield keys, answers.to_numpy()[np.unique(keys, return_inverse=True)[1]]
+                answers, _ = _unpack_counts(replies.filter(orders == n).sort_by("shard"))
+                yield keys, answers[np.unique(keys, return_inverse=True)[1]]
 
         return pa.table(function(block, counted(), totals))
 
