@@ -25,7 +25,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.llm.kernels.arrays import as_binaries, as_lists, bytes_of, mix, owners, row_sums, run_offsets
+from ledgermart.llm.kernels.arrays import (
+    as_binaries,
+    as_lists,
+    bytes_of,
+    group_hashes,
+    offsets_of,
+    owners,
+    per_member,
+    row_sums,
+    run_offsets,
+)
 from ledgermart.llm.kernels.words import Words, split_at_whitespace
 from ledgermart.llm.runtime import Workspace, lasting, map_batches
 from ledgermart.operators.joins import shuffle_width, union_all
@@ -130,6 +140,10 @@ def _corpus_counts(blocks: DataFrame, n: int, shards: int) -> DataFrame:
     return requests.groupBy("shard").applyInArrow(_replies, f"{counts}, distinct BIGINT").withColumn("n", F.lit(n))
 
 
+def _run_totals(counts: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    return np.diff(offsets_of(counts).take(runs))
+
+
 def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict:
     large = np.flatnonzero(counts >= _LARGE)
     return {
@@ -151,7 +165,7 @@ def _requests(n: int, shards: int, packed: pa.RecordBatch) -> dict:
     marked = np.sort((keys << np.uint64(1)) | block.trains)
     keys = (marked >> np.uint64(1)).view(np.int64)
     runs = run_offsets(keys)
-    keys, counts = keys[runs[:-1]], row_sums((marked & np.uint64(1)).view(np.int64), runs)
+    keys, counts = keys[runs[:-1]], _run_totals((marked & np.uint64(1)).view(np.int64), runs)
     shard = keys // ((2**63 - 1) // shards)
     cuts = run_offsets(shard)
     return {
@@ -165,24 +179,25 @@ def _requests(n: int, shards: int, packed: pa.RecordBatch) -> dict:
 def _replies(requests: pa.Table) -> pa.Table:
     """Answer all requests to one shard. The first answer also tells how many n-grams the shard knows."""
     counts, offsets = _unpack_counts(requests)
-    _, index = np.unique(bytes_of(requests["keys"].combine_chunks())[0].view(np.int64), return_inverse=True)
-    totals = np.bincount(index, counts).astype(np.int64)
+    order, runs = group_hashes(bytes_of(requests["keys"].combine_chunks())[0].view(np.uint64))
+    totals = _run_totals(counts.take(order), runs)
     distinct = np.zeros(len(requests), np.int64)
     distinct[0] = np.count_nonzero(totals)
-    answers = _pack_counts(totals[index], offsets)
+    answers = _pack_counts(per_member(totals, order, runs), offsets)
     return pa.table({"block": requests["block"], "shard": requests["shard"], **answers, "distinct": distinct})
 
 
 def _on_block(function, totals: _Totals):
-    """Call ``function`` with a block and, order by order, each token's n-gram and its corpus count."""
+    """Call ``function`` with a block and, order by order, each token's corpus count and the tokens by n-gram."""
 
     def run(packed: pa.Table, replies: pa.Table) -> pa.Table:
         block, orders = _Block.unpack(packed["content"][0]), replies["n"].to_numpy()
 
-        def counted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        def counted() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
             for n, keys in enumerate(block.keys(orders.max()), start=1):
                 answers, _ = _unpack_counts(replies.filter(orders == n).sort_by("shard"))
-                yield keys, answers[np.unique(keys, return_inverse=True)[1]]
+                order, runs = group_hashes(keys)
+                yield per_member(answers, order, runs), order, runs
 
         return pa.table(function(block, counted(), totals))
 
@@ -199,12 +214,13 @@ def _held_out_cells(block: _Block, counted, totals: _Totals) -> dict:
 
     An estimate is rounded to a power of two, and kept as 1 minus its exponent, or 0 if it is 0.
     """
-    document = mix(np.arange(len(block.rows), dtype=np.uint64))[owners(block.tokens.offsets)]
+    document = owners(block.tokens.offsets).astype(np.int32)
     contexts = totals.tokens - np.repeat(block.tokens.counts, block.tokens.counts)
     cells = np.zeros(np.count_nonzero(block.trains), np.int64)
-    for keys, counts in counted:
-        _, index, own = np.unique(keys ^ document, return_inverse=True, return_counts=True)
-        counts = counts - own[index]
+    for counts, order, runs in counted:
+        # Within an n-gram's run the tokens are in text order, so those of one document lie together.
+        own_runs = run_offsets(document.take(order), breaks=runs)
+        counts = counts - per_member(np.diff(own_runs), order, own_runs)
         seen, within = counts[block.trains], contexts[block.trains]
         rounded = np.where(seen > 0, np.frexp(math.sqrt(2) * within / np.maximum(seen, 1))[1], 0)
         cells = (cells << 2 * _FIELD_BITS) | (_bucket(within) << _FIELD_BITS) | rounded
@@ -242,7 +258,7 @@ def _fit_weights(cells: np.ndarray, tokens: np.ndarray, order: int, uniform: flo
 def _scores(weights: np.ndarray, block: _Block, counted, totals: _Totals) -> dict:
     offsets = block.tokens.offsets
     probability, contexts = totals.uniform, np.int64(totals.tokens)
-    for n, (_, counts) in enumerate(counted):
+    for n, (counts, _, _) in enumerate(counted):
         if n == 0:
             known = row_sums(counts > 0, offsets, np.int64)
             unigram_score = row_sums(np.log10((counts + 1) / (totals.tokens + totals.vocabulary + 1)), offsets)

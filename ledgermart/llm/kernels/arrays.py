@@ -34,13 +34,41 @@ def row_sums(values: np.ndarray, offsets: np.ndarray, dtype=None) -> np.ndarray:
     return sums
 
 
-def run_offsets(ordered: np.ndarray) -> np.ndarray:
-    """The offsets of the runs of equal values."""
+def run_offsets(ordered: np.ndarray, breaks: np.ndarray | int = 0) -> np.ndarray:
+    """The offsets of the runs of equal values. None continues across one of ``breaks``."""
     is_edge = np.ones(len(ordered) + 1, bool)
     is_edge[1:-1] = ordered[1:] != ordered[:-1]
+    is_edge[breaks] = True
     return np.flatnonzero(is_edge)
 
 
+def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of unsigned hashes in stable ascending order, and the offsets of the runs of equal ones.
+
+    Sorting the leading bits together with the positions is several times faster than ``argsort``. It
+    leaves out of order only the rare hashes that differ in none of those bits.
+    """
+    if not len(hashes):
+        return np.zeros(0, np.int64), np.zeros(1, np.int64)
+    leading, position_bits = hashes - hashes.min(), len(hashes).bit_length()
+    leading >>= np.uint64(max(0, int(leading.max()).bit_length() + position_bits - 63))
+    order = leading.view(np.int64) << position_bits | np.arange(len(hashes))
+    order.sort()
+    order &= (1 << position_bits) - 1
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    return order, run_offsets(ordered)
+
+
+def per_member(values: np.ndarray, order: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """From one value per run of :func:`group_hashes`, one per original position."""
+    spread = np.empty(len(order), values.dtype)
+    spread[order] = np.repeat(values, np.diff(runs))
+    return spread
+
+
 def even_cuts(offsets: np.ndarray, size: int) -> list[tuple[int, int]]:
     """Ranges of whole rows with similar totals, which exceed ``size`` by less than one row."""
     total = int(offsets[-1] - offsets[0])

@@ -10,10 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgermart.llm.kernels.arrays import bytes_of, extend, hash_spans, mix, offsets_of, ranges
+from ledgermart.llm.kernels.arrays import bytes_of, even_cuts, extend, hash_spans, mix, offsets_of, ranges
 
 # Unicode assigns no letters, marks or digits beyond its fourth plane.
 _ASSIGNED = 0x40000
+# This much text, with the arrays made from it, stays in the processor's cache.
+_CACHED_BYTES = 1 << 17
 _END_OF_TEXT = mix(np.array([2**64 - 1], np.uint64))[0]
 
 
@@ -67,9 +69,13 @@ def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def split_at_whitespace(texts: pa.Array) -> Words:
     """Words between ASCII white space, with A-Z lower-cased."""
-    data, offsets = bytes_of(pc.ascii_lower(texts))
-    starts, ends = runs_of((data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
-    return Words(hash_spans(data, starts, ends), np.searchsorted(starts, offsets))
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for first, last in even_cuts(bytes_of(texts)[1], _CACHED_BYTES):
+        data, offsets = bytes_of(pc.ascii_lower(texts[first:last]))
+        starts, ends = runs_of((data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
+        hashes.append(hash_spans(data, starts, ends))
+        counts.append(np.diff(np.searchsorted(starts, offsets)))
+    return Words(np.concatenate(hashes), offsets_of(np.concatenate(counts)))
 
 
 def runs_of(kinds: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgermart.llm.kernels.arrays import even_cuts, offsets_of, smallest_connected
+from ledgermart.llm.kernels.arrays import even_cuts, group_hashes, offsets_of, smallest_connected
 from ledgermart.llm.kernels.words import split_at_whitespace
 from tests.llm.corpus import ascii_lower, words_of
 
@@ -46,3 +46,11 @@ def test_each_node_gets_the_smallest_of_its_component(edges):
         members.update(dict.fromkeys(merged, merged))
     left, right = np.array(edges, int).reshape(-1, 2).T
     assert smallest_connected(25, left, right).tolist() == [min(members[node]) for node in range(25)]
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1), max_size=40))
+def test_grouping_is_a_stable_sort_even_if_hashes_differ_only_in_their_last_bits(values):
+    order, runs = group_hashes(np.array(values, np.uint64))
+    assert order.tolist() == sorted(range(len(values)), key=values.__getitem__)
+    assert np.diff(runs).tolist() == [values.count(value) for value in sorted(set(values))]
