@@ -3,9 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every task makes a sketch per group, and a single task then merges them. Coalescing the input to
-# this many tasks bounds that merge, and changes nothing for an input with fewer.
-MAX_SKETCHING_TASKS = 8_192
+_LANES = 512
 
 # 2^14 registers take at most 16 kB and give a standard error of about 0.8%.
 _LOG2_REGISTERS = 14
@@ -17,3 +15,8 @@ def distinct_sketch(column: str) -> Column:
     Values are hashed first, because the sketch takes few types and would skip empty text.
     """
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _LOG2_REGISTERS)
+
+
+def lane() -> Column:
+    """An extra grouping key for merging in two levels, so that no task merges the sketches of all the others."""
+    return (F.spark_partition_id() % _LANES).alias("lane")

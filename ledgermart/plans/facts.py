@@ -67,7 +67,7 @@ def append_daily_fact(bank: Bank, warehouse: Warehouse, restate_from: date | Non
     member wait in the quarantine until it arrives.
 
     A run works only on the account-years that have new postings, or waiting days whose members have
-    changed. No other year of the fact or the quarantine is read for it or rewritten.
+    changed. No other year of the fact is read, and no other year of the quarantine rewritten.
     """
     table, quarantine = warehouse.fact_daily, warehouse.quarantine(warehouse.fact_daily)
     done = quarantine.version.notes.get("reading", 0)
@@ -81,7 +81,8 @@ def append_daily_fact(bank: Bank, warehouse: Warehouse, restate_from: date | Non
         if intake.first_reading <= done:
             due = _Due.years_of(intake.changed_since(done).union(_outdated(quarantine.read(), keys)), scratch)
             if not due.years:
-                return intake.store()
+                intake.store()
+                return
 
         days = _unloaded_days(warehouse, intake, due, restate_from).join(keys, "account_id", "left")
         if restate_from is not None and table.folders():

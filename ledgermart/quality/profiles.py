@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.conversions import INT, SMALLINT, UNSIGNED_BYTE, decimal_type, misfit_count
 from ledgermart.functions.dates import day_of
-from ledgermart.functions.money import is_inflow, is_movement
-from ledgermart.functions.sketches import MAX_SKETCHING_TASKS, distinct_sketch
+from ledgermart.functions.money import is_inflow, is_movement, roll_up
+from ledgermart.functions.sketches import distinct_sketch, lane
 from ledgermart.operators.joins import lookup
 from ledgermart.sources.scratch import Scratch
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# Spark's quantile summaries cannot be merged in two levels, so one task merges those of at most this many.
+MAX_SKETCHING_TASKS = 8_192
+
 # Below this size, an amount in cents survives the trip through a double unchanged.
 _EXACT_AS_DOUBLE = 1e13
 
@@ -25,11 +28,16 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(name)).alias("null_count"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
+            distinct_sketch(name).alias("sketch"),
         )
         for name in rows.columns
     )
-    return rows.coalesce(MAX_SKETCHING_TASKS).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    lanes = rows.groupBy(lane()).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    # The columns of an empty table are still listed.
+    columns = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate")
+    by_column = lanes.unionByName(columns, allowMissingColumns=True).groupBy("column_name")
+    return by_column.agg(*roll_up("row_count", "null_count"), estimate)
 
 
 def hot_accounts(ledger: DataFrame, share: float = 0.01) -> DataFrame:
@@ -38,11 +46,13 @@ def hot_accounts(ledger: DataFrame, share: float = 0.01) -> DataFrame:
     The frequent-items sketch errs by less than a tenth of ``share``, so cutting at three quarters
     of it keeps both promises.
     """
-    heaviest = F.expr(f"approx_top_k(account_id, {int(2 / share)}, {int(40 / share)})")
+    sketch = F.expr(f"approx_top_k_accumulate(account_id, {int(40 / share)})")
+    heaviest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {int(2 / share)})")
     return (
-        ledger.coalesce(MAX_SKETCHING_TASKS)
-        .groupBy(F.year(day_of("posted_at")).alias("posted_year"))
-        .agg(F.count("*").alias("year_rows"), heaviest.alias("heaviest"))
+        ledger.groupBy(F.year(day_of("posted_at")).alias("posted_year"), lane())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("posted_year")
+        .agg(F.sum("rows").alias("year_rows"), heaviest.alias("heaviest"))
         .select("posted_year", "year_rows", F.inline("heaviest"))
         .where(F.col("count") >= 0.75 * share * F.col("year_rows"))
         .select("posted_year", F.col("item").alias("account_id"), "year_rows", F.col("count").alias("row_estimate"))

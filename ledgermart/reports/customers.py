@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, MONTHS_IN, Calendar, distance, period_start, shift
 from ledgermart.functions.money import is_movement, or_zero, roll_up, total
-from ledgermart.functions.sketches import MAX_SKETCHING_TASKS, distinct_sketch
+from ledgermart.functions.sketches import distinct_sketch, lane
 from ledgermart.operators.components import connected_components, star_edges
 from ledgermart.operators.joins import lookup
 from ledgermart.sources.scratch import Scratch
@@ -90,9 +90,10 @@ def monthly_sketches(ledger: DataFrame, accounts: DataFrame, calendar: Calendar
     return (
         _account_months(ledger, calendar)
         .join(owners, "account_id")
-        .coalesce(MAX_SKETCHING_TASKS)
-        .groupBy("month")
+        .groupBy("month", lane())
         .agg(*roll_up("row_count"), distinct_sketch("customer_id").alias("customers"))
+        .groupBy("month")
+        .agg(*roll_up("row_count"), F.hll_union_agg("customers").alias("customers"))
     )
 
 
