@@ -8,7 +8,8 @@ the model, sharded by n-gram.
 
 Two tables of fixed size keep that join small and even, and change no score. The most used n-grams,
 which would be its hot keys, are answered in the scanning task. A Bloom filter stops most n-grams
-that the model lacks.
+that the model lacks. What is rare in training but common in the corpus is left to Spark's adaptive
+skew handling, which splits the join's large partitions.
 """
 
 from dataclasses import dataclass
