@@ -146,6 +146,13 @@ def test_only_the_planted_months_are_unusual(spark, tmp_path):
     ]
 
 
+def test_an_early_month_without_any_posting_is_flagged_if_it_is_the_only_gap(spark, tmp_path):
+    paydays = [datetime(2021, month, 15) for month in range(1, 13) if month != 3]
+    source = tiny_bank(tmp_path, ledger=[posting(10, str(day.date()), 2000, posted=day) for day in paydays])
+    flagged = queries.unusual_account_months(spark, source).select("date_key", "finding", "measure", "observed")
+    assert sorted_rows(flagged) == [(date(2021, 3, 31), "vanished", "inflow", 0)]
+
+
 def test_nothing_has_vanished_from_a_month_that_is_still_open(spark, tmp_path):
     ledger = [posting(10, f"2021-{month:02}-15", 2000, posted=datetime(2021, month, 15)) for month in range(1, 13)]
     assert queries.unusual_account_months(spark, tiny_bank(tmp_path, ledger=ledger)).isEmpty()
