@@ -1,9 +1,10 @@
 """Finding benchmark items inside training documents.
 
 Every document is scanned with word windows sized to the items. A window whose SimHash lies within a
-Hamming radius of an item's window is a candidate. The stretch that the whole item would cover there
-is then verified exactly: its similarity is the share of the item's shingles that it holds, with
-each shingle weighted by its characters, so that runs of short function words count for less.
+Hamming radius of an item's window is a candidate. The stretch that the whole item would cover there,
+with room for inserted words, is then verified exactly: its similarity is the share of the item's
+shingles that it holds, with each shingle weighted by its characters, so that runs of short function
+words count for less.
 
 An item's windows are as long as the shortest excerpt of it that could reach the threshold, rounded
 down to a ladder of sizes, and all of them are indexed. Items of any lengths then need only a few
@@ -18,6 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ from ledgermart.operators.joins import union_all
 
 # A block of the benchmark ends with the item that takes it beyond this many characters.
 BLOCK_CHARS = 1 << 21
+# Inserted words push the rest of a copy aside, so verification looks this share of the item beyond both its ends.
+SLACK = 0.5
 
 _MATCHES = "doc_id BIGINT, item_id BIGINT, similarity DOUBLE, start BIGINT, end BIGINT"
 # Thai and Lao, kana and Han are written without spaces, so each of their characters counts as a word.
@@ -45,8 +49,9 @@ def find_items(
     """One row for every document row and benchmark item that it contains.
 
     Returns ``doc_id``, ``item_id``, the best ``similarity``, and the code points from ``start`` to
-    before ``end`` at which it is first reached. Words are runs of letters and digits in any case, so
-    changes of punctuation, spacing or case hide nothing.
+    before ``end`` that hold the matching shingles. Ties go to the shortest stretch, then to the first.
+    Words are runs of letters and digits in any case, so changes of punctuation, spacing or case hide
+    nothing.
 
     Null texts match nothing, nor do items with fewer words than a shingle, which would turn up by
     chance. Repeated benchmark rows count once; repeated document rows are each reported. Null ids
@@ -137,10 +142,21 @@ class _Item:
     counts: np.ndarray
     weights: np.ndarray
 
-    def share_in(self, shingles: np.ndarray) -> float:
+    def share_in(self, shingles: np.ndarray) -> tuple[float, np.ndarray]:
+        """How much of the item's weight the given shingles hold, and the positions of those that hold it."""
         place = np.searchsorted(self.shingles[:-1], shingles)
-        present = np.bincount(place[self.shingles[place] == shingles], minlength=len(self.shingles))
-        return np.minimum(present, self.counts) @ self.weights / (self.counts @ self.weights)
+        matching = np.flatnonzero(self.shingles[place] == shingles)
+        present = np.bincount(place[matching], minlength=len(self.shingles))
+        return np.minimum(present, self.counts) @ self.weights / (self.counts @ self.weights), matching
+
+
+class _Match(NamedTuple):
+    similarity: float
+    first_word: int
+    last_word: int
+
+    def rank(self) -> tuple:
+        return -self.similarity, self.last_word - self.first_word, self.first_word
 
 
 def _window_for(excerpt_words: int) -> tuple[int, int]:
@@ -187,6 +203,17 @@ class _ItemIndex:
                 found.update(zip(texts.owner(at).tolist(), items[entry].tolist(), (at - words_before[entry]).tolist()))
         return sorted(found)
 
+    def verified(self, texts: _Texts, text: int, number: int, start: int) -> Iterator[_Match]:
+        """A candidate's stretch with slack and then without, as long as it reaches the threshold."""
+        item = self.items[number]
+        for slack in (int(SLACK * item.n_words), 0):
+            first = max(start - slack, texts.offsets[text])
+            end = min(start + item.n_words + slack, texts.offsets[text + 1]) - self.shingle_words + 1
+            similarity, matching = item.share_in(texts.shingles[first : max(end, first)])
+            if similarity < self.threshold:
+                return
+            yield _Match(similarity, first + matching[0], first + matching[-1] + self.shingle_words - 1)
+
     def _shortest_excerpt(self, weights: np.ndarray) -> int:
         before = offsets_of(weights)
         ends = np.searchsorted(before, before + int(self.threshold * before[-1]))
@@ -198,16 +225,13 @@ def _matches(shared: Broadcast, batch: pa.RecordBatch) -> dict:
     index: _ItemIndex = shared.value
     texts, best = _Texts(as_strings(batch["text"]), index.shingle_words), {}
     for text, number, start in index.candidates(texts):
-        item = index.items[number]
-        first, end = max(start, texts.offsets[text]), min(start + item.n_words, texts.offsets[text + 1])
-        similarity = item.share_in(texts.shingles[first : max(end - index.shingle_words + 1, first)])
-        if similarity >= index.threshold and similarity > best.get((text, number), (0,))[0]:
-            best[text, number] = (similarity, first, end - 1)
-    spans = [texts.span(text, first, last) for (text, _), (_, first, last) in best.items()]
+        for match in index.verified(texts, text, number, start):
+            best[text, number] = min(match, best.get((text, number), match), key=_Match.rank)
+    spans = [texts.span(text, match.first_word, match.last_word) for (text, _), match in best.items()]
     return {
         "doc_id": batch["doc_id"].take(pa.array([text for text, _ in best], pa.int64())),
         "item_id": [index.items[number].item_id for _, number in best],
-        "similarity": [similarity for similarity, _, _ in best.values()],
+        "similarity": [match.similarity for match in best.values()],
         "start": [start for start, _ in spans],
         "end": [end for _, end in spans],
     }

@@ -62,6 +62,22 @@ def test_case_punctuation_and_a_changed_word_hide_nothing(spark):
     assert matches[0].similarity == matches[1].similarity == 1 > matches[2].similarity
 
 
+def test_a_word_inserted_anywhere_costs_only_the_shingles_that_it_breaks(spark):
+    rng = random.Random(2)
+    words = [f"term{number}" for number in range(10, 36)]
+    passages = [" ".join([*words[:at], "inserted", *words[at:]]) for at in range(5, len(words) - 4)]
+    texts = [" ".join([*prose(rng, rng.randrange(40)), passage, *prose(rng, 30)]) for passage in passages]
+    matches = by_id(find_items(documents(spark, texts), benchmark(spark, [" ".join(words)])))
+    assert [texts[row.doc_id][row.start : row.end] for _, row in sorted(matches.items())] == passages
+    assert {row.similarity for row in matches.values()} == {18 / 22}
+
+
+def test_of_two_adjacent_copies_the_first_is_reported(spark):
+    item = " ".join(f"term{number}" for number in range(40))
+    (match,) = find_items(documents(spark, [f"see {item} {item}"]), benchmark(spark, [item])).collect()
+    assert (match.similarity, match.start, match.end) == (1, 4, 4 + len(item))
+
+
 def test_odd_rows(spark):
     item = "what is the airspeed of a swallow"
     long = " ".join(prose(random.Random(1), 300_000))
