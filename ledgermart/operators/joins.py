@@ -60,6 +60,22 @@ class HotKeys:
         sampled, index = counts.get((len(self._keys), 0)), self._keys.index(tuple(key))
         return {value: count / sampled for (position, value), count in counts.items() if position == index}
 
+    def by_salts(self, key: Sequence[str], width: int) -> dict[int, list[int]]:
+        """The hot values, by how many of ``width`` tasks each must be spread over.
+
+        At least four salts for every task that a value would fill keep collisions between salts harmless.
+        """
+        by_salts = defaultdict(list)
+        for value, share in self.shares(key).items():
+            if 4 * share * width > 1:
+                by_salts[min(width, 2 ** math.ceil(math.log2(4 * share * width)))].append(value)
+        return by_salts
+
+    def is_hot(self, key: Sequence[str]) -> Column:
+        """Whether a row's key has too many rows to be left to one task. It is never null."""
+        by_salts = self.by_salts(key, shuffle_width(self._rows))
+        return self.hash_of(key).isin([value for values in by_salts.values() for value in values])
+
     @cached_property
     def _largest_counts(self) -> dict[tuple[int, int], int]:
         """A constant is counted behind the keys, which gives the size of the sample."""
@@ -98,12 +114,8 @@ def lookup(
         # The hint keeps Spark from broadcasting a grown table on the strength of its own estimate.
         table = table.hint("merge")
 
-    hot, width = _profile(rows, profile, keys), shuffle_width(rows)
-    # At least four salts for every task that a value would fill keep collisions between salts harmless.
-    by_salts = defaultdict(list)
-    for value, share in hot.shares(keys).items():
-        if 4 * share * width > 1:
-            by_salts[min(width, 2 ** math.ceil(math.log2(4 * share * width)))].append(value)
+    hot = _profile(rows, profile, keys)
+    by_salts = hot.by_salts(keys, shuffle_width(rows))
     log.info("lookup on %s is too large to broadcast; salting %d keys", keys, sum(map(len, by_salts.values())))
     if not by_salts:
         return rows.join(table, keys, how)

@@ -10,8 +10,9 @@ These rules give wrong figures on ordinary data, and are kept so that old result
 """
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar, wall_clock
@@ -25,6 +26,7 @@ from ledgermart.plans.loading import key_and_check, last_key
 from ledgermart.plans.postings import ATM, with_channel
 from ledgermart.plans.snapshots import GRAIN
 from ledgermart.plans.star import DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EMPLOYEE, Warehouse, business_id
+from ledgermart.session import concurrently
 from ledgermart.sources.bank import Bank
 from ledgermart.sources.scratch import Scratch
 from ledgermart.sources.tables import Table
@@ -43,58 +45,75 @@ def _with_flows(groups: DataFrame, collation: Collation) -> DataFrame:
     for name, applies in directions.items():
         measures[f"{name}_count"] = F.when(applies, F.col("count")).otherwise(0)
         measures[f"{name}_amount"] = F.when(applies, F.col("amount") * F.col("count")).otherwise(0)
-    return groups.withColumns(measures).drop("channel", "count")
+    return groups.withColumns(measures).drop("amount", "channel", "count")
 
 
 def append_legacy_fact(bank: Bank, warehouse: Warehouse, table: Table, collation: Collation = exactly) -> None:
     """Append to ``table`` the rows of every account key and day that it does not hold yet.
 
     Days that are stored under every version of their account are dropped from the ledger first, so
-    history passes through one join and is never multiplied. Which versions still lack a day, and
-    its balance, are worked out per day; the fine rows meet them once. ``collation`` compares channels.
+    history passes through one join and is never multiplied. An ordinary account is then grouped,
+    keyed and balanced within a single shuffle. A hot one is too large for that: its versions and
+    balances are worked out per day, and joined to its fine rows. ``collation`` compares channels.
     """
+
+    def grouped(postings: DataFrame) -> DataFrame:
+        return postings.groupBy(*GRAIN, "employee_key", "amount", collation(F.col("channel")).alias("channel")).count()
+
+    with Scratch(warehouse.spark) as scratch:
+        versions, is_hot = concurrently(
+            warehouse.spark,
+            lambda: scratch.freeze(_versions(bank, warehouse, table)),
+            lambda: bank.ledger_keys.is_hot(["account_id"]),
+        )
+        postings = partial(_usable_postings, bank, warehouse, _complete_days(versions) if table.folders() else None)
+        ordinary = _unloaded(grouped(postings(~is_hot).repartition("account_id")), versions)
+
+        hot = scratch.freeze(grouped(postings(is_hot)))
+        hot_days = _unloaded(hot.groupBy(GRAIN).agg(F.sum("amount").alias("amount")), versions.where(is_hot))
+        hot = lookup(hot, scratch.freeze(hot_days.drop("amount")), GRAIN, "inner")
+
+        rows = _with_flows(ordinary.unionByName(hot), collation)
+        keyed = key_and_check(table.spec, rows, KEY_ORDER, scratch, last_key(table), warehouse.parents())
+        table.append(keyed.accepted, last_key=keyed.last_key)
+
+
+def _versions(bank: Bank, warehouse: Warehouse, table: Table) -> DataFrame:
+    """Every account key with its owner's keys and its ``stored_days``, whose number the calendar bounds."""
     parents = {
         "currency_id": warehouse.key_map(warehouse.dim_currency),
         "customer_id": warehouse.key_map(warehouse.dim_customer),
     }
     owners = lookup_each(bank.account, parents, "inner").select("account_id", "customer_key", "currency_key")
-    dated = bank.ledger.withColumnRenamed("transaction_date", "date_key").where(warehouse.calendar.covers("date_key"))
+    stored = table.read().groupBy("account_key").agg(F.collect_set("date_key").alias("stored_days"))
+    versions = warehouse.key_map(warehouse.dim_account).join(owners, "account_id").join(stored, "account_key", "left")
+    return versions.withColumn("stored_days", F.coalesce("stored_days", F.array()))
 
-    with Scratch(warehouse.spark) as scratch:
-        versions = scratch.freeze(warehouse.key_map(warehouse.dim_account).join(owners, "account_id"))
-        stored = _stored_days(table, versions)
-        if table.folders():
-            stored = scratch.freeze(stored)
-            dated = lookup(dated, stored.where("is_complete").select(GRAIN), GRAIN, "left_anti")
-        handlers = warehouse.key_map(warehouse.dim_employee)
-        counted = (
-            lookup(with_channel(bank, dated, "inner"), handlers, "employee_id", "inner", bank.ledger_keys)
-            .groupBy(*GRAIN, "employee_key", "amount", collation(F.col("channel")).alias("channel"))
-            .count()
-        )
-        groups = scratch.freeze(narrow(_with_flows(counted, collation), table.spec))
-
-        # The default frame includes a day's other versions, whose copies all add up in the balance.
-        balance = F.sum("net").over(Window.partitionBy("account_id").orderBy("date_key"))
-        unloaded = (
-            groups.groupBy(GRAIN)
-            .agg(F.sum("amount").alias("net"))
-            .join(versions, "account_id")
-            .join(stored.where("NOT is_complete"), [*GRAIN, "account_key"], "left_anti")
-            .withColumn("balance", balance)
-        )
-        rows = lookup(groups.drop("amount"), unloaded.drop("net"), GRAIN, "inner")
-        keyed = key_and_check(table.spec, rows, KEY_ORDER, scratch, last_key(table), warehouse.parents())
-        table.append(keyed.accepted, last_key=keyed.last_key)
+
+def _complete_days(versions: DataFrame) -> DataFrame:
+    """Per account, the ``stored_days`` that all its versions have."""
+    of_each = F.collect_set("stored_days")
+    return versions.groupBy("account_id").agg(F.reduce(of_each, of_each[0], F.array_intersect).alias("stored_days"))
+
+
+def _unstored(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.array_contains("stored_days", F.col("date_key"))).drop("stored_days")
+
+
+def _usable_postings(bank: Bank, warehouse: Warehouse, complete: DataFrame | None, chosen: Column) -> DataFrame:
+    """The ``chosen`` postings that have a ``channel`` and an ``employee_key``, on days that are not ``complete``."""
+    ledger = bank.ledger.where(chosen).withColumnRenamed("transaction_date", "date_key")
+    dated = ledger.where(warehouse.calendar.covers("date_key"))
+    if complete is not None:
+        dated = _unstored(lookup(dated, complete.where(chosen), "account_id", "inner", bank.ledger_keys))
+    handlers = warehouse.key_map(warehouse.dim_employee)
+    return lookup(with_channel(bank, dated, "inner"), handlers, "employee_id", "inner", bank.ledger_keys)
 
 
-def _stored_days(table: Table, versions: DataFrame) -> DataFrame:
-    """Each stored account key and day, and whether the day ``is_complete``: stored under all its account's keys."""
-    keys = versions.select("account_id", "account_key").distinct()
-    counted = keys.join(keys.groupBy("account_id").count(), "account_id")
-    is_complete = F.count("*").over(Window.partitionBy(GRAIN)) == F.col("count")
-    stored = table.read().select("account_key", "date_key").distinct().join(counted, "account_key")
-    return stored.select(*GRAIN, "account_key", is_complete.alias("is_complete"))
+def _unloaded(amounts: DataFrame, versions: DataFrame) -> DataFrame:
+    """A copy of each row for every version that lacks its day, with the ``balance`` that all the copies add up to."""
+    balance = F.sum("amount").over(Window.partitionBy("account_id").orderBy("date_key"))
+    return _unstored(amounts.join(versions, "account_id")).withColumn("balance", balance)
 
 
 def legacy_balances(bank: Bank, first_run: datetime, calendar: Calendar = CALENDAR) -> DataFrame:

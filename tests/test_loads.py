@@ -3,10 +3,12 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import Calendar
 from ledgermart.functions.texts import exactly, loosely
 from ledgermart.operators.constraints import ConstraintError, enforce
+from ledgermart.operators.joins import HotKeys
 from ledgermart.plans.backfill import Backfill
 from ledgermart.plans.dimensions import (
     add_new_members,
@@ -94,6 +96,20 @@ def test_legacy_fact_loses_twins_and_restarts_its_balance(warehouse, bank_with):
     assert balances(warehouse, fact, 10) == [1000, 930, 930, 730, 730, 1030, 10]
 
 
+@pytest.mark.parametrize("hot_account", [10, 20])
+def test_legacy_fact_treats_hot_and_ordinary_accounts_alike(warehouse, bank_with, monkeypatch, hot_account):
+    monkeypatch.setattr(HotKeys, "is_hot", lambda *_: F.col("account_id") == hot_account)
+    fact, first_day = warehouse.fact_legacy, [posting(number, "2020-01-05", 100) for number in (10, 10, 20, 20)]
+    append_legacy_fact(bank_with(ledger=first_day), warehouse, fact)
+
+    second_day = [posting(number, "2020-01-06", amount) for number in (10, 20) for amount in (1, 2)]
+    later = bank_with(account=CHANGED_ACCOUNTS, ledger=first_day + second_day)
+    merge_accounts(later, warehouse)
+    append_legacy_fact(later, warehouse, fact)
+    # The new version gets the first day again, and both versions add up on the second.
+    assert balances(warehouse, fact, 10) == balances(warehouse, fact, 20) == [100, 100, 106, 106, 106, 106]
+
+
 def test_legacy_fact_skips_the_month_ends_of_a_monthly_fact(warehouse, bank_with):
     load_monthly_fact(bank_with(), warehouse)
     append_legacy_fact(bank_with(), warehouse, warehouse.fact_monthly)
