@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.llm.columns import has_word, without_documents
 from ledgermart.llm.decontamination import find_items
-from ledgermart.llm.jaccard import similarity_classes
+from ledgermart.llm.jaccard import duplicate_classes
 from ledgermart.llm.lines import remove_common_lines
 from ledgermart.llm.quality import classify_by_perplexity
 from ledgermart.llm.queries import read_table, trusted_documents
@@ -36,7 +36,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of exact and near copies, keep the smallest ``doc_id``. Rows without an id stay."""
-    return without_documents(docs, lasting(similarity_classes(docs).where("doc_id <> class_id").select("doc_id")))
+    return without_documents(docs, lasting(duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

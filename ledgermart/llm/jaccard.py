@@ -12,8 +12,9 @@ Candidate pairs exist only inside tasks:
    boilerplate end here, before their texts have moved.
 3. Each neighbourhood receives its texts, prunes its pairs again and verifies the survivors.
 
-A bucket or neighbourhood too large for one task is cut into parts, and every two parts form a tile
-of their own. Nothing is capped, so the work on a group of near copies grows with its links.
+A bucket or neighbourhood too large for one task is cut into tiles (see :mod:`.tiling`). Nothing is
+capped. Counting the links of a group of near copies takes time in proportion to those links, but
+finding its class only in proportion to its size.
 """
 
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ from ledgermart.llm.columns import or_empty
 from ledgermart.llm.kernels.arrays import as_binaries, as_lists, bytes_of, row_sums, run_offsets, smallest_connected
 from ledgermart.llm.kernels.minhash import HASHES, Similarity, exact_jaccard, signatures_of, sketches_of
 from ledgermart.llm.runtime import Workspace, lasting, map_batches, map_groups
+from ledgermart.llm.tiling import Groups
 from ledgermart.operators.components import connected_components
 from ledgermart.operators.joins import lookup
 
@@ -48,21 +50,26 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     with the text whose digest is smallest. Other columns are ignored; an empty table gives no rows.
     """
     with Workspace(docs.sparkSession) as work:
-        members, nodes, tiles = _neighbourhood_tiles(docs, similarity, work)
-        schema = "node BIGINT, root BIGINT, links BIGINT"
-        linked = work.freeze(map_groups(tiles, "tile", partial(_count_links, similarity), schema, "text"))
-        components = connected_components(linked.selectExpr("node AS a", "root AS b"), work)
-        placed = work.freeze(
-            nodes.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .join(components, "node", "left")
-            .select("digest", "node", "copies", "links", F.coalesce("component", "node").alias("component"))
-        )
-        classes = placed.groupBy("component").agg(F.min("node").alias("class_id"), F.sum("copies").alias("class_size"))
+        members, nodes, neighbourhoods = _neighbourhoods(docs, similarity, work)
+        linked = work.freeze(_linked(similarity, neighbourhoods.tiles()))
+        links = linked.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+        labelled = _with_classes(members, nodes.join(links, "node", "left"), linked, work)
         n_links = F.zeroifnull("links") + F.col("copies") - 1
-        labelled = lookup(members, lookup(placed, classes, "component"), "digest")
         return lasting(labelled.select("doc_id", "class_id", "class_size", n_links.alias("n_links")))
 
 
+def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """:func:`similarity_classes` without ``n_links``, which is all that deduplication needs.
+
+    The classes are the same, odd rows included. Texts of a large group that are already known to share
+    a class are not compared again, so even a third of the corpus may be near copies of one page.
+    """
+    with Workspace(docs.sparkSession) as work:
+        members, nodes, neighbourhoods = _neighbourhoods(docs, similarity, work)
+        edges = neighbourhoods.spanning_edges(lambda tiles: _linked(similarity, tiles).drop("links"))
+        return lasting(_with_classes(members, nodes, edges, work).select("doc_id", "class_id", "class_size"))
+
+
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The links between different texts: ``doc_id``, the larger ``other_id`` and their ``jaccard`` index.
 
@@ -70,13 +77,13 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     which is the better choice for a corpus with large groups of near copies.
     """
     with Workspace(docs.sparkSession) as work:
-        *_, tiles = _neighbourhood_tiles(docs, similarity, work)
+        *_, neighbourhoods = _neighbourhoods(docs, similarity, work)
         schema = "doc_id BIGINT, other_id BIGINT, jaccard DOUBLE"
-        return lasting(map_groups(tiles, "tile", partial(_list_links, similarity), schema, "text"))
+        return lasting(map_groups(neighbourhoods.tiles(), "tile", partial(_list_links, similarity), schema, "text"))
 
 
-def _neighbourhood_tiles(docs: DataFrame, similarity: Similarity, work: Workspace) -> tuple[DataFrame, ...]:
-    """Each document's ``digest``, each distinct text's ``node``, and the tiles in which texts must be compared."""
+def _neighbourhoods(docs: DataFrame, similarity: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame, Groups]:
+    """Each document's ``digest``, each distinct text's ``node``, and the groups in which texts must be compared."""
     texts = docs.where(F.isnotnull("doc_id")).select("doc_id", F.unhex(F.md5(or_empty("text"))).alias("digest"), "text")
     schema = "doc_id BIGINT, digest BINARY, shingles BIGINT, buckets ARRAY<BIGINT>, sketch BINARY"
     signed = work.freeze(map_batches(texts, partial(_sign, similarity), schema))
@@ -84,29 +91,30 @@ def _neighbourhood_tiles(docs: DataFrame, similarity: Similarity, work: Workspac
     firsts = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     nodes = work.freeze(signed.join(firsts, ["doc_id", "digest"]).distinct().withColumnRenamed("doc_id", "node"))
 
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    shared = work.freeze(shared.select("bucket", F.ceil(F.col("count") / PART_TEXTS).alias("parts")))
-    crowded = lookup(entries, shared, "bucket", "inner").join(nodes.select("node", "sketch"), "node")
-    trees = map_groups(_tiled(crowded, "bucket"), "tile", partial(_span, similarity), "a BIGINT, b BIGINT", "sketch")
+    entries = nodes.select("node", F.explode("buckets").alias("group"))
+    trees = Groups(entries, F.lit(1 / PART_TEXTS), nodes.select("node", "sketch"), work).spanning_edges(
+        lambda tiles: map_groups(tiles, "tile", partial(_span, similarity), "a BIGINT, b BIGINT", "sketch")
+    )
 
-    neighbours = work.freeze(connected_components(trees, work).join(nodes.drop("buckets", "sketch"), "node"))
-    load = F.greatest(F.count("*") / PART_TEXTS, F.sum(F.least(F.col("shingles") / PART_SHINGLES, F.lit(1))))
-    sized = lookup(neighbours, neighbours.groupBy("component").agg(F.ceil(load).alias("parts")), "component")
+    nodes = nodes.drop("buckets", "sketch")
+    neighbours = work.freeze(connected_components(trees, work).toDF("node", "group").join(nodes, "node"))
     # The neighbours grow with the corpus, so they are never broadcast.
-    with_text = texts.withColumnRenamed("doc_id", "node").join(sized.hint("shuffle_hash"), ["node", "digest"])
-    return members, nodes, _tiled(with_text.distinct().drop("digest", "shingles"), "component")
+    with_text = texts.withColumnRenamed("doc_id", "node").join(neighbours.hint("shuffle_hash"), ["node", "digest"])
+    content = work.freeze(with_text.distinct().select("node", "copies", "text"))
+    load = F.greatest(F.lit(1 / PART_TEXTS), F.least(F.col("shingles") / PART_SHINGLES, F.lit(1)))
+    return members, nodes, Groups(neighbours, load, content, work)
 
 
-def _tiled(rows: DataFrame, group: str) -> DataFrame:
-    """Copy each row to the ``tile`` of its own part of the group with each of the group's ``parts``.
+def _linked(similarity: Similarity, tiles: DataFrame) -> DataFrame:
+    return map_groups(tiles, "tile", partial(_count_links, similarity), "a BIGINT, b BIGINT, links BIGINT", "text")
 
-    ``side`` is 0 where a part meets itself, and otherwise -1 or 1. Every two nodes meet exactly once.
-    """
-    own, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.col("other")
-    tile = F.xxhash64(group, F.least(own, other), F.greatest(own, other))
-    copied = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return copied.withColumns({"tile": tile, "side": F.sign(own - other).cast("byte")}).drop(group, "parts", "other")
+
+def _with_classes(members: DataFrame, nodes: DataFrame, edges: DataFrame, work: Workspace) -> DataFrame:
+    """Each document with the columns of its node, and the ``class_id`` and ``class_size`` that the edges give."""
+    placed = nodes.join(connected_components(edges, work), "node", "left")
+    placed = work.freeze(placed.withColumn("component", F.coalesce("component", "node")))
+    classes = placed.groupBy("component").agg(F.min("node").alias("class_id"), F.sum("copies").alias("class_size"))
+    return lookup(members, lookup(placed, classes, "component"), "digest")
 
 
 def _sign(similarity: Similarity, batch: pa.RecordBatch) -> dict:
@@ -163,7 +171,7 @@ def _verified(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[tuple[n
 
 
 def _count_links(similarity: Similarity, batch: pa.RecordBatch) -> dict:
-    """For each node and tile, the documents that it is linked to, and the smallest node that links reach."""
+    """For each node ``a`` of a tile, its ``links`` to documents there, and the smallest node ``b`` that they reach."""
     batch = batch.sort_by([("tile", "ascending"), ("node", "ascending")])
     nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
     roots, links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
@@ -174,7 +182,7 @@ def _count_links(similarity: Similarity, batch: pa.RecordBatch) -> dict:
         for rows in np.array_split(np.arange(len(left)), len(left) // 256 + 1):
             row, column = np.nonzero(is_link[rows])
             roots = smallest_connected(len(batch), roots[left[rows[row]]], roots[right[column]])[roots]
-    return {"node": nodes[links > 0], "root": nodes[roots[links > 0]], "links": links[links > 0]}
+    return {"a": nodes[links > 0], "b": nodes[roots[links > 0]], "links": links[links > 0]}
 
 
 def _list_links(similarity: Similarity, batch: pa.RecordBatch) -> dict:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from ledgermart.llm import jaccard
-from ledgermart.llm.jaccard import similar_pairs, similarity_classes
+from ledgermart.llm.jaccard import duplicate_classes, similar_pairs, similarity_classes
 from ledgermart.llm.kernels.minhash import Similarity, signatures_of, sketches_of
 from ledgermart.llm.queries import near_duplicate_classes, read_table
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, with_clashing, words_of
@@ -61,6 +61,12 @@ def test_classes_and_link_counts_equal_brute_force(request, monkeypatch, texts,
     assert sorted_rows(found) == classes_by_brute_force(dict(enumerate(texts)))
 
 
+def test_classes_without_link_counts_equal_brute_force_when_groups_are_divided(spark, monkeypatch, texts):
+    monkeypatch.setattr(jaccard, "PART_TEXTS", 9)
+    expected = [row[:3] for row in classes_by_brute_force(dict(enumerate(texts)))]
+    assert sorted_rows(duplicate_classes(documents(spark, texts))) == expected
+
+
 def test_pairs_equal_brute_force_when_groups_span_arrow_batches(spark, texts):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
@@ -87,10 +93,12 @@ def test_repeated_rows_null_ids_and_extra_columns(spark):
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "A  b"), (3, "c"), (3, "d")]
     docs = with_clashing(frame(spark, "doc_id BIGINT, text STRING", rows), "node", "digest", "class_id")
     assert sorted_rows(similarity_classes(docs)) == [(1, 1, 2, 1), (2, 1, 2, 1), (3, 3, 1, 0)]
+    assert sorted_rows(duplicate_classes(docs)) == [(1, 1, 2), (2, 1, 2), (3, 3, 1)]
 
 
-def test_empty_table(spark):
-    assert similarity_classes(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("classes", [similarity_classes, duplicate_classes])
+def test_empty_table(spark, classes):
+    assert classes(documents(spark, [])).isEmpty()
 
 
 def test_the_query_equals_brute_force(spark, sample_source):
