@@ -1,15 +1,14 @@
 """Finding benchmark items inside training documents.
 
-Every document is scanned with word windows sized to the items. A window whose SimHash lies within a
-Hamming radius of an item's window is a candidate. The stretch that the whole item would cover there,
-with room for inserted words, is then verified exactly: its similarity is the share of the item's
-shingles that it holds, with each shingle weighted by its characters, so that runs of short function
-words count for less.
+The similarity of a stretch of text to an item is the share of the item's shingles that it holds, with
+each shingle weighted by its characters, so that runs of short function words count for less. A stretch
+may be as long as the item, with room for inserted words.
 
-An item's windows are as long as the shortest excerpt of it that could reach the threshold, rounded
-down to a ladder of sizes, and all of them are indexed. Items of any lengths then need only a few
-scans, and a verbatim copy or excerpt that reaches the threshold is always found. A copy with
-scattered edits is found if any one of its windows stays within the radius.
+A copy can reach the threshold in many small pieces, so the only unbroken run that it is sure to keep
+is a shingle. Documents are therefore scanned with a window of that size at every word. A window whose
+SimHash lies within a Hamming radius of one of an item's anchors is a candidate, and all stretches
+around it are verified exactly. The anchors are so many of the item's shingles that the others together
+stay below the threshold. Every stretch that reaches it thus holds one and is found, however it was edited.
 
 The benchmark is broadcast in blocks of bounded size. The documents are read once per block and are
 never shuffled.
@@ -35,7 +34,7 @@ from ledgermart.operators.joins import union_all
 
 # A block of the benchmark ends with the item that takes it beyond this many characters.
 BLOCK_CHARS = 1 << 21
-# Inserted words push the rest of a copy aside, so verification looks this share of the item beyond both its ends.
+# Inserted words push the rest of a copy aside, so a stretch may exceed the item by this share of it at each end.
 SLACK = 0.5
 
 _MATCHES = "doc_id BIGINT, item_id BIGINT, similarity DOUBLE, start BIGINT, end BIGINT"
@@ -50,8 +49,8 @@ def find_items(
 
     Returns ``doc_id``, ``item_id``, the best ``similarity``, and the code points from ``start`` to
     before ``end`` that hold the matching shingles. Ties go to the shortest stretch, then to the first.
-    Words are runs of letters and digits in any case, so changes of punctuation, spacing or case hide
-    nothing.
+    Every stretch of up to twice the item's words counts, whatever the ``radius``. Words are runs of
+    letters and digits in any case, so changes of punctuation, spacing or case hide nothing.
 
     Null texts match nothing, nor do items with fewer words than a shingle, which would turn up by
     chance. Repeated benchmark rows count once; repeated document rows are each reported. Null ids
@@ -103,7 +102,7 @@ class _Texts:
     """Case-folded words. Text ``i`` owns the words from ``offsets[i]`` to before ``offsets[i + 1]``."""
 
     def __init__(self, texts: Sequence[str], shingle_words: int):
-        self._texts = texts
+        self._texts, self._shingle_words = texts, shingle_words
         codes, self._first_code = code_points([text.casefold() for text in texts])
         beyond = np.flatnonzero(codes >= _UNSPACED[0][0])
         alone = beyond[np.any([(codes[beyond] >= low) & (codes[beyond] <= high) for low, high in _UNSPACED], axis=0)]
@@ -114,11 +113,12 @@ class _Texts:
         self.shingles = run_hashes(words, shingle_words)
         self._fingerprints = WindowFingerprints(words)
 
-    def windows(self, texts: np.ndarray, size: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the fingerprint of every ``stride``-th window of each of the texts."""
-        counts = np.maximum((np.diff(self.offsets)[texts] - size) // stride + 1, 0)
-        first_words = np.repeat(self.offsets[texts], counts) + stride * ranges(0, counts)
-        return first_words, self._fingerprints.at(first_words, size)
+    def shingle_starts(self) -> np.ndarray:
+        """The first word of every shingle that lies within one text."""
+        return ranges(self.offsets[:-1], np.maximum(np.diff(self.offsets) - self._shingle_words + 1, 0))
+
+    def fingerprints(self, first_words: np.ndarray) -> np.ndarray:
+        return self._fingerprints.at(first_words, min(self._shingle_words, MAX_WINDOW))
 
     def owner(self, words: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, words, side="right") - 1
@@ -142,12 +142,32 @@ class _Item:
     counts: np.ndarray
     weights: np.ndarray
 
-    def share_in(self, shingles: np.ndarray) -> tuple[float, np.ndarray]:
-        """How much of the item's weight the given shingles hold, and the positions of those that hold it."""
-        place = np.searchsorted(self.shingles[:-1], shingles)
-        matching = np.flatnonzero(self.shingles[place] == shingles)
-        present = np.bincount(place[matching], minlength=len(self.shingles))
-        return np.minimum(present, self.counts) @ self.weights / (self.counts @ self.weights), matching
+    def anchors(self, frequencies: np.ndarray, threshold: float) -> np.ndarray:
+        """The places of the rarest and then heaviest shingles, until the others cannot reach the threshold."""
+        order = np.lexsort((-self.weights, frequencies))
+        before = offsets_of((self.counts * self.weights)[order])
+        return order[(before[-1] - before[:-1]) / before[-1] >= threshold]
+
+    def stretches(self, positions: np.ndarray, shingles: np.ndarray, reach: int) -> Iterator[tuple[float, int, int]]:
+        """The share, first and last position of the best stretch that ends at each matching shingle.
+
+        It begins at most ``reach`` positions earlier, and no earlier than adds to its share.
+        """
+        places = np.searchsorted(self.shingles[:-1], shingles)
+        is_matching = self.shingles[places] == shingles
+        positions, places = positions[is_matching].tolist(), places[is_matching].tolist()
+        missing, weights, total = self.counts.tolist(), self.weights.tolist(), int(self.counts @ self.weights)
+        first = held = 0
+        for position, place in zip(positions, places):
+            if missing[place] > 0:
+                held += weights[place]
+            missing[place] -= 1
+            while position - positions[first] > reach or missing[places[first]] < 0:
+                missing[places[first]] += 1
+                if missing[places[first]] > 0:
+                    held -= weights[places[first]]
+                first += 1
+            yield held / total, positions[first], position
 
 
 class _Match(NamedTuple):
@@ -159,74 +179,53 @@ class _Match(NamedTuple):
         return -self.similarity, self.last_word - self.first_word, self.first_word
 
 
-def _window_for(excerpt_words: int) -> tuple[int, int]:
-    """The size and stride of the largest windows on the ladder of which any such excerpt holds a whole one.
-
-    Sizes are odd, so that no bit's vote is tied.
-    """
-    reach = 1
-    while (higher := reach + max(1, reach // 5)) <= min(excerpt_words, MAX_WINDOW):
-        reach = higher
-    size = (reach - max(1, reach // 6)) | 1
-    return size, reach - size + 1
-
-
 class _ItemIndex:
-    """A block of items, with one :class:`HammingIndex` for every window size that they need."""
+    """A block of items, with a :class:`HammingIndex` of their anchors."""
 
     def __init__(self, rows: Sequence[Row], threshold: float, shingle_words: int, radius: int):
         self.threshold, self.shingle_words = threshold, shingle_words
         texts = _Texts([row.text for row in rows], shingle_words)
-        self.items, by_window = {}, defaultdict(list)
+        # A phrase that many items share would make each of them a candidate wherever it occurs.
+        _, distinct, frequencies = np.unique(texts.shingles, return_inverse=True, return_counts=True)
+        self.items, anchors = {}, [np.zeros(0, np.int64)]
         for number in np.flatnonzero(np.diff(texts.offsets) >= shingle_words).tolist():
-            first, end = texts.offsets[number : number + 2]
+            first, end = texts.offsets[number : number + 2].tolist()
             characters = offsets_of(texts.ends[first:end] - texts.starts[first:end])
             weights = characters[shingle_words:] - characters[:-shingle_words]
             shingles, at, counts = np.unique(texts.shingles[first : first + len(weights)], True, return_counts=True)
-            self.items[number] = _Item(rows[number].item_id, end - first, shingles, counts, weights[at])
-            by_window[_window_for(self._shortest_excerpt(weights))].append(number)
-
-        self._scans = []
-        for (size, stride), numbers in by_window.items():
-            first_words, fingerprints = texts.windows(np.array(numbers), size, stride=1)
-            items = texts.owner(first_words)
-            index = HammingIndex(fingerprints, radius)
-            self._scans.append((size, stride, index, items, first_words - texts.offsets[items]))
-
-    def candidates(self, texts: _Texts) -> list[tuple[int, int, int]]:
-        """In order: a text, an item, and the word at which the item would begin there."""
-        found = set()
-        for size, stride, index, items, words_before in self._scans:
-            first_words, fingerprints = texts.windows(np.arange(len(texts.offsets) - 1), size, stride)
-            for window, entry in index.search(fingerprints):
-                at = first_words[window]
-                found.update(zip(texts.owner(at).tolist(), items[entry].tolist(), (at - words_before[entry]).tolist()))
-        return sorted(found)
-
-    def verified(self, texts: _Texts, text: int, number: int, start: int) -> Iterator[_Match]:
-        """A candidate's stretch with slack and then without, as long as it reaches the threshold."""
-        item = self.items[number]
-        for slack in (int(SLACK * item.n_words), 0):
-            first = max(start - slack, texts.offsets[text])
-            end = min(start + item.n_words + slack, texts.offsets[text + 1]) - self.shingle_words + 1
-            similarity, matching = item.share_in(texts.shingles[first : max(end, first)])
-            if similarity < self.threshold:
-                return
-            yield _Match(similarity, first + matching[0], first + matching[-1] + self.shingle_words - 1)
-
-    def _shortest_excerpt(self, weights: np.ndarray) -> int:
-        before = offsets_of(weights)
-        ends = np.searchsorted(before, before + int(self.threshold * before[-1]))
-        shingles = (ends - np.arange(len(before)))[ends < len(before)].min()
-        return max(shingles, 1) + self.shingle_words - 1
+            item = self.items[number] = _Item(rows[number].item_id, end - first, shingles, counts, weights[at])
+            anchors.append(first + at[item.anchors(frequencies[distinct[first + at]], threshold)])
+
+        first_words = np.concatenate(anchors)
+        self._index, self._owners = HammingIndex(texts.fingerprints(first_words), radius), texts.owner(first_words)
+
+    def candidates(self, texts: _Texts) -> list[tuple[int, int, list[int]]]:
+        """In order: a text, an item, and the first words of the text's windows that are near one of its anchors."""
+        first_words, found = texts.shingle_starts(), defaultdict(set)
+        for window, entry in self._index.search(texts.fingerprints(first_words)):
+            at = first_words[window]
+            for text, number, word in zip(texts.owner(at).tolist(), self._owners[entry].tolist(), at.tolist()):
+                found[text, number].add(word)
+        return sorted((text, number, sorted(words)) for (text, number), words in found.items())
+
+    def verified(self, texts: _Texts, text: int, number: int, windows: list[int]) -> Iterator[_Match]:
+        """The stretches around a candidate's windows that reach the threshold."""
+        item, at = self.items[number], np.array(windows)
+        reach = item.n_words + 2 * int(SLACK * item.n_words) - self.shingle_words
+        ends = np.minimum(at + reach, texts.offsets[text + 1] - self.shingle_words) + 1
+        firsts = np.maximum(at - reach, np.concatenate(([texts.offsets[text]], ends[:-1])))
+        around = ranges(firsts, ends - firsts)
+        for similarity, first, last in item.stretches(around, texts.shingles[around], reach):
+            if similarity >= self.threshold:
+                yield _Match(similarity, first, last + self.shingle_words - 1)
 
 
 def _matches(shared: Broadcast, batch: pa.RecordBatch) -> dict:
     index: _ItemIndex = shared.value
     texts, best = _Texts(as_strings(batch["text"]), index.shingle_words), {}
-    for text, number, start in index.candidates(texts):
-        for match in index.verified(texts, text, number, start):
-            best[text, number] = min(match, best.get((text, number), match), key=_Match.rank)
+    for text, number, windows in index.candidates(texts):
+        if match := min(index.verified(texts, text, number, windows), key=_Match.rank, default=None):
+            best[text, number] = match
     spans = [texts.span(text, match.first_word, match.last_word) for (text, _), match in best.items()]
     return {
         "doc_id": batch["doc_id"].take(pa.array([text for text, _ in best], pa.int64())),

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,11 +12,47 @@ from ledgermart.llm.queries import benchmark_contamination, read_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing
 from tests.support import frame, sorted_rows
 
+EDITS = ["insertion", "long insertion", "replacement", "deletion", "scattered", "swap", "overlap"]
+
 
 def benchmark(spark, texts):
     return frame(spark, "item_id BIGINT, text STRING", enumerate(texts))
 
 
+def edited(rng, words, edit):
+    """A made-up copy of the words, corrupted on purpose for the test."""
+    at, length = rng.randrange(1, len(words)), rng.randrange(2, 9)
+    if edit == "scattered":
+        for _ in range(rng.randrange(2, 5)):
+            at = rng.randrange(len(words))
+            words = words[:at] + prose(rng, rng.randrange(1, 5)) + words[at + rng.randrange(2) :]
+        return words
+    return {
+        "insertion": words[:at] + prose(rng, length) + words[at:],
+        "long insertion": words[:at] + prose(rng, rng.randrange(9, len(words) + 9)) + words[at:],
+        "replacement": words[:at] + prose(rng, length) + words[at + length :],
+        "deletion": words[:at] + words[at + length :],
+        "swap": words[at:] + words[:at],
+        "overlap": [word for first in range(0, len(words), length) for word in words[first : first + length + 4]],
+    }[edit]
+
+
+def closest_stretch(words, item, size=5):
+    """The similarity, start and end of the best of all stretches, by trying each."""
+    wanted = Counter(tuple(item[at : at + size]) for at in range(len(item) - size + 1))
+    stretches = [(0, 0, 0)]
+    for first in range(len(words)):
+        missing, held = wanted.copy(), 0
+        for end in range(first + size, min(first + len(item) + len(item) // 2 * 2, len(words)) + 1):
+            if missing[shingle := tuple(words[end - size : end])]:
+                missing[shingle] -= 1
+                held += len("".join(shingle))
+                stretches.append((-held, end - first, first))
+    held, length, first = min(stretches)
+    total = sum(len("".join(shingle)) for shingle in wanted.elements())
+    return -held / total, len(" ".join([*words[:first], ""])), len(" ".join(words[: first + length]))
+
+
 @pytest.mark.parametrize("radius", [0, 3, 7, 9])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     rng = np.random.default_rng(0)
@@ -72,6 +109,31 @@ def test_a_word_inserted_anywhere_costs_only_the_shingles_that_it_breaks(spark):
     assert {row.similarity for row in matches.values()} == {18 / 22}
 
 
+@pytest.mark.parametrize("length", [8, 48])
+def test_a_phrase_inserted_anywhere_costs_only_the_shingles_that_it_breaks(spark, length):
+    rng = random.Random(3)
+    words = [f"term{number}" for number in range(10, 58)]
+    texts = [" ".join(prose(rng, at) + words[:at] + prose(rng, length) + words[at:]) for at in range(5, 44)]
+    matches = find_items(documents(spark, texts), benchmark(spark, [" ".join(words)]))
+    assert sorted_rows(matches.select("doc_id", "similarity")) == [(doc_id, 40 / 44) for doc_id in range(len(texts))]
+
+
+@pytest.mark.parametrize("threshold, size, vocabulary", [(0.8, 5, 2_000), (0.8, 5, 4), (0.5, 4, 2_000), (1, 3, 50)])
+def test_edited_copies_are_found_as_by_trying_every_stretch(spark, threshold, size, vocabulary):
+    rng = random.Random(4)
+    items = [[f"{word}{length}" for word in prose(rng, length, vocabulary)] for length in (5, 14, 25, 36, 48, 59, 90)]
+    texts, expected = [], []
+    for item_id, item in enumerate(items):
+        for edit in EDITS * 4:
+            words = prose(rng, rng.choice([0, 3, 20])) + edited(rng, item, edit) + prose(rng, rng.choice([0, 20]))
+            if (best := closest_stretch(words, item, size))[0] >= threshold:
+                expected.append((len(texts), item_id, *best))
+            texts.append(" ".join(words))
+    assert 0 < len(expected) < len(texts)
+    matches = find_items(documents(spark, texts), benchmark(spark, map(" ".join, items)), threshold, size)
+    assert sorted_rows(matches) == expected
+
+
 def test_of_two_adjacent_copies_the_first_is_reported(spark):
     item = " ".join(f"term{number}" for number in range(40))
     (match,) = find_items(documents(spark, [f"see {item} {item}"]), benchmark(spark, [item])).collect()
