@@ -21,8 +21,9 @@ from ledgermart.functions.texts import Collation, exactly
 from ledgermart.operators.constraints import narrow
 from ledgermart.operators.joins import lookup, lookup_each
 from ledgermart.operators.sequences import up_to_here
+from ledgermart.operators.spreading import spread_by
 from ledgermart.plans.dimensions import loadable_ids
-from ledgermart.plans.loading import key_and_check, last_key
+from ledgermart.plans.loading import key_and_check, large_years_apart, last_key
 from ledgermart.plans.postings import ATM, with_channel
 from ledgermart.plans.snapshots import GRAIN
 from ledgermart.plans.star import DIM_ACCOUNT, DIM_CURRENCY, DIM_CUSTOMER, DIM_EMPLOYEE, Warehouse, business_id
@@ -53,8 +54,9 @@ def append_legacy_fact(bank: Bank, warehouse: Warehouse, table: Table, collation
 
     Days that are stored under every version of their account are dropped from the ledger first, so
     history passes through one join and is never multiplied. An ordinary account is then grouped,
-    keyed and balanced within a single shuffle. A hot one is too large for that: its versions and
-    balances are worked out per day, and joined to its fine rows. ``collation`` compares channels.
+    keyed and balanced within a single shuffle, which widens with the ledger. A hot one is too large
+    for that: its versions and balances are worked out per day, and joined to its fine rows.
+    ``collation`` compares channels.
     """
 
     def grouped(postings: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def append_legacy_fact(bank: Bank, warehouse: Warehouse, table: Table, collation
             lambda: bank.ledger_keys.is_hot(["account_id"]),
         )
         postings = partial(_usable_postings, bank, warehouse, _complete_days(versions) if table.folders() else None)
-        ordinary = _unloaded(grouped(postings(~is_hot).repartition("account_id")), versions)
+        ordinary = _unloaded(grouped(spread_by(postings(~is_hot), "account_id")), versions)
 
         hot = scratch.freeze(grouped(postings(is_hot)))
         hot_days = _unloaded(hot.groupBy(GRAIN).agg(F.sum("amount").alias("amount")), versions.where(is_hot))
@@ -75,7 +77,7 @@ def append_legacy_fact(bank: Bank, warehouse: Warehouse, table: Table, collation
 
         rows = _with_flows(ordinary.unionByName(hot), collation)
         keyed = key_and_check(table.spec, rows, KEY_ORDER, scratch, last_key(table), warehouse.parents())
-        table.append(keyed.accepted, last_key=keyed.last_key)
+        table.append(large_years_apart(keyed.accepted), last_key=keyed.last_key)
 
 
 def _versions(bank: Bank, warehouse: Warehouse, table: Table) -> DataFrame:

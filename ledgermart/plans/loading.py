@@ -1,6 +1,7 @@
 """The steps that every keyed load shares: number, check, quarantine, write."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgermart.operators.constraints import REASON, accepted, enforce, narrow, rejected
 from ledgermart.operators.numbering import highest_key, number_rows
+from ledgermart.operators.spreading import own_width
 from ledgermart.session import concurrently
 from ledgermart.sources.scratch import Scratch
-from ledgermart.sources.tables import Table, TableSpec
+from ledgermart.sources.tables import Parted, Table, TableSpec
 
 
 def last_key(table: Table) -> int:
@@ -52,6 +54,22 @@ def key_and_check(
     return Keyed(rows, rejected(numbered), max(after, highest))
 
 
+def large_years_apart(frozen: DataFrame) -> Parted:
+    """Set apart the years of ``date_key`` that fill more than a task, to be written without a shuffle or a sort.
+
+    The rows are read once for each such year, so they must be frozen. None may lack its date.
+    """
+    width = own_width(frozen)
+    if not width:
+        return Parted(frozen)
+    day = F.col("date_key")
+    counts = dict(frozen.groupBy(F.year(day)).count().collect())
+    large = [year for year, count in counts.items() if count * width > sum(counts.values())]
+    # Unlike the year, a range of dates reaches the scan.
+    apart = {str(year): frozen.where(day.between(date(year, 1, 1), date(year, 12, 31))) for year in large}
+    return Parted(frozen.where(~F.year(day).isin(large)), apart)
+
+
 def load_keyed(
     table: Table,
     screened: DataFrame,
