@@ -68,3 +68,7 @@ def test_legacy_loads_balance_number_and_write_in_small_tasks_under_both_collati
     assert widened(plans) == 2
     assert widened([plan for plan in plans if "bank_ledger" in plan], "rangepartitioning") == 2
     assert "fact_account_legacy" in streamed_years
+
+
+def test_account_versions_multiply_legacy_rows_in_small_tasks(large_plans):
+    assert widened(large_plans("warehouse_incremental_load_as_written")) == 2
