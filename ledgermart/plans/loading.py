@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgermart.operators.constraints import REASON, accepted, enforce, narrow, rejected
 from ledgermart.operators.numbering import highest_key, number_rows
 from ledgermart.operators.spreading import own_width
+from ledgermart.plans.star import BY_YEAR
 from ledgermart.session import concurrently
 from ledgermart.sources.scratch import Scratch
 from ledgermart.sources.tables import Parted, Table, TableSpec
@@ -81,9 +82,10 @@ def load_keyed(
     """Replace a table and its quarantine with the outcome of :func:`key_and_check`, unless that raises."""
     with Scratch(table.spark) as scratch:
         keyed = key_and_check(table.spec, screened, order, scratch, parents=parents)
+        rows = large_years_apart(keyed.accepted) if table.spec.split_by == BY_YEAR else keyed.accepted
         concurrently(
             table.spark,
-            lambda: table.replace(keyed.accepted, last_key=keyed.last_key, **notes),
+            lambda: table.replace(rows, last_key=keyed.last_key, **notes),
             lambda: quarantine.replace(keyed.rejected),
         )
 

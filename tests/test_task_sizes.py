@@ -72,3 +72,8 @@ def test_legacy_loads_balance_number_and_write_in_small_tasks_under_both_collati
 
 def test_account_versions_multiply_legacy_rows_in_small_tasks(large_plans):
     assert widened(large_plans("warehouse_incremental_load_as_written")) == 2
+
+
+def test_a_legacy_run_joins_the_monthly_fact_in_small_tasks(large_plans, streamed_years):
+    assert widened(large_plans("warehouse_mixed_grain_as_written")) == 1
+    assert "fact_account_monthly" in streamed_years
