@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 from ledgermart.functions.money import FLOWS
 from ledgermart.operators.constraints import OVERFLOW, REASON, broken_rules, narrow
 from ledgermart.operators.joins import lookup_each
+from ledgermart.operators.spreading import spread_by
 from ledgermart.plans.intake import Intake
-from ledgermart.plans.loading import Keyed, key_and_check, last_key, load_keyed
+from ledgermart.plans.loading import Keyed, key_and_check, large_years_apart, last_key, load_keyed
 from ledgermart.plans.postings import with_atm_flag
 from ledgermart.plans.snapshots import GRAIN, period_flows, replace_from, with_balance
 from ledgermart.plans.star import BY_YEAR, FACT_MONTHLY, MEMBER_KEYS, Warehouse
@@ -91,8 +91,10 @@ def append_daily_fact(bank: Bank, warehouse: Warehouse, restate_from: date | Non
 
         def store_facts() -> Keyed:
             keyed = key_and_check(table.spec, _with_reason(days), KEY_ORDER, scratch, last_key(table), parents)
-            extend = table.append if restate_from is None else partial(replace_from, table, restate_from)
-            extend(keyed.accepted, last_key=keyed.last_key)
+            if restate_from is None:
+                table.append(large_years_apart(keyed.accepted), last_key=keyed.last_key)
+            else:
+                replace_from(table, restate_from, keyed.accepted, last_key=keyed.last_key)
             return keyed
 
         keyed, _ = concurrently(warehouse.spark, store_facts, intake.store)
@@ -143,7 +145,7 @@ def _unloaded_days(warehouse: Warehouse, intake: Intake, due: _Due, restate_from
     """
     days, fact = due.inside(intake.days(due.has_year)), warehouse.fact_daily
     if intake.reading == intake.first_reading and not fact.folders():
-        return with_balance(days, warehouse.calendar.first_day)
+        return with_balance(spread_by(days, "account_id"), warehouse.calendar.first_day)
 
     other_years = due.outside(due.of_accounts(intake.earlier_totals())).drop("reading")
     stays = F.lit(True) if restate_from is None else F.col("date_key") < restate_from
@@ -154,10 +156,9 @@ def _unloaded_days(warehouse: Warehouse, intake: Intake, due: _Due, restate_from
         .withColumns({"stays": stays, **stored_keys})
         .select(*GRAIN, "stays", *stored_keys)
     )
+    together = days.unionByName(other_years, allowMissingColumns=True).unionByName(stored, allowMissingColumns=True)
     merged = (
-        days.unionByName(other_years, allowMissingColumns=True)
-        .unionByName(stored, allowMissingColumns=True)
-        .repartition("account_id")
+        spread_by(together, "account_id")
         .groupBy(GRAIN)
         .agg(
             *(F.sum(name).alias(name) for name in ("net", *FLOWS)),

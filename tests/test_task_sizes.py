@@ -77,3 +77,8 @@ def test_account_versions_multiply_legacy_rows_in_small_tasks(large_plans):
 def test_a_legacy_run_joins_the_monthly_fact_in_small_tasks(large_plans, streamed_years):
     assert widened(large_plans("warehouse_mixed_grain_as_written")) == 1
     assert "fact_account_monthly" in streamed_years
+
+
+def test_the_recurring_load_balances_and_writes_days_in_small_tasks(large_plans, streamed_years):
+    assert widened(large_plans("warehouse_incremental_load")) == 2
+    assert "fact_account_daily" in streamed_years
