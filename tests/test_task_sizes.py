@@ -82,3 +82,7 @@ def test_a_legacy_run_joins_the_monthly_fact_in_small_tasks(large_plans, streame
 def test_the_recurring_load_balances_and_writes_days_in_small_tasks(large_plans, streamed_years):
     assert widened(large_plans("warehouse_incremental_load")) == 2
     assert "fact_account_daily" in streamed_years
+
+
+def test_daily_keys_stay_gapless_across_small_tasks(large_plans):
+    assert widened(large_plans("fact_account_incremental")) == 2
