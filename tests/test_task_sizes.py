@@ -86,3 +86,14 @@ def test_the_recurring_load_balances_and_writes_days_in_small_tasks(large_plans,
 
 def test_daily_keys_stay_gapless_across_small_tasks(large_plans):
     assert widened(large_plans("fact_account_incremental")) == 2
+
+
+def test_monthly_readings_are_scored_in_small_tasks_and_sorted_once(shuffling_spark, awkward_source, request):
+    usual = QUERIES["unusual_account_months"](shuffling_spark, awkward_source).toArrow()
+    request.getfixturevalue("small_tasks")
+    spread = QUERIES["unusual_account_months"](shuffling_spark, awkward_source)
+    plan = plan_of(spread)
+    assert widened([plan]) == 1
+    assert len(re.findall(r"Arguments: \[account_id#\w+ ASC NULLS FIRST, measure#", plan)) == 1
+    assert usual.num_rows
+    assert_same(spread.toArrow(), usual)
