@@ -97,3 +97,7 @@ def test_monthly_readings_are_scored_in_small_tasks_and_sorted_once(shuffling_sp
     assert len(re.findall(r"Arguments: \[account_id#\w+ ASC NULLS FIRST, measure#", plan)) == 1
     assert usual.num_rows
     assert_same(spread.toArrow(), usual)
+
+
+def test_legacy_balances_restart_with_each_run_in_small_tasks(large_plans):
+    assert widened(large_plans("fact_account_incremental_as_written")) == 2
