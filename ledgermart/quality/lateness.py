@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.dates import CALENDAR, Calendar, day_of, period_start, wall_clock
 from ledgermart.functions.money import TOTAL, is_movement, roll_up, total
 from ledgermart.operators.sequences import up_to_here
+from ledgermart.operators.spreading import spread_by
 from ledgermart.plans.snapshots import by_period
 
 
@@ -23,7 +24,8 @@ def skipped_postings(ledger: DataFrame, calendar: Calendar = CALENDAR) -> DataFr
         .agg(F.count("*").alias("rows"), total("amount").alias("net"))
     )
     return (
-        arrivals.groupBy(grain)
+        spread_by(arrivals, *grain)
+        .groupBy(grain)
         .agg(
             F.min("posted_on").alias("loaded_on"),
             F.min_by("rows", "posted_on").alias("loaded_count"),

@@ -101,3 +101,7 @@ def test_monthly_readings_are_scored_in_small_tasks_and_sorted_once(shuffling_sp
 
 def test_legacy_balances_restart_with_each_run_in_small_tasks(large_plans):
     assert widened(large_plans("fact_account_incremental_as_written")) == 2
+
+
+def test_arrivals_are_compared_in_small_tasks(large_plans):
+    assert widened(large_plans("late_rows_skipped")) == 1
