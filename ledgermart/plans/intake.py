@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from ledgermart.functions.dates import period_end, wall_clock
 from ledgermart.functions.money import posted_total
 from ledgermart.operators.constraints import narrow
+from ledgermart.plans.loading import large_years_apart
 from ledgermart.plans.postings import with_atm_flag
 from ledgermart.plans.snapshots import GRAIN, period_flows
 from ledgermart.plans.star import FACT_DAILY, INTAKE, Warehouse
 from ledgermart.sources.bank import Bank
 from ledgermart.sources.scratch import Scratch
-from ledgermart.sources.tables import gather_parts
+from ledgermart.sources.tables import Parted, gather_parts
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +90,8 @@ class Intake:
         nets = self._new.select("account_id", period_end("date_key", "year"), "net", F.lit(self.reading))
         by_year = self.earlier_totals().union(nets).groupBy(GRAIN)
         totals = by_year.agg(F.sum("net").alias("net"), F.max("reading").alias("reading"))
-        rows = gather_parts(self._new.union(INTAKE.align(totals)), INTAKE)
+        days = large_years_apart(self._new)
+        rows = Parted(gather_parts(days.rest.union(INTAKE.align(totals)), INTAKE), days.apart)
         self._table.replace_parts(rows, lambda part: _is_totals(part) or not self._continues, **self._notes)
 
     def _stored(self, parts: Callable[[str], bool]) -> DataFrame:

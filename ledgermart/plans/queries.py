@@ -408,9 +408,10 @@ def late_arriving_members(spark: SparkSession, source: str) -> DataFrame:
     concurrently(spark, *(partial(add_new_members, bank, warehouse, table) for table in members.values()))
     append_daily_fact(bank, warehouse)
 
-    stored = warehouse.with_ids(fact.read(), warehouse.dim_account)
-    days = stored.unionByName(warehouse.quarantine(fact).read(), allowMissingColumns=True)
-    accounts = bank.account.join(warehouse.dim_account.read(), "account_id", "left_semi")
-    return days.join(accounts, "account_id").select(
+    # The ids are put on the account keys first, so the fact goes through one join only.
+    accounts = warehouse.key_map(warehouse.dim_account).join(bank.account, "account_id")
+    stored = fact.read().join(accounts, "account_key")
+    waiting = warehouse.quarantine(fact).read().join(accounts, "account_id")
+    return stored.unionByName(waiting, allowMissingColumns=True).select(
         *GRAIN, outcome.otherwise("loaded").alias("outcome"), *_MEMBER_IDS, *members, "balance", *FLOWS
     )

@@ -105,3 +105,9 @@ def test_legacy_balances_restart_with_each_run_in_small_tasks(large_plans):
 
 def test_arrivals_are_compared_in_small_tasks(large_plans):
     assert widened(large_plans("late_rows_skipped")) == 1
+
+
+def test_releasing_days_shuffles_the_fact_once_and_no_large_year_of_the_intake(large_plans, streamed_years):
+    result = large_plans("late_arriving_members")[-1]
+    assert len(re.findall(r"\) Exchange\nInput .*fact_key#", result)) == 1
+    assert "ledger_intake" in streamed_years
