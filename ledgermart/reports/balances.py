@@ -14,6 +14,7 @@ from ledgermart.functions.dates import CALENDAR, Calendar, day_of, distance, per
 from ledgermart.functions.money import TOTAL, in_and_out, or_zero, roll_up, total
 from ledgermart.operators.joins import era_of, lookup
 from ledgermart.operators.sequences import up_to_here
+from ledgermart.operators.spreading import spread_by
 from ledgermart.plans.snapshots import GRAIN, by_period, with_balance
 from ledgermart.sources.tables import TableSpec
 
@@ -32,7 +33,7 @@ def closing_balances(ledger: DataFrame, unit: str, calendar: Calendar = CALENDAR
     periods = by_period(ledger, unit, calendar.first_day, calendar.last_day).agg(
         F.count("*").alias("row_count"), total("amount").alias("net_amount"), F.sum("amount").alias("net")
     )
-    return with_balance(periods, calendar.first_day)
+    return with_balance(spread_by(periods, "account_id"), calendar.first_day)
 
 
 def _carried_forward(rows: DataFrame, keys: Sequence[str], unit: str, through: Column) -> DataFrame:

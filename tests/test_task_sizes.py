@@ -111,3 +111,7 @@ def test_releasing_days_shuffles_the_fact_once_and_no_large_year_of_the_intake(l
     result = large_plans("late_arriving_members")[-1]
     assert len(re.findall(r"\) Exchange\nInput .*fact_key#", result)) == 1
     assert "ledger_intake" in streamed_years
+
+
+def test_daily_balances_are_averaged_in_small_tasks(large_plans):
+    assert widened(large_plans("average_daily_balance")) == 1
