@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.dates import CALENDAR
 from ledgermart.functions.money import FLOWS, roll_up, total
 from ledgermart.operators.joins import lookup
+from ledgermart.operators.spreading import own_width
 from ledgermart.plans import history
 from ledgermart.plans.backfill import Backfill
 from ledgermart.plans.deliveries import AccountDeliveries
@@ -50,17 +51,23 @@ ACCOUNT_DAY_KEYS = TableSpec(
     key=("surrogate_key",),
 )
 
+# The last join's tasks also hold the distinct counts, so ``spread`` says how many of them there are.
 FLOWS_BY_YEAR_AND_REGION = """
-    SELECT year, currency_id, customer.region, count(*) AS row_count,
+    WITH days AS (
+        SELECT /*+ REPARTITION({spread}) */ year, currency_id, customer.region, account_key, employee_id,
+            inflow_amount, outflow_amount, atm_outflow_amount
+        FROM {prefix}fact.fact_account_daily
+        JOIN {prefix}dimension.dim_date USING (date_key)
+        JOIN {prefix}dimension.dim_currency USING (currency_key)
+        JOIN {prefix}dimension.dim_employee USING (employee_key)
+        JOIN {prefix}dimension.dim_customer AS customer USING (customer_key)
+    )
+    SELECT year, currency_id, region, count(*) AS row_count,
         count(DISTINCT account_id) AS account_count, count(DISTINCT account_key) AS version_count,
         count(DISTINCT account_number) AS number_count, count(DISTINCT employee_id) AS employee_count,
         sum(inflow_amount) AS inflow_amount, sum(outflow_amount) AS outflow_amount,
         sum(atm_outflow_amount) AS atm_outflow_amount
-    FROM {prefix}fact.fact_account_daily
-    JOIN {prefix}dimension.dim_date USING (date_key)
-    JOIN {prefix}dimension.dim_currency USING (currency_key)
-    JOIN {prefix}dimension.dim_employee USING (employee_key)
-    JOIN {prefix}dimension.dim_customer AS customer USING (customer_key)
+    FROM days
     JOIN {prefix}dimension.dim_account USING (account_key)
     GROUP BY ALL
 """
@@ -359,9 +366,11 @@ def warehouse_sql_names(spark: SparkSession, source: str, first_run: datetime =
     warehouse = _with_dimensions(bank, bank.stored_dim_account)
     append_daily_fact(bank.as_of(first_run), warehouse)
     warehouse.register(prefix)
+    width = own_width(warehouse.fact_daily.read())
+    text = FLOWS_BY_YEAR_AND_REGION.format(prefix=prefix, spread=f"{width}, account_key" if width else "account_key")
 
     def reading(number: int) -> DataFrame:
-        report = spark.sql(FLOWS_BY_YEAR_AND_REGION.format(prefix=prefix))
+        report = spark.sql(text)
         return Scratch(spark).freeze(report.select(F.lit(number).alias("reading_no"), "*"))
 
     try:

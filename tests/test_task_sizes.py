@@ -84,6 +84,12 @@ def test_the_recurring_load_balances_and_writes_days_in_small_tasks(large_plans,
     assert "fact_account_daily" in streamed_years
 
 
+def test_both_sql_readings_count_distinct_members_in_small_tasks(large_plans):
+    plans = large_plans("warehouse_sql_names")
+    assert widened(plans) == 2
+    assert widened(plans, r"hashpartitioning\(account_key") == 2
+
+
 def test_daily_keys_stay_gapless_across_small_tasks(large_plans):
     assert widened(large_plans("fact_account_incremental")) == 2
 
