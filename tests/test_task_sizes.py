@@ -4,9 +4,11 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermart.catalog import all_queries, plain_sql
 from ledgermart.operators import spreading
+from ledgermart.operators.joins import lookup
 from ledgermart.sources.bank import Bank
 from tests.support import assert_same, evaluated_frames, plan_of, run_sql
 
@@ -121,3 +123,18 @@ def test_releasing_days_shuffles_the_fact_once_and_no_large_year_of_the_intake(l
 
 def test_daily_balances_are_averaged_in_small_tasks(large_plans):
     assert widened(large_plans("average_daily_balance")) == 1
+
+
+@pytest.mark.parametrize("key", ["id % 5000", "if(id % 10 = 0, 0, id % 5000)", "if(id % 10 = 0, NULL, id % 5000)"])
+def test_four_times_the_rows_do_not_enlarge_the_tasks_of_a_lookup(shuffling_spark, monkeypatch, key):
+    per_task = 10_000
+    monkeypatch.setattr(spreading, "BYTES_PER_TASK", 8 * per_task)
+    table = shuffling_spark.range(4000).selectExpr("id AS key", "-id AS value")
+    for tasks in (5, 20):
+        rows = shuffling_spark.range(0, tasks * per_task, numPartitions=tasks).selectExpr(f"{key} AS key")
+        is_right = F.expr("value <=> if(key < 4000, -key, NULL)")
+        joined = lookup(rows, table, "key").select(F.spark_partition_id().alias("task"), is_right.alias("is_right"))
+        sizes = joined.groupBy("task", "is_right").count().collect()
+        assert all(row.is_right for row in sizes)
+        assert sum(row["count"] for row in sizes) == tasks * per_task
+        assert max(row["count"] for row in sizes) < 2 * per_task
