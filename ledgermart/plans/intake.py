@@ -14,7 +14,7 @@ from ledgermart.functions.money import posted_total
 from ledgermart.operators.constraints import narrow
 from ledgermart.plans.loading import large_years_apart
 from ledgermart.plans.postings import with_atm_flag
-from ledgermart.plans.snapshots import GRAIN, period_flows
+from ledgermart.plans.snapshots import GRAIN, spread_flows
 from ledgermart.plans.star import FACT_DAILY, INTAKE, Warehouse
 from ledgermart.sources.bank import Bank
 from ledgermart.sources.scratch import Scratch
@@ -22,9 +22,11 @@ from ledgermart.sources.tables import Parted, gather_parts
 
 log = logging.getLogger(__name__)
 
+_TOTALS = "totals"
+
 
 def _is_totals(part: str) -> bool:
-    return part == "totals"
+    return part == _TOTALS
 
 
 class Intake:
@@ -68,7 +70,7 @@ class Intake:
         self._new = INTAKE.empty(bank.spark)
         if not self._is_current:
             postings = with_atm_flag(bank).where(~is_old) if self._continues else with_atm_flag(bank)
-            flows = period_flows(postings, "day", calendar.first_day, calendar.last_day)
+            flows = spread_flows(postings, "day", calendar.first_day, calendar.last_day, bank.ledger_keys)
             self._new = scratch.freeze(INTAKE.align(narrow(flows, FACT_DAILY)))
 
     def days(self, years: Callable[[str], bool]) -> DataFrame:
@@ -91,7 +93,7 @@ class Intake:
         by_year = self.earlier_totals().union(nets).groupBy(GRAIN)
         totals = by_year.agg(F.sum("net").alias("net"), F.max("reading").alias("reading"))
         days = large_years_apart(self._new)
-        rows = Parted(gather_parts(days.rest.union(INTAKE.align(totals)), INTAKE), days.apart)
+        rows = Parted(gather_parts(days.rest, INTAKE), {**days.apart, _TOTALS: totals})
         self._table.replace_parts(rows, lambda part: _is_totals(part) or not self._continues, **self._notes)
 
     def _stored(self, parts: Callable[[str], bool]) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.dates import CALENDAR, Calendar, period_end
 from ledgermart.functions.money import FLOWS, TOTAL, flow_measures
+from ledgermart.operators.joins import HotKeys
 from ledgermart.operators.sequences import up_to_here
+from ledgermart.operators.spreading import own_width, spread_by
 from ledgermart.operators.upserts import BY_ACCOUNT, UpsertTable, overlay
 from ledgermart.plans.star import BY_YEAR, MEASURES
 from ledgermart.sources.scratch import Scratch
@@ -43,7 +45,26 @@ def by_period(postings: DataFrame, unit: str, first: date, last: date) -> Groupe
 
 def period_flows(postings: DataFrame, unit: str, first: date, last: date) -> DataFrame:
     """The flows of postings with ``at_atm``, :func:`by_period`. ``net`` is null if all amounts are."""
-    flows = by_period(postings, unit, first, last).agg(F.count("amount").alias("amounts"), *flow_measures())
+    return _flows(by_period(postings, unit, first, last))
+
+
+def spread_flows(postings: DataFrame, unit: str, first: date, last: date, profile: HotKeys) -> DataFrame:
+    """:func:`period_flows` in tasks that do not grow with the postings.
+
+    Most account-days have one posting, so adding them up before the shuffle saves little and holds a
+    whole file split in memory. Only the hot accounts of ``profile`` are reduced first. The others are
+    shuffled as they are, and each account-year stays in one task, which keeps yearly totals cheap.
+    """
+    if not own_width(postings):
+        return period_flows(postings, unit, first, last)
+    is_hot = profile.is_hot(["account_id"])
+    dated = postings.where(~is_hot & (F.col("transaction_date") <= last)).withColumn("date_key", _period(unit, first))
+    ordinary = _flows(spread_by(dated.selectExpr("*", BY_YEAR), "year", "account_id").groupBy("year", *GRAIN))
+    return ordinary.drop("year").unionByName(period_flows(postings.where(is_hot), unit, first, last))
+
+
+def _flows(periods: GroupedData) -> DataFrame:
+    flows = periods.agg(F.count("amount").alias("amounts"), *flow_measures())
     net = F.when(F.col("amounts") > 0, F.col("inflow_amount") + F.col("outflow_amount"))
     return flows.withColumn("net", net).drop("amounts")
 

@@ -1,6 +1,7 @@
 """A larger ledger must get more tasks and not larger ones, with the same results."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgermart.catalog import all_queries, plain_sql
 from ledgermart.operators import spreading
-from ledgermart.operators.joins import lookup
+from ledgermart.operators.joins import HotKeys, lookup
+from ledgermart.plans.snapshots import period_flows, spread_flows
 from ledgermart.sources.bank import Bank
 from tests.support import assert_same, evaluated_frames, plan_of, run_sql
 
@@ -138,3 +140,25 @@ def test_four_times_the_rows_do_not_enlarge_the_tasks_of_a_lookup(shuffling_spar
         assert all(row.is_right for row in sizes)
         assert sum(row["count"] for row in sizes) == tasks * per_task
         assert max(row["count"] for row in sizes) < 2 * per_task
+
+
+def test_both_daily_runs_add_up_days_in_small_tasks_and_gather_no_yearly_totals(large_plans):
+    plans = large_plans("fact_account_incremental")
+    assert widened(plans, r"hashpartitioning\(year#\d+, account_id") == 2
+    totals = [plan for plan in plans if "max(reading#" in plan]
+    assert totals and not any("REBALANCE" in plan for plan in totals)
+
+
+def test_spread_flows_equal_plain_ones_with_a_hot_account_and_days_outside_the_calendar(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(spreading, "BYTES_PER_TASK", 20_000)
+    postings = shuffling_spark.range(0, 20_000, numPartitions=4).selectExpr(
+        "if(id % 2 = 0, 0, id % 301) AS account_id",
+        "date_add(DATE '2021-06-01', int(id % 1201)) AS transaction_date",
+        "CAST(if(id % 7 = 0, NULL, id % 23 - 11) AS DECIMAL(18,2)) AS amount",
+        "id % 3 = 0 AS at_atm",
+    )
+    days, profile = ("day", date(2022, 1, 1), date(2023, 12, 31)), HotKeys(postings, "account_id")
+    spread = spread_flows(postings, *days, profile)
+    assert postings.where(profile.is_hot(["account_id"])).count() >= 10_000
+    assert widened([plan_of(spread)], r"hashpartitioning\(year") == 1
+    assert_same(spread.toArrow(), period_flows(postings, *days).toArrow())
