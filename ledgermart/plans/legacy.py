@@ -19,9 +19,9 @@ from ledgermart.functions.dates import CALENDAR, Calendar, wall_clock
 from ledgermart.functions.money import FLOWS, is_inflow, is_outflow
 from ledgermart.functions.texts import Collation, exactly
 from ledgermart.operators.constraints import narrow
-from ledgermart.operators.joins import lookup, lookup_each
+from ledgermart.operators.joins import fits_broadcast, lookup, lookup_each
 from ledgermart.operators.sequences import up_to_here
-from ledgermart.operators.spreading import spread_by
+from ledgermart.operators.spreading import own_width, spread_by, tasks_for
 from ledgermart.plans.dimensions import loadable_ids
 from ledgermart.plans.loading import key_and_check, large_years_apart, last_key
 from ledgermart.plans.postings import ATM, with_channel
@@ -69,7 +69,8 @@ def append_legacy_fact(bank: Bank, warehouse: Warehouse, table: Table, collation
             lambda: bank.ledger_keys.is_hot(["account_id"]),
         )
         postings = partial(_usable_postings, bank, warehouse, _complete_days(versions) if table.folders() else None)
-        ordinary = _unloaded(grouped(spread_by(postings(~is_hot), "account_id")), versions)
+        spread = spread_by(postings(~is_hot), "account_id")
+        ordinary = _unloaded(grouped(spread), _hashed(versions, own_width(spread)))
 
         hot = scratch.freeze(grouped(postings(is_hot)))
         hot_days = _unloaded(hot.groupBy(GRAIN).agg(F.sum("amount").alias("amount")), versions.where(is_hot))
@@ -92,6 +93,16 @@ def _versions(bank: Bank, warehouse: Warehouse, table: Table) -> DataFrame:
     return versions.withColumn("stored_days", F.coalesce("stored_days", F.array()))
 
 
+def _hashed(versions: DataFrame, width: int | None) -> DataFrame:
+    """Have each of ``width`` tasks hash its share of the versions, so that it sorts its rows only for the balance.
+
+    A hash table cannot spill, so versions that would overfill those tasks are still joined by sorting.
+    """
+    if width and tasks_for(versions) <= width and not fits_broadcast(versions):
+        return versions.hint("shuffle_hash")
+    return versions
+
+
 def _complete_days(versions: DataFrame) -> DataFrame:
     """Per account, the ``stored_days`` that all its versions have."""
     of_each = F.collect_set("stored_days")

@@ -162,3 +162,9 @@ def test_spread_flows_equal_plain_ones_with_a_hot_account_and_days_outside_the_c
     assert postings.where(profile.is_hot(["account_id"])).count() >= 10_000
     assert widened([plan_of(spread)], r"hashpartitioning\(year") == 1
     assert_same(spread.toArrow(), period_flows(postings, *days).toArrow())
+
+
+def test_legacy_rows_meet_their_account_versions_without_a_sort(large_plans):
+    loads = [plan for plan in large_plans("fact_account_incremental_as_written") if widened([plan])]
+    assert len(loads) == 2
+    assert all(re.search(r"\) ShuffledHashJoin.*\nLeft keys \[1\]: \[account_id#", plan) for plan in loads)
